@@ -1,0 +1,92 @@
+"""Small documents (reports, manifests, fitted values) on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from datetime import date
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folder's entries; none if it is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+class Document:
+    """A small text kept as numbered editions in one folder. The highest number is the current one.
+
+    An edition appears whole or not at all, and earlier ones are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, extension: str = "json"):
+        self._spark = spark
+        self._folder = folder
+        self._extension = extension
+        self._edition = 0
+
+    def edition(self) -> int:
+        """Number of the current edition, 0 before the first."""
+        if not self._edition:
+            numbers = (name.partition(".")[0] for name in list_names(self._spark, self._folder))
+            self._edition = max((int(number) for number in numbers if number.isdigit()), default=0)
+        while self._edition and exists(self._spark, self._path(self._edition + 1)):
+            self._edition += 1
+        return self._edition
+
+    def read_text(self) -> str:
+        if not self.edition():
+            raise FileNotFoundError(f"nothing has been written to {self._folder}")
+        file_system, location = _locate(self._spark, self._path(self._edition))
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        file_system, draft = _locate(self._spark, f"{self._folder}/_draft-{uuid.uuid4().hex}")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        _, final = _locate(self._spark, self._path(self.edition() + 1))
+        if not file_system.rename(draft, final):
+            raise OSError(f"could not publish {final}")
+
+    def read(self) -> Any:
+        return json.loads(self.read_text())
+
+    def write(self, content: Any) -> None:
+        self.write_text(json.dumps(content, indent=2, ensure_ascii=False, default=_plain))
+
+    def _path(self, edition: int) -> str:
+        return f"{self._folder}/{edition:06d}.{self._extension}"
+
+
+def _plain(value: Any) -> str:
+    if isinstance(value, date):
+        return value.isoformat()
+    raise TypeError(f"{type(value).__name__} has no JSON form")

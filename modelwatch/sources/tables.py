@@ -1,0 +1,226 @@
+"""Where jobs keep their results.
+
+Spark's overwrite mode deletes first and writes second, so a job that stops in between loses the table,
+and a table cannot be rewritten from itself. Here every write goes to a new folder, and a short manifest
+then names the folders that make up the table. Nothing is ever deleted. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from modelwatch.config import require_one_of
+from modelwatch.functions.columns import holds
+from modelwatch.functions.times import ISO_FORMAT
+from modelwatch.runtime import cached, literal_table, new_folder
+from modelwatch.sources.files import Document, list_names
+
+PARTITION_PERIOD = "spark.modelwatch.partitionPeriod"
+
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "json": {"timestampNTZFormat": ISO_FORMAT, "ignoreNullFields": False},
+    "csv": {
+        "timestampNTZFormat": ISO_FORMAT,
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+# With a null marker that is not empty, a bare empty CSV field reads as null and a quoted one as text.
+_READ_OPTIONS = {**_WRITE_OPTIONS, "csv": {**_WRITE_OPTIONS["csv"], "multiLine": True, "nullValue": "\0"}}
+FILE_FORMATS = tuple(sorted(_WRITE_OPTIONS))
+
+_PART = "table_part"
+_WHOLE = "all"
+
+
+def by_period(spark: SparkSession, time_column: str) -> str:
+    """Partitioning of a new table by week, or by the ``day`` or ``month`` that the session asks for."""
+    period = spark.conf.get(PARTITION_PERIOD, "week")
+    require_one_of("partition period", period, ("day", "week", "month"))
+    day = f"cast({time_column} as date)"
+    return day if period == "day" else f"trunc({day}, '{period}')"
+
+
+class Table:
+    """A stored table whose changes are all-or-nothing and touch only the partitions concerned.
+
+    ``partition_by`` is a SQL expression; keyed changes rely on a key never moving to another partition.
+    The layout arguments apply to a new table. An existing one is opened by its path alone.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, *, partition_by: str | None = None, file_format: str = "parquet"
+    ):
+        require_one_of("file format", file_format, FILE_FORMATS)
+        self.spark = spark
+        self.path = path
+        self._layout = {"file_format": file_format, "partition_by": partition_by}
+        self._manifests = Document(spark, f"{path}/_manifest")
+
+    def exists(self) -> bool:
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How many changes the table has seen."""
+        return self._manifests.edition()
+
+    def is_untouched(self) -> bool:
+        """Whether the table has at most been declared. One that was emptied later is not untouched."""
+        return self.version() <= 1 and not self.partitions()
+
+    def note(self) -> dict[str, Any]:
+        """What the last writer recorded together with its change."""
+        return self._manifest()["note"]
+
+    def partitions(self) -> list[str]:
+        return sorted(self._manifest()["folders"])
+
+    def partition_name(self) -> Column:
+        """The partition that a row belongs to."""
+        return _partition_name(self._manifest()["partition_by"] or f"'{_WHOLE}'")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to, in order."""
+        if self._manifest()["partition_by"] is None:
+            return [_WHOLE]
+        return sorted(row[0] for row in rows.select(self.partition_name()).distinct().collect())
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The plain Parquet, CSV or JSON folders that hold the current rows, for any tool to read."""
+        return self._folders(self._manifest(), partitions)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced, deleted or unfinished writes, which the table's owner may purge."""
+        written = [f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data")]
+        if self._manifest()["partition_by"]:
+            written = [f"{write}/{name}" for write in written for name in self._partition_folders(write)]
+        return sorted(set(written) - set(self.folders()))
+
+    def read(self, partitions: Collection[str] | None = None, schema: str | None = None) -> DataFrame:
+        """The current rows. Later changes to the table do not affect the returned DataFrame."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        manifest = self._manifest()
+        schema, file_format = schema or manifest["schema"], manifest["file_format"]
+        folders = self._folders(manifest, partitions)
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.load(folders, file_format, schema, **_READ_OPTIONS[file_format])
+
+    def create(self, schema: str) -> Table:
+        """Declare the table, without rows, unless it exists."""
+        if not self.exists():
+            self._manifests.write({**self._manifest(), "schema": schema})
+        return self
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, note: Mapping[str, Any] | None = None
+    ) -> DataFrame:
+        """Let ``rows`` take the place of the given partitions, or of everything. Returns the new table."""
+        self._commit(rows, partitions, note)
+        return self.read()
+
+    def append(self, rows: DataFrame) -> None:
+        self._commit(rows, replaced=())
+
+    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add one row for each key that is not stored yet."""
+        if not self.partitions():
+            self.append(rows.dropDuplicates(list(keys)))
+            return
+        stored_keys = self.read(self.partitions_of(rows)).select(*keys)
+        self.append(rows.dropDuplicates(list(keys)).join(stored_keys, list(keys), "left_anti"))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows``, one per key, in place of any stored row with the same key."""
+        if not self.partitions():
+            self.append(rows)
+            return
+        with cached(rows):
+            touched = self.partitions_of(rows)
+            untouched = self.read(touched).join(rows.select(*keys), list(keys), "left_anti")
+            self._commit(untouched.unionByName(rows), touched)
+
+    def delete(self, condition: Column) -> None:
+        """Take the rows that meet the condition out of the table."""
+        touched = self.partitions_of(self.read().where(condition))
+        self._commit(self.read(touched).where(~holds(condition)), touched)
+
+    def compact(self) -> None:
+        """Rewrite each partition that many appends have scattered over several folders."""
+        scattered = [name for name, folders in self._manifest()["folders"].items() if len(folders) > 1]
+        self._commit(self.read(scattered), scattered)
+
+    def _commit(
+        self, rows: DataFrame, replaced: Collection[str] | None, note: Mapping[str, Any] | None = None
+    ) -> None:
+        version, manifest = self.version(), self._manifest()
+        if replaced is None or manifest["schema"] is None:
+            manifest.update(schema=rows.schema.toNullable().toDDL(), folders={})
+        else:
+            rows = rows.select(StructType.fromDDL(manifest["schema"]).names)
+            manifest["folders"] = {k: v for k, v in manifest["folders"].items() if k not in replaced}
+        for partition, folder in self._write(rows, manifest["file_format"], manifest["partition_by"]).items():
+            manifest["folders"].setdefault(partition, []).append(folder)
+        if self.version() != version:
+            raise RuntimeError(f"another job changed {self.path} during this write")
+        self._manifests.write(manifest if note is None else {**manifest, "note": note})
+
+    def _write(self, rows: DataFrame, file_format: str, partition_by: str | None) -> dict[str, str]:
+        """Write to a new folder and say where each partition went, relative to the table."""
+        folder = f"data/{uuid.uuid4().hex}"
+        target, options = f"{self.path}/{folder}", _WRITE_OPTIONS[file_format]
+        if partition_by is None:
+            rows.write.save(target, file_format, **options)
+            return {_WHOLE: folder}
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        placed = rows.withColumn(_PART, _partition_name(partition_by)).hint("rebalance", _PART)
+        placed.write.save(target, file_format, partitionBy=_PART, **options)
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._partition_folders(target)}
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [name for name in list_names(self.spark, write) if name.startswith(f"{_PART}=")]
+
+    def _folders(self, manifest: Mapping[str, Any], partitions: Collection[str] | None) -> list[str]:
+        chosen = (found for name, found in manifest["folders"].items() if partitions is None or name in partitions)
+        return [f"{self.path}/{folder}" for found in chosen for folder in found]
+
+    def _manifest(self) -> dict[str, Any]:
+        if self.exists():
+            return self._manifests.read()
+        return {**self._layout, "schema": None, "folders": {}, "note": {}}
+
+
+def _partition_name(partition_by: str) -> Column:
+    return F.expr(f"coalesce(nullif(cast({partition_by} as string), ''), 'none')")
+
+
+class OutputFolder:
+    """The tables and reports of one job. Without a path it is a new folder under the shared one."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark = spark
+        self.path = str(path).rstrip("/") if path else new_folder(spark)
+
+    def __truediv__(self, name: str) -> OutputFolder:
+        return OutputFolder(self.spark, f"{self.path}/{name}")
+
+    def table(self, name: str, *, partition_by: str | None = None, file_format: str = "parquet") -> Table:
+        return Table(self.spark, f"{self.path}/{name}", partition_by=partition_by, file_format=file_format)
+
+    def timed_table(self, name: str, time_column: str, *, file_format: str = "parquet") -> Table:
+        """A table that grows with time, partitioned so that recent changes leave the past alone."""
+        return self.table(name, partition_by=by_period(self.spark, time_column), file_format=file_format)
+
+    def document(self, name: str, extension: str = "json") -> Document:
+        return Document(self.spark, f"{self.path}/{name}", extension)
