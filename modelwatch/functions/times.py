@@ -35,6 +35,10 @@ def epoch_micros(time: Column | str) -> Column:
     return F.call_function("div", as_column(time) - moment(_EPOCH), span(microseconds=1))
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    return moment(_EPOCH) + span(microseconds=1) * micros
+
+
 def epoch_seconds(time: Column | str) -> Column:
     return F.call_function("div", as_column(time) - moment(_EPOCH), span(seconds=1))
 

@@ -127,7 +127,7 @@ def count_by_kind(alerts: DataFrame, present: Column) -> DataFrame:
     members = {"all": ("all",), "severity": SEVERITIES, "type": ALERT_TYPES}
     known = literal_table(
         alerts.sparkSession,
-        ({"dimension": dimension, "member": name, "known": True} for dimension in members for name in members[dimension]),
+        ({"dimension": kind, "member": name, "known": True} for kind, names in members.items() for name in names),
         "dimension string, member string, known boolean",
     )
     return (

@@ -19,14 +19,14 @@ from modelwatch.config import SEED, FeatureSettings, require_one_of
 from modelwatch.operators import evaluation
 from modelwatch.operators.feature_chain import FeatureChain
 from modelwatch.operators.scoring import CUT_OFF, predicted_class
-from modelwatch.runtime import checkpoint, concurrently
+from modelwatch.runtime import checkpoint, concurrently, records_of
 from modelwatch.schemas import LABEL
 from modelwatch.sources.tables import OutputFolder
 
 Params = Mapping[str, Any]
 
 # Training passes over the data hundreds of times, so a task should be neither tiny nor too big to cache.
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -183,7 +183,7 @@ class TrainingSet:
         if not row_count:
             raise ValueError("there are no labelled rows to train on")
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK))
+        tasks = max(min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK)), math.ceil(row_count / _MAX_ROWS_PER_TASK))
         columns = [LABEL, *features.feature_names]
         # Row sampling is seeded per task, so a fixed arrangement makes fits and their retries repeatable.
         arranged = features.transform(rows).select(columns).repartition(tasks).sortWithinPartitions(columns)
@@ -212,10 +212,10 @@ def hyperparameters(model_type: str, overrides: Params | None = None) -> dict[st
 
 def measure(scored: DataFrame) -> dict[str, Any]:
     """``row_count``, the five metrics and the four confusion cells of labelled rows from ``ChurnModel.score``."""
-    outcomes = evaluation.count_outcomes(
-        scored.withColumnsRenamed({LABEL: "actual", "prediction": "predicted"}), [], "predicted", "score"
-    )
-    return evaluation.evaluate(checkpoint(outcomes), [], *evaluation.binary_cells()).first().asDict()
+    predictions = scored.selectExpr("'' as model_id", f"{LABEL} as actual", "prediction as predicted", "score")
+    outcomes = checkpoint(evaluation.count_outcomes(predictions, ["model_id"], "predicted", "score"))
+    metrics = evaluation.evaluate(outcomes, ["model_id"], *evaluation.binary_cells()).drop("model_id")
+    return next(iter(records_of(metrics)), dict.fromkeys(metrics.columns) | {"row_count": 0})
 
 
 def _with_vector(prepared: DataFrame, features: FeatureChain) -> DataFrame:

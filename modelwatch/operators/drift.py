@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from modelwatch.config import DriftRules
-from modelwatch.functions.columns import holds, record, total
+from modelwatch.functions.columns import holds, record
 from modelwatch.functions.distributions import chi_square_tail, kolmogorov_tail
 from modelwatch.functions.numbers import settled
 from modelwatch.operators.cleaning import columns_of_type, common_columns
@@ -234,13 +234,8 @@ def approximate_ks(rows: DataFrame, by: Sequence[str], value: str, is_reference:
     sketches = sketch_two_samples(rows, by, value, is_reference, max_error)
     paired = sketches.selectExpr("*", "first as reference", "second as current", "string(null) as text")
     distances = compare_samples(paired, [*by, "first_count", "second_count"], bounded_groups=True)
-    return distances.selectExpr(*by, "first_count as reference_count", "second_count as current_count", "ks as statistic")
-
-
-def quantile_bins(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Replace each column's values by how many of its cuts lie strictly below them."""
-    return rows.withColumns(
-        {name: total((F.col(name) > cut).cast("int") for cut in found) for name, found in cuts.items() if found}
+    return distances.selectExpr(
+        *by, "first_count as reference_count", "second_count as current_count", "ks as statistic"
     )
 
 
@@ -250,7 +245,9 @@ def grade(value: Column, limits: Sequence[float], names: Sequence[str]) -> Colum
     return F.when(value > limits[1], significant).when(value > limits[0], drifted).otherwise(calm)
 
 
-def dataset_verdicts(tests: DataFrame, by: Sequence[str], feature_count: int, rules: DriftRules, *more: Column) -> DataFrame:
+def dataset_verdicts(
+    tests: DataFrame, by: Sequence[str], feature_count: int, rules: DriftRules, *more: Column
+) -> DataFrame:
     """Per group of feature tests: the ``drifted_features`` in order, their ``drift_share`` and its ``severity``."""
     names = F.sort_array(F.collect_list(F.when(F.col("drifted"), F.col("feature"))))
     return (
@@ -281,9 +278,11 @@ def mean_shifts(
         )
     )
     highest, score = F.array_max("shifts.score"), settled("score")
+    group_score = F.when(settled(highest) > warning, highest).otherwise(0.0)
+    severity = F.when(score >= critical, "critical").when(score > warning, "warning").otherwise("none")
     return (
         current.groupBy(*by)
         .agg(shifts.alias("shifts"))
-        .select(*by, F.inline("shifts"), F.when(settled(highest) > warning, highest).otherwise(0.0).alias("group_score"))
-        .withColumn("severity", F.when(score >= critical, "critical").when(score > warning, "warning").otherwise("none"))
+        .select(*by, F.inline("shifts"), group_score.alias("group_score"))
+        .withColumn("severity", severity)
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.functions.columns import flag, look_up, total
@@ -38,12 +38,8 @@ class CategoryCodes:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], null_as_category: Sequence[str] = ()) -> CategoryCodes:
-        categories = (
-            stack_values(_name_nulls(rows, null_as_category), texts=columns)
-            .where("text is not null")
-            .selectExpr("feature as column_name", "text as category")
-            .distinct()
-        )
+        cells = stack_values(_name_nulls(rows, null_as_category), columns, "string")
+        categories = cells.toDF("column_name", "category").dropna().distinct()
         numbered = number_rows(categories, ["column_name"], ["category"], "code")
         dictionary = numbered.withColumn("code", F.col("code").cast("int"))
         return cls(materialize(dictionary), tuple(columns), tuple(null_as_category))

@@ -19,7 +19,6 @@ from modelwatch.operators.scaling import assign_bin, fill_missing, parts_needed,
 from modelwatch.operators.selection import best_first, score_features
 from modelwatch.operators.statistics import Summary, summarize
 from modelwatch.runtime import concurrently
-from modelwatch.schemas import LABEL
 from modelwatch.sources.tables import OutputFolder
 
 
@@ -55,10 +54,9 @@ class FeatureChain:
 
         chain = cls(settings, summaries, codes)
         if settings.keep_best:
-            names = chain.feature_names
             continuous = [*_amounts(settings), *chain._products()]
-            examples = chain.transform(rows).dropna(subset=[LABEL, *names])
-            chain = replace(chain, scores=score_features(examples, names, settings.selection, continuous))
+            scores = score_features(chain.transform(rows), chain.feature_names, settings.selection, continuous)
+            chain = replace(chain, scores=scores)
         if settings.components:
             names = chain.feature_names
             complete = chain.transform(rows).dropna(subset=names)

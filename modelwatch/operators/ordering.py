@@ -15,21 +15,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelwatch.runtime import checkpoint, is_small, shuffle_partitions
+from modelwatch.runtime import checkpoint, is_small, shuffle_partitions, tasks_for
 
 Order = Sequence[Column | str]
 Measures = Mapping[str, Column | str]
 
 RANGE = "_range"
 _LOOK_BACK_ROWS = 100_000
+_IN_MEMORY_RANGE_BYTES = 64 * 1024**2
 
 
-def cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def cut_into_ranges(rows: DataFrame, order: Order, *, held_in_memory: bool = False) -> DataFrame:
     """Partition the rows into consecutive ranges of the order, numbered in column ``RANGE``.
 
-    Spark samples the boundaries anew for every query, so they are fixed by a checkpoint.
+    Spark samples the boundaries anew for every query, so they are fixed by a checkpoint. Ranges that are
+    ``held_in_memory`` cannot spill, so their number follows the size of the input.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+    count = [tasks_for(rows, _IN_MEMORY_RANGE_BYTES)] if held_in_memory else []
+    return checkpoint(rows.repartitionByRange(*count, *order).withColumn(RANGE, F.spark_partition_id()))
 
 
 def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -73,7 +73,8 @@ def _explain_shard(shard: pa.Table, seed: int) -> pa.Table:
     names = shard["names"][0].as_py()
     bins = np.column_stack([_bins(pc.list_element(shard["settings"], index)) for index in range(len(names))])
     explained = _explained_variance(bins, shard["score"].to_numpy(), np.random.default_rng(seed))
-    return pa.table({"study_name": pa.repeat(shard["study_name"][0], len(names)), "param": names, "explained": explained})
+    study = pa.repeat(shard["study_name"][0], len(names))
+    return pa.table({"study_name": study, "param": names, "explained": explained})
 
 
 def _natural_order(setting: str | None) -> tuple:

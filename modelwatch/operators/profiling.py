@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,15 @@ from modelwatch.functions.columns import look_up, quoted, sql_text
 from modelwatch.functions.numbers import settled
 from modelwatch.operators.cleaning import FLOATING, columns_of_type, common_columns, nan_to_null
 from modelwatch.operators.ordering import accumulate
-from modelwatch.operators.statistics import VALUE, Summary, is_present, stack_values, summarize, value_counts
+from modelwatch.operators.statistics import (
+    VALUE,
+    Summary,
+    co_moments,
+    is_present,
+    stack_values,
+    summarize,
+    value_counts,
+)
 from modelwatch.runtime import concurrently, literal_table, records_of
 from modelwatch.schemas import LABEL
 
@@ -36,16 +43,17 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
     return copies.selectExpr("coalesce(sum(_copies - 1), 0) as duplicate_rows")
 
 
-def stored_value_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``value_counts`` of all other columns as stored, with NaN counted as null."""
+def _count_all_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``value_counts`` of all other columns. 64-bit integers go as text, since a double would round them."""
     numbers = [name for name in columns_of_type(rows, (IntegerType, *FLOATING)) if name not in by]
     texts = [name for name in rows.columns if name not in (*numbers, *by)]
-    return value_counts(nan_to_null(rows), numbers, texts, by)
+    return value_counts(rows, numbers, texts, by)
 
 
 def column_profiles(rows: DataFrame) -> list[dict[str, Any]]:
-    """One record per column, laid out as ``PROFILE_SCHEMA``. All counts are exact."""
-    per_column = stored_value_counts(rows).groupBy("feature")
+    """One record per column, laid out as ``PROFILE_SCHEMA``. Counts are exact, and NaN is null."""
+    rows = nan_to_null(rows)
+    per_column = _count_all_values(rows).groupBy("feature")
     counts = per_column.agg(F.sum("row_count"), F.sum(F.when(~is_present(), F.col("row_count"))), F.count("*"))
     measured, ((duplicates,),) = concurrently(rows.sparkSession, counts.collect, duplicate_rows(rows).collect)
     figures = {name: (size, nulls or 0, values) for name, size, nulls, values in measured}
@@ -158,27 +166,25 @@ def rates_by_segment(rows: DataFrame, positive: Column, segments: Sequence[str])
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, each over the rows that have both."""
-    entries = []
-    for first, second in combinations_with_replacement(columns, 2):
-        pair = f"{quoted(first)}, {quoted(second)}"
-        coefficient = f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair}) * regr_syy({pair})))"
-        entries += [
-            f"struct({sql_text(a)} as column_a, {sql_text(b)} as column_b, "
-            f"regr_count({pair}) as pair_count, {coefficient} as correlation)"
-            for a, b in dict.fromkeys([(first, second), (second, first)])
-        ]
-    return rows.selectExpr(f"array({', '.join(entries)}) as pairs").select(F.inline("pairs"))
+    return literal_table(
+        rows.sparkSession,
+        (
+            {"column_a": a, "column_b": b, "pair_count": moments.count, "correlation": moments.correlation}
+            for (a, b), moments in co_moments(rows, columns).items()
+        ),
+        "column_a string, column_b string, pair_count bigint, correlation double",
+    )
 
 
 def class_histograms(rows: DataFrame, summaries: Mapping[str, Summary], bins: int) -> DataFrame:
     """``positives`` and ``negatives`` of the label per feature and non-empty ``bin`` of equal width."""
     low = look_up({name: summary.minimum for name, summary in summaries.items()}, "feature", "double")
     high = look_up({name: summary.maximum for name, summary in summaries.items()}, "feature", "double")
-    position = F.try_divide(bins * (F.col("number") - low), high - low)
+    position = F.try_divide(bins * (F.col("value") - low), high - low)
     number = F.least(F.coalesce(F.floor(settled(position)), F.lit(0)), F.lit(bins - 1)).cast("int")
     return (
-        stack_values(rows, numbers=list(summaries), keep=[LABEL])
-        .where("number is not null")
+        stack_values(rows, list(summaries), "double", keep=[LABEL])
+        .dropna()
         .groupBy("feature", number.alias("bin"))
         .agg(F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives"))
         .withColumns({"lowest": low, "bin_width": (high - low) / bins})
@@ -191,7 +197,7 @@ def compare_tables(reference: DataFrame, current: DataFrame) -> DataFrame:
     sides = {"reference": nan_to_null(reference.select(columns)), "current": nan_to_null(current.select(columns))}
     both = sides["reference"].withColumn("_side", F.lit(0)).unionByName(sides["current"].withColumn("_side", F.lit(1)))
     per_value = (
-        stored_value_counts(both, ["_side"])
+        _count_all_values(both, ["_side"])
         .groupBy("feature", *VALUE)
         .agg(*(F.expr(f"sum(if(_side = {index}, row_count, 0)) as {side}") for index, side in enumerate(sides)))
         .withColumn("present", is_present())

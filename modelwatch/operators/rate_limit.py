@@ -45,7 +45,7 @@ def hold_back(events: DataFrame, *, group: Column, time: Column, wait: Column, e
     if is_small(events):
         ranges, exits = keyed.repartition("_group").withColumn(RANGE, F.lit(0)).sortWithinPartitions(order), []
     else:
-        ranges = cut_into_ranges(keyed, order).sortWithinPartitions(order)
+        ranges = cut_into_ranges(keyed, order, held_in_memory=True).sortWithinPartitions(order)
         exits = _exits_on_chain(ranges.mapInArrow(partial(_possible_exits, event_id), _EXIT_SCHEMA))
     schema = f"{events.schema.toDDL()}, blocked_by bigint"
     return ranges.mapInArrow(partial(_decide, event_id, events.columns, exits), schema)

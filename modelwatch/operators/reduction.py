@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.functions.columns import quoted
-from modelwatch.functions.features import scaled
-from modelwatch.operators.statistics import summarize
+from modelwatch.operators.statistics import co_moments
 
 
 @dataclass(frozen=True)
@@ -27,25 +26,27 @@ class PrincipalAxes:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], keep: float, *, standardize: bool) -> PrincipalAxes:
-        """``keep`` is a number of axes or, below 1, the share of variance they must hold. No nulls allowed."""
-        summaries = summarize(rows, columns).values()
-        means = [summary.mean for summary in summaries]
-        deviations = [summary.std if standardize else 1.0 for summary in summaries]
-        if not any(summary.std for summary in summaries):
+        """Find the axes from the covariance matrix, which takes one scan of rows without nulls.
+
+        ``keep`` is a number of axes or, below 1, the share of variance that they must hold.
+        """
+        moments = co_moments(rows, columns)
+        covariances = np.array([[moments[a, b].covariance for b in columns] for a in columns])
+        means = [moments[name, name].means[0] for name in columns]
+        deviations = [(math.sqrt(variance) or 1.0) if standardize else 1.0 for variance in covariances.diagonal()]
+        if not covariances.trace():
             return cls(list(columns), means, deviations, [], [])
 
-        centred = rows.select(*(scaled(*fitted).alias(fitted[0]) for fitted in zip(columns, means, deviations)))
-        vectors = VectorAssembler(inputCols=list(columns), outputCol="_vector").transform(centred)
-        model = PCA(k=len(columns), inputCol="_vector", outputCol="_rotated").fit(vectors)
-        shares = model.explainedVariance.toArray()
+        variances, vectors = np.linalg.eigh(covariances / np.outer(deviations, deviations))
+        shares = variances[::-1] / variances.sum()
         count = int(keep) if keep >= 1 else int(np.searchsorted(np.cumsum(shares), keep - 1e-12)) + 1
-        axes = [axis * np.sign(axis[np.argmax(np.abs(axis))]) for axis in model.pc.toArray().T[:count]]
+        axes = [axis * np.sign(axis[np.argmax(np.abs(axis))]) for axis in vectors.T[::-1][:count]]
         return cls(list(columns), means, deviations, [axis.tolist() for axis in axes], shares[:count].tolist())
 
     def coordinates(self) -> dict[str, Column]:
         """A row's position on each axis, as ``pc_1``, ``pc_2`` and so on."""
         centred = [
-            f"({quoted(name)} - {mean!r}D) / {deviation or 1.0!r}D"
+            f"({quoted(name)} - {mean!r}D) / {deviation!r}D"
             for name, mean, deviation in zip(self.columns, self.means, self.deviations)
         ]
         return {

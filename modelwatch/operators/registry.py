@@ -141,7 +141,8 @@ def apply_commands(registry: DataFrame, judged: DataFrame) -> DataFrame:
             F.expr("bool_or(command = 'delete') as wiped"),
         )
     )
-    left_stage = F.expr(f"if(last.command = 'register', null, if(last.stage_before = '{_OTHER}', stage, last.stage_before))")
+    stage_before = F.expr(f"if(last.stage_before = '{_OTHER}', stage, last.stage_before)")
+    left_stage = F.when(F.col("last.command") != "register", stage_before)
     changes = {name: F.when(~holds(F.col("wiped")), F.col(name)) for name in registry.columns if name != "model_id"}
     changes["stage"] = F.coalesce("last.stage_after", "stage")
     changes["promoted_from"] = F.when(F.isnull("last"), F.col("promoted_from")).otherwise(left_stage)

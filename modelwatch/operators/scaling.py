@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.config import BinRule, require_one_of
+from modelwatch.functions.columns import total
 from modelwatch.functions.features import bin_number, scaled
 from modelwatch.operators.statistics import Summary
 
@@ -60,3 +61,10 @@ def bin_edges(rule: BinRule, summary: Summary) -> list[float]:
 
 def assign_bin(rule: BinRule, summary: Summary) -> Column:
     return bin_number(rule.column, bin_edges(rule, summary))
+
+
+def quantile_bins(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Replace each column's values by how many of its cuts lie strictly below them; no value is out of range."""
+    return rows.withColumns(
+        {name: total((F.col(name) > cut).cast("int") for cut in found) for name, found in cuts.items() if found}
+    )

@@ -25,22 +25,26 @@ def stored_terms() -> Column:
     return F.map_from_entries(F.transform(F.array_distinct(F.array_compact("weights.term")), summed))
 
 
-def _linear_score() -> Column:
-    """A row's score under the map in column ``terms``; missing numbers count as 0.
+def _score_by_terms(rows: DataFrame, cut_off: float) -> DataFrame:
+    """Replace the map in column ``terms`` by the ``score`` (log-odds), ``probability`` and ``prediction``.
 
-    The terms are ``intercept``, the numeric features, and ``column=text`` for a category.
+    The terms are ``intercept``, the numeric features, which count as 0 if missing, and ``column=text``.
     """
-    weight = "coalesce(try_element_at(terms, {}), 0)".format
+    weight = "coalesce(terms[{}], 0)".format
     parts = [weight("'intercept'")]
     parts += [f"{weight(repr(name))} * coalesce({name}, 0)" for name in NUMBERS]
     parts += [weight(f"concat('{name}=', {name})") for name in CATEGORIES]
-    return F.expr(f"if(terms is null, null, {' + '.join(parts)})")
+    return (
+        rows.withColumn("score", F.expr(f"if(terms is null, null, {' + '.join(parts)})"))
+        .withColumn("probability", logistic("score"))
+        .withColumn("prediction", predicted_class("probability", cut_off))
+        .drop("terms")
+    )
 
 
-def score_with(rows: DataFrame, terms: dict[str, float] | None) -> DataFrame:
-    """Add the ``score`` (log-odds) that one stored model gives to rows whose numbers have been read."""
-    with_terms = rows.withColumn("terms", constant(terms or {}, "map<string, double>"))
-    return with_terms.withColumn("score", _linear_score()).drop("terms")
+def score_with(rows: DataFrame, terms: dict[str, float] | None, cut_off: float = CUT_OFF) -> DataFrame:
+    """Score rows whose numbers have been read with the ``stored_terms`` of one model."""
+    return _score_by_terms(rows.withColumn("terms", constant(terms or {}, "map<string, double>")), cut_off)
 
 
 def route_and_score(requests: DataFrame, versions: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
@@ -54,13 +58,7 @@ def route_and_score(requests: DataFrame, versions: DataFrame, cut_off: float = C
         "model_id", stored_terms().alias("terms"), F.expr("if(weights is null, 'no_artifact', 'scored') as outcome")
     )
     routed = read_numbers(requests).withColumn("model_id", F.coalesce("model_id", F.lit(default)))
-    return (
-        attach(routed, models, "model_id")
-        .fillna("not_found", "outcome")
-        .withColumn("probability", logistic(_linear_score()))
-        .withColumn("prediction", predicted_class("probability", cut_off))
-        .drop("terms")
-    )
+    return _score_by_terms(attach(routed, models, "model_id").fillna("not_found", "outcome"), cut_off)
 
 
 def predicted_class(probability: str, cut_off: float = CUT_OFF) -> Column:

@@ -1,41 +1,58 @@
-"""Scoring features one by one against the 0/1 label. The rows must have no missing numbers."""
+"""Scoring features one by one against the 0/1 label. Missing values are skipped."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelwatch.config import require_one_of
-from modelwatch.functions.columns import quoted, total
+from modelwatch.functions.columns import total
 from modelwatch.functions.numbers import COMPARED_DECIMALS
-from modelwatch.operators.statistics import VALUE, quantiles, stack_values
+from modelwatch.operators.scaling import quantile_bins
+from modelwatch.operators.statistics import quantiles, stack_values
 from modelwatch.schemas import LABEL
 
 Scores = dict[str, float | None]
 SELECTION_METHODS = ("anova", "chi2", "mutual_info")
-
-
-def _class_moments(rows: DataFrame, features: Sequence[str]) -> dict[str, list[tuple[int, float, float, float]]]:
-    """For each feature, the size, sum, population variance and minimum of each class, from one scan."""
-    figures = "struct(count(*), sum({0}), var_pop({0}), min({0}))"
-    moments = (F.expr(figures.format(f"double({quoted(name)})")).alias(name) for name in features)
-    classes = rows.groupBy(F.col(LABEL) == 1).agg(*moments).collect()
-    return {name: [tuple(row[name]) for row in classes] for name in features}
+_FEATURES_PER_SCAN = 7
+
+
+def _cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The label with each feature's value. Computing a few features per scan keeps the generated code fast."""
+    groups = (features[start : start + _FEATURES_PER_SCAN] for start in range(0, len(features), _FEATURES_PER_SCAN))
+    return reduce(DataFrame.union, (stack_values(rows, group, "double", keep=[LABEL]) for group in groups)).dropna()
+
+
+def _class_moments(rows: DataFrame, features: Sequence[str]) -> dict[str, list[Row]]:
+    """For each feature, the ``size``, ``total``, ``variance`` and ``lowest`` value of each class."""
+    moments = (
+        _cells(rows, features)
+        .groupBy("feature", F.col(LABEL) == 1)
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("value").alias("total"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("lowest"),
+        )
+        .collect()
+    )
+    return {name: [row for row in moments if row.feature == name] for name in features}
 
 
 def anova_scores(rows: DataFrame, features: Sequence[str]) -> Scores:
     """The one-way F statistic; ``None`` without both classes or without variation inside them."""
 
-    def score(classes: Sequence[tuple[int, float, float, float]]) -> float | None:
-        within = sum(size * variance for size, _, variance, _ in classes)
+    def score(classes: Sequence[Row]) -> float | None:
+        within = sum(group.size * group.variance for group in classes)
         if len(classes) < 2 or not within:
             return None
-        (size_a, sum_a, *_), (size_b, sum_b, *_) = classes
-        between = size_a * size_b / (size_a + size_b) * (sum_a / size_a - sum_b / size_b) ** 2
-        return between * (size_a + size_b - 2) / within
+        a, b = classes
+        between = a.size * b.size / (a.size + b.size) * (a.total / a.size - b.total / b.size) ** 2
+        return between * (a.size + b.size - 2) / within
 
     return {name: score(classes) for name, classes in _class_moments(rows, features).items()}
 
@@ -43,28 +60,23 @@ def anova_scores(rows: DataFrame, features: Sequence[str]) -> Scores:
 def chi2_scores(rows: DataFrame, features: Sequence[str]) -> Scores:
     """Chi-square of each feature's class totals against the class sizes. Negative values are refused."""
 
-    def score(name: str, classes: Sequence[tuple[int, float, float, float]]) -> float | None:
-        if any(lowest < 0 for *_, lowest in classes):
+    def score(name: str, classes: Sequence[Row]) -> float | None:
+        if any(group.lowest < 0 for group in classes):
             raise ValueError(f"chi-square needs non-negative features, but {name} has negative values")
-        row_count, overall = sum(entry[0] for entry in classes), sum(entry[1] for entry in classes)
-        if len(classes) < 2 or not overall:
+        if len(classes) < 2 or not any(group.total for group in classes):
             return None
-        cells = [(observed, overall * size / row_count) for size, observed, *_ in classes]
-        return sum((observed - expected) ** 2 / expected for observed, expected in cells)
+        mean = sum(group.total for group in classes) / sum(group.size for group in classes)
+        return sum((group.total - mean * group.size) ** 2 / (mean * group.size) for group in classes)
 
     return {name: score(name, classes) for name, classes in _class_moments(rows, features).items()}
 
 
 def mutual_information_scores(rows: DataFrame, features: Sequence[str], continuous: Sequence[str]) -> Scores:
     """Mutual information in nats. ``continuous`` features are first reduced to their quartile."""
-    quartiles = {
-        name: total((F.col(name) > cut).cast("int") for cut in cuts)
-        for name, cuts in quantiles(rows, continuous, 4).items()
-        if cuts
-    }
+    binned = quantile_bins(rows, quantiles(rows, continuous, 4))
     cells = (
-        stack_values(rows.withColumns(quartiles), numbers=features, keep=[LABEL])
-        .groupBy("feature", *VALUE)
+        _cells(binned, features)
+        .groupBy("feature", "value")
         .agg(F.count("*").alias("size"), F.sum(LABEL).alias("positives"))
     )
     log_likelihood = total(

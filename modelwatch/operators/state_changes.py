@@ -29,7 +29,7 @@ def with_state_before(rows: DataFrame, by: Sequence[str], order: Order, change:
     if is_small(rows):
         ranges = changes.repartition(*by).withColumn(RANGE, F.lit(0)).sortWithinPartitions(*by, *order)
     else:
-        ranges = cut_into_ranges(changes, [*by, *order]).sortWithinPartitions(*by, *order)
+        ranges = cut_into_ranges(changes, [*by, *order], held_in_memory=True).sortWithinPartitions(*by, *order)
         state = 0
         for number, folded in sorted(ranges.mapInArrow(_fold_range, "number int, change array<int>").collect()):
             starts[number], state = state, folded[state]

@@ -6,11 +6,12 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from modelwatch.functions.columns import quoted, sql_text
+from modelwatch.functions.columns import constant, quoted, sql_text
 from modelwatch.operators.ordering import accumulate
 from modelwatch.runtime import concurrently
 
@@ -50,25 +51,57 @@ class Summary:
         return list(self.cuts[step - 1 :: step])
 
 
-def stack_values(
-    rows: DataFrame, numbers: Sequence[str] = (), texts: Sequence[str] = (), keep: Sequence[Column | str] = ()
-) -> DataFrame:
-    """One row per cell: the kept columns, ``feature``, and the value as ``number`` or as ``text``."""
-    cells = [f"{sql_text(name)}, cast({quoted(name)} as double), string(null)" for name in numbers]
-    cells += [f"{sql_text(name)}, double(null), cast({quoted(name)} as string)" for name in texts]
-    return rows.select(*keep, F.expr(f"stack({len(cells)}, {', '.join(cells)})").alias("feature", *VALUE))
+@dataclass(frozen=True)
+class CoMoments:
+    """Population moments of two columns over the rows that have both."""
+
+    count: int = 0
+    covariance: float = 0.0
+    means: tuple[float, float] = (0.0, 0.0)
+    variances: tuple[float, float] = (0.0, 0.0)
+
+    @property
+    def correlation(self) -> float | None:
+        """Pearson's coefficient; ``None`` if a column is constant."""
+        return self.covariance / math.sqrt(math.prod(self.variances)) if all(self.variances) else None
+
+
+def stack_values(rows: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell: the kept columns, the column's name as ``feature``, and its ``value`` in that type.
+
+    Aggregating this long form by feature needs one short generated loop for any number of columns,
+    whereas one aggregate per column soon outgrows what the JVM is willing to compile.
+    """
+    cells = ", ".join(f"{sql_text(name)}, cast({quoted(name)} as {data_type})" for name in columns)
+    return rows.selectExpr(*keep, f"stack({len(columns)}, {cells}) as (feature, value)")
 
 
 def value_counts(
     rows: DataFrame, numbers: Sequence[str] = (), texts: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """``row_count`` per group, feature and value, in one scan. Nulls are counted as a value of their own."""
-    stacked = stack_values(rows, numbers, texts, by)
-    return stacked.groupBy(*by, "feature", *VALUE).agg(F.count("*").alias("row_count"))
+    """``row_count`` per group, ``feature`` and value, which is either a ``number`` or a ``text``.
+
+    The table is scanned once. Nulls are counted as a value of their own.
+    """
+    # The unused half holds a filler while counting, because null keys miss Spark's fast hash map.
+    cells = [f"{index}, double({quoted(name)}), ''" for index, name in enumerate(numbers)]
+    cells += [f"{index}, 0D, string({quoted(name)})" for index, name in enumerate(texts, len(numbers))]
+    return (
+        rows.selectExpr(*by, f"stack({len(cells)}, {', '.join(cells)}) as (index, number, text)")
+        .groupBy(*by, "index", *VALUE)
+        .count()
+        .selectExpr(
+            *by,
+            f"array({', '.join(map(sql_text, (*numbers, *texts)))})[index] as feature",
+            f"if(index < {len(numbers)}, number, null) as number",
+            f"if(index < {len(numbers)}, null, text) as text",
+            "count as row_count",
+        )
+    )
 
 
 def is_present() -> Column:
-    """Whether a row of ``stack_values`` or ``value_counts`` holds a value."""
+    """Whether a row of ``value_counts`` holds a value."""
     return F.expr("number is not null or text is not null")
 
 
@@ -87,7 +120,10 @@ def quantiles(
         shares = [part / parts for part in range(1, parts)]
         return dict(zip(columns, rows.approxQuantile(list(map(quoted, columns)), shares, relative_error)))
     ranked = accumulate(
-        value_counts(rows, numbers=columns).where("number is not null").drop("text"),
+        stack_values(rows, columns, "double")
+        .dropna()
+        .groupBy("feature", F.col("value").alias("number"))
+        .agg(F.count("*").alias("row_count")),
         ["feature"],
         ["number"],
         sum_before={"below": "row_count"},
@@ -126,17 +162,38 @@ def summarize(
     if not columns:
         return {}
     ranked = columns if ranked is None else ranked
-    figures = "struct(count({0}), count_if({0} is null), avg({0}), stddev_pop({0}), min({0}), max({0}))"
-    moments = rows.selectExpr(*(figures.format(f"double({quoted(name)})") for name in columns))
-    (measured,), cuts = concurrently(rows.sparkSession, moments.collect, lambda: quantiles(rows, ranked, parts))
-    summaries = {}
-    for name, (count, missing, mean, std, low, high) in zip(columns, measured):
+    moments = (
+        stack_values(rows, list(dict.fromkeys(columns)), "double")
+        .groupBy("feature")
+        .agg(F.count("*"), *(figure("value") for figure in (F.count, F.avg, F.stddev_pop, F.min, F.max)))
+    )
+    measured, cuts = concurrently(rows.sparkSession, moments.collect, lambda: quantiles(rows, ranked, parts))
+    summaries = dict.fromkeys(columns, Summary(0, 0, None, None, None, None))
+    for name, size, count, mean, std, low, high in measured:
         if count and low == high:
             mean, std = low, 0.0
-        summaries[name] = Summary(count, missing, mean, std, low, high, tuple(cuts.get(name, ())))
+        summaries[name] = Summary(count, size - count, mean, std, low, high, tuple(cuts.get(name, ())))
     return summaries
 
 
+def co_moments(rows: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], CoMoments]:
+    """The joint moments of every ordered pair of columns, each over the rows that have both, from one scan."""
+    pairs = [{"a": a, "b": b} for a, b in combinations_with_replacement(range(len(columns)), 2)]
+    measured = (
+        rows.select(F.array(*(F.col(quoted(name)).cast("double") for name in columns)).alias("values"))
+        .select("values", F.inline(constant(pairs, "array<struct<a int, b int>>")))
+        .selectExpr("a", "b", "values[a] as x", "values[b] as y")
+        .dropna()
+        .groupBy("a", "b")
+        .agg(F.count("*"), F.covar_pop("x", "y"), F.avg("x"), F.avg("y"), F.var_pop("x"), F.var_pop("y"))
+    )
+    moments = dict.fromkeys(product(columns, repeat=2), CoMoments())
+    for a, b, count, covariance, mean_a, mean_b, variance_a, variance_b in measured.collect():
+        moments[columns[a], columns[b]] = CoMoments(count, covariance, (mean_a, mean_b), (variance_a, variance_b))
+        moments[columns[b], columns[a]] = CoMoments(count, covariance, (mean_b, mean_a), (variance_b, variance_a))
+    return moments
+
+
 def sketch_two_samples(
     rows: DataFrame, by: Sequence[str], value: str, is_first: Column, max_error: float
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from modelwatch.functions.columns import matching
 from modelwatch.functions.times import day_of, span
 from modelwatch.operators import alerts
 from modelwatch.operators.cleaning import without_copies
+from modelwatch.operators.joins import attach
 from modelwatch.runtime import concurrently
 from modelwatch.sources.inputs import read_table
 from modelwatch.sources.monitoring_store import MonitoringStore
@@ -48,7 +49,9 @@ def dispatch_alerts(
     return decisions.select("alert_id", "alert_code", "outcome", "blocked_by")
 
 
-def load_monitoring_store(spark: SparkSession, data_dir: str, output: str | None = None, *, loads: int = 2) -> DataFrame:
+def load_monitoring_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, loads: int = 2
+) -> DataFrame:
     """Set up the monitoring store, load alerts and metric history, and count its rows per day.
 
     Only new keys are inserted. By default the load is repeated once, which picks up rows that arrived
@@ -76,8 +79,8 @@ def merge_alert_resolutions(spark: SparkSession, data_dir: str, output: str | No
     store = MonitoringStore(out)
     store.add_alerts(read_table(spark, data_dir, "alert_log"))
     resolutions = read_table(spark, data_dir, "alert_resolutions")
-    requested = resolutions.groupBy("alert_id").agg(F.count("*").alias("requests"), F.max("resolution_id").alias("last_id"))
-    unmatched = requested.join(store.alerts.read(), "alert_id", "left_anti")
+    unknown_ids = resolutions.select("alert_id").distinct().join(store.alerts.read(), "alert_id", "left_anti")
+    unmatched = attach(resolutions, unknown_ids, "alert_id", "left_semi")
     concurrently(
         spark, lambda: store.resolve_alerts(resolutions), lambda: out.table("unmatched_resolutions").replace(unmatched)
     )

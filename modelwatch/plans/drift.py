@@ -13,10 +13,11 @@ from modelwatch.functions.times import moment, month_of, now
 from modelwatch.operators import drift, profiling
 from modelwatch.operators.alerts import raise_alerts
 from modelwatch.operators.cleaning import read_numbers, require_rows, without_copies
+from modelwatch.operators.scaling import quantile_bins
 from modelwatch.operators.statistics import quantiles, summarize
 from modelwatch.runtime import concurrently, literal_table, records_of
 from modelwatch.schemas import CONTINUOUS, FEATURES, ID, NUMBERS
-from modelwatch.sources.inputs import read_table
+from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.monitoring_store import DRIFT_REPORTS_SCHEMA, MonitoringStore
 from modelwatch.sources.tables import OutputFolder
 
@@ -25,7 +26,7 @@ _TEST_RESULT = ("statistic", "p_value", "drifted")
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_numbers(read_table(spark, data_dir, "subscribers"))
+    return read_numbers(read_customers(spark, data_dir))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,9 @@ def _record_drift(verdict: dict, rules: DriftRules, out: OutputFolder) -> None:
         message=F.concat(F.lit("Drifted features: "), F.array_join("drifted_features", ", ")),
         subject=["checked_at"],
     )
-    concurrently(out.spark, lambda: store.add_drift_report(summary, rules.history_length), lambda: store.add_alerts(alerts))
+    concurrently(
+        out.spark, lambda: store.add_drift_report(summary, rules.history_length), lambda: store.add_alerts(alerts)
+    )
 
 
 def check_split_drift(
@@ -152,7 +155,7 @@ def drift_psi(spark: SparkSession, data_dir: str, *, rules: DriftRules = DriftRu
     """Each feature's population stability index month by month; numbers are binned at the customers' deciles."""
     customers, requests = _customers(spark, data_dir), _requests(spark, data_dir)
     deciles = quantiles(customers, CONTINUOUS, 10)
-    compared = _compare_months(drift.quantile_bins(customers, deciles), drift.quantile_bins(requests, deciles), FEATURES)
+    compared = _compare_months(quantile_bins(customers, deciles), quantile_bins(requests, deciles), FEATURES)
     numeric, categorical = (
         drift.grade(F.col("psi"), limits, ("stable", "drift", "significant"))
         for limits in (rules.numeric_psi_limits, rules.categorical_psi_limits)
@@ -197,4 +200,4 @@ def score_drift_approx(
 
 def compare_dataset_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and requests side by side, column by column: size, repeats, missing and unseen values."""
-    return profiling.compare_tables(*(read_table(spark, data_dir, name) for name in ("subscribers", "scoring_requests")))
+    return profiling.compare_tables(read_customers(spark, data_dir), read_table(spark, data_dir, "scoring_requests"))

@@ -14,7 +14,7 @@ from modelwatch.operators.cleaning import without_copies
 from modelwatch.operators.joins import attach
 from modelwatch.runtime import checkpoint
 from modelwatch.schemas import ID, METRICS
-from modelwatch.sources.inputs import read_table
+from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.tables import OutputFolder
 
 _MODEL = ["model_id"]
@@ -97,11 +97,12 @@ def metrics_by_segment(spark: SparkSession, data_dir: str, *, segment: str = "co
 
     A customer with conflicting rows takes the smallest value, so every prediction counts once.
     """
-    customers = read_table(spark, data_dir, "subscribers").where(F.isnotnull(ID))
+    customers = read_customers(spark, data_dir).where(F.isnotnull(ID))
     segments = customers.groupBy(ID).agg(F.min(segment).cast("string").alias(segment))
-    predictions = evaluation.with_known_outcome(read_table(spark, data_dir, "prediction_log"), ID)
+    log = read_table(spark, data_dir, "prediction_log").select("prediction_id", *_MODEL, ID, "actual", "predicted")
+    placed = attach(log.dropna(subset=["actual", "predicted"]), segments, ID).fillna("unknown", segment)
     by = [*_MODEL, segment]
-    outcomes = evaluation.count_outcomes(attach(predictions, segments, ID).fillna("unknown", segment), by, "predicted")
+    outcomes = evaluation.count_outcomes(evaluation.with_known_outcome(placed, segment), by, "predicted")
     metrics = evaluation.weighted_metrics(
         outcomes,
         by,

@@ -83,14 +83,18 @@ def trial_running_best(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.running_best(read_table(spark, data_dir, "tuning_trials").drop("params")).drop("trial_state")
 
 
-def compare_studies(spark: SparkSession, data_dir: str, output: str | None = None, *, prefix: str = "churn_") -> DataFrame:
+def compare_studies(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, prefix: str = "churn_"
+) -> DataFrame:
     """Summarise and rank the studies named ``prefix...``; writes ``study_comparison`` with the best settings."""
     trials = read_table(spark, data_dir, "tuning_trials").where(F.col("study_name").startswith(prefix))
     comparison = OutputFolder(spark, output).table("study_comparison", file_format="json")
     return comparison.replace(experiments.rank_studies(trials)).drop("best_params")
 
 
-def trial_parameter_table(spark: SparkSession, data_dir: str, *, parameters: Sequence[str] = TUNED_PARAMETERS) -> DataFrame:
+def trial_parameter_table(
+    spark: SparkSession, data_dir: str, *, parameters: Sequence[str] = TUNED_PARAMETERS
+) -> DataFrame:
     """The complete trials with one column per hyperparameter, for studies that have trials to compare."""
     trials = read_table(spark, data_dir, "tuning_trials")
     comparable = trials.groupBy("study_name").count().where("count > 1")

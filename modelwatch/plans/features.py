@@ -20,7 +20,7 @@ from modelwatch.operators.selection import best_first, score_features
 from modelwatch.operators.statistics import medians, summarize
 from modelwatch.runtime import literal_table
 from modelwatch.schemas import CATEGORIES, CONTINUOUS, FEATURES, ID, LABEL, NUMBERS
-from modelwatch.sources.inputs import read_table
+from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.tables import OutputFolder
 
 TENURE_BINS = BinRule("tenure", "custom", edges=TENURE_EDGES)
@@ -44,7 +44,7 @@ FULL_CHAIN = FeatureSettings(
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_numbers(read_table(spark, data_dir, "subscribers"))
+    return read_numbers(read_customers(spark, data_dir))
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,9 @@ def bin_features(
     return customers.select(ID, *(assign_bin(rule, summaries[rule.column]).alias(rule.output) for rule in bins))
 
 
-def select_features_anova(spark: SparkSession, data_dir: str, output: str | None = None, *, keep: int = 15) -> DataFrame:
+def select_features_anova(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, keep: int = 15
+) -> DataFrame:
     """Rank the features by their analysis-of-variance F value; writes the rows with the ``selected_features``."""
     return _select_features(_customers(spark, data_dir), "anova", keep, OutputFolder(spark, output))
 
@@ -130,7 +132,8 @@ def principal_components(
             for number, (coordinate, share) in enumerate(zip(axes.coordinates().values(), axes.variance_shares), 1)
         )
     )
-    return complete.select(ID, F.inline(components.cast("array<struct<component int, projection double, variance_share double>>")))
+    typed = components.cast("array<struct<component int, projection double, variance_share double>>")
+    return complete.select(ID, F.inline(typed))
 
 
 def _fit_and_reload(rows: DataFrame, settings: FeatureSettings, out: OutputFolder) -> FeatureChain:
@@ -145,7 +148,7 @@ def fit_and_apply_features(spark: SparkSession, data_dir: str, output: str | Non
     Writes the fitted ``feature_chain`` and the ``request_features``.
     """
     out = OutputFolder(spark, output)
-    chain = _fit_and_reload(read_table(spark, data_dir, "subscribers"), NUMERIC_CHAIN, out)
+    chain = _fit_and_reload(read_customers(spark, data_dir), NUMERIC_CHAIN, out)
     requests = without_copies(read_table(spark, data_dir, "scoring_requests"), "request_id", *NUMBERS)
     features = chain.transform(requests).selectExpr(
         "request_id",
@@ -165,7 +168,7 @@ def engineer_and_select_features(
     Writes the fitted ``feature_chain`` and ``features``, whose ``dataset`` is ``training`` or ``requests``.
     """
     out = OutputFolder(spark, output)
-    examples = labelled(read_table(spark, data_dir, "subscribers"))
+    examples = labelled(read_customers(spark, data_dir))
     chain = _fit_and_reload(examples, settings, out)
     requests = without_copies(read_table(spark, data_dir, "scoring_requests"), "request_id", ID, *FEATURES)
     both = examples.withColumn("dataset", F.lit("training")).unionByName(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.config import DriftRules, PredictionRules
 from modelwatch.functions.columns import record
-from modelwatch.functions.numbers import as_probability, logistic, settled
+from modelwatch.functions.numbers import as_probability, settled
 from modelwatch.operators import scoring
 from modelwatch.operators.alerts import raise_alerts
 from modelwatch.operators.cleaning import read_numbers, require_rows, without_copies
@@ -21,7 +21,8 @@ from modelwatch.operators.scaling import fill_missing
 from modelwatch.operators.statistics import summarize
 from modelwatch.runtime import cached, concurrently
 from modelwatch.schemas import ID, NUMBERS
-from modelwatch.sources.inputs import read_table
+from modelwatch.sources.inputs import read_customers, read_table
+from modelwatch.sources.model_store import ModelStore
 from modelwatch.sources.monitoring_store import MonitoringStore
 from modelwatch.sources.tables import FILE_FORMATS, OutputFolder
 
@@ -46,28 +47,32 @@ def batch_inference(
 ) -> DataFrame:
     """Score all waiting requests with one registered model; without such a model nothing is scored.
 
+    The registry is ``model_versions`` plus whatever other jobs changed or trained in the same output.
     Adds to ``predictions``, each request once per model, writes ``batch_drift`` and ``batch_summaries``,
     and raises alerts for batches with an unusual churn rate, drifted inputs or low confidence.
     """
     out = OutputFolder(spark, output)
     stored = out.timed_table("predictions", "requested_at", file_format=file_format)
     requests = read_numbers(read_table(spark, data_dir, "scoring_requests"))
-    chosen = newest_version(read_table(spark, data_dir, "model_versions"), model_name, stage, version)
+    models = ModelStore(out)
+    chosen = newest_version(models.versions(read_table(spark, data_dir, "model_versions")), model_name, stage, version)
     _, model, training = concurrently(
         spark,
         lambda: require_rows(requests, "requests to score"),
-        chosen.select("model_id", scoring.stored_terms().alias("terms")).first,
-        lambda: summarize(read_numbers(read_table(spark, data_dir, "subscribers")), NUMBERS, parts=2),
+        chosen.select("model_id", "artifact_uri", scoring.stored_terms().alias("terms")).first,
+        lambda: summarize(read_numbers(read_customers(spark, data_dir)), NUMBERS, parts=2),
     )
     stored.create(_PREDICTION_SCHEMA)
     if model is None:
         return stored.read(partitions=()).drop("requested_at")
 
-    filled = fill_missing(requests, {name: summary.median for name, summary in training.items()})
-    scored = (
-        scoring.score_with(filled, model.terms)
-        .select("request_id", "batch_id", ID, "requested_at", *scoring.class_probabilities(logistic("score")))
-        .withColumns({"model_id": F.lit(model.model_id), "prediction": scoring.predicted_class("probability_class_1", cut_off)})
+    if model.artifact_uri:
+        answers = models.load(model.artifact_uri).score(requests, cut_off)
+    else:
+        filled = fill_missing(requests, {name: summary.median for name, summary in training.items()})
+        answers = scoring.score_with(filled, model.terms, cut_off)
+    scored = answers.withColumn("model_id", F.lit(model.model_id)).select(
+        "*", *scoring.class_probabilities(F.col("probability"))
     )
     inputs = without_copies(requests, "request_id", "batch_id", *NUMBERS)
     _, shifts = concurrently(
@@ -147,7 +152,8 @@ def export_predictions(
     tables = [out.table(f"predictions_{name}", file_format=name) for name in file_formats]
     logged = read_table(spark, data_dir, "prediction_log").where(IS_BINARY_PREDICTION)
     probabilities = scoring.class_probabilities(F.coalesce(as_probability("probability"), "predicted"))
-    with cached(without_copies(logged, "prediction_id", "model_id", ID, "scored_at", "predicted", *probabilities)) as rows:
+    rows = without_copies(logged, "prediction_id", "model_id", ID, "scored_at", "predicted", *probabilities)
+    with cached(rows):
         exports = concurrently(spark, *(partial(table.replace, rows) for table in tables))
     labelled = (export.withColumn("file_format", F.lit(name)) for name, export in zip(file_formats, exports))
     summary = (

@@ -30,8 +30,8 @@ def check_declared_types(
 def ingest_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the delivered files into one typed table without duplicates.
 
-    Writes ``customers``, a ``quarantine`` of rejected files and lines with the reason, and an
-    ``ingestion_report``. A rerun replaces all three.
+    Writes ``subscribers``, a ``quarantine`` of rejected files and lines with the reason, and an
+    ``ingestion_report``. A rerun replaces all three. The output can be the next job's ``data_dir``.
     """
     return _ingest(read_table(spark, data_dir, "export_files"), OutputFolder(spark, output))
 
@@ -49,7 +49,7 @@ def _ingest(files: DataFrame, out: OutputFolder) -> DataFrame:
         rejected = lines.where("reason is not null").drop(*CUSTOMER_COLUMNS)
         customers, _ = concurrently(
             out.spark,
-            lambda: out.table("customers").replace(fill_unbilled_totals(accepted.distinct())),
+            lambda: out.table("subscribers").replace(fill_unbilled_totals(accepted.distinct())),
             lambda: out.table("quarantine").replace(rejected),
         )
     profiles, numbers, categories = concurrently(

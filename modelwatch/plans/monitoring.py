@@ -14,7 +14,7 @@ from modelwatch.operators import evaluation, performance
 from modelwatch.operators.alerts import raise_alerts, with_resolution_time
 from modelwatch.operators.cleaning import without_copies
 from modelwatch.plans.drift import monitor_data_drift
-from modelwatch.runtime import checkpoint, concurrently, literal_table
+from modelwatch.runtime import checkpoint, concurrently, literal_table, materialize
 from modelwatch.schemas import CONTINUOUS, METRICS
 from modelwatch.sources.inputs import read_table
 from modelwatch.sources.monitoring_store import MonitoringStore
@@ -38,9 +38,11 @@ def monitor_model_performance(
     """
     out = OutputFolder(spark, output)
     store = MonitoringStore(out)
-    snapshots = checkpoint(_daily_snapshots(read_table(spark, data_dir, "prediction_log")))
-    judged = performance.judge_readings(performance.readings(snapshots), ["scored_on"], rules)
-    report = judged.select("model_id", "scored_on", "metric", "data_size", "reading", "breached", "baseline", "degraded")
+    snapshots = materialize(_daily_snapshots(read_table(spark, data_dir, "prediction_log")))
+    judged = checkpoint(performance.judge_readings(performance.readings(snapshots), ["scored_on"], rules))
+    report = judged.select(
+        "model_id", "scored_on", "metric", "data_size", "reading", "breached", "baseline", "degraded"
+    )
     concurrently(
         spark,
         lambda: store.metrics.upsert(snapshots.drop("scored_on"), ["snapshot_id"]),
@@ -52,7 +54,8 @@ def monitor_model_performance(
 
 def _daily_snapshots(log: DataFrame) -> DataFrame:
     by = ["model_id", "scored_on"]
-    predictions = evaluation.with_known_outcome(log, day_of("scored_at").alias("scored_on"), evaluation.probability_score())
+    day = day_of("scored_at").alias("scored_on")
+    predictions = evaluation.with_known_outcome(log, day, evaluation.probability_score())
     outcomes = checkpoint(evaluation.count_outcomes(predictions, by, "predicted", "score"))
     return evaluation.evaluate(outcomes, by).selectExpr(
         "xxhash64(model_id, scored_on) as snapshot_id",
@@ -81,7 +84,9 @@ def metric_trends(spark: SparkSession, data_dir: str, *, readings: int = Perform
     return performance.trends(performance.readings(read_table(spark, data_dir, "metric_snapshots")), readings)
 
 
-def prediction_batch_alerts(spark: SparkSession, data_dir: str, *, rules: PredictionRules = PredictionRules()) -> DataFrame:
+def prediction_batch_alerts(
+    spark: SparkSession, data_dir: str, *, rules: PredictionRules = PredictionRules()
+) -> DataFrame:
     """Summarise every logged batch, flagging unusual churn rates and low confidence."""
     log = read_table(spark, data_dir, "prediction_log").where(performance.IS_BINARY_PREDICTION)
     predictions = without_copies(log, "prediction_id", "model_id", "batch_id", "predicted", "probability")

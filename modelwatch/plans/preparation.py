@@ -17,7 +17,7 @@ from modelwatch.operators.splitting import assign_folds, split_rows
 from modelwatch.operators.statistics import medians
 from modelwatch.runtime import cached, concurrently, records_of
 from modelwatch.schemas import CATEGORIES, FEATURES, ID, LABEL, NUMBERS, TARGET
-from modelwatch.sources.inputs import read_table
+from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.tables import OutputFolder
 
 
@@ -36,7 +36,7 @@ def prepare_training_data(
     mapping, and a ``preparation_report``. A rerun replaces them.
     """
     out = OutputFolder(spark, output)
-    customers = read_numbers(read_table(spark, data_dir, "subscribers"))
+    customers = read_numbers(read_customers(spark, data_dir))
     enrichment = {
         **derived(["clv", "avg_monthly_charges"]),
         "service_count": total(map(F.col, SERVICES)),
@@ -78,7 +78,7 @@ def _preparation_report(customers: DataFrame, prepared: DataFrame) -> dict:
 
 def fit_category_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn an integer code for every category and target value; writes ``category_codes``."""
-    codes = CategoryCodes.fit(read_table(spark, data_dir, "subscribers"), (*CATEGORIES, TARGET), CATEGORIES)
+    codes = CategoryCodes.fit(read_customers(spark, data_dir), (*CATEGORIES, TARGET), CATEGORIES)
     codes.save(OutputFolder(spark, output).table("category_codes"))
     return codes.dictionary
 
@@ -86,7 +86,7 @@ def fit_category_codes(spark: SparkSession, data_dir: str, output: str | None =
 def encode_new_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Code the requests' categories by the saved ``category_codes`` of the customers; -1 if null or unseen."""
     saved = OutputFolder(spark, output).table("category_codes")
-    CategoryCodes.fit(read_table(spark, data_dir, "subscribers"), CATEGORIES).save(saved)
+    CategoryCodes.fit(read_customers(spark, data_dir), CATEGORIES).save(saved)
     requests = read_table(spark, data_dir, "scoring_requests").select("request_id", *CATEGORIES)
     encoded = CategoryCodes.load(saved).encode(requests, unseen_count="unseen_count")
     return without_copies(encoded, "request_id", *CATEGORIES, "unseen_count")
@@ -94,21 +94,22 @@ def encode_new_rows(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the requests' categories into sparse indicators in the customers' layout; writes ``indicators``."""
-    codes = CategoryCodes.fit(read_table(spark, data_dir, "subscribers"), CATEGORIES)
+    codes = CategoryCodes.fit(read_customers(spark, data_dir), CATEGORIES)
     OutputFolder(spark, output).table("indicators").replace(codes.indicators())
     return without_copies(codes.one_hot(read_table(spark, data_dir, "scoring_requests")), "request_id", "width", "ones")
 
 
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the requests' missing numbers with the customers' exact medians."""
-    fitted = medians(read_numbers(read_table(spark, data_dir, "subscribers")), NUMBERS)
+    fitted = medians(read_numbers(read_customers(spark, data_dir)), NUMBERS)
     requests = without_copies(read_numbers(read_table(spark, data_dir, "scoring_requests")), "request_id", *NUMBERS)
     return fill_missing(requests.withColumn("missing_count", total(flag(F.isnull(name)) for name in NUMBERS)), fitted)
 
 
 def number_anonymous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each batch's requests by time, to identify the results that have no customer id."""
-    requests = without_copies(read_table(spark, data_dir, "scoring_requests"), "request_id", "batch_id", ID, "requested_at")
+    delivered = read_table(spark, data_dir, "scoring_requests")
+    requests = without_copies(delivered, "request_id", "batch_id", ID, "requested_at")
     return (
         number_rows(requests, ["batch_id"], ["requested_at", "request_id"], "row_id")
         .drop("requested_at")
@@ -118,7 +119,7 @@ def number_anonymous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_stratified_folds(spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Deal the labelled customers into shuffled cross-validation folds with equal class shares."""
-    customers = labelled(read_table(spark, data_dir, "subscribers")).select(ID, LABEL)
+    customers = labelled(read_customers(spark, data_dir)).select(ID, LABEL)
     return assign_folds(customers, folds, [LABEL], seed)
 
 
@@ -132,6 +133,6 @@ def split_unstratified(
     seed: int = SEED,
 ) -> DataFrame:
     """Split all customer rows at random, whatever their label; writes ``splits`` with one partition each."""
-    customers = read_table(spark, data_dir, "subscribers")
+    customers = read_customers(spark, data_dir)
     split = split_rows(customers, {"test": test_share, "validation": validation_share}, seed=seed)
     return OutputFolder(spark, output).table("splits", partition_by="split").replace(split).select(ID, TARGET, "split")

@@ -15,7 +15,7 @@ from modelwatch.operators.statistics import summarize
 from modelwatch.operators.validation import imbalance
 from modelwatch.runtime import literal_table
 from modelwatch.schemas import CATEGORIES, CONTINUOUS, NUMBERS, TARGET
-from modelwatch.sources.inputs import read_as_stored, read_table
+from modelwatch.sources.inputs import read_customers, read_extract, read_table
 from modelwatch.sources.tables import OutputFolder
 
 # Sketch sizes: a standard error of 0.8% for distinct counts, and ranks within 0.1% for quantiles.
@@ -25,20 +25,20 @@ _QUANTILE_ACCURACY = 1000
 
 def profile_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type, nulls, distinct values and role of every customer column; writes the ``profile`` as JSON."""
-    profiles = profiling.column_profiles(read_as_stored(spark, data_dir, "subscribers"))
+    profiles = profiling.column_profiles(read_extract(spark, data_dir))
     OutputFolder(spark, output).document("profile").write(profiling.table_profile(profiles))
     return literal_table(spark, profiles, profiling.PROFILE_SCHEMA)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts, moments and quartiles of the numeric customer columns."""
-    customers = read_numbers(read_table(spark, data_dir, "subscribers"))
+    customers = read_numbers(read_customers(spark, data_dir))
     return literal_table(spark, profiling.describe(customers, NUMBERS), profiling.DESCRIPTION_SCHEMA)
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each value of the categorical columns and of the target occurs."""
-    return profiling.ranked_categories(read_table(spark, data_dir, "subscribers"), (*CATEGORIES, TARGET))
+    return profiling.ranked_categories(read_customers(spark, data_dir), (*CATEGORIES, TARGET))
 
 
 def churn_rate_by_segment(
@@ -49,7 +49,7 @@ def churn_rate_by_segment(
     rules: ValidationRules = ValidationRules(),
 ) -> DataFrame:
     """Churn rate and class imbalance overall and in ever finer segments."""
-    customers = read_table(spark, data_dir, "subscribers").dropna(subset=[TARGET])
+    customers = read_customers(spark, data_dir).dropna(subset=[TARGET])
     return (
         profiling.rates_by_segment(customers, yes_no(customers) == 1, segments)
         .withColumnsRenamed({"row_count": "customers", "positives": "churned", "rate": "churn_rate"})
@@ -59,13 +59,13 @@ def churn_rate_by_segment(
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the numeric customer columns and churn."""
-    customers = read_numbers(read_table(spark, data_dir, "subscribers"))
+    customers = read_numbers(read_customers(spark, data_dir))
     return profiling.correlations(customers.withColumn(TARGET, yes_no(customers)), (*NUMBERS, TARGET))
 
 
 def histogram_by_churn(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
     """Distribution of tenure and charges among the customers who left and those who stayed."""
-    customers = labelled(read_numbers(read_table(spark, data_dir, "subscribers")))
+    customers = labelled(read_numbers(read_customers(spark, data_dir)))
     histograms = profiling.class_histograms(customers, summarize(customers, CONTINUOUS), bins)
     return histograms.selectExpr("feature", "bin", "lowest", "bin_width", "positives as churned", "negatives as stayed")
 

@@ -13,7 +13,7 @@ from modelwatch.operators import validation
 from modelwatch.operators.joins import attach
 from modelwatch.runtime import cached, concurrently, literal_table
 from modelwatch.schemas import FEATURES, NUMBERS
-from modelwatch.sources.inputs import read_as_stored, read_table
+from modelwatch.sources.inputs import read_extract, read_table
 from modelwatch.sources.tables import OutputFolder
 
 
@@ -21,20 +21,22 @@ def validate_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, *, rules: ValidationRules = ValidationRules()
 ) -> DataFrame:
     """Check the customer table's schema, quality and distributions; writes a ``validation_report`` as text."""
-    findings = validation.validate(read_as_stored(spark, data_dir, "subscribers"), rules)
+    findings = validation.validate(read_extract(spark, data_dir), rules)
     OutputFolder(spark, output).document("validation_report", "txt").write_text(validation.report_text(findings))
     return literal_table(spark, map(asdict, findings), validation.FINDING_SCHEMA)
 
 
-def quality_test_suite(spark: SparkSession, data_dir: str, output: str | None = None, *, tolerated: int = 0) -> DataFrame:
+def quality_test_suite(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, tolerated: int = 0
+) -> DataFrame:
     """Run five standard tests on every request batch; writes ``quality_tests`` and a ``quality_report`` per batch."""
     out = OutputFolder(spark, output)
     requests = read_table(spark, data_dir, "scoring_requests")
     tests = out.table("quality_tests").replace(
         validation.standard_tests(requests, "batch_id", "request_id", FEATURES, NUMBERS, tolerated)
     )
-    tallies = (F.expr("count_if(passed) as passed"), F.expr("count_if(not passed) as failed"), F.expr("count(*) as total"))
-    out.table("quality_report", file_format="json").replace(tests.groupBy("batch_id").agg(*tallies))
+    tallies = ("count_if(passed) as passed", "count_if(not passed) as failed", "count(*) as total")
+    out.table("quality_report", file_format="json").replace(tests.groupBy("batch_id").agg(*map(F.expr, tallies)))
     return tests
 
 

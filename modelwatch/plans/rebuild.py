@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelwatch.config import SEED, FeatureSettings, require_one_of
 from modelwatch.operators import evaluation
@@ -19,7 +18,7 @@ from modelwatch.operators.feature_chain import FeatureChain
 from modelwatch.operators.splitting import split_rows
 from modelwatch.runtime import literal_table, materialize
 from modelwatch.schemas import ID, LABEL, TARGET
-from modelwatch.sources.inputs import read_table, table_fingerprint
+from modelwatch.sources.inputs import extract_fingerprint, read_customers
 from modelwatch.sources.tables import OutputFolder, Table
 
 _PROGRESS_SCHEMA = "round_number int, stage string, executed boolean, row_count bigint, roc_auc double"
@@ -58,8 +57,8 @@ def _validate(ingested: _Product, build: Build, folder: OutputFolder) -> _Produc
 def _make_features(validated: _Product, build: Build, folder: OutputFolder) -> _Product:
     chain = FeatureChain.fit(validated.rows, build.features)
     chain.save(folder)
-    names = chain.feature_names
-    return _Product(chain.transform(validated.rows).select(ID, LABEL, *names), {"features": names, "chain": folder.path})
+    features = chain.transform(validated.rows).select(ID, LABEL, *chain.feature_names)
+    return _Product(features, {"features": chain.feature_names, "chain": folder.path})
 
 
 def _train(features: _Product, build: Build, folder: OutputFolder) -> _Product:
@@ -113,8 +112,8 @@ def rebuild_changed_stages(
     progress = []
     for number, build in enumerate(builds, start=1):
         require_one_of("stage", build.stop_after, _STAGES)
-        product = _Product(read_table(spark, data_dir, "subscribers"))
-        source = table_fingerprint(spark, data_dir, "subscribers")
+        product = _Product(read_customers(spark, data_dir))
+        source = extract_fingerprint(spark, data_dir)
         for name, stage in _STAGES.items():
             table = out.table(stage.table)
             executed = _bring_up_to_date(table, stage, product, source, build, out / f"{name}_artifacts")

@@ -11,15 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.config import DEPLOYMENT_FLOORS, MetricFloors, require_one_of
-from modelwatch.functions.columns import matching
+from modelwatch.config import DEPLOYMENT_FLOORS, REGISTRATION_FLOORS, MetricFloors, require_one_of
+from modelwatch.functions.columns import constant, matching
 from modelwatch.functions.times import now
 from modelwatch.operators import registry, scoring
 from modelwatch.operators.classifiers import measure
 from modelwatch.operators.cleaning import read_numbers
-from modelwatch.operators.evaluation import reaches
+from modelwatch.operators.evaluation import failing_metrics, reaches
 from modelwatch.operators.ordering import rank_rows
-from modelwatch.runtime import concurrently, literal_table
+from modelwatch.runtime import literal_table
+from modelwatch.schemas import FEATURES
 from modelwatch.sources.examples import read_examples
 from modelwatch.sources.inputs import read_table
 from modelwatch.sources.model_store import ModelStore
@@ -55,8 +56,8 @@ def model_version_history(
     """Each model name's versions in training order with their metrics, optionally only the matching ones."""
     wanted = matching(model_name=model_name, stage=stage, model_type=model_type, model_id=model_ids)
     details = ("model_version", "model_type", "stage", "trained_at")
-    versions = read_table(spark, data_dir, "model_versions").where(wanted).select("model_id", "model_name", *details, "metrics")
-    return rank_rows(versions, ["model_name"], registry.AGE_ORDER, "history_position").select(
+    versions = read_table(spark, data_dir, "model_versions").select("model_id", "model_name", *details, "metrics")
+    return rank_rows(versions.where(wanted), ["model_name"], registry.AGE_ORDER, "history_position").select(
         "model_id", "model_name", "history_position", *details, *registry.metric_columns()
     )
 
@@ -71,6 +72,25 @@ def auto_promotion_candidates(spark: SparkSession, data_dir: str, *, min_gain: f
     return registry.challenge_production(read_table(spark, data_dir, "model_versions"), min_gain)
 
 
+def check_production_models(
+    spark: SparkSession, data_dir: str, *, floors: MetricFloors = REGISTRATION_FLOORS
+) -> DataFrame:
+    """Whether each production version is fit to serve: stored weights, known features and good enough metrics."""
+    serving = read_table(spark, data_dir, "model_versions").where(matching(stage="production"))
+    unknown = F.array_except(F.coalesce("feature_columns", F.array()), constant(FEATURES, "array<string>"))
+    return (
+        serving.select("*", *registry.metric_columns())
+        .select(
+            "model_id",
+            "model_name",
+            F.isnotnull("weights").alias("has_weights"),
+            F.sort_array(F.array_compact(unknown)).alias("unknown_features"),
+            failing_metrics(floors).alias("failing_metrics"),
+        )
+        .withColumn("healthy", F.expr("has_weights and size(unknown_features) + size(failing_metrics) = 0"))
+    )
+
+
 def cleanup_old_models(spark: SparkSession, data_dir: str, output: str | None = None, *, keep: int = 5) -> DataFrame:
     """Deregister all but each name's ``keep`` newest versions outside production.
 
@@ -103,10 +123,10 @@ def apply_registry_commands(spark: SparkSession, data_dir: str, output: str | No
     _catch_up(stored, log)
     out.table("registry_export", file_format="json").replace(stored.read())
 
-    tallies = log.read().groupBy("model_id").agg(F.expr("count_if(refusal is null) as applied"), F.count("refusal").alias("refused"))
+    counts = (F.count_if(F.isnull("refusal")).alias("applied"), F.count("refusal").alias("refused"))
     return (
         stored.read()
-        .join(tallies, "model_id", "full")
+        .join(log.read().groupBy("model_id").agg(*counts), "model_id", "full")
         .fillna(0, ["applied", "refused"])
         .selectExpr("model_id", "stage is not null as is_present", "stage", "promoted_from", "applied", "refused")
     )
@@ -139,7 +159,8 @@ def deploy_with_validation(
     out = OutputFolder(spark, output)
     store = _open_store(data_dir, out)
     versions = store.registry.read()
-    chosen = versions.where(matching(model_id=model_id)) if model_id else registry.newest_version(versions, model_name, "staging")
+    newest_staged = registry.newest_version(versions, model_name, "staging")
+    chosen = versions.where(matching(model_id=model_id)) if model_id else newest_staged
     model = chosen.withColumn("terms", scoring.stored_terms()).first()
     if model_id and model is None:
         raise LookupError(f"model {model_id} is not registered")
@@ -150,8 +171,7 @@ def deploy_with_validation(
         if model.artifact_uri:
             metrics = measure(store.load(model.artifact_uri).score(examples))
         else:
-            scored = scoring.score_with(read_numbers(examples), model.terms)
-            metrics = measure(scored.withColumn("prediction", scoring.predicted_class("score", 0.0)))
+            metrics = measure(scoring.score_with(read_numbers(examples), model.terms))
         if passed := reaches(metrics, floors):
             store.move(model.model_id, target_stage)
         outcome = {"stage": target_stage if passed else model.stage, "target_stage": target_stage, "passed": passed}

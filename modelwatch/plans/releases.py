@@ -15,18 +15,32 @@ from modelwatch.operators.registry import metric_columns
 from modelwatch.runtime import checkpoint, concurrently
 from modelwatch.schemas import METRICS, STAGES
 from modelwatch.sources import model_folders
-from modelwatch.sources.inputs import read_table
+from modelwatch.sources.inputs import read_table, read_whole_files
 from modelwatch.sources.model_store import TRACKED, ModelStore
 from modelwatch.sources.tables import OutputFolder
 
+_DEPLOYED = ("staging", "production")
+
 
 def _records(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
-    return model_folders.read_records(read_table(spark, data_dir, "model_files"), *stages).fillna("unknown", "model_type")
+    """The readable documents of the stages."""
+    documents = model_folders.scan_documents(read_table(spark, data_dir, "model_files"), stages)
+    return documents.where("readable").fillna("unknown", "model_type")
 
 
 def scan_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry's JSON documents as one typed table, showing the broken and the misfiled ones."""
-    return model_folders.scan_documents(read_table(spark, data_dir, "model_files")).select(
+    return _overview(read_table(spark, data_dir, "model_files"))
+
+
+def scan_model_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``scan_model_files``, for a registry that lies in ``data_dir`` as the folder ``models``."""
+    files = read_whole_files(spark, f"{data_dir}/models", "metadata.json")
+    return _overview(files.withColumnRenamed("text", "json_text"))
+
+
+def _overview(files: DataFrame) -> DataFrame:
+    return model_folders.scan_documents(files).select(
         "stage",
         "folder",
         "readable",
@@ -42,7 +56,9 @@ def scan_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_deployment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model id, the stages whose documents claim it, and the stage in which a lookup finds its folder."""
-    mentions = _records(spark, data_dir).selectExpr("stage", "stack(2, model_id, true, folder, false) as (id, claimed)")
+    mentions = _records(spark, data_dir, *STAGES).selectExpr(
+        "stage", "stack(2, model_id, true, folder, false) as (id, claimed)"
+    )
     found_in = (F.when(F.expr(f"bool_or(not claimed and stage = '{stage}')"), stage) for stage in STAGES)
     return (
         mentions.where("id is not null")
@@ -57,14 +73,14 @@ def model_deployment_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollback_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged or production model, the newest other model of its stage to fall back on."""
-    records = _records(spark, data_dir, "staging", "production").where("model_id is not null")
+    records = _records(spark, data_dir, *_DEPLOYED).select("stage", "model_id", "registered_at", "folder")
     newest = model_folders.newest_first()
-    models = checkpoint(top_rows(records.select("stage", "model_id", "registered_at", "folder"), ["stage", "model_id"], newest, 1))
+    models = checkpoint(top_rows(records.where("model_id is not null"), ["stage", "model_id"], newest, 1))
     # Only the two newest models of a stage can be anyone's fallback, so this has one row per stage.
     leaders = (
         top_rows(models, ["stage"], newest, 2, place="place")
         .groupBy("stage")
-        .agg(*(F.max(F.when(F.col("place") == place, F.col("model_id"))).alias(name) for place, name in enumerate(("first", "second"), 1)))
+        .agg(F.min_by("model_id", "place").alias("first"), F.expr("max(model_id) filter (where place = 2) as second"))
     )
     return models.join(F.broadcast(leaders), "stage").selectExpr(
         "stage", "model_id", "if(model_id = first, second, first) as rollback_to"
@@ -85,7 +101,8 @@ def promote_best_staging_model(
     is_winner = F.col("folder").eqNullSafe(winner and winner.folder)
     promoted = model_folders.promoted_files(staged.where(is_winner), "production", promoted_at or now())
     OutputFolder(spark, output).table("promoted_files").insert_new(promoted, ["file_path"])
-    return rank_rows(scored, ["model_type"], order, "rank_in_type").drop("registered_at").withColumn("promoted", is_winner)
+    ranked = rank_rows(scored, ["model_type"], order, "rank_in_type")
+    return ranked.drop("registered_at").withColumn("promoted", is_winner)
 
 
 def staging_quality_check(
@@ -131,7 +148,7 @@ def migrate_models_to_runs(spark: SparkSession, data_dir: str, output: str | Non
     """
     out = OutputFolder(spark, output)
     store = ModelStore(out)
-    documents = checkpoint(model_folders.scan_documents(read_table(spark, data_dir, "model_files"), ("staging", "production")))
+    documents = checkpoint(model_folders.scan_documents(read_table(spark, data_dir, "model_files"), _DEPLOYED))
     serving = documents.where("readable and stage = 'production'").orderBy(F.desc("modified_at"), F.desc("file_path"))
     run_name = F.expr("concat(if(stage = 'staging', 'migrated_', 'production_'), folder)")
     migrated = (
@@ -147,13 +164,16 @@ def migrate_models_to_runs(spark: SparkSession, data_dir: str, output: str | Non
             F.coalesce(model_folders.registration_time(), "modified_at").alias("started_at"),
             F.concat_ws("/", F.lit("models"), "stage", "folder").alias("artifact_uri"),
             F.struct(*METRICS).alias("metrics"),
-            "model_type",
+            F.coalesce("model_type", F.lit("unknown")).alias("model_type"),
         )
     )
-    tracked = read_table(spark, data_dir, "tracking_runs").withColumns({"origin": F.lit(TRACKED), "run_name": F.col("run_id")})
+    tracked = read_table(spark, data_dir, "tracking_runs").selectExpr(
+        "*", f"'{TRACKED}' as origin", "run_id as run_name"
+    )
+    unreadable = documents.where("not readable").select("file_path", "modified_at")
     concurrently(
         spark,
         lambda: store.merge_runs(tracked.unionByName(migrated, allowMissingColumns=True)),
-        lambda: out.table("unreadable_documents").replace(documents.where("not readable").select("file_path", "modified_at")),
+        lambda: out.table("unreadable_documents").replace(unreadable),
     )
     return store.runs.read().select("origin", "run_name", "model_type", *metric_columns(["accuracy", "f1_score"]))

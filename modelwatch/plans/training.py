@@ -27,7 +27,7 @@ from modelwatch.operators.statistics import medians
 from modelwatch.runtime import concurrently, literal_table, materialize, records_of, use_all_cores
 from modelwatch.schemas import CONTINUOUS, FEATURES, ID, LABEL, NUMBERS
 from modelwatch.sources.examples import read_examples, store_splits
-from modelwatch.sources.inputs import read_table
+from modelwatch.sources.inputs import read_customers
 from modelwatch.sources.model_store import MODEL_NAME, ModelStore
 from modelwatch.sources.tables import OutputFolder
 
@@ -151,7 +151,7 @@ def train_from_complete_rows(
     No rows are held out, so the metrics that decide on registration are on the optimistic side.
     """
     out, started_at = OutputFolder(spark, output), now()
-    complete = labelled(read_numbers(blank_to_null(read_table(spark, data_dir, "subscribers"))).dropna())
+    complete = labelled(read_numbers(blank_to_null(read_customers(spark, data_dir))).dropna())
     model = TrainingSet.prepare(complete, STANDARDIZED).fit(model_type, params)
     shown = [f"{name} as z_{name}" for name in ("tenure", "contract", "total_charges")]
     scores, _ = concurrently(
@@ -238,7 +238,9 @@ def fit_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, terms, "term string, weight double, odds_ratio double")
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, *, params: Mapping[str, Any] | None = None) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, *, params: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Rank the features by their share of a random forest's impurity reduction."""
     training = TrainingSet.prepare(materialize(read_examples(spark, data_dir)))
     shares = training.fit("random_forest", params).importances()

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_UNKNOWN_SIZE = 2**53
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -95,6 +96,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks to give each about that much of the input, and no fewer than the session's shuffles have."""
+    size = input_bytes(rows)
+    return max(shuffle_partitions(rows), size // bytes_per_task if size < _UNKNOWN_SIZE else 0)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows that are costly to process, if they come from too few file splits to fill the cluster."""
     spark = rows.sparkSession

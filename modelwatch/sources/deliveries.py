@@ -66,8 +66,8 @@ def _positions(names: Sequence[str]) -> Column:
 def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per non-empty ``line`` after the header, and one with a null line for the file itself.
 
-    ``positions`` locates the named columns, ``fields`` is null where the quoting is broken, and
-    ``aligned`` says that there are as many fields as the header has.
+    ``positions`` locates the named columns and ``cells`` holds their texts, null if empty. ``aligned`` says
+    whether the line has as many fields as the header; it is null where the quoting is broken.
     """
     text = F.col("csv_text")
     per_file = _with_header(use_all_cores(files)).select(
@@ -84,16 +84,16 @@ def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
         .withColumn("line", F.expr("if(index = header_index, null, line)"))
         .withColumn("fields", F.when(csv_text.has_sound_quoting(line), csv_text.fields(line)))
         .selectExpr(
-            "file_path", "index + 1 as line_number", "line", "positions", "fields", "size(fields) = width as aligned"
+            "file_path",
+            "index + 1 as line_number",
+            "line",
+            "positions",
+            "transform(positions, position -> nullif(get(fields, position - 1), '')) as cells",
+            "array_size(fields) = width as aligned",
         )
     )
 
 
-def _field(number: int) -> Column:
-    """The text of the line under the ``number``-th name given to ``_data_lines``; null if empty."""
-    return F.expr(f"nullif(get(fields, positions[{number}] - 1), '')")
-
-
 def parse_customers(files: DataFrame) -> DataFrame:
     """Typed customer columns for every data line, and the ``reason`` where a line or file is rejected.
 
@@ -101,11 +101,11 @@ def parse_customers(files: DataFrame) -> DataFrame:
     """
     unusable_header = F.array_contains(F.transform("positions", F.isnull), True)
     lines = _data_lines(files, list(EXPORT_COLUMNS)).where(unusable_header == F.isnull("line"))
-    texts = {name: _field(number) for number, name in enumerate(CUSTOMER_COLUMNS)}
+    texts = {name: F.get("cells", number) for number, name in enumerate(CUSTOMER_COLUMNS)}
     values = {name: _PARSERS[name](text) if name in _PARSERS else text for name, text in texts.items()}
     reason = (
         F.when(F.isnull("line"), "unusable_header")
-        .when(F.isnull("fields"), "broken_quoting")
+        .when(F.isnull("aligned"), "broken_quoting")
         .when(~F.col("aligned"), "wrong_field_count")
         .when(F.isnull("senior_citizen"), "invalid_senior_citizen")
         .when(F.isnull("tenure"), "invalid_tenure")
@@ -146,7 +146,7 @@ def check_fields(files: DataFrame, declared: Sequence[DeclaredField]) -> DataFra
     """Per file and declared field that its header names once: lines ``checked``, ``blank`` and ``mistyped``."""
 
     def tally(number: int, field: DeclaredField) -> Column:
-        text = F.when(F.col("aligned"), F.coalesce(F.trim(_field(number)), F.lit("")))
+        text = F.when(F.col("aligned"), F.coalesce(F.trim(F.get("cells", number)), F.lit("")))
         return record(
             field=field.name,
             required=field.required,

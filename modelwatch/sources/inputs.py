@@ -3,42 +3,61 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.config import StreamSettings
-from modelwatch.schemas import TABLES
+from modelwatch.operators.cleaning import require_columns, standard_names
+from modelwatch.schemas import CUSTOMER_COLUMNS, TABLES
 from modelwatch.sources import files
+from modelwatch.sources.tables import Table
 
+_EXTRACT_FORMS = (".parquet", ".csv", "")
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table lies: ``NAME.parquet``, a file or a folder of files. A missing one is refused."""
-    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"input table not found: {path}")
-    return path
+
+def _locate(spark: SparkSession, data_dir: str, name: str, suffixes: Sequence[str] = (".parquet",)) -> str:
+    """The first path that exists for the table; each may be a file or a folder of files."""
+    paths = [f"{str(data_dir).rstrip('/')}/{name}{suffix}" for suffix in suffixes]
+    found = next((path for path in paths if files.exists(spark, path)), None)
+    if found is None:
+        raise FileNotFoundError(f"input table not found: {paths[0]}")
+    return found
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(spark, data_dir, name))
+    """``NAME.parquet`` under its declared schema. A missing table is refused."""
+    return spark.read.schema(TABLES[name]).parquet(_locate(spark, data_dir, name))
+
+
+def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table with the columns and types that it really has.
+
+    It is ``subscribers.parquet``, ``subscribers.csv`` with the header of a delivery, or the stored table
+    ``subscribers`` that ingestion writes.
+    """
+    path = _locate(spark, data_dir, "subscribers", _EXTRACT_FORMS)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return standard_names(read_csv(spark, path)) if path.endswith(".csv") else Table(spark, path).read()
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with the columns it really has, for jobs that check or report them."""
-    return spark.read.parquet(table_path(spark, data_dir, name))
+def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected columns of the customer table. A table that lacks one is refused."""
+    return require_columns(read_extract(spark, data_dir), CUSTOMER_COLUMNS).selectExpr(*CUSTOMER_COLUMNS)
 
 
-def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A digest of the names, sizes and times of a table's files; their content is not read."""
-    listing = spark.read.load(table_path(spark, data_dir, name), "binaryFile")
+def extract_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and times of the customer table's files; their content is not read."""
+    path = _locate(spark, data_dir, "subscribers", _EXTRACT_FORMS)
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: StreamSettings) -> DataFrame:
     """An input table as a stream of arriving files, under its declared schema."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", table_path(spark, data_dir, name))
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", _locate(spark, data_dir, name))
     # A plain path has to be a folder; a pattern may match a single file as well.
     pattern = literal.removesuffix("parquet") + "{parquet}"
     reader = spark.readStream.schema(TABLES[name])

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.functions.columns import holds
-from modelwatch.functions.numbers import finite
 from modelwatch.functions.times import moment
 from modelwatch.schemas import METRICS, STAGES
 
@@ -34,7 +33,7 @@ def _text(key: str) -> Column:
 def _metric(key: str) -> Column:
     """The number under ``performance_metrics``, else under ``metrics``. As JSON only a number casts to one."""
     places = (f"try_variant_get(document.{place}, '$.{key}')" for place in ("performance_metrics", "metrics"))
-    return finite(F.coalesce(*(F.expr(f"try_cast(to_json({value}) as double)") for value in places)))
+    return F.coalesce(*(F.expr(f"try_cast(to_json({value}) as double)") for value in places))
 
 
 def scan_documents(files: DataFrame, stages: tuple[str, ...] = STAGES) -> DataFrame:
@@ -68,11 +67,6 @@ def scan_documents(files: DataFrame, stages: tuple[str, ...] = STAGES) -> DataFr
     )
 
 
-def read_records(files: DataFrame, *stages: str) -> DataFrame:
-    """The readable documents of the stages, or of all."""
-    return scan_documents(files, stages or STAGES).where("readable")
-
-
 def registration_time() -> Column:
     """When a document was registered or, failing that, promoted."""
     text = F.coalesce("registered_at", "promotion_timestamp")

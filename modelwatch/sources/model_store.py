@@ -16,7 +16,7 @@ from modelwatch.operators.classifiers import ChurnModel
 from modelwatch.operators.registry import newest_version
 from modelwatch.runtime import literal_table
 from modelwatch.schemas import METRICS, STAGES, TABLES
-from modelwatch.sources.tables import OutputFolder, Table
+from modelwatch.sources.tables import OutputFolder
 
 REGISTRY_SCHEMA = f"{TABLES['model_versions']}, promoted_from string, artifact_uri string"
 RUNS_SCHEMA = f"{TABLES['tracking_runs']}, origin string, run_name string, original_model_id string"
@@ -37,14 +37,20 @@ class ModelStore:
         self.registry = self._folder.table("registry").create(REGISTRY_SCHEMA)
         self.runs = self._folder.table("runs").create(RUNS_SCHEMA)
 
-    def adopt_versions(self, versions: DataFrame) -> None:
-        """Start a registry that has never held anything from existing versions; otherwise do nothing."""
-        if self.registry.is_untouched():
-            self.registry.append(_padded(versions, self.registry))
+    def versions(self, initial: DataFrame) -> DataFrame:
+        """The registry as it stands, including the ``initial`` versions unless it has adopted them already."""
+        stored = self.registry.read()
+        return stored if "adopted" in self.registry.note() else stored.unionByName(initial, allowMissingColumns=True)
+
+    def adopt_versions(self, initial: DataFrame) -> None:
+        """Copy existing versions into the registry, once, so that they can be changed."""
+        if "adopted" not in self.registry.note():
+            self.registry.replace(self.versions(initial), note={"adopted": True})
 
     def merge_runs(self, runs: DataFrame) -> None:
         """Add the runs that are not stored under their ``origin`` and ``run_name`` yet."""
-        self.runs.insert_new(_padded(runs, self.runs), ["origin", "run_name"])
+        complete = self.runs.read(partitions=()).unionByName(runs, allowMissingColumns=True)
+        self.runs.insert_new(complete, ["origin", "run_name"])
 
     def save_run(
         self, experiment: str, started_at: datetime, model: ChurnModel, metrics: Mapping[str, Any]
@@ -112,12 +118,9 @@ class ModelStore:
         return entry.stage
 
 
-def _padded(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows with null in the columns of the table that they lack."""
-    return table.read(partitions=()).unionByName(rows, allowMissingColumns=True)
-
-
-def _run(experiment: str, started_at: datetime, model_type: str, params: Mapping[str, Any], status: str) -> dict[str, Any]:
+def _run(
+    experiment: str, started_at: datetime, model_type: str, params: Mapping[str, Any], status: str
+) -> dict[str, Any]:
     run_id = uuid.uuid4().hex
     return {
         "run_id": run_id,

@@ -53,3 +53,9 @@ class MonitoringStore:
         """Add a report, replacing one of the same time, and keep only the latest ``keep``."""
         others = self.drift_reports.read().join(summary, "checked_at", "left_anti")
         self.drift_reports.replace(others.unionByName(summary).orderBy(F.desc("checked_at")).limit(keep))
+
+    def latest_drift_reports(self, count: int = 10) -> DataFrame:
+        return self.drift_reports.read().orderBy(F.desc("checked_at")).limit(count)
+
+    def clear_drift_reports(self) -> None:
+        self.drift_reports.delete(F.lit(True))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelwatch.config import require_one_of
-from modelwatch.functions.columns import holds
+from modelwatch.functions.columns import holds, quoted
 from modelwatch.functions.times import ISO_FORMAT
 from modelwatch.runtime import cached, literal_table, new_folder
 from modelwatch.sources.files import Document, list_names
@@ -79,7 +79,7 @@ class Table:
         return self.version() <= 1 and not self.partitions()
 
     def note(self) -> dict[str, Any]:
-        """What the last writer recorded together with its change."""
+        """What writers recorded together with their changes; of each key the latest value."""
         return self._manifest()["note"]
 
     def partitions(self) -> list[str]:
@@ -168,13 +168,14 @@ class Table:
         if replaced is None or manifest["schema"] is None:
             manifest.update(schema=rows.schema.toNullable().toDDL(), folders={})
         else:
-            rows = rows.select(StructType.fromDDL(manifest["schema"]).names)
+            schema = StructType.fromDDL(manifest["schema"])
+            rows = rows.selectExpr(*map(quoted, schema.names)).to(schema)
             manifest["folders"] = {k: v for k, v in manifest["folders"].items() if k not in replaced}
         for partition, folder in self._write(rows, manifest["file_format"], manifest["partition_by"]).items():
             manifest["folders"].setdefault(partition, []).append(folder)
         if self.version() != version:
             raise RuntimeError(f"another job changed {self.path} during this write")
-        self._manifests.write(manifest if note is None else {**manifest, "note": note})
+        self._manifests.write({**manifest, "note": {**manifest["note"], **(note or {})}})
 
     def _write(self, rows: DataFrame, file_format: str, partition_by: str | None) -> dict[str, str]:
         """Write to a new folder and say where each partition went, relative to the table."""

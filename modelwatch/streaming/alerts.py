@@ -39,9 +39,8 @@ def stream_alert_throttle(
     out = OutputFolder(spark, output)
     log = stream_table(spark, data_dir, "alert_log", pace)
     arrivals = log.where(rule_outcome(rules) == "passed").select("alert_id", *ROUTING_COLUMNS)
-    candidates, sent = (
-        out.timed_table(name, "raised_at").create(arrivals.schema.toDDL()) for name in ("candidate_alerts", "sent_alerts")
-    )
+    candidates = out.timed_table("candidate_alerts", "raised_at").create(arrivals.schema.toDDL())
+    sent = out.timed_table("sent_alerts", "raised_at").create(arrivals.schema.toDDL())
 
     def revise(batch: DataFrame) -> None:
         candidates.insert_new(batch, ["alert_id"])

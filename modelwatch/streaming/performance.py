@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.config import PerformanceRules, PredictionRules, StreamSettings
-from modelwatch.functions.times import window_start
+from modelwatch.functions.times import epoch_micros, from_epoch_micros, window_start
 from modelwatch.operators import performance
 from modelwatch.runtime import concurrently
 from modelwatch.sources.inputs import stream_table
 from modelwatch.sources.tables import OutputFolder
 from modelwatch.streaming.runner import run_stream, settled_and_open, touched_windows
 
+_WINDOW_KEY = ("model_id", "window_start")
 _WINDOW_SCHEMA = (
     "model_id string, window_start timestamp_ntz, predictions bigint, churn_rate double, accuracy double, "
     "slow_answers bigint, rate_anomaly boolean, accuracy_drop boolean"
@@ -43,16 +44,48 @@ def stream_prediction_windows(
     )
     seen = out.timed_table("seen_predictions", "window_start").create(arrivals.schema.toDDL())
     windows = out.timed_table("prediction_windows", "window_start").create(_WINDOW_SCHEMA)
-    key = ["model_id", "window_start"]
 
     def revise(batch: DataFrame) -> None:
         seen.insert_new(batch, ["prediction_id"])
-        windows.upsert(performance.summarize_service(touched_windows(seen, batch), key, rules), key)
+        windows.upsert(performance.summarize_service(touched_windows(seen, batch), _WINDOW_KEY, rules), _WINDOW_KEY)
 
     run_stream(arrivals, revise, out / "window_progress", pace)
     return windows.read()
 
 
+def stream_timely_prediction_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    minutes: int = 30,
+    max_lateness: str = "7 days",
+    rules: PredictionRules = PredictionRules(),
+    pace: StreamSettings = StreamSettings(),
+) -> DataFrame:
+    """The same windows, in ``timely_windows``, for a log whose rows are never more than ``max_lateness`` late.
+
+    With that bound Spark's state store can hold the ids and the open windows, and a micro-batch costs only
+    its own rows, which suits short intervals. A row that breaks the bound is not counted.
+    """
+    out = OutputFolder(spark, output)
+    predictions = (
+        stream_table(spark, data_dir, "prediction_log", pace)
+        .where(performance.IS_BINARY_PREDICTION)
+        .withColumn("instant", F.timestamp_micros(epoch_micros("scored_at")))
+        .select("prediction_id", "model_id", "instant", "predicted", "actual", "latency_ms")
+        .withWatermark("instant", max_lateness)
+        .dropDuplicatesWithinWatermark(["prediction_id"])
+        .withColumn("window", F.window("instant", f"{minutes} minutes"))
+    )
+    changes = performance.summarize_service(predictions, ["model_id", "window"], rules).withColumn(
+        "window_start", from_epoch_micros(F.unix_micros("window.start"))
+    )
+    windows = out.timed_table("timely_windows", "window_start").create(_WINDOW_SCHEMA)
+    run_stream(changes, lambda batch: windows.upsert(batch, _WINDOW_KEY), out / "timely_progress", pace)
+    return windows.read()
+
+
 def stream_metric_alerts(
     spark: SparkSession,
     data_dir: str,

@@ -14,7 +14,7 @@ from modelwatch.operators.scoring import risk_answer
 from modelwatch.runtime import materialize
 from modelwatch.schemas import CONTINUOUS, FEATURES
 from modelwatch.sources.examples import read_examples
-from modelwatch.sources.inputs import read_table, stream_table
+from modelwatch.sources.inputs import read_customers, stream_table
 from modelwatch.sources.model_store import MODEL_NAME, ModelStore
 from modelwatch.sources.tables import OutputFolder
 from modelwatch.streaming.runner import run_stream, touched_windows
@@ -79,7 +79,7 @@ def stream_drift_history(
     latest of them.
     """
     out = OutputFolder(spark, output)
-    reference = materialize(drift.feature_counts(read_numbers(read_table(spark, data_dir, "subscribers")), FEATURES))
+    reference = materialize(drift.feature_counts(read_numbers(read_customers(spark, data_dir)), FEATURES))
     continuous = drift.continuous_features(reference, rules)
     arrivals = read_numbers(stream_table(spark, data_dir, "scoring_requests", pace)).select(
         "request_id", window_start("requested_at", minutes).alias("window_start"), *FEATURES

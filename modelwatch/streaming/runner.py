@@ -24,6 +24,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         arrivals.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        .outputMode("update")
         .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .start()

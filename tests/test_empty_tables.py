@@ -1,0 +1,40 @@
+"""Jobs whose results or limits depend on the data cope with tables that have no rows."""
+
+import pytest
+
+from modelwatch.catalog import jobs
+from modelwatch.schemas import TABLES
+from modelwatch.statements import statements
+from tests.support import assert_as_stated, deliver
+
+REFUSING = ("batch_inference", "monitor_data_drift", "train_forest_and_approve")
+WITHOUT_STATEMENT = ("prepare_training_data", "split_unstratified", "principal_components", "fit_logistic_weights")
+
+
+@pytest.fixture(scope="module")
+def empty_data(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in TABLES:
+        deliver(folder, name, [])
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(statements().keys() - {*REFUSING, "monitoring_cycle"}))
+def test_result_is_as_stated(spark, empty_data, name):
+    assert_as_stated(jobs()[name](spark, empty_data), name, empty_data)
+
+
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
+def test_result_is_empty(spark, empty_data, name):
+    assert jobs()[name](spark, empty_data).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["dispatch_alerts", "apply_registry_commands", "roc_curve"])
+def test_result_is_empty_on_the_distributed_path(spark, empty_data, distributed, name):
+    assert jobs()[name](spark, empty_data).isEmpty()
+
+
+@pytest.mark.parametrize("name", REFUSING)
+def test_job_refuses(spark, empty_data, name):
+    with pytest.raises(ValueError, match="there are no"):
+        jobs()[name](spark, empty_data)
