@@ -1 +1,8 @@
 """Table-to-table building blocks. They take DataFrames and column names, and know no input locations."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

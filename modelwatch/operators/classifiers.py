@@ -13,7 +13,6 @@ from pyspark.ml import classification as mllib
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modelwatch.config import SEED, FeatureSettings, require_one_of
 from modelwatch.operators import evaluation
@@ -187,8 +186,7 @@ class TrainingSet:
         columns = [LABEL, *features.feature_names]
         # Row sampling is seeded per task, so a fixed arrangement makes fits and their retries repeatable.
         arranged = features.transform(rows).select(columns).repartition(tasks).sortWithinPartitions(columns)
-        vectors = _with_vector(arranged, features).select("features", F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES))
-        return cls(features, checkpoint(vectors), row_count)
+        return cls(features, checkpoint(_with_vector(arranged, features).select("features", LABEL)), row_count)
 
     def vectors_of(self, held_out: DataFrame) -> DataFrame:
         """Other labelled rows as vectors, to judge many of this set's classifiers without transforming again."""
@@ -197,8 +195,12 @@ class TrainingSet:
     def fit(self, model_type: str, overrides: Params | None = None) -> ChurnModel:
         """Fit one model with its kind's default hyperparameters and the given changes to them."""
         params = hyperparameters(model_type, overrides)
-        classifier = MODEL_KINDS[model_type].build(params, self.row_count).fit(self.vectors)
-        return ChurnModel(model_type, params, self.features, classifier)
+        estimator, vectors = MODEL_KINDS[model_type].build(params, self.row_count), self.vectors
+        # Declaring both classes lets rows without any churner be fitted. Logistic regression handles that
+        # case itself and would take the declaration for proof of churners.
+        if not isinstance(estimator, mllib.LogisticRegression):
+            vectors = vectors.withMetadata(LABEL, _TWO_CLASSES)
+        return ChurnModel(model_type, params, self.features, estimator.fit(vectors))
 
 
 def hyperparameters(model_type: str, overrides: Params | None = None) -> dict[str, Any]:

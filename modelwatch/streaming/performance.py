@@ -78,8 +78,10 @@ def stream_timely_prediction_windows(
         .dropDuplicatesWithinWatermark(["prediction_id"])
         .withColumn("window", F.window("instant", f"{minutes} minutes"))
     )
-    changes = performance.summarize_service(predictions, ["model_id", "window"], rules).withColumn(
-        "window_start", from_epoch_micros(F.unix_micros("window.start"))
+    changes = (
+        performance.summarize_service(predictions, ["model_id", "window"], rules)
+        .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
+        .drop("window")
     )
     windows = out.timed_table("timely_windows", "window_start").create(_WINDOW_SCHEMA)
     run_stream(changes, lambda batch: windows.upsert(batch, _WINDOW_KEY), out / "timely_progress", pace)

@@ -79,7 +79,8 @@ def test_the_export_is_plain_json_with_text_intact(spark, data, out):
 
 
 def test_listing_conditions_can_be_changed(spark, data):
-    deliver(data, "alert_log", [alert(1, at(days=-8)), alert(2, severity="LOW"), alert(3), alert(4, alert_type="OTHER")])
+    log = [alert(1, at(days=-8)), alert(2, severity="LOW"), alert(3), alert(4, alert_type="OTHER")]
+    deliver(data, "alert_log", log)
     deliver(data, "alert_resolutions", [resolution(1, 3, at())])
 
     def listed(**conditions):

@@ -1,7 +1,6 @@
 """Drift and performance monitoring, and what they keep in the monitoring store."""
 
 import numpy as np
-import pytest
 
 from modelwatch.config import DriftRules, PerformanceRules
 from modelwatch.operators import drift, performance

@@ -11,9 +11,9 @@ from tests.support import at, column, customer, deliver, mapping, version, weigh
 
 
 def issue(data, first_id, *commands):
-    fields = ("model_id", "command", "target_stage", "forced")
-    numbered = enumerate(commands, first_id)
-    deliver(data, "registry_commands", ({"command_id": n, "issued_at": at(), **dict(zip(fields, c))} for n, c in numbered))
+    fields = ("command_id", "issued_at", "model_id", "command", "target_stage", "forced")
+    rows = ((number, at(), *command) for number, command in enumerate(commands, first_id))
+    deliver(data, "registry_commands", (dict(zip(fields, row)) for row in rows))
 
 
 def test_commands_apply_once_and_refusals_say_why(spark, data, out, either_path):
@@ -53,7 +53,8 @@ def test_a_stop_between_log_and_registry_is_made_good(spark, data, out, monkeypa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("modelwatch.operators.registry.apply_commands", stop)
         registry.apply_registry_commands(spark, data, out.path)
-    assert registry.apply_registry_commands(spark, data, out.path).collect() == [("a", True, "archived", "staging", 1, 0)]
+    resumed = registry.apply_registry_commands(spark, data, out.path)
+    assert resumed.collect() == [("a", True, "archived", "staging", 1, 0)]
 
 
 def test_cleanup_spares_production_and_is_repeatable(spark, data, out):
