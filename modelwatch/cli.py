@@ -11,7 +11,7 @@ from typing import Any
 from modelwatch.catalog import jobs
 from modelwatch.config import arguments_for, read_document
 from modelwatch.runtime import build_session
-from modelwatch.sources.tables import FILE_FORMATS
+from modelwatch.storage.tables import FILE_FORMATS
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -79,7 +79,9 @@ def last_per_key(entries: Column, key: str) -> Column:
     """The last struct of an array for each non-null value of field ``key``, in reversed order."""
 
     def firsts(items: Column) -> Column:
-        return F.filter(items, lambda item, index: F.array_position(items[key], item[key]) == index + 1)
+        all_different = F.size(F.array_distinct(F.array_compact(items[key]))) == F.size(items)
+        searched = F.filter(items, lambda item, index: F.array_position(items[key], item[key]) == index + 1)
+        return F.when(all_different, items).otherwise(searched)
 
     # Binding the array to a lambda variable evaluates it once rather than once per element.
     return F.transform(F.array(F.reverse(entries)), firsts)[0]

@@ -20,12 +20,13 @@ from modelwatch.operators.feature_chain import FeatureChain
 from modelwatch.operators.scoring import CUT_OFF, predicted_class
 from modelwatch.runtime import checkpoint, concurrently, records_of
 from modelwatch.schemas import LABEL
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 Params = Mapping[str, Any]
 
 # Training passes over the data hundreds of times, so a task should be neither tiny nor too big to cache.
 _MIN_ROWS_PER_TASK = 2_000
+_MIN_ROWS_PER_LINEAR_TASK = 50_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -200,6 +201,8 @@ class TrainingSet:
         # case itself and would take the declaration for proof of churners.
         if not isinstance(estimator, mllib.LogisticRegression):
             vectors = vectors.withMetadata(LABEL, _TWO_CLASSES)
+        if estimator.hasParam("fitIntercept"):
+            vectors = vectors.coalesce(math.ceil(self.row_count / _MIN_ROWS_PER_LINEAR_TASK))
         return ChurnModel(model_type, params, self.features, estimator.fit(vectors))
 
 

@@ -15,7 +15,7 @@ from modelwatch.operators.joins import attach
 from modelwatch.operators.ordering import number_rows
 from modelwatch.operators.statistics import stack_values
 from modelwatch.runtime import materialize
-from modelwatch.sources.tables import Table
+from modelwatch.storage.tables import Table
 
 UNKNOWN_CODE = -1
 NULL_CATEGORY = "nan"

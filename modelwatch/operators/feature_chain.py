@@ -6,11 +6,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.config import FeatureSettings, arguments_for
-from modelwatch.functions.features import RATIOS, derived, products
+from modelwatch.functions.features import RATIOS, SENIOR_HIGH_CHARGES, derived, products
 from modelwatch.functions.numbers import finite
 from modelwatch.operators.cleaning import read_numbers, require_columns
 from modelwatch.operators.encoding import UNKNOWN_CODE, CategoryCodes
@@ -19,7 +19,7 @@ from modelwatch.operators.scaling import assign_bin, fill_missing, parts_needed,
 from modelwatch.operators.selection import best_first, score_features
 from modelwatch.operators.statistics import Summary, summarize
 from modelwatch.runtime import concurrently
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 
 @dataclass(frozen=True)
@@ -42,15 +42,18 @@ class FeatureChain:
         require_columns(rows, settings.inputs)
         categories = [name for name in settings.inputs if name not in settings.numbers]
         enriched = _enrich(rows, settings, median_charge=None)
-        measured = [*_amounts(settings), *(rule.column for rule in settings.bins), *settings.scaled]
-        parts = parts_needed(settings.bins)
+        measured, ranked = _statistics_needed(settings)
+
+        def measure(source: DataFrame, columns: list[str]) -> dict[str, Summary]:
+            return summarize(source, columns, parts_needed(settings.bins), sorted(ranked.intersection(columns)))
+
         summaries, codes = concurrently(
             rows.sparkSession,
-            lambda: summarize(enriched, [name for name in dict.fromkeys(measured) if name not in categories], parts),
+            lambda: measure(enriched, sorted(measured.difference(categories))),
             lambda: CategoryCodes.fit(rows, categories, categories) if categories else None,
         )
-        if coded := [name for name in categories if name in measured]:
-            summaries |= summarize(codes.encode(rows), coded, parts)
+        if coded := sorted(measured.intersection(categories)):
+            summaries |= measure(codes.encode(rows), coded)
 
         chain = cls(settings, summaries, codes)
         if settings.keep_best:
@@ -77,8 +80,8 @@ class FeatureChain:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Turn the input columns into numbers and add the new features. No row is dropped."""
         settings, summaries = self.settings, self.summaries
-        charges = summaries.get("monthly_charges")
-        rows = _enrich(require_columns(rows, settings.inputs), settings, charges and charges.median)
+        median_charge = summaries["monthly_charges"].median if SENIOR_HIGH_CHARGES in settings.derived else None
+        rows = _enrich(require_columns(rows, settings.inputs), settings, median_charge)
         if self.codes:
             rows = self.codes.encode(rows)
         if settings.fill_missing:
@@ -117,7 +120,7 @@ class FeatureChain:
             state["axes"] and PrincipalAxes(**state["axes"]),
         )
 
-    def _products(self) -> dict:
+    def _products(self) -> dict[str, Column]:
         return products(self.settings.interacting, self.settings.degree, self.settings.with_powers)
 
 
@@ -127,6 +130,18 @@ def _amounts(settings: FeatureSettings) -> Sequence[str]:
     return [*numbers, *(name for name in settings.derived if name in RATIOS)]
 
 
+def _statistics_needed(settings: FeatureSettings) -> tuple[set[str], set[str]]:
+    """The columns that the steps need statistics of, and those among them whose quantiles they need."""
+    ranked = {rule.column for rule in settings.bins if rule.strategy == "quantile"}
+    if settings.fill_missing:
+        ranked.update(_amounts(settings))
+    if settings.scaling == "robust":
+        ranked.update(settings.scaled)
+    if SENIOR_HIGH_CHARGES in settings.derived:
+        ranked.add("monthly_charges")
+    return {*ranked, *settings.scaled, *(rule.column for rule in settings.bins)}, ranked
+
+
 def _enrich(rows: DataFrame, settings: FeatureSettings, median_charge: float | None) -> DataFrame:
     features = derived(settings.derived, median_charge)
     checked = {name: finite(value) if name in RATIOS else value for name, value in features.items()}

@@ -100,6 +100,8 @@ def _explained_variance(bins: np.ndarray, scores: np.ndarray, random: np.random.
     """Grow bootstrapped trees level by level, all at once, and sum each parameter's drop in squared error."""
     trial_count, param_count = bins.shape
     weights = random.poisson(1.0, (_TREES, trial_count)).astype(float)
+    # One tree sees every trial, so that even a study of two cannot be missed by all of them.
+    weights[0] = 1
     centred = scores - scores.mean()
     noise_floor = 1e-12 * (centred @ centred)
     node = np.repeat(np.arange(_TREES), trial_count).reshape(weights.shape)

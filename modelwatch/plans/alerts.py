@@ -21,7 +21,7 @@ from modelwatch.operators.joins import attach
 from modelwatch.runtime import concurrently
 from modelwatch.sources.inputs import read_table
 from modelwatch.sources.monitoring_store import MonitoringStore
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 OFFICE_RULES = AlertRules(business_hours_only=True, disabled_types=("INFRASTRUCTURE",))
 

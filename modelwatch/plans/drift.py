@@ -19,7 +19,7 @@ from modelwatch.runtime import concurrently, literal_table, records_of
 from modelwatch.schemas import CONTINUOUS, FEATURES, ID, NUMBERS
 from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.monitoring_store import DRIFT_REPORTS_SCHEMA, MonitoringStore
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 CURRENT_FROM = datetime(2025, 3, 1)
 _TEST_RESULT = ("statistic", "p_value", "drifted")
@@ -182,7 +182,7 @@ def drift_target_and_prediction(
     log = read_table(spark, data_dir, "prediction_log")
     predictions = without_copies(log, "prediction_id", "model_id", "actual", "predicted", earlier)
     paired = drift.pair_within(predictions, F.col("earlier"), ["actual", "predicted"], ["model_id"])
-    compared = drift.compare_samples(paired, ["model_id", "feature"], bounded_groups=True)
+    compared = drift.compare_samples(paired, ["model_id", "feature"])
     return drift.with_verdict(compared, False, significance).selectExpr(
         "model_id", "feature as column_name", "reference_count", "current_count", *_TEST_RESULT
     )

@@ -15,7 +15,7 @@ from modelwatch.operators.joins import attach
 from modelwatch.runtime import checkpoint
 from modelwatch.schemas import ID, METRICS
 from modelwatch.sources.inputs import read_customers, read_table
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 _MODEL = ["model_id"]
 

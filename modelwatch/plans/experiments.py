@@ -18,7 +18,7 @@ from modelwatch.operators.registry import metric_columns
 from modelwatch.runtime import checkpoint
 from modelwatch.schemas import METRICS
 from modelwatch.sources.inputs import read_table
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 # The hyperparameters of the supported model types, in report order.
 TUNED_PARAMETERS = (

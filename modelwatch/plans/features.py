@@ -21,7 +21,7 @@ from modelwatch.operators.statistics import medians, summarize
 from modelwatch.runtime import literal_table
 from modelwatch.schemas import CATEGORIES, CONTINUOUS, FEATURES, ID, LABEL, NUMBERS
 from modelwatch.sources.inputs import read_customers, read_table
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 TENURE_BINS = BinRule("tenure", "custom", edges=TENURE_EDGES)
 CHARGE_QUARTILES = BinRule("monthly_charges", "quantile")

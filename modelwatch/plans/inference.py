@@ -24,7 +24,7 @@ from modelwatch.schemas import ID, NUMBERS
 from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.model_store import ModelStore
 from modelwatch.sources.monitoring_store import MonitoringStore
-from modelwatch.sources.tables import FILE_FORMATS, OutputFolder
+from modelwatch.storage.tables import FILE_FORMATS, OutputFolder
 
 _PREDICTION_SCHEMA = (
     "request_id bigint, batch_id bigint, customer_id bigint, model_id string, "

@@ -11,7 +11,7 @@ from modelwatch.runtime import cached, concurrently
 from modelwatch.schemas import CATEGORIES, CUSTOMER_COLUMNS, EXPORT_COLUMNS, NUMBERS, TARGET
 from modelwatch.sources import deliveries
 from modelwatch.sources.inputs import read_table, read_whole_files
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,29 +27,34 @@ def check_declared_types(
     return deliveries.check_fields(read_table(spark, data_dir, "export_files"), declared)
 
 
-def ingest_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_export_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, file_format: str = "parquet"
+) -> DataFrame:
     """Turn the delivered files into one typed table without duplicates.
 
     Writes ``subscribers``, a ``quarantine`` of rejected files and lines with the reason, and an
     ``ingestion_report``. A rerun replaces all three. The output can be the next job's ``data_dir``.
     """
-    return _ingest(read_table(spark, data_dir, "export_files"), OutputFolder(spark, output))
+    return _ingest(read_table(spark, data_dir, "export_files"), OutputFolder(spark, output), file_format)
 
 
-def ingest_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_csv_folder(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, file_format: str = "parquet"
+) -> DataFrame:
     """Like ``ingest_export_files``, for ``.csv`` files that lie below ``data_dir`` itself."""
     files = read_whole_files(spark, data_dir, "*.csv").withColumnRenamed("text", "csv_text")
-    return _ingest(files, OutputFolder(spark, output))
+    return _ingest(files, OutputFolder(spark, output), file_format)
 
 
-def _ingest(files: DataFrame, out: OutputFolder) -> DataFrame:
+def _ingest(files: DataFrame, out: OutputFolder, file_format: str) -> DataFrame:
+    cleaned = out.table("subscribers", file_format=file_format)
     with cached(deliveries.parse_customers(files)) as lines:
         lines_by_reason = dict(lines.groupBy("reason").count().collect())
         accepted = lines.where("reason is null").select(*CUSTOMER_COLUMNS)
         rejected = lines.where("reason is not null").drop(*CUSTOMER_COLUMNS)
         customers, _ = concurrently(
             out.spark,
-            lambda: out.table("subscribers").replace(fill_unbilled_totals(accepted.distinct())),
+            lambda: cleaned.replace(fill_unbilled_totals(accepted.distinct())),
             lambda: out.table("quarantine").replace(rejected),
         )
     profiles, numbers, categories = concurrently(

@@ -18,7 +18,7 @@ from modelwatch.runtime import checkpoint, concurrently, literal_table, material
 from modelwatch.schemas import CONTINUOUS, METRICS
 from modelwatch.sources.inputs import read_table
 from modelwatch.sources.monitoring_store import MonitoringStore
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 _STATUS_SCHEMA = (
     "drifted_features int, drift_detected boolean, total_alerts bigint, active_alerts bigint, "

@@ -15,10 +15,10 @@ from modelwatch.operators.profiling import null_counts
 from modelwatch.operators.scaling import fill_missing
 from modelwatch.operators.splitting import assign_folds, split_rows
 from modelwatch.operators.statistics import medians
-from modelwatch.runtime import cached, concurrently, records_of
+from modelwatch.runtime import concurrently, records_of
 from modelwatch.schemas import CATEGORIES, FEATURES, ID, LABEL, NUMBERS, TARGET
 from modelwatch.sources.inputs import read_customers, read_table
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 
 def prepare_training_data(
@@ -29,6 +29,7 @@ def prepare_training_data(
     test_share: float = 0.2,
     validation_share: float = 0.1,
     seed: int = SEED,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Clean, code and enrich the labelled customers, and split them with equal churn rates.
 
@@ -36,6 +37,7 @@ def prepare_training_data(
     mapping, and a ``preparation_report``. A rerun replaces them.
     """
     out = OutputFolder(spark, output)
+    splits = out.table("splits", partition_by="split", file_format=file_format)
     customers = read_numbers(read_customers(spark, data_dir))
     enrichment = {
         **derived(["clv", "avg_monthly_charges"]),
@@ -43,13 +45,15 @@ def prepare_training_data(
         "tenure_group": bin_number("tenure", TENURE_EDGES, include_lowest=False),
         "charge_group": bin_number("monthly_charges", CHARGE_EDGES, include_lowest=False),
     }
-    with cached(labelled(customers).fillna(0.0, "total_charges").distinct()) as cleaned:
-        codes = CategoryCodes.fit(cleaned, CATEGORIES, null_as_category=CATEGORIES)
-        split = split_rows(codes.encode(cleaned), {"test": test_share, "validation": validation_share}, [LABEL], seed)
-        enriched = split.withColumns(enrichment).fillna(UNKNOWN_CODE, ["tenure_group", "charge_group"])
-        prepared = out.table("splits", partition_by="split").replace(
-            enriched.select(ID, *FEATURES, *enrichment, LABEL, "split")
-        )
+    cleaned = labelled(customers).fillna(0.0, "total_charges")
+    held_out = {"test": test_share, "validation": validation_share}
+    codes, split = concurrently(
+        spark,
+        lambda: CategoryCodes.fit(cleaned, CATEGORIES, null_as_category=CATEGORIES),
+        lambda: split_rows(cleaned, held_out, LABEL, seed=seed, drop_copies=True),
+    )
+    enriched = codes.encode(split).withColumns(enrichment).fillna(UNKNOWN_CODE, ["tenure_group", "charge_group"])
+    prepared = splits.replace(enriched.select(ID, *FEATURES, *enrichment, LABEL, "split"))
     manifest, report, _ = concurrently(
         spark,
         lambda: records_of(null_counts(prepared, [*FEATURES, *enrichment])),
@@ -120,7 +124,7 @@ def number_anonymous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_stratified_folds(spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Deal the labelled customers into shuffled cross-validation folds with equal class shares."""
     customers = labelled(read_customers(spark, data_dir)).select(ID, LABEL)
-    return assign_folds(customers, folds, [LABEL], seed)
+    return assign_folds(customers, folds, LABEL, seed=seed)
 
 
 def split_unstratified(

@@ -16,7 +16,7 @@ from modelwatch.operators.validation import imbalance
 from modelwatch.runtime import literal_table
 from modelwatch.schemas import CATEGORIES, CONTINUOUS, NUMBERS, TARGET
 from modelwatch.sources.inputs import read_customers, read_extract, read_table
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 # Sketch sizes: a standard error of 0.8% for distinct counts, and ranks within 0.1% for quantiles.
 _DISTINCT_SKETCH_BITS = 14

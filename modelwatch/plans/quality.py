@@ -14,7 +14,7 @@ from modelwatch.operators.joins import attach
 from modelwatch.runtime import cached, concurrently, literal_table
 from modelwatch.schemas import FEATURES, NUMBERS
 from modelwatch.sources.inputs import read_extract, read_table
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 
 def validate_dataset(

@@ -19,7 +19,8 @@ from modelwatch.operators.splitting import split_rows
 from modelwatch.runtime import literal_table, materialize
 from modelwatch.schemas import ID, LABEL, TARGET
 from modelwatch.sources.inputs import extract_fingerprint, read_customers
-from modelwatch.sources.tables import OutputFolder, Table
+from modelwatch.storage import files
+from modelwatch.storage.tables import OutputFolder, Table
 
 _PROGRESS_SCHEMA = "round_number int, stage string, executed boolean, row_count bigint, roc_auc double"
 
@@ -58,25 +59,25 @@ def _make_features(validated: _Product, build: Build, folder: OutputFolder) -> _
     chain = FeatureChain.fit(validated.rows, build.features)
     chain.save(folder)
     features = chain.transform(validated.rows).select(ID, LABEL, *chain.feature_names)
-    return _Product(features, {"features": chain.feature_names, "chain": folder.path})
+    return _Product(features, {"features": chain.feature_names, "artifacts": folder.path})
 
 
 def _train(features: _Product, build: Build, folder: OutputFolder) -> _Product:
     names = features.facts["features"]
-    split = materialize(split_rows(features.rows, {"test": build.test_share}, [LABEL], build.seed))
+    split = split_rows(features.rows, {"test": build.test_share}, LABEL, seed=build.seed)
     as_they_are = FeatureSettings(inputs=names, numbers=names, fill_missing=False)
     training = TrainingSet.prepare(split.where("split = 'train'"), as_they_are)
     training.fit(build.model_type, build.params).save(folder)
-    return _Product(split.where("split = 'test'"), {"row_count": training.row_count, "model": folder.path})
+    return _Product(split.where("split = 'test'"), {"row_count": training.row_count, "artifacts": folder.path})
 
 
 def _evaluate(held_out: _Product, build: Build, folder: OutputFolder) -> _Product:
-    model = ChurnModel.load(OutputFolder(folder.spark, held_out.facts["model"]))
+    model = ChurnModel.load(OutputFolder(folder.spark, held_out.facts["artifacts"]))
     scored = materialize(model.score(held_out.rows, build.cut_off).select(LABEL, "score", "prediction"))
     metrics = measure(scored)
     folder.document("evaluation_report").write(metrics)
     scores = evaluation.score_counts(scored.withColumnRenamed(LABEL, "actual"), [])
-    return _Product(evaluation.roc_points(scores, []), {**metrics, "report": folder.path})
+    return _Product(evaluation.roc_points(scores, []), {**metrics, "artifacts": folder.path})
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,7 @@ def rebuild_changed_stages(
         for name, stage in _STAGES.items():
             table = out.table(stage.table)
             executed = _bring_up_to_date(table, stage, product, source, build, out / f"{name}_artifacts")
-            product, source = _Product(table.read(), table.note()["facts"]), f"{stage.table}@{table.version()}"
+            product, source = _Product(table.read(), table.note()["facts"]), table.note()["execution"]
             facts = product.facts if "row_count" in product.facts else {"row_count": product.rows.count()}
             progress.append({**facts, "round_number": number, "stage": name, "executed": executed})
             if name == build.stop_after:
@@ -130,8 +131,15 @@ def _bring_up_to_date(
 ) -> bool:
     parameters = {name: getattr(build, name) for name in stage.parameters}
     made_from = json.loads(json.dumps({"input": source, "parameters": parameters}, default=vars))
-    if table.exists() and table.note().get("made_from") == made_from:
+    if table.exists() and table.note()["made_from"] == made_from and _is_whole(table):
         return False
-    product = stage.run(upstream, build, artifacts / uuid.uuid4().hex)
-    table.replace(product.rows, note={"made_from": made_from, "facts": product.facts})
+    execution = uuid.uuid4().hex
+    product = stage.run(upstream, build, artifacts / execution)
+    table.replace(product.rows, note={"made_from": made_from, "execution": execution, "facts": product.facts})
     return True
+
+
+def _is_whole(table: Table) -> bool:
+    """Whether the rows and artifacts that a finished stage recorded are still there."""
+    paths = [*table.folders(), table.note()["facts"].get("artifacts")]
+    return all(files.exists(table.spark, path) for path in paths if path)

@@ -24,7 +24,7 @@ from modelwatch.schemas import FEATURES
 from modelwatch.sources.examples import read_examples
 from modelwatch.sources.inputs import read_table
 from modelwatch.sources.model_store import ModelStore
-from modelwatch.sources.tables import OutputFolder, Table
+from modelwatch.storage.tables import OutputFolder, Table
 
 _DEPLOYMENT_SCHEMA = (
     "model_id string, row_count bigint, accuracy double, f1_score double, roc_auc double, stage string, "

@@ -17,7 +17,7 @@ from modelwatch.schemas import METRICS, STAGES
 from modelwatch.sources import model_folders
 from modelwatch.sources.inputs import read_table, read_whole_files
 from modelwatch.sources.model_store import TRACKED, ModelStore
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 _DEPLOYED = ("staging", "production")
 

@@ -29,7 +29,7 @@ from modelwatch.schemas import CONTINUOUS, FEATURES, ID, LABEL, NUMBERS
 from modelwatch.sources.examples import read_examples, store_splits
 from modelwatch.sources.inputs import read_customers
 from modelwatch.sources.model_store import MODEL_NAME, ModelStore
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 STANDARDIZED = FeatureSettings(scaled=FEATURES)
 CORE_ACCOUNT = FeatureSettings(
@@ -67,7 +67,7 @@ def train_evaluate_register(
     """
     params = hyperparameters(model_type, params)
     out, started_at = OutputFolder(spark, output), now()
-    splits = store_splits(read_examples(spark, data_dir), {"test": test_share}, seed, out)
+    splits = store_splits(data_dir, {"test": test_share}, seed, out)
     model = TrainingSet.prepare(splits.read(["train"])).fit(model_type, params)
     scores = _store_scores(model, splits.read(), ["split"], out)
     metrics = measure(scores.where("split = 'test'"))
@@ -98,7 +98,7 @@ def train_forest_and_approve(
     well the churners among the test rows were found.
     """
     out, started_at = OutputFolder(spark, output), now()
-    splits = store_splits(read_examples(spark, data_dir), {"test": 0.2}, seed, out)
+    splits = store_splits(data_dir, {"test": 0.2}, seed, out)
     model = TrainingSet.prepare(splits.read(["train"]), features).fit("random_forest", params)
     scores = _store_scores(model, splits.read(), ["split"], out)
     metrics, raw_nulls, manifest = concurrently(
@@ -183,7 +183,7 @@ def train_and_select_best(
     """
     out, started_at = OutputFolder(spark, output), now()
     store = ModelStore(out)
-    splits = store_splits(read_examples(spark, data_dir), {"test": 0.2}, seed, out)
+    splits = store_splits(data_dir, {"test": 0.2}, seed, out)
     training, test = TrainingSet.prepare(splits.read(["train"])), splits.read(["test"])
 
     def attempt(model_type: str) -> dict[str, Any]:
@@ -219,7 +219,7 @@ def train_svm_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, *, cost: float = 1.0, seed: int = SEED
 ) -> DataFrame:
     """Train a linear support-vector classifier; its hard labels stand in for the probabilities it lacks."""
-    splits = store_splits(read_examples(spark, data_dir), {"test": 0.2}, seed, OutputFolder(spark, output))
+    splits = store_splits(data_dir, {"test": 0.2}, seed, OutputFolder(spark, output))
     model = TrainingSet.prepare(splits.read(["train"])).fit("svm", {"C": cost})
     return model.score(splits.read()).select(
         ID, LABEL, "split", F.col("score").alias("margin"), "prediction", *class_probabilities(F.col("probability"))

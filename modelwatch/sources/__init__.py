@@ -1 +1 @@
-"""Readers of the input tables and files, and the places where jobs keep their results."""
+"""Readers of the input tables and files, and the stores that several jobs share."""

@@ -70,17 +70,17 @@ def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
     whether the line has as many fields as the header; it is null where the quoting is broken.
     """
     text = F.col("csv_text")
-    per_file = _with_header(use_all_cores(files)).select(
+    per_file = _with_header(files).select(
         "file_path",
         "csv_text",
         F.size("header").alias("width"),
         _positions(names).alias("positions"),
         csv_text.header_index(text).alias("header_index"),
     )
+    lines = per_file.select("*", F.posexplode(csv_text.lines(text)).alias("index", "line")).drop("csv_text")
     line = F.col("line")
     return (
-        per_file.select("*", F.posexplode(csv_text.lines(text)).alias("index", "line"))
-        .where("index = header_index or index > header_index and line != ''")
+        use_all_cores(lines.where("index = header_index or index > header_index and line != ''"))
         .withColumn("line", F.expr("if(index = header_index, null, line)"))
         .withColumn("fields", F.when(csv_text.has_sound_quoting(line), csv_text.fields(line)))
         .selectExpr(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from modelwatch.config import StreamSettings
 from modelwatch.operators.cleaning import require_columns, standard_names
 from modelwatch.schemas import CUSTOMER_COLUMNS, TABLES
-from modelwatch.sources import files
-from modelwatch.sources.tables import Table
+from modelwatch.storage import files
+from modelwatch.storage.tables import Table
 
 _EXTRACT_FORMS = (".parquet", ".csv", "")
 

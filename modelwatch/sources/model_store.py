@@ -16,7 +16,7 @@ from modelwatch.operators.classifiers import ChurnModel
 from modelwatch.operators.registry import newest_version
 from modelwatch.runtime import literal_table
 from modelwatch.schemas import METRICS, STAGES, TABLES
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 REGISTRY_SCHEMA = f"{TABLES['model_versions']}, promoted_from string, artifact_uri string"
 RUNS_SCHEMA = f"{TABLES['tracking_runs']}, origin string, run_name string, original_model_id string"
@@ -79,11 +79,15 @@ class ModelStore:
         require_one_of("stage", stage, STAGES)
         version = f"{run['ended_at']:%Y%m%d_%H%M%S}_{run['run_id'][:8]}"
         model_id = f"{model_name}_{version}"
-        if not overwrite and not self._entry(model_id).isEmpty():
-            raise ValueError(f"model {model_id} is already registered")
         entry = {**run, "model_id": model_id, "model_name": model_name, "model_version": version}
         entry |= {"stage": stage, "trained_at": run["ended_at"], "created_by": run["experiment_name"]}
-        self.registry.upsert(literal_table(self.registry.spark, [entry], REGISTRY_SCHEMA), ["model_id"])
+        row = literal_table(self.registry.spark, [entry], REGISTRY_SCHEMA)
+        if self._entry(model_id).isEmpty():
+            self.registry.append(row)
+        elif overwrite:
+            self.registry.upsert(row, ["model_id"])
+        else:
+            raise ValueError(f"model {model_id} is already registered")
         return model_id
 
     def move(self, model_id: str, stage: str) -> None:

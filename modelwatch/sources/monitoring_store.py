@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.operators.alerts import RESOLUTION, latest_resolutions
 from modelwatch.schemas import TABLES
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 
 ALERTS_SCHEMA = (
     f"{TABLES['alert_log']}, resolved boolean, resolved_at timestamp_ntz, resolution_id bigint, resolved_by string"

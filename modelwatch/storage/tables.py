@@ -20,7 +20,7 @@ from modelwatch.config import require_one_of
 from modelwatch.functions.columns import holds, quoted
 from modelwatch.functions.times import ISO_FORMAT
 from modelwatch.runtime import cached, literal_table, new_folder
-from modelwatch.sources.files import Document, list_names
+from modelwatch.storage.files import Document, list_names
 
 PARTITION_PERIOD = "spark.modelwatch.partitionPeriod"
 
@@ -54,7 +54,9 @@ def by_period(spark: SparkSession, time_column: str) -> str:
 class Table:
     """A stored table whose changes are all-or-nothing and touch only the partitions concerned.
 
-    ``partition_by`` is a SQL expression; keyed changes rely on a key never moving to another partition.
+    ``partition_by`` is a column with few values, or a SQL expression such as ``by_period`` gives. Keyed
+    changes rely on a key never moving to another partition.
+
     The layout arguments apply to a new table. An existing one is opened by its path alone.
     """
 
@@ -184,8 +186,10 @@ class Table:
         if partition_by is None:
             rows.write.save(target, file_format, **options)
             return {_WHOLE: folder}
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        placed = rows.withColumn(_PART, _partition_name(partition_by)).hint("rebalance", _PART)
+        placed = rows.withColumn(_PART, _partition_name(partition_by))
+        if partition_by not in rows.columns:
+            # Periods are many: gather each small one into one file, and split a large one over many tasks.
+            placed = placed.hint("rebalance", _PART)
         placed.write.save(target, file_format, partitionBy=_PART, **options)
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._partition_folders(target)}
 

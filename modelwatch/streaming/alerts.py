@@ -9,7 +9,7 @@ from modelwatch.config import AlertRules, StreamSettings
 from modelwatch.operators.alerts import ROUTING_COLUMNS, rate_limited, rule_outcome
 from modelwatch.operators.ordering import top_rows
 from modelwatch.sources.inputs import stream_table
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 from modelwatch.streaming.runner import run_stream, settled_and_open
 
 

@@ -10,7 +10,7 @@ from modelwatch.functions.times import epoch_micros, from_epoch_micros, window_s
 from modelwatch.operators import performance
 from modelwatch.runtime import concurrently
 from modelwatch.sources.inputs import stream_table
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 from modelwatch.streaming.runner import run_stream, settled_and_open, touched_windows
 
 _WINDOW_KEY = ("model_id", "window_start")

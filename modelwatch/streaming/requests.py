@@ -16,7 +16,7 @@ from modelwatch.schemas import CONTINUOUS, FEATURES
 from modelwatch.sources.examples import read_examples
 from modelwatch.sources.inputs import read_customers, stream_table
 from modelwatch.sources.model_store import MODEL_NAME, ModelStore
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 from modelwatch.streaming.runner import run_stream, touched_windows
 
 _REPORT_SCHEMA = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from modelwatch.config import StreamSettings
 from modelwatch.operators.joins import attach
-from modelwatch.sources.tables import OutputFolder, Table
+from modelwatch.storage.tables import OutputFolder, Table
 
 
 def run_stream(

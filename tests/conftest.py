@@ -5,7 +5,7 @@ import os
 import pytest
 
 from modelwatch.runtime import build_session
-from modelwatch.sources.tables import OutputFolder
+from modelwatch.storage.tables import OutputFolder
 from tests.support import session_settings
 
 # No input counts as small and ranges are not merged, so that a few rows behave like a large table.

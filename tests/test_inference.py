@@ -6,7 +6,7 @@ import pytest
 
 from modelwatch.plans import inference
 from modelwatch.sources.monitoring_store import MonitoringStore
-from modelwatch.sources.tables import FILE_FORMATS
+from modelwatch.storage.tables import FILE_FORMATS
 from tests.support import assert_same_rows, at, column, customer, deliver, mapping, request, version, weights
 
 

@@ -57,23 +57,34 @@ def labelled_rows(spark):
 
 def test_split_sizes_are_exact_and_ignore_the_layout(labelled_rows, either_path):
     shares = {"test": 0.2, "validation": 0.1}
-    split = split_rows(labelled_rows, shares, ["label"]).collect()
+    split = split_rows(labelled_rows, shares, "label").collect()
     sizes = Counter((row.label, row.split) for row in split)
     for label, size in enumerate((1, 7, 595)):
         assert (sizes[label, "test"], sizes[label, "validation"]) == (math.ceil(size / 5), size // 10)
-    assert sum(row.split == "test" for row in split if row.key is None) == pytest.approx(202 / 5, abs=1)
-    assert_same_rows(split_rows(labelled_rows.repartition(5), shares, ["label"]).collect(), split)
-    assert Counter(split_rows(labelled_rows, shares, ["label"], seed=1).collect()) != Counter(split)
+    three_deviations = 3 * math.sqrt(202 * 0.2 * 0.8)
+    assert sum(row.split == "test" for row in split if row.key is None) == pytest.approx(202 / 5, abs=three_deviations)
+    assert_same_rows(split_rows(labelled_rows.repartition(5), shares, "label").collect(), split)
+    assert Counter(split_rows(labelled_rows, shares, "label", seed=1).collect()) != Counter(split)
+
+
+def test_rows_stay_in_their_split_when_the_table_grows(spark):
+    before, after = (set(split_rows(spark.range(size), {"test": 0.2}).collect()) for size in (2000, 2100))
+    assert len(before - after) < 20
+
+
+def test_a_huge_group_of_copies_is_divided_exactly(spark):
+    split = split_rows(spark.range(250_001).selectExpr("1 as same"), {"test": 0.2})
+    assert mapping(split.groupBy("split").count(), "split", "count") == {"test": 50_001, "train": 200_000}
 
 
 def test_folds_are_level_shuffled_and_ignore_the_layout(labelled_rows, either_path):
-    folded = assign_folds(labelled_rows, 5, ["label"]).collect()
+    folded = assign_folds(labelled_rows, 5, "label").collect()
     for labels in ([1], [2], [0, 1, 2]):
         sizes = [sum(row.fold == fold and row.label in labels for row in folded) for fold in range(5)]
         assert max(sizes) - min(sizes) <= 1
     keys, folds = np.array([(row.key, row.fold) for row in folded if row.key]).T
     assert abs(np.corrcoef(keys, folds)[0, 1]) < 0.15 and abs(np.corrcoef(keys % 5, folds)[0, 1]) < 0.15
-    assert_same_rows(assign_folds(labelled_rows.orderBy(F.desc("key")), 5, ["label"]).collect(), folded)
+    assert_same_rows(assign_folds(labelled_rows.orderBy(F.desc("key")), 5, "label").collect(), folded)
 
 
 def test_every_labelled_customer_gets_a_fold(spark, small_data):

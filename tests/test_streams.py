@@ -11,7 +11,7 @@ from modelwatch.operators.classifiers import measure
 from modelwatch.sources.examples import read_examples
 from modelwatch.sources.inputs import read_table
 from modelwatch.sources.model_store import MODEL_NAME, ModelStore
-from modelwatch.sources.tables import Table
+from modelwatch.storage.tables import Table
 from modelwatch.streaming.alerts import stream_alert_throttle
 from modelwatch.streaming.performance import stream_timely_prediction_windows
 from modelwatch.streaming.requests import stream_realtime_scoring

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from modelwatch.runtime import literal_table
-from modelwatch.sources.tables import FILE_FORMATS, PARTITION_PERIOD, Table
+from modelwatch.storage.tables import FILE_FORMATS, PARTITION_PERIOD, Table
 from tests.support import at, column, mapping, session_settings
 
 SCHEMA = "id bigint, time timestamp_ntz, text string"
