@@ -37,10 +37,13 @@ def rough_data(spark, small_data, tmp_path_factory):
     for name in TABLES:
         filled, dominant, repeats = ROUGHENING[name]
         records = stored_records(small_data, name)
-        for record in records[1:]:
-            if chance.random() < 1 / 3:
-                record[dominant] = records[0][dominant]
-            record.update({field: None for field in record if field not in filled and chance.random() < 0.04})
+        first = dict(records[0])
+        for record in records:
+            # Seeding by content keeps the copies of a row equal, as they are in any log.
+            fate = random.Random(repr(record))
+            if fate.random() < 1 / 3:
+                record[dominant] = first[dominant]
+            record.update({field: None for field in record if field not in filled and fate.random() < 0.04})
         if repeats:
             records += chance.choices(records, k=len(records) // 10) + records[:1] * 40
         deliver(folder, name, records[::2])
