@@ -36,6 +36,11 @@ def look_up(mapping: Mapping[str, Any], key: Column | str, value_type: str) -> C
     return F.try_element_at(constant(dict(mapping), f"map<string, {value_type}>"), as_column(key))
 
 
+def row_hash(columns: Sequence[str], seed: int) -> Column:
+    """A 64-bit hash of the columns. Spark's passes over nulls, so it is also told where they are."""
+    return F.expr(f"xxhash64({int(seed)}, {', '.join(f'{name}, {name} is null' for name in map(quoted, columns))})")
+
+
 def holds(condition: Column) -> Column:
     """The condition with unknown counted as false."""
     return condition.eqNullSafe(True)

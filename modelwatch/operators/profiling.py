@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NumericType
 
-from modelwatch.functions.columns import look_up, quoted, sql_text
+from modelwatch.functions.columns import look_up, quoted, row_hash, sql_text
 from modelwatch.functions.numbers import settled
 from modelwatch.operators.cleaning import FLOATING, columns_of_type, common_columns, nan_to_null
 from modelwatch.operators.ordering import accumulate
@@ -38,9 +38,12 @@ MAX_DISCRETE_VALUES = 10
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """One row and column: the number of rows minus that of different rows, nulls being equal."""
-    copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    return copies.selectExpr("coalesce(sum(_copies - 1), 0) as duplicate_rows")
+    """One row and column: the number of rows minus that of different rows, nulls being equal.
+
+    Only 128 bits of hash per row are shuffled; among a trillion rows they collide with odds below 1e-14.
+    """
+    copies = rows.groupBy(row_hash(rows.columns, 1), row_hash(rows.columns, 2)).count()
+    return copies.selectExpr("coalesce(sum(count - 1), 0) as duplicate_rows")
 
 
 def _count_all_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from modelwatch.config import ValidationRules
 from modelwatch.functions.columns import any_of, flag, names_where, quoted, total
 from modelwatch.functions.numbers import parse_number, percent
 from modelwatch.functions.times import epoch_micros, moment
-from modelwatch.operators.cleaning import columns_of_type, nan_to_null, read_numbers, yes_no
+from modelwatch.operators.cleaning import columns_of_type, nan_to_null, read_numbers, without_copies, yes_no
 from modelwatch.operators.profiling import duplicate_rows
 from modelwatch.operators.statistics import quantiles, value_counts
 from modelwatch.runtime import concurrently
@@ -133,16 +133,19 @@ def report_text(findings: Sequence[Finding]) -> str:
     return "\n".join(lines) + "\n"
 
 
-def batch_verdicts(rows: DataFrame, batch: str, features: Sequence[str], rules: ValidationRules) -> DataFrame:
-    """Per batch, the columns that break the range and missing-value rules, and the resulting ``verdict``."""
+def batch_verdicts(
+    rows: DataFrame, batch: str, key: str, features: Sequence[str], rules: ValidationRules
+) -> DataFrame:
+    """Per batch, the columns that break the range and missing-value rules, and the resulting ``verdict``.
+
+    Rows with the same ``key`` are copies and count once.
+    """
+    faults = {f"outside_{name}": ~F.col(name).between(*ends) for name, ends in rules.ranges.items()}
+    faults |= {f"missing_{name}": F.isnull(name) for name in features}
     counts = (
-        read_numbers(rows, rules.numbers)
+        without_copies(read_numbers(rows, rules.numbers).withColumns(faults), key, batch, *faults)
         .groupBy(batch)
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.count_if(~F.col(name).between(*ends)).alias(f"outside_{name}") for name, ends in rules.ranges.items()),
-            *(F.expr(f"count_if({name} is null) as missing_{name}") for name in features),
-        )
+        .agg(F.count("*").alias("row_count"), *(F.expr(f"count_if({fault}) as {fault}") for fault in faults))
     )
     outside = {name: percent(f"outside_{name}", "row_count") for name in sorted(rules.ranges)}
     errors = names_where({name: share > rules.max_out_of_range_percent for name, share in outside.items()})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelwatch.config import read_document
 from modelwatch.operators import profiling
 from modelwatch.operators.cleaning import fill_unbilled_totals
-from modelwatch.runtime import cached, concurrently
+from modelwatch.runtime import cached, concurrently, records_of
 from modelwatch.schemas import CATEGORIES, CUSTOMER_COLUMNS, EXPORT_COLUMNS, NUMBERS, TARGET
 from modelwatch.sources import deliveries
 from modelwatch.sources.inputs import read_table, read_whole_files
@@ -57,20 +57,20 @@ def _ingest(files: DataFrame, out: OutputFolder, file_format: str) -> DataFrame:
             lambda: cleaned.replace(fill_unbilled_totals(accepted.distinct())),
             lambda: out.table("quarantine").replace(rejected),
         )
-    profiles, numbers, categories = concurrently(
+    columns, numbers, categories = concurrently(
         out.spark,
-        lambda: profiling.column_profiles(customers),
+        lambda: records_of(profiling.null_counts(customers, CUSTOMER_COLUMNS)),
         lambda: profiling.describe(customers, NUMBERS),
         lambda: profiling.commonest_values(customers, (*CATEGORIES, TARGET)),
     )
-    profile = profiling.table_profile(profiles)
-    accepted_lines = lines_by_reason.pop(None, 0)
+    accepted_lines, row_count = lines_by_reason.pop(None, 0), columns[0]["row_count"]
     out.document("ingestion_report").write(
         {
             "accepted_lines": accepted_lines,
             "rejected": lines_by_reason,
-            "duplicates_removed": accepted_lines - profile["row_count"],
-            **profile,
+            "duplicates_removed": accepted_lines - row_count,
+            "row_count": row_count,
+            "columns": columns,
             "numeric_columns": numbers,
             "commonest_values": categories,
         }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelwatch.config import ValidationRules
 from modelwatch.operators import validation
 from modelwatch.operators.joins import attach
-from modelwatch.runtime import cached, concurrently, literal_table
+from modelwatch.runtime import concurrently, literal_table
 from modelwatch.schemas import FEATURES, NUMBERS
 from modelwatch.sources.inputs import read_extract, read_table
 from modelwatch.storage.tables import OutputFolder
@@ -49,15 +49,16 @@ def gate_request_batches(
     ``requests_to_score``.
     """
     out = OutputFolder(spark, output)
-    with cached(read_table(spark, data_dir, "scoring_requests").distinct()) as requests:
-        verdicts = out.table("batch_verdicts").replace(validation.batch_verdicts(requests, "batch_id", FEATURES, rules))
-        failing = verdicts.where("verdict = 'error'").select("batch_id", "verdict")
-        routed = attach(requests, failing, "batch_id")
-        concurrently(
-            spark,
-            lambda: out.table("held_requests").replace(routed.where("verdict is not null").select(requests.columns)),
-            lambda: out.table("requests_to_score").replace(routed.where("verdict is null").select(requests.columns)),
-        )
+    requests = read_table(spark, data_dir, "scoring_requests")
+    verdicts = out.table("batch_verdicts").replace(
+        validation.batch_verdicts(requests, "batch_id", "request_id", FEATURES, rules)
+    )
+    failing = verdicts.where("verdict = 'error'").select("batch_id")
+
+    def route(table: str, how: str) -> None:
+        out.table(table).replace(attach(requests, failing, "batch_id", how).select(requests.columns).distinct())
+
+    concurrently(spark, lambda: route("held_requests", "left_semi"), lambda: route("requests_to_score", "left_anti"))
     return verdicts
 
 

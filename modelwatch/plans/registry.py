@@ -133,9 +133,9 @@ def apply_registry_commands(spark: SparkSession, data_dir: str, output: str | No
 
 
 def _catch_up(stored: Table, log: Table) -> None:
-    """Apply the log's latest portion unless the registry says that it has it already."""
+    """Apply the log's latest portion unless it is empty or the registry says that it has it already."""
     portion = log.version()
-    if stored.note().get("applied_portion") != portion:
+    if str(portion) in log.partitions() and stored.note().get("applied_portion") != portion:
         changed = registry.apply_commands(stored.read(), log.read([str(portion)]))
         stored.replace(changed, note={"applied_portion": portion})
 

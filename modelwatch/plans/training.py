@@ -48,6 +48,12 @@ def _store_scores(model: ChurnModel, rows: DataFrame, columns: Sequence[str], ou
     return out.table("training_scores").replace(scored)
 
 
+def _log_and_stage(store: ModelStore, run: Mapping[str, Any], floors: MetricFloors, model_name: str) -> str | None:
+    """Log the run, and register its model in staging if it reaches the floors. Returns the model's id then."""
+    store.log_runs(run)
+    return store.register(run, model_name) if reaches(run["metrics"], floors) else None
+
+
 def train_evaluate_register(
     spark: SparkSession,
     data_dir: str,
@@ -74,12 +80,10 @@ def train_evaluate_register(
 
     store = ModelStore(out)
     run = store.save_run("train_evaluate_register", started_at, model, metrics)
-    store.log_runs(run)
-    if passed := reaches(metrics, floors):
-        model_id = store.register(run, model_name)
-        if deploy:
-            store.move(model_id, "production")
-    return scores.drop("score").withColumn("passed", F.lit(passed))
+    model_id = _log_and_stage(store, run, floors, model_name)
+    if model_id and deploy:
+        store.move(model_id, "production")
+    return scores.drop("score").withColumn("passed", F.lit(model_id is not None))
 
 
 def train_forest_and_approve(
@@ -107,7 +111,9 @@ def train_forest_and_approve(
         lambda: records_of(null_counts(read_numbers(splits.read()), [ID, *FEATURES, LABEL], ["split"])),
         lambda: records_of(null_counts(model.features.transform(splits.read(["train"])), model.features.feature_names)),
     )
-    approved = reaches(metrics, floors)
+    store = ModelStore(out)
+    run = store.save_run("train_forest_and_approve", started_at, model, metrics)
+    approved = _log_and_stage(store, run, floors, MODEL_NAME) is not None
     out.document("training_report").write(
         {
             "approved": approved,
@@ -117,11 +123,6 @@ def train_forest_and_approve(
             "null_counts": raw_nulls,
         }
     )
-    store = ModelStore(out)
-    run = store.save_run("train_forest_and_approve", started_at, model, metrics)
-    store.log_runs(run)
-    if approved:
-        store.register(run, MODEL_NAME)
     return scores.drop("score").withColumn("approved", F.lit(approved))
 
 
@@ -159,12 +160,9 @@ def train_from_complete_rows(
         lambda: _store_scores(model, complete, shown, out),
         lambda: out.table("processed_training_rows").replace(model.features.transform(complete).drop(ID)),
     )
-    metrics = measure(scores)
     store = ModelStore(out)
-    run = store.save_run("train_from_complete_rows", started_at, model, metrics)
-    store.log_runs(run)
-    if reaches(metrics, floors):
-        store.register(run, MODEL_NAME)
+    run = store.save_run("train_from_complete_rows", started_at, model, measure(scores))
+    _log_and_stage(store, run, floors, MODEL_NAME)
     return scores.drop("score")
 
 

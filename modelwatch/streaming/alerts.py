@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,14 @@ def stream_alert_throttle(
     arrivals = log.where(rule_outcome(rules) == "passed").select("alert_id", *ROUTING_COLUMNS)
     candidates = out.timed_table("candidate_alerts", "raised_at").create(arrivals.schema.toDDL())
     sent = out.timed_table("sent_alerts", "raised_at").create(arrivals.schema.toDDL())
+    # A period lasts at least a day, so no wait reaches back further than this many.
+    reach = math.ceil(max([rules.default_limit_minutes, *rules.limit_minutes.values()]) / (24 * 60))
 
     def revise(batch: DataFrame) -> None:
         candidates.insert_new(batch, ["alert_id"])
         settled, open_periods = settled_and_open(candidates, batch)
         # Each group's last settled alert goes first, so that its wait carries over into the open periods.
-        waits = top_rows(sent.read(settled), ["alert_type", "alert_source"], [F.desc("raised_at")], 1)
+        waits = top_rows(sent.read(settled[-reach:]), ["alert_type", "alert_source"], [F.desc("raised_at")], 1)
         timeline = candidates.read(open_periods).withColumn("is_open", F.lit(True))
         judged = rate_limited(timeline.unionByName(waits, allowMissingColumns=True), rules)
         sent.replace(judged.where("is_open and blocked_by is null"), open_periods)

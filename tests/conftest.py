@@ -6,10 +6,7 @@ import pytest
 
 from modelwatch.runtime import build_session
 from modelwatch.storage.tables import OutputFolder
-from tests.support import session_settings
-
-# No input counts as small and ranges are not merged, so that a few rows behave like a large table.
-DISTRIBUTED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support import DISTRIBUTED, session_settings
 
 
 @pytest.fixture(scope="session")

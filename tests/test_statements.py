@@ -1,13 +1,26 @@
 """Every job that has a SQL statement returns what the statement says."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from modelwatch.catalog import jobs
 from modelwatch.schemas import TABLES
 from modelwatch.statements import statements
-from tests.support import assert_as_stated, deliver, session_settings, stored_records
+from tests.support import DISTRIBUTED, assert_as_stated, deliver, session_settings, stored_records
+
+JOBS = jobs()
+REFUSING_EMPTY = ("batch_inference", "monitor_data_drift", "train_forest_and_approve")
+RETURNING_NOTHING = (
+    "prepare_training_data",
+    "split_unstratified",
+    "principal_components",
+    "fit_logistic_weights",
+    "dispatch_alerts",
+    "apply_registry_commands",
+    "roc_curve",
+)
 
 # Per table: the columns that are never null, the column that gets a dominant value, and whether rows repeat.
 ROUGHENING = {
@@ -51,16 +64,62 @@ def rough_data(spark, small_data, tmp_path_factory):
     return folder
 
 
-def test_every_statement_belongs_to_a_job():
-    assert set(statements()) <= set(jobs())
+@pytest.fixture(scope="module")
+def empty_data(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in TABLES:
+        deliver(folder, name, [])
+    return folder
+
+
+def check_side_by_side(request, spark, data_dir):
+    """Check the jobs of all selected tests that use the calling fixture. Small jobs mostly wait, so this is faster."""
+
+    def check(name):
+        assert_as_stated(JOBS[name](spark, data_dir), name, data_dir)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, small_data):
+    return check_side_by_side(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def on_rough_tables(request, spark, rough_data):
+    with session_settings(spark, {**DISTRIBUTED, "spark.sql.session.timeZone": "America/New_York"}):
+        return check_side_by_side(request, spark, rough_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_data):
+    return check_side_by_side(request, spark, empty_data)
 
 
 @pytest.mark.parametrize("name", statements())
-def test_on_the_sample_tables(spark, small_data, name):
-    assert_as_stated(jobs()[name](spark, small_data), name, small_data)
+def test_on_the_sample_tables(on_samples, name):
+    on_samples[name].result()
 
 
 @pytest.mark.parametrize("name", statements())
-def test_distributed_on_rough_tables_in_another_time_zone(spark, rough_data, distributed, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_as_stated(jobs()[name](spark, rough_data), name, rough_data)
+def test_distributed_on_rough_tables_in_another_time_zone(on_rough_tables, name):
+    on_rough_tables[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(statements().keys() - {*REFUSING_EMPTY, "monitoring_cycle"}))
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
+
+
+@pytest.mark.parametrize("name", RETURNING_NOTHING)
+def test_empty_tables_give_no_rows_on_the_distributed_path(spark, empty_data, distributed, name):
+    assert JOBS[name](spark, empty_data).isEmpty()
+
+
+@pytest.mark.parametrize("name", REFUSING_EMPTY)
+def test_empty_tables_are_refused(spark, empty_data, name):
+    with pytest.raises(ValueError, match="there are no"):
+        JOBS[name](spark, empty_data)
