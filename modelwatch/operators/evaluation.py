@@ -45,16 +45,15 @@ def probability_score() -> Column:
 
 def confusion_cells(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """The full matrix over each group's classes, with 0 in the cells that never occurred."""
-    classes = (
-        outcomes.select(*by, F.explode(F.array("actual", "predicted")).alias("class"))
-        .groupBy(*by)
-        .agg(F.collect_set("class").alias("classes"))
-    )
-    empty_cells = classes.withColumn("actual", F.explode("classes")).select(
-        *by, "actual", F.explode("classes").alias("predicted"), F.lit(0).alias("row_count")
+    cells = outcomes.groupBy(*by, F.array("actual", "predicted").alias("cell")).agg(F.sum("row_count").alias("rows"))
+    return (
+        cells.groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "rows"))).alias("matrix"))
+        .withColumn("classes", F.array_distinct(F.flatten(F.map_keys("matrix"))))
+        .withColumn("actual", F.explode("classes"))
+        .withColumn("predicted", F.explode("classes"))
+        .selectExpr(*by, "actual", "predicted", "coalesce(matrix[array(actual, predicted)], 0) as row_count")
     )
-    cells = outcomes.unionByName(empty_cells).groupBy(*by, "actual", "predicted")
-    return cells.agg(F.sum("row_count").alias("row_count"))
 
 
 def class_figures(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:

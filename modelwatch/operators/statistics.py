@@ -72,8 +72,8 @@ def stack_values(rows: DataFrame, columns: Sequence[str], data_type: str, keep:
     Aggregating this long form by feature needs one short generated loop for any number of columns,
     whereas one aggregate per column soon outgrows what the JVM is willing to compile.
     """
-    cells = ", ".join(f"{sql_text(name)}, cast({quoted(name)} as {data_type})" for name in columns)
-    return rows.selectExpr(*keep, f"stack({len(columns)}, {cells}) as (feature, value)")
+    cells = [f"{sql_text(name)}, cast({quoted(name)} as {data_type})" for name in dict.fromkeys(columns)]
+    return rows.selectExpr(*keep, f"stack({len(cells)}, {', '.join(cells)}) as (feature, value)")
 
 
 def value_counts(
@@ -105,40 +105,26 @@ def is_present() -> Column:
     return F.expr("number is not null or text is not null")
 
 
-def quantiles(
-    rows: DataFrame, columns: Sequence[str], parts: int, relative_error: float = 0.0
-) -> dict[str, list[float]]:
+def quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
     """Exact, linearly interpolated values that cut each column into equal parts; none for an empty one.
 
     Spark's ``percentile`` gathers all distinct values in one task. Here they are counted and ranked
-    across the cluster, and only the neighbours of each cut come back. A ``relative_error`` above 0
-    trades exactness for a single scan without a shuffle.
+    across the cluster, and only the neighbours of each cut come back.
     """
     if not columns or parts < 2:
         return {name: [] for name in columns}
-    if relative_error:
-        shares = [part / parts for part in range(1, parts)]
-        return dict(zip(columns, rows.approxQuantile(list(map(quoted, columns)), shares, relative_error)))
-    ranked = accumulate(
-        stack_values(rows, columns, "double")
-        .dropna()
-        .groupBy("feature", F.col("value").alias("number"))
-        .agg(F.count("*").alias("row_count")),
-        ["feature"],
-        ["number"],
-        sum_before={"below": "row_count"},
-        totals={"size": "row_count"},
-    )
+    counts = stack_values(rows, columns, "double").dropna().groupBy("feature", "value").count()
+    ranked = accumulate(counts, ["feature"], ["value"], sum_before={"below": "count"}, totals={"size": "count"})
     part_at = f"({{}}) * {parts} div greatest(size - 1, 1)".format
     neighbours = defaultdict(list)
-    for row in ranked.where(f"{part_at('below - 1')} < {part_at('below + row_count')}").collect():
+    for row in ranked.where(f"{part_at('below - 1')} < {part_at('below + count')}").collect():
         neighbours[row.feature].append(row)
     return {name: _interpolate(neighbours[name], parts) if name in neighbours else [] for name in columns}
 
 
 def _interpolate(neighbours: Sequence[Row], parts: int) -> list[float]:
     def value_at(rank: int) -> float:
-        return next(row.number for row in neighbours if row.below <= rank < row.below + row.row_count)
+        return next(row.value for row in neighbours if row.below <= rank < row.below + row["count"])
 
     cuts = []
     for part in range(1, parts):
@@ -163,7 +149,7 @@ def summarize(
         return {}
     ranked = columns if ranked is None else ranked
     moments = (
-        stack_values(rows, list(dict.fromkeys(columns)), "double")
+        stack_values(rows, columns, "double")
         .groupBy("feature")
         .agg(F.count("*"), *(figure("value") for figure in (F.count, F.avg, F.stddev_pop, F.min, F.max)))
     )

@@ -16,13 +16,17 @@ from modelwatch.operators.cleaning import read_numbers, require_rows, without_co
 from modelwatch.operators.scaling import quantile_bins
 from modelwatch.operators.statistics import quantiles, summarize
 from modelwatch.runtime import concurrently, literal_table, records_of
-from modelwatch.schemas import CONTINUOUS, FEATURES, ID, NUMBERS
+from modelwatch.schemas import CONTINUOUS, CUSTOMER_COLUMNS, FEATURES, ID, NUMBERS
 from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.monitoring_store import DRIFT_REPORTS_SCHEMA, MonitoringStore
 from modelwatch.storage.tables import OutputFolder
 
 CURRENT_FROM = datetime(2025, 3, 1)
 _TEST_RESULT = ("statistic", "p_value", "drifted")
+_SPLIT_CHECK_SCHEMA = (
+    "feature string, train_count bigint, test_count bigint, train_mean double, test_mean double, "
+    "statistic double, p_value double, drifted boolean"
+)
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,37 +103,24 @@ def check_split_drift(
 
     Writes a ``split_report`` with each side's size, types, missing values and statistics.
     """
-    customers = _customers(spark, data_dir)
     in_test = holds(F.expr(is_test))
-    tests = drift.compare_samples(drift.pair_within(customers, ~in_test, NUMBERS), ["feature"])
-    nulls = profiling.null_counts(
-        customers.withColumn("split", F.when(in_test, "test").otherwise("train")), customers.columns, ["split"]
-    )
-    results, columns, train, test = concurrently(
-        spark,
-        lambda: records_of(drift.with_verdict(tests, True, significance).select("feature", *_TEST_RESULT)),
-        lambda: records_of(nulls),
-        lambda: profiling.describe(customers.where(~in_test), NUMBERS),
-        lambda: profiling.describe(customers.where(in_test), NUMBERS),
-    )
-    OutputFolder(spark, output).document("split_report").write({"columns": columns, "train": train, "test": test})
-    by_feature = {result["feature"]: result for result in results}
-    return literal_table(
+    customers = _customers(spark, data_dir).withColumn("split", F.when(in_test, "test").otherwise("train"))
+    compared = drift.compare_samples(drift.pair_within(customers, ~in_test, NUMBERS), ["feature"])
+    sides = [(side, name) for side in ("train", "test") for name in NUMBERS]
+    one_sided = {f"{side}_{name}": F.when(F.col("split") == side, F.col(name)) for side, name in sides}
+    tests, columns, statistics = concurrently(
         spark,
-        (
-            {
-                "feature": name,
-                "train_count": of_train["value_count"],
-                "test_count": of_test["value_count"],
-                "train_mean": of_train["mean"],
-                "test_mean": of_test["mean"],
-                **by_feature.get(name, {"drifted": False}),
-            }
-            for name, of_train, of_test in zip(NUMBERS, train, test)
-        ),
-        "feature string, train_count bigint, test_count bigint, train_mean double, test_mean double, "
-        "statistic double, p_value double, drifted boolean",
+        lambda: records_of(drift.with_verdict(compared, True, significance).select("feature", *_TEST_RESULT)),
+        lambda: records_of(profiling.null_counts(customers, CUSTOMER_COLUMNS, ["split"])),
+        lambda: profiling.describe(customers.withColumns(one_sided), list(one_sided)),
     )
+    OutputFolder(spark, output).document("split_report").write({"columns": columns, "statistics": statistics})
+
+    results = {name: {"feature": name, "drifted": False} for name in NUMBERS}
+    results |= {test["feature"]: test for test in tests}
+    for (side, name), figures in zip(sides, statistics):
+        results[name] |= {f"{side}_count": figures["value_count"], f"{side}_mean": figures["mean"]}
+    return literal_table(spark, results.values(), _SPLIT_CHECK_SCHEMA)
 
 
 def drift_mean_shift(spark: SparkSession, data_dir: str, *, rules: DriftRules = DriftRules()) -> DataFrame:

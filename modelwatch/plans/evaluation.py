@@ -42,7 +42,7 @@ def evaluate_models(
     outcomes = checkpoint(evaluation.count_outcomes(predictions, _MODEL, "predicted", "score"))
     classes = F.sort_array(F.collect_list(F.struct("class", *evaluation.CLASS_METRICS, "support"))).alias("classes")
     matrices = (
-        evaluation.confusion_cells(outcomes.drop("score"), _MODEL)
+        evaluation.confusion_cells(outcomes, _MODEL)
         .groupBy(*_MODEL)
         .agg(F.sort_array(F.collect_list(F.struct("actual", "predicted", "row_count"))).alias("confusion_matrix"))
     )

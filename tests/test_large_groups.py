@@ -95,7 +95,16 @@ def test_quantiles_equal_numpy(spark, either_path):
         values = [record[name] for record in records if name in record]
         assert found[name] == pytest.approx(np.quantile(values, np.arange(1, 10) / 10))
     assert found["empty"] == []
-    assert quantiles(rows, ["wide"], 2, relative_error=0.001)["wide"] == pytest.approx(found["wide"][4:5], abs=0.2)
+
+
+@pytest.mark.parametrize("size", [8_001, 200_000])
+def test_quantiles_are_exact_over_many_partitions(spark, distributed, size):
+    rows = spark.range(0, size, 1, 37).selectExpr(
+        "exp(randn(1) * 3) as skewed", "id as ordered", "if(id % 3 = 0, 0.5, rand(2)) as tied", "id % 2 as halves"
+    )
+    frame = rows.toPandas()
+    for name, cuts in quantiles(rows, rows.columns, 10).items():
+        assert cuts == pytest.approx(np.quantile(frame[name], np.arange(1, 10) / 10), rel=1e-12)
 
 
 def test_summaries_of_constant_and_empty_columns(spark):

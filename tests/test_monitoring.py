@@ -98,7 +98,8 @@ def test_split_report_describes_both_sides(spark, data, out):
     check_split_drift(spark, data, out.path, is_test="customer_id > 2")
     report = out.document("split_report").read()
     sizes = {entry["split"]: entry["row_count"] for entry in report["columns"]}
-    assert sizes == {"train": 3, "test": 1} and report["train"][1]["mean"] == 1
+    means = {entry["column_name"]: entry["mean"] for entry in report["statistics"]}
+    assert sizes == {"train": 3, "test": 1} and (means["train_tenure"], means["test_tenure"]) == (1, 3)
 
 
 def test_performance_monitoring_adds_nothing_twice(spark, data, out):
