@@ -14,6 +14,9 @@ from modelwatch.schemas import CONTINUOUS, CUSTOMER_COLUMNS, FEATURES, ID, NUMBE
 
 SEED = 42
 
+# The model name that is scored with and deployed unless a job is told another.
+SERVED_MODEL = "retention_core"
+
 
 @dataclass(frozen=True)
 class MetricFloors:

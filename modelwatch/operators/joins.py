@@ -23,14 +23,13 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> D
         return rows.join(F.broadcast(lookup), key, how)
 
     frequent = F.broadcast(_tasks_per_frequent_key(rows, key))
-    tasks = F.coalesce("_tasks", F.lit(1))
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), tasks)
+    tasks, origin = F.coalesce("_tasks", F.lit(1)), F.spark_partition_id()
+    # A row's partition is the same on a retry. Rows without a key match nothing and may go anywhere.
+    salt = F.when(F.isnull(key), origin).otherwise(origin % tasks)
+    every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
     dealt = rows.join(frequent, key, "left").withColumn("_salt", salt).drop("_tasks")
-    repeated = lookup.join(frequent, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    # Rows without a key match nothing, so they may go to any task.
-    scattered = dealt.withColumn("_salt", F.when(F.isnull(key), F.spark_partition_id()).otherwise(F.col("_salt")))
-    return scattered.join(repeated.drop("_tasks"), [key, "_salt"], how).drop("_salt")
+    repeated = lookup.join(frequent, key, "left").withColumn("_salt", every_salt).drop("_tasks")
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def _tasks_per_frequent_key(rows: DataFrame, key: str) -> DataFrame:

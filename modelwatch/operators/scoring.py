@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def _score_by_terms(rows: DataFrame, cut_off: float) -> DataFrame:
     )
 
 
-def score_with(rows: DataFrame, terms: dict[str, float] | None, cut_off: float = CUT_OFF) -> DataFrame:
+def score_with(rows: DataFrame, terms: Mapping[str, float] | None, cut_off: float = CUT_OFF) -> DataFrame:
     """Score rows whose numbers have been read with the ``stored_terms`` of one model."""
     return _score_by_terms(rows.withColumn("terms", constant(terms or {}, "map<string, double>")), cut_off)
 

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.config import DriftRules, PredictionRules
+from modelwatch.config import SERVED_MODEL, DriftRules, PredictionRules
 from modelwatch.functions.columns import record
 from modelwatch.functions.numbers import as_probability, settled
 from modelwatch.operators import scoring
@@ -17,9 +17,8 @@ from modelwatch.operators.cleaning import read_numbers, require_rows, without_co
 from modelwatch.operators.drift import mean_shifts
 from modelwatch.operators.performance import IS_BINARY_PREDICTION, summarize_batches
 from modelwatch.operators.registry import newest_version
-from modelwatch.operators.scaling import fill_missing
 from modelwatch.operators.statistics import summarize
-from modelwatch.runtime import cached, concurrently
+from modelwatch.runtime import cached, concurrently, literal_table
 from modelwatch.schemas import ID, NUMBERS
 from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.model_store import ModelStore
@@ -37,7 +36,7 @@ def batch_inference(
     data_dir: str,
     output: str | None = None,
     *,
-    model_name: str = "retention_core",
+    model_name: str = SERVED_MODEL,
     stage: str = "production",
     version: str | None = None,
     file_format: str = "parquet",
@@ -59,18 +58,14 @@ def batch_inference(
     _, model, training = concurrently(
         spark,
         lambda: require_rows(requests, "requests to score"),
-        chosen.select("model_id", "artifact_uri", scoring.stored_terms().alias("terms")).first,
+        lambda: models.open(chosen),
         lambda: summarize(read_numbers(read_customers(spark, data_dir)), NUMBERS, parts=2),
     )
     stored.create(_PREDICTION_SCHEMA)
     if model is None:
         return stored.read(partitions=()).drop("requested_at")
 
-    if model.artifact_uri:
-        answers = models.load(model.artifact_uri).score(requests, cut_off)
-    else:
-        filled = fill_missing(requests, {name: summary.median for name, summary in training.items()})
-        answers = scoring.score_with(filled, model.terms, cut_off)
+    answers = model.score(requests, cut_off, fill={name: summary.median for name, summary in training.items()})
     scored = answers.withColumn("model_id", F.lit(model.model_id)).select(
         "*", *scoring.class_probabilities(F.col("probability"))
     )
@@ -134,6 +129,29 @@ def _batch_alerts(summaries: DataFrame, rules: DriftRules) -> DataFrame:
     )
 
 
+def smoke_test_staged_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, model_name: str = SERVED_MODEL
+) -> DataFrame:
+    """Try the name's newest staged version on all waiting requests before a release; nothing is stored.
+
+    It ``passed`` if it has something to score with and gives every request a valid probability.
+    """
+    models = ModelStore(OutputFolder(spark, output))
+    versions = models.versions(read_table(spark, data_dir, "model_versions"))
+    model = models.open(newest_version(versions, model_name, "staging"))
+    results = []
+    if model:
+        scored = model.score(read_table(spark, data_dir, "scoring_requests"))
+        answers = without_copies(scored, "request_id", as_probability("probability").alias("valid"), "prediction")
+        requests, answered, rate = answers.agg(F.count("*"), F.count("valid"), F.avg("prediction")).first()
+        passed = bool(model.saved or model.terms) and answered == requests
+        counts = {"requests": requests, "answered": answered}
+        results.append({"model_id": model.model_id, **counts, "churn_rate": rate, "passed": passed})
+    return literal_table(
+        spark, results, "model_id string, requests bigint, answered bigint, churn_rate double, passed boolean"
+    )
+
+
 def score_routed_requests(spark: SparkSession, data_dir: str, *, cut_off: float = scoring.CUT_OFF) -> DataFrame:
     """Answer each request with the model it names or the newest production one, or say why that fails."""
     requests, versions = (read_table(spark, data_dir, name) for name in ("scoring_requests", "model_versions"))

@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.config import DEPLOYMENT_FLOORS, REGISTRATION_FLOORS, MetricFloors, require_one_of
+from modelwatch.config import DEPLOYMENT_FLOORS, REGISTRATION_FLOORS, SERVED_MODEL, MetricFloors, require_one_of
 from modelwatch.functions.columns import constant, matching
 from modelwatch.functions.times import now
-from modelwatch.operators import registry, scoring
+from modelwatch.operators import registry
 from modelwatch.operators.classifiers import measure
-from modelwatch.operators.cleaning import read_numbers
 from modelwatch.operators.evaluation import failing_metrics, reaches
 from modelwatch.operators.ordering import rank_rows
 from modelwatch.runtime import literal_table
@@ -145,7 +144,7 @@ def deploy_with_validation(
     data_dir: str,
     output: str | None = None,
     *,
-    model_name: str = "retention_core",
+    model_name: str = SERVED_MODEL,
     model_id: str | None = None,
     target_stage: str = "production",
     floors: MetricFloors = DEPLOYMENT_FLOORS,
@@ -160,18 +159,13 @@ def deploy_with_validation(
     store = _open_store(data_dir, out)
     versions = store.registry.read()
     newest_staged = registry.newest_version(versions, model_name, "staging")
-    chosen = versions.where(matching(model_id=model_id)) if model_id else newest_staged
-    model = chosen.withColumn("terms", scoring.stored_terms()).first()
+    model = store.open(versions.where(matching(model_id=model_id)) if model_id else newest_staged)
     if model_id and model is None:
         raise LookupError(f"model {model_id} is not registered")
 
     attempts = []
     if model:
-        examples = read_examples(spark, data_dir)
-        if model.artifact_uri:
-            metrics = measure(store.load(model.artifact_uri).score(examples))
-        else:
-            metrics = measure(scoring.score_with(read_numbers(examples), model.terms))
+        metrics = measure(model.score(read_examples(spark, data_dir)))
         if passed := reaches(metrics, floors):
             store.move(model.model_id, target_stage)
         outcome = {"stage": target_stage if passed else model.stage, "target_stage": target_stage, "passed": passed}

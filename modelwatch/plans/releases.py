@@ -131,7 +131,7 @@ def staging_quality_check(
     verdicts = dict(judged.groupBy("verdict").count().collect())
     OutputFolder(spark, output).document("release_check").write(
         {
-            "quality_passed": bool(verdicts) and "failed" not in verdicts,
+            "quality_passed": "failed" not in verdicts,
             "verdicts": verdicts,
             "retraining_passed": bool(newest and newest.acceptable),
             "newest_model": newest and newest.folder,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from modelwatch.config import require_one_of
 from modelwatch.functions.times import now
 from modelwatch.operators.classifiers import ChurnModel
+from modelwatch.operators.cleaning import read_numbers
 from modelwatch.operators.registry import newest_version
+from modelwatch.operators.scaling import fill_missing
+from modelwatch.operators.scoring import CUT_OFF, score_with, stored_terms
 from modelwatch.runtime import literal_table
 from modelwatch.schemas import METRICS, STAGES, TABLES
 from modelwatch.storage.tables import OutputFolder
@@ -29,6 +33,27 @@ def param_entries(params: Mapping[str, Any]) -> list[dict[str, str | None]]:
     return [{"param": name, "setting": None if value is None else str(value)} for name, value in params.items()]
 
 
+@dataclass(frozen=True)
+class RegisteredModel:
+    """A registry entry that can score: by its saved model if it has one, else by its stored weights."""
+
+    model_id: str
+    stage: str
+    saved: ChurnModel | None
+    terms: Mapping[str, float] | None
+
+    def score(
+        self, rows: DataFrame, cut_off: float = CUT_OFF, fill: Mapping[str, float | None] | None = None
+    ) -> DataFrame:
+        """Add ``score``, ``probability`` and ``prediction`` to raw customer rows.
+
+        A saved model fills missing numbers itself. For stored weights they take ``fill``, or else 0.
+        """
+        if self.saved:
+            return self.saved.score(rows, cut_off)
+        return score_with(fill_missing(read_numbers(rows), fill or {}), self.terms, cut_off)
+
+
 class ModelStore:
     """Opens the store under ``models`` in an output folder, declaring the tables that do not exist yet."""
 
@@ -109,6 +134,14 @@ class ModelStore:
         entry = newest_version(saved, model_name, stage, version).first()
         return entry and self.load(entry.artifact_uri)
 
+    def open(self, entries: DataFrame) -> RegisteredModel | None:
+        """The model of the first of the given registry rows, if there is one."""
+        entry = entries.select("model_id", "stage", "artifact_uri", stored_terms().alias("terms")).first()
+        if entry is None:
+            return None
+        saved = self.load(entry.artifact_uri) if entry.artifact_uri else None
+        return RegisteredModel(entry.model_id, entry.stage, saved, entry.terms)
+
     def load(self, artifact_uri: str) -> ChurnModel:
         return ChurnModel.load(OutputFolder(self.registry.spark, artifact_uri))
 

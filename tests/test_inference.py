@@ -49,6 +49,14 @@ def test_the_model_is_chosen_by_stage_or_version(spark, waiting):
     assert inference.batch_inference(spark, waiting, stage="staging").isEmpty()
 
 
+def test_a_staged_model_without_weights_fails_the_smoke_test(spark, waiting):
+    assert inference.smoke_test_staged_model(spark, waiting).isEmpty()
+    deliver(waiting, "model_versions", [version("fit", "staging", weights=weights(intercept=-2.0, tenure=0.1))])
+    assert inference.smoke_test_staged_model(spark, waiting).collect() == [("fit", 4, 4, 0.25, True)]
+    deliver(waiting, "model_versions", [version("hollow", "staging")])
+    assert column(inference.smoke_test_staged_model(spark, waiting), "passed") == [False]
+
+
 def test_other_formats_are_refused_before_any_work(spark, data):
     with pytest.raises(ValueError, match="file format"):
         inference.batch_inference(spark, data, file_format="xml")
