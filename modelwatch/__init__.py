@@ -1,7 +1,7 @@
 """Prepare customer data, train churn models and watch them in service, all as Spark jobs.
 
-``functions`` builds columns, ``operators`` turns tables into tables, ``sources`` reads and stores them,
-and ``plans`` and ``streaming`` put those together into jobs that run from one folder to another.
+``functions`` builds columns, ``operators`` turns tables into tables, ``sources`` reads them and ``storage``
+keeps them. ``plans`` and ``streaming`` put those together into jobs that run from one folder to another.
 """
 
 __version__ = "0.1.0"

@@ -26,8 +26,8 @@ from modelwatch.storage.tables import OutputFolder
 class FeatureChain:
     """Fitted state of the steps: read numbers, derive, code, fill, bin, scale, multiply, select, reduce.
 
-    Statistics skip missing values, and bins are taken before scaling. Transforming only projects the
-    rows (it joins for columns with very many categories), so it works on streams too.
+    Statistics skip missing values, and bins are taken before scaling. Transforming learns nothing, so a
+    row gets the same features whichever batch it comes in.
     """
 
     settings: FeatureSettings

@@ -136,19 +136,19 @@ def principal_components(
     return complete.select(ID, F.inline(typed))
 
 
-def _fit_and_reload(rows: DataFrame, settings: FeatureSettings, out: OutputFolder) -> FeatureChain:
+def _fit_and_reload(rows: DataFrame, settings: FeatureSettings, folder: OutputFolder) -> FeatureChain:
     """Transforming from the saved copy guarantees that later jobs get the very same features."""
-    FeatureChain.fit(rows, settings).save(out / "feature_chain")
-    return FeatureChain.load(out / "feature_chain")
+    FeatureChain.fit(rows, settings).save(folder)
+    return FeatureChain.load(folder)
 
 
 def fit_and_apply_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit scaling, bin edges and medians on the customers and transform the requests with them.
 
-    Writes the fitted ``feature_chain`` and the ``request_features``.
+    Writes the fitted ``numeric_chain`` and the ``request_features``.
     """
     out = OutputFolder(spark, output)
-    chain = _fit_and_reload(read_customers(spark, data_dir), NUMERIC_CHAIN, out)
+    chain = _fit_and_reload(read_customers(spark, data_dir), NUMERIC_CHAIN, out / "numeric_chain")
     requests = without_copies(read_table(spark, data_dir, "scoring_requests"), "request_id", *NUMBERS)
     features = chain.transform(requests).selectExpr(
         "request_id",
@@ -169,7 +169,7 @@ def engineer_and_select_features(
     """
     out = OutputFolder(spark, output)
     examples = labelled(read_customers(spark, data_dir))
-    chain = _fit_and_reload(examples, settings, out)
+    chain = _fit_and_reload(examples, settings, out / "feature_chain")
     requests = without_copies(read_table(spark, data_dir, "scoring_requests"), "request_id", ID, *FEATURES)
     both = examples.withColumn("dataset", F.lit("training")).unionByName(
         requests.withColumn("dataset", F.lit("requests")), allowMissingColumns=True

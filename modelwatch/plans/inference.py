@@ -18,7 +18,7 @@ from modelwatch.operators.drift import mean_shifts
 from modelwatch.operators.performance import IS_BINARY_PREDICTION, summarize_batches
 from modelwatch.operators.registry import newest_version
 from modelwatch.operators.statistics import summarize
-from modelwatch.runtime import cached, concurrently, literal_table
+from modelwatch.runtime import checkpoint, concurrently, literal_table
 from modelwatch.schemas import ID, NUMBERS
 from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.model_store import ModelStore
@@ -170,9 +170,8 @@ def export_predictions(
     tables = [out.table(f"predictions_{name}", file_format=name) for name in file_formats]
     logged = read_table(spark, data_dir, "prediction_log").where(IS_BINARY_PREDICTION)
     probabilities = scoring.class_probabilities(F.coalesce(as_probability("probability"), "predicted"))
-    rows = without_copies(logged, "prediction_id", "model_id", ID, "scored_at", "predicted", *probabilities)
-    with cached(rows):
-        exports = concurrently(spark, *(partial(table.replace, rows) for table in tables))
+    rows = checkpoint(without_copies(logged, "prediction_id", "model_id", ID, "scored_at", "predicted", *probabilities))
+    exports = concurrently(spark, *(partial(table.replace, rows) for table in tables))
     labelled = (export.withColumn("file_format", F.lit(name)) for name, export in zip(file_formats, exports))
     summary = (
         reduce(DataFrame.unionByName, labelled)

@@ -33,7 +33,7 @@ def prepare_training_data(
 ) -> DataFrame:
     """Clean, code and enrich the labelled customers, and split them with equal churn rates.
 
-    Writes ``splits`` (one partition each), the ``category_codes``, a ``feature_manifest`` with the label
+    Writes ``splits`` (one partition each), their ``split_codes``, a ``feature_manifest`` with the label
     mapping, and a ``preparation_report``. A rerun replaces them.
     """
     out = OutputFolder(spark, output)
@@ -58,7 +58,7 @@ def prepare_training_data(
         spark,
         lambda: records_of(null_counts(prepared, [*FEATURES, *enrichment])),
         lambda: _preparation_report(customers, prepared),
-        lambda: codes.save(out.table("category_codes")),
+        lambda: codes.save(out.table("split_codes")),
     )
     out.document("feature_manifest").write({"features": manifest, "id": ID, "label": {"No": 0, "Yes": 1}})
     out.document("preparation_report").write(report)
@@ -88,8 +88,8 @@ def fit_category_codes(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def encode_new_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Code the requests' categories by the saved ``category_codes`` of the customers; -1 if null or unseen."""
-    saved = OutputFolder(spark, output).table("category_codes")
+    """Code the requests' categories as learned from the customers, -1 if null or unseen; writes ``request_codes``."""
+    saved = OutputFolder(spark, output).table("request_codes")
     CategoryCodes.fit(read_customers(spark, data_dir), CATEGORIES).save(saved)
     requests = read_table(spark, data_dir, "scoring_requests").select("request_id", *CATEGORIES)
     encoded = CategoryCodes.load(saved).encode(requests, unseen_count="unseen_count")
@@ -136,7 +136,8 @@ def split_unstratified(
     validation_share: float = 0.15,
     seed: int = SEED,
 ) -> DataFrame:
-    """Split all customer rows at random, whatever their label; writes ``splits`` with one partition each."""
+    """Split all customer rows at random, whatever their label; writes ``random_splits`` with one partition each."""
     customers = read_customers(spark, data_dir)
     split = split_rows(customers, {"test": test_share, "validation": validation_share}, seed=seed)
-    return OutputFolder(spark, output).table("splits", partition_by="split").replace(split).select(ID, TARGET, "split")
+    stored = OutputFolder(spark, output).table("random_splits", partition_by="split").replace(split)
+    return stored.select(ID, TARGET, "split")

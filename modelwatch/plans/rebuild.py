@@ -103,13 +103,13 @@ def rebuild_changed_stages(
     *,
     builds: Sequence[Build] = (Build(stop_after="features"), Build(), Build(model_type="logistic_regression")),
 ) -> DataFrame:
-    """Bring the stages up to date once per entry of ``builds``, and report which had to be executed.
+    """Bring the ``stages`` up to date once per entry of ``builds``, and report which had to be executed.
 
     By default the features are built first, then boosted trees, then a logistic model on the same
     features. A stage's table is published together with the record of its input and parameters, so
     an interrupted stage simply counts as not done.
     """
-    out = OutputFolder(spark, output)
+    out = OutputFolder(spark, output) / "stages"
     progress = []
     for number, build in enumerate(builds, start=1):
         require_one_of("stage", build.stop_after, _STAGES)

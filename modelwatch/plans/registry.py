@@ -37,6 +37,18 @@ def _open_store(data_dir: str, out: OutputFolder) -> ModelStore:
     return store
 
 
+def list_models(
+    spark: SparkSession, data_dir: str, *, stage: str | None = None, model_type: str | None = None
+) -> DataFrame:
+    """The registered versions, newest first, optionally only those of one stage or type."""
+    return (
+        read_table(spark, data_dir, "model_versions")
+        .where(matching(stage=stage, model_type=model_type))
+        .select("model_id", "model_name", "model_type", "stage", "trained_at", "created_by", "description")
+        .orderBy(*map(F.desc, registry.AGE_ORDER))
+    )
+
+
 def latest_model_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every model name in each stage."""
     details = ("model_id", "model_version", "model_type", "trained_at")

@@ -98,8 +98,8 @@ def train_forest_and_approve(
 ) -> DataFrame:
     """Train a random forest on the core account features and put it into staging if it is approved.
 
-    Also writes the ``splits``, and a ``training_report`` with null counts, the feature manifest and how
-    well the churners among the test rows were found.
+    Also writes the ``training_splits``, and a ``training_report`` with null counts, the feature manifest
+    and how well the churners among the test rows were found.
     """
     out, started_at = OutputFolder(spark, output), now()
     splits = store_splits(data_dir, {"test": 0.2}, seed, out)

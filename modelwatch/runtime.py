@@ -66,10 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions inside the block, unless someone else already does."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Keep ``rows`` cached for the actions inside the block."""
     try:
         yield rows.persist()
     finally:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from modelwatch.config import require_one_of
 from modelwatch.functions.columns import holds, quoted
 from modelwatch.functions.times import ISO_FORMAT
-from modelwatch.runtime import cached, literal_table, new_folder
+from modelwatch.runtime import checkpoint, literal_table, new_folder
 from modelwatch.storage.files import Document, list_names
 
 PARTITION_PERIOD = "spark.modelwatch.partitionPeriod"
@@ -57,16 +57,18 @@ class Table:
     ``partition_by`` is a column with few values, or a SQL expression such as ``by_period`` gives. Keyed
     changes rely on a key never moving to another partition.
 
-    The layout arguments apply to a new table. An existing one is opened by its path alone.
+    An existing table can be opened by its path alone, and changes its layout only when replaced as a whole.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, partition_by: str | None = None, file_format: str = "parquet"
+        self, spark: SparkSession, path: str, *, partition_by: str | None = None, file_format: str | None = None
     ):
-        require_one_of("file format", file_format, FILE_FORMATS)
+        if file_format is not None:
+            require_one_of("file format", file_format, FILE_FORMATS)
         self.spark = spark
         self.path = path
-        self._layout = {"file_format": file_format, "partition_by": partition_by}
+        layout = {"file_format": file_format, "partition_by": partition_by}
+        self._layout = {name: choice for name, choice in layout.items() if choice}
         self._manifests = Document(spark, f"{path}/_manifest")
 
     def exists(self) -> bool:
@@ -148,10 +150,10 @@ class Table:
         if not self.partitions():
             self.append(rows)
             return
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            untouched = self.read(touched).join(rows.select(*keys), list(keys), "left_anti")
-            self._commit(untouched.unionByName(rows), touched)
+        rows = checkpoint(rows)
+        touched = self.partitions_of(rows)
+        others = self.read(touched).join(rows.select(*keys), list(keys), "left_anti")
+        self._commit(others.unionByName(rows), touched)
 
     def delete(self, condition: Column) -> None:
         """Take the rows that meet the condition out of the table."""
@@ -168,7 +170,9 @@ class Table:
     ) -> None:
         version, manifest = self.version(), self._manifest()
         if replaced is None or manifest["schema"] is None:
-            manifest.update(schema=rows.schema.toNullable().toDDL(), folders={})
+            manifest.update(self._layout, schema=rows.schema.toNullable().toDDL(), folders={})
+        elif self._layout.get("file_format", manifest["file_format"]) != manifest["file_format"]:
+            raise ValueError(f"{self.path} is already stored as {manifest['file_format']}")
         else:
             schema = StructType.fromDDL(manifest["schema"])
             rows = rows.selectExpr(*map(quoted, schema.names)).to(schema)
@@ -203,7 +207,8 @@ class Table:
     def _manifest(self) -> dict[str, Any]:
         if self.exists():
             return self._manifests.read()
-        return {**self._layout, "schema": None, "folders": {}, "note": {}}
+        layout = {"file_format": "parquet", "partition_by": None} | self._layout
+        return {**layout, "schema": None, "folders": {}, "note": {}}
 
 
 def _partition_name(partition_by: str) -> Column:
@@ -220,10 +225,10 @@ class OutputFolder:
     def __truediv__(self, name: str) -> OutputFolder:
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
-    def table(self, name: str, *, partition_by: str | None = None, file_format: str = "parquet") -> Table:
+    def table(self, name: str, *, partition_by: str | None = None, file_format: str | None = None) -> Table:
         return Table(self.spark, f"{self.path}/{name}", partition_by=partition_by, file_format=file_format)
 
-    def timed_table(self, name: str, time_column: str, *, file_format: str = "parquet") -> Table:
+    def timed_table(self, name: str, time_column: str, *, file_format: str | None = None) -> Table:
         """A table that grows with time, partitioned so that recent changes leave the past alone."""
         return self.table(name, partition_by=by_period(self.spark, time_column), file_format=file_format)
 

@@ -97,7 +97,8 @@ def test_unstratified_splits_can_be_read_alone(spark, data, out):
     records = [customer(customer_id=number % 30 or None, churn=[None, "yes", "No"][number % 3]) for number in range(41)]
     deliver(data, "subscribers", records)
     preparation.split_unstratified(spark, data, out.path)
-    parts = [out.table("splits").read([name]).drop("split").collect() for name in ("train", "validation", "test")]
+    splits = out.table("random_splits")
+    parts = [splits.read([name]).drop("split").collect() for name in ("train", "validation", "test")]
     assert list(map(len, parts)) == [28, 6, 7]
     assert_same_rows(sum(parts, []), [[record[name] for name in CUSTOMER_COLUMNS] for record in records])
 
@@ -124,4 +125,4 @@ def test_prepared_rows_equal_a_pandas_version(spark, small_data, out, either_pat
     report = out.document("preparation_report").read()
     assert report["rows_read"] - report["dropped_without_label"] - report["dropped_as_duplicates"] == len(rows)
     assert len(out.document("feature_manifest").read()["features"]) == 24
-    assert CategoryCodes.load(out.table("category_codes")).columns == list(CATEGORIES)
+    assert CategoryCodes.load(out.table("split_codes")).columns == list(CATEGORIES)

@@ -57,6 +57,25 @@ def test_a_stop_between_log_and_registry_is_made_good(spark, data, out, monkeypa
     assert resumed.collect() == [("a", True, "archived", "staging", 1, 0)]
 
 
+def test_versions_can_be_filtered(spark, data):
+    versions = [version("a", "staging", trained_at=at(days=1)), version("b", "staging"), version("c", "archived")]
+    deliver(data, "model_versions", versions)
+    assert column(registry.list_models(spark, data), "model_id") == ["a", "c", "b"]
+    assert column(registry.list_models(spark, data, stage="staging", model_type="svm"), "model_id") == []
+    history = registry.model_version_history(spark, data, model_ids=["a", "c", "unknown"])
+    assert mapping(history, "model_id", "history_position") == {"c": 1, "a": 2}
+
+
+def test_a_known_model_is_registered_again_only_on_request(out):
+    store = ModelStore(out)
+    run = {"run_id": "r", "experiment_name": "e", "ended_at": at()}
+    store.register(run, "churn")
+    with pytest.raises(ValueError, match="already registered"):
+        store.register(run, "churn")
+    store.register(run, "churn", "archived", overwrite=True)
+    assert column(store.registry.read(), "stage") == ["archived"]
+
+
 def test_cleanup_spares_production_and_is_repeatable(spark, data, out):
     deliver(data, "model_versions", [version("a", "production"), version("b", "archived"), version("c", "staging")])
     for expected in (1, 0):

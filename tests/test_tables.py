@@ -32,6 +32,15 @@ def test_unknown_format_and_missing_table_are_refused(out):
         out.table("t").read()
 
 
+def test_the_format_changes_only_with_a_full_replacement(spark, out):
+    out.table("t").append(rows(spark, (1, 0, "a")))
+    with pytest.raises(ValueError, match="already stored as parquet"):
+        out.table("t", file_format="csv").append(rows(spark, (2, 0, "b")))
+    out.table("t", file_format="csv").replace(rows(spark, (3, 0, "c")))
+    assert column(out.table("t").read(), "id") == [3]
+    assert all(name.endswith(".csv") for name in out.table("t").read().inputFiles())
+
+
 def test_keyed_changes_touch_only_their_partitions(spark, out):
     table = out.timed_table("t", "time").create(SCHEMA)
     table.insert_new(rows(spark, (1, 0, "a"), (1, 0, "a"), (2, 8, "b")), ["id"])

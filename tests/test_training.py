@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from modelwatch.plans.rebuild import Build, rebuild_changed_stages
 from modelwatch.schemas import CATEGORIES, FEATURES, NUMBERS
 from modelwatch.sources.examples import read_examples
 from modelwatch.sources.model_store import MODEL_NAME, ModelStore
+from modelwatch.storage import files
 from tests.support import (
     assert_same_rows,
     column,
@@ -168,6 +170,13 @@ def test_cross_validation_refits_the_best_setting(spark, medium_data, out):
     assert ModelStore(out).load(report["refitted_model"]).params["C"] == best.inverse_strength
 
 
+def test_each_iteration_limit_is_logged_as_a_run(spark, small_data, out):
+    cut_short, *converged = tuning.sweep_iteration_limits(spark, small_data, out.path, limits=[2, 100, 500]).collect()
+    assert cut_short.iterations == 2 and all(2 < fit.iterations < fit.max_iter for fit in converged)
+    assert converged[0].validation_accuracy == converged[1].validation_accuracy > 0.7
+    assert ModelStore(out).runs.read().where("artifact_uri is not null and metrics.accuracy > 0").count() == 3
+
+
 def test_a_study_continues_without_changing_its_trials(spark, small_data, out):
     space = [Dimension("n_estimators", 2, 6), Dimension("max_depth", 2, 4), Dimension("min_samples_leaf", 1, 10)]
     first = sorted(tuning.tune_on_holdout_resumable(spark, small_data, out.path, space=space, sittings=[2]).collect())
@@ -186,7 +195,7 @@ def test_kinds_of_model_are_ranked_by_their_best_trial(spark, small_data):
     assert first.best_score >= second.best_score >= 0.75
 
 
-def test_stages_are_redone_only_when_out_of_date(spark, small_data, data, out):
+def test_stages_are_redone_only_when_out_of_date(spark, small_data, data, out, monkeypatch):
     deliver(data, "subscribers", stored_records(small_data, "subscribers"))
     trees, logistic = Build(params={"n_estimators": 2}), Build(model_type="logistic_regression")
 
@@ -204,3 +213,5 @@ def test_stages_are_redone_only_when_out_of_date(spark, small_data, data, out):
     assert executed(logistic, replace(logistic, cut_off=0.3))[0] == "....." + "....x"
     deliver(data, "subscribers", [customer()])
     assert executed(Build(stop_after="validation"))[0] == "xx"
+    monkeypatch.setattr(files, "exists", lambda spark, path: "validated/data" not in path and Path(path).exists())
+    assert executed(Build(stop_after="validation"))[0] == ".x"
