@@ -18,7 +18,7 @@ from modelwatch.config import SEED, FeatureSettings, require_one_of
 from modelwatch.operators import evaluation
 from modelwatch.operators.feature_chain import FeatureChain
 from modelwatch.operators.scoring import CUT_OFF, predicted_class
-from modelwatch.runtime import checkpoint, concurrently, records_of
+from modelwatch.runtime import checkpoint, concurrently, materialize, records_of
 from modelwatch.schemas import LABEL
 from modelwatch.storage.tables import OutputFolder
 
@@ -218,7 +218,7 @@ def hyperparameters(model_type: str, overrides: Params | None = None) -> dict[st
 def measure(scored: DataFrame) -> dict[str, Any]:
     """``row_count``, the five metrics and the four confusion cells of labelled rows from ``ChurnModel.score``."""
     predictions = scored.selectExpr("'' as model_id", f"{LABEL} as actual", "prediction as predicted", "score")
-    outcomes = checkpoint(evaluation.count_outcomes(predictions, ["model_id"], "predicted", "score"))
+    outcomes = materialize(evaluation.count_outcomes(predictions, ["model_id"], "predicted", "score"))
     metrics = evaluation.evaluate(outcomes, ["model_id"], *evaluation.binary_cells()).drop("model_id")
     return next(iter(records_of(metrics)), dict.fromkeys(metrics.columns) | {"row_count": 0})
 

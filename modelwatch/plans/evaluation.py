@@ -12,7 +12,7 @@ from modelwatch.functions.times import month_of
 from modelwatch.operators import evaluation
 from modelwatch.operators.cleaning import without_copies
 from modelwatch.operators.joins import attach
-from modelwatch.runtime import checkpoint
+from modelwatch.runtime import checkpoint, materialize
 from modelwatch.schemas import ID, METRICS
 from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.storage.tables import OutputFolder
@@ -39,7 +39,7 @@ def evaluate_models(
     """
     log = read_table(spark, data_dir, "prediction_log")
     predictions = evaluation.with_known_outcome(log, evaluation.probability_score())
-    outcomes = checkpoint(evaluation.count_outcomes(predictions, _MODEL, "predicted", "score"))
+    outcomes = materialize(evaluation.count_outcomes(predictions, _MODEL, "predicted", "score"))
     classes = F.sort_array(F.collect_list(F.struct("class", *evaluation.CLASS_METRICS, "support"))).alias("classes")
     matrices = (
         evaluation.confusion_cells(outcomes, _MODEL)

@@ -56,7 +56,7 @@ def _daily_snapshots(log: DataFrame) -> DataFrame:
     by = ["model_id", "scored_on"]
     day = day_of("scored_at").alias("scored_on")
     predictions = evaluation.with_known_outcome(log, day, evaluation.probability_score())
-    outcomes = checkpoint(evaluation.count_outcomes(predictions, by, "predicted", "score"))
+    outcomes = materialize(evaluation.count_outcomes(predictions, by, "predicted", "score"))
     return evaluation.evaluate(outcomes, by).selectExpr(
         "xxhash64(model_id, scored_on) as snapshot_id",
         *by,

@@ -12,7 +12,7 @@ from modelwatch.functions.columns import all_of
 from modelwatch.functions.times import now
 from modelwatch.operators.ordering import rank_rows, top_rows
 from modelwatch.operators.registry import metric_columns
-from modelwatch.runtime import checkpoint, concurrently
+from modelwatch.runtime import checkpoint, concurrently, materialize
 from modelwatch.schemas import METRICS, STAGES
 from modelwatch.sources import model_folders
 from modelwatch.sources.inputs import read_table, read_whole_files
@@ -95,7 +95,7 @@ def promote_best_staging_model(
     Its production document is added, once, to ``promoted_files``; its staging document stays.
     """
     order = [F.desc("f1_score"), F.desc_nulls_last("registered_at"), "folder"]
-    staged = checkpoint(_records(spark, data_dir, "staging"))
+    staged = materialize(_records(spark, data_dir, "staging"))
     scored = staged.select("folder", "model_type", "f1_score", "accuracy", "registered_at").fillna(0.0)
     winner = scored.orderBy(order).first()
     is_winner = F.col("folder").eqNullSafe(winner and winner.folder)

@@ -58,7 +58,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers can prune columns and the true size is known."""
+    """Like ``checkpoint``, but as Parquet: readers can prune columns and the true size is known.
+
+    Use this for rows whose size will be checked. A checkpoint only carries the optimizer's estimate.
+    """
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
