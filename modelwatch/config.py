@@ -215,6 +215,6 @@ def _convert(hint: Any, value: Any) -> Any:
     if get_origin(hint) is Sequence:
         items = value if isinstance(value, (list, tuple)) else [value]
         return tuple(_convert(get_args(hint)[0], item) for item in items)
-    if hint is datetime and isinstance(value, str):
-        return datetime.fromisoformat(value)
+    if hint is datetime:
+        return datetime.fromisoformat(str(value))
     return str(value) if hint is str else value

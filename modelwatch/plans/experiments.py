@@ -98,11 +98,11 @@ def trial_parameter_table(
     """The complete trials with one column per hyperparameter, for studies that have trials to compare."""
     trials = read_table(spark, data_dir, "tuning_trials")
     comparable = trials.groupBy("study_name").count().where("count > 1")
+    columns = [experiments.setting_column(F.col("settings"), name) for name in parameters]
     return (
         attach(trials.where(experiments.is_complete()), comparable, "study_name", "left_semi")
         .withColumn("settings", experiments.trial_settings())
-        .select("trial_id", "study_name", "score", *(F.col("settings")[name].alias(name) for name in parameters))
-        .withColumnRenamed("C", "inverse_strength")
+        .select("trial_id", "study_name", "score", *columns)
     )
 
 

@@ -41,6 +41,7 @@ FILE_FORMATS = tuple(sorted(_WRITE_OPTIONS))
 
 _PART = "table_part"
 _WHOLE = "all"
+_TOLERATED_FOLDERS = 16
 
 
 def by_period(spark: SparkSession, time_column: str) -> str:
@@ -138,12 +139,16 @@ class Table:
         self._commit(rows, replaced=())
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that is not stored yet."""
+        """Add one row for each key that is not stored yet.
+
+        A stream calls this all day, so partitions that it has scattered and moved on from are compacted.
+        """
         if not self.partitions():
             self.append(rows.dropDuplicates(list(keys)))
             return
-        stored_keys = self.read(self.partitions_of(rows)).select(*keys)
-        self.append(rows.dropDuplicates(list(keys)).join(stored_keys, list(keys), "left_anti"))
+        touched = self.partitions_of(rows)
+        self.append(rows.dropDuplicates(list(keys)).join(self.read(touched).select(*keys), list(keys), "left_anti"))
+        self.compact(_TOLERATED_FOLDERS, spared=touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows``, one per key, in place of any stored row with the same key."""
@@ -160,10 +165,11 @@ class Table:
         touched = self.partitions_of(self.read().where(condition))
         self._commit(self.read(touched).where(~holds(condition)), touched)
 
-    def compact(self) -> None:
-        """Rewrite each partition that many appends have scattered over several folders."""
-        scattered = [name for name, folders in self._manifest()["folders"].items() if len(folders) > 1]
-        self._commit(self.read(scattered), scattered)
+    def compact(self, max_folders: int = 1, spared: Collection[str] = ()) -> None:
+        """Rewrite each partition that appends have scattered over more than ``max_folders`` folders."""
+        folders = self._manifest()["folders"]
+        if scattered := [name for name in folders if len(folders[name]) > max_folders and name not in spared]:
+            self._commit(self.read(scattered), scattered)
 
     def _commit(
         self, rows: DataFrame, replaced: Collection[str] | None, note: Mapping[str, Any] | None = None

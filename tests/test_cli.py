@@ -33,6 +33,13 @@ def test_documents_become_typed_settings(tmp_path):
     assert arguments_for(feed_freshness, {"as_of": "2025-01-02"}) == {"as_of": datetime(2025, 1, 2)}
 
 
+def test_settings_may_be_yaml(tmp_path):
+    pytest.importorskip("yaml")
+    path = tmp_path / "settings.yaml"
+    path.write_text("as_of: 2025-01-02\nmax_age_hours: 6\n")
+    assert arguments_for(feed_freshness, read_document(path)) == {"as_of": datetime(2025, 1, 2), "max_age_hours": 6}
+
+
 def test_mistaken_settings_are_refused(data):
     with pytest.raises(SystemExit):
         main(["dispatch_alerts", "--data", data, "--set", 'rules={"min_severty": "LOW"}'])

@@ -82,6 +82,15 @@ def test_compacting_keeps_the_rows(spark, out):
     assert sorted(column(table.read(), "id")) == [1, 2, 3]
 
 
+def test_a_period_is_compacted_once_inserts_have_moved_on(spark, out, monkeypatch):
+    monkeypatch.setattr("modelwatch.storage.tables._TOLERATED_FOLDERS", 1)
+    table, folders = out.timed_table("t", "time"), []
+    for day in (0, 1, 8):
+        table.insert_new(rows(spark, (day, day, "a")), ["id"])
+        folders.append(len(table.folders(["2025-03-03"])))
+    assert folders == [1, 2, 1] and sorted(column(table.read(), "id")) == [0, 1, 8]
+
+
 def test_the_latest_edition_of_a_document_counts(out):
     reader = out.document("d")
     with pytest.raises(FileNotFoundError):
