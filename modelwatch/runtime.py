@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from modelwatch.storage.files import locate
+
+Store = Callable[[DataFrame], DataFrame]
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _UNKNOWN_SIZE = 2**53
 _SESSION_DEFAULTS = {
@@ -61,8 +65,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can prune columns and the true size is known.
 
     Use this for rows whose size will be checked. A checkpoint only carries the optimizer's estimate.
+    The copy is removed when the application ends.
     """
     folder = new_folder(rows.sparkSession)
+    file_system, location = locate(rows.sparkSession, folder)
+    stored = _write_and_reopen(rows, folder)
+    file_system.deleteOnExit(location)
+    return stored
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for the steps of one computation, whose copies are removed when the block ends."""
+    folder = new_folder(spark)
+    file_system, location = locate(spark, folder)
+    try:
+        yield lambda rows: _write_and_reopen(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(location, True)
+
+
+def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -10,25 +10,26 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folder's entries; none if it is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -58,7 +59,7 @@ class Document:
     def read_text(self) -> str:
         if not self.edition():
             raise FileNotFoundError(f"nothing has been written to {self._folder}")
-        file_system, location = _locate(self._spark, self._path(self._edition))
+        file_system, location = locate(self._spark, self._path(self._edition))
         stream = file_system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -66,13 +67,13 @@ class Document:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        file_system, draft = _locate(self._spark, f"{self._folder}/_draft-{uuid.uuid4().hex}")
+        file_system, draft = locate(self._spark, f"{self._folder}/_draft-{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        _, final = _locate(self._spark, self._path(self.edition() + 1))
+        _, final = locate(self._spark, self._path(self.edition() + 1))
         if not file_system.rename(draft, final):
             raise OSError(f"could not publish {final}")
 
