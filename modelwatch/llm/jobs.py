@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from modelwatch.llm.bpe import ID_BYTES, BytePairCodec
 from modelwatch.llm.exact_dedup import collapse_spaces, mark_copies
+from modelwatch.llm.jaccard_join import Similarity, similarity_classes
+from modelwatch.llm.line_dedup import MIN_CHARS, drop_repeated_lines
 from modelwatch.llm.packing import SEQUENCE_LENGTH, cut_pieces, pack_pieces
 from modelwatch.llm.secret_scan import RULES, find_secrets
+from modelwatch.llm.sharding import write_shards
+from modelwatch.llm.top_k import top_inner_products
+from modelwatch.llm.toxicity import REJECT_FROM, ToxicityTagger, Training, fit_on_labels
+from modelwatch.runtime import new_folder
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -90,3 +96,66 @@ SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS collapsed FROM documents)
 WINDOW same AS (PARTITION BY collapsed)
 """
+
+
+def find_near_copies(spark: SparkSession, data_dir: str, *, similarity: Similarity = Similarity()) -> DataFrame:
+    """Give every document its class of near copies and its number of links, by the Jaccard similarity of shingles."""
+    return similarity_classes(read_input(spark, data_dir), similarity=similarity)
+
+
+def remove_repeated_lines(
+    spark: SparkSession, data_dir: str, *, min_chars: int = MIN_CHARS, min_lines: int = 1
+) -> DataFrame:
+    """Return every document's text without the runs of lines that occur earlier in the corpus."""
+    docs = read_input(spark, data_dir).select("doc_id", "text")
+    return drop_repeated_lines(docs, min_chars=min_chars, min_lines=min_lines)
+
+
+def shard_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, max_bytes: int = 16 * 1024**2
+) -> DataFrame:
+    """Write the documents into shards of at most ``max_bytes`` of text, and list what the files hold."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    written = write_shards(read_input(spark, data_dir), "doc_id", size, max_bytes, output or new_folder(spark))
+    return written.select("doc_id", "shard", size.alias("n_bytes"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str, *, training: Training = Training()) -> DataFrame:
+    """Score every document for toxicity and give its offending spans. A third of the ids is held out of training."""
+    docs = read_input(spark, data_dir)
+    tagged = docs.select("doc_id", train_tagger(spark, data_dir, training).tag("text").alias("found"))
+    predicted = (F.col("found.score") >= REJECT_FROM).cast("int").alias("predicted")
+    return tagged.select("doc_id", _held_out().alias("held_out"), "found.score", predicted, "found.spans")
+
+
+def train_tagger(session: SparkSession, data_dir: str, training: Training = Training()) -> ToxicityTagger:
+    """A tagger fitted on the folder's labelled documents that are not held out."""
+    labels = read_input(session, data_dir, "labels").where(~_held_out())
+    return fit_on_labels(read_input(session, data_dir), labels, training=training)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def search_embeddings(spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Find the ``k`` highest inner products for each vector whose id is divisible by ``query_every``.
+
+    Components are first turned into floor(256 x), so that scores are exact integers.
+    """
+    quantised = "transform(embedding, x -> if(abs(x) < double('inf'), floor(256 * double(x)), null))"
+    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", F.expr(quantised).alias("embedding"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH quantised AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM quantised q JOIN quantised v ON q.vec_id % 50 = 0 AND q.vec_id <> v.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -91,16 +91,19 @@ def begins_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
 
 
-def byte_kinds(data: np.ndarray) -> np.ndarray:
-    """For each byte of UTF-8, whether its character is a ``LETTER``, ``NUMBER``, ``SPACE`` or ``OTHER``."""
+def _kinds_of(points: Iterable[int]) -> bytes:
+    return bytes(_CHARACTER_KINDS.match(chr(point)).lastindex - 1 for point in points)
+
 
-    def kinds_of(points) -> bytes:
-        return bytes(_CHARACTER_KINDS.match(chr(point)).lastindex - 1 for point in points)
+_ONE_BYTE_KINDS = _kinds_of(range(256))
 
-    kinds = np.frombuffer(bytearray(data).translate(kinds_of(range(256))), np.uint8)
+
+def byte_kinds(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8, whether its character is a ``LETTER``, ``NUMBER``, ``SPACE`` or ``OTHER``."""
+    kinds = np.frombuffer(bytearray(data).translate(_ONE_BYTE_KINDS), np.uint8)
     wide = np.flatnonzero(data >= 0x80)
     points = pa.array(np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")).dictionary_encode()
-    per_character = np.frombuffer(kinds_of(points.dictionary.to_pylist()), np.uint8)[points.indices.to_numpy()]
+    per_character = np.frombuffer(_kinds_of(points.dictionary.to_pylist()), np.uint8)[points.indices.to_numpy()]
     kinds[wide] = per_character[np.cumsum(begins_character(data[wide])) - 1]
     return kinds
 
@@ -143,3 +146,15 @@ def hash_values(values: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(values)
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(places(bounds) << 8 | data))])
     return mix(np.diff(running[bounds]))
+
+
+def distinct_per_item(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each item's codes in ascending order without repeats, and the new bounds between the items."""
+    cells = np.sort(owners(bounds) << 32 | codes)
+    cells = cells[np.diff(cells, prepend=-1) != 0]
+    return cells & 0xFFFFFFFF, np.searchsorted(cells, np.arange(len(bounds)) << 32)
+
+
+def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """One list per item."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
