@@ -71,6 +71,8 @@ def fit(
 ) -> Weights:
     """Maximise the likelihood of ``tags`` under an L2 penalty. ``features[token]`` numbers a token's features."""
     count = features.max(initial=-1) + 1
+    # The bias is free, so that it rather than the known words accounts for most tokens being unmarked.
+    penalties = np.append(np.full(count, penalty), [0, penalty])
     separated = np.insert(tags, bounds, False)
     marked_pairs = (separated[1:] & separated[:-1]).sum()
 
@@ -80,8 +82,8 @@ def fit(
         found = forward_backward(scores, bounds, coupling)
         excess = np.bincount(tokens, found.tokens - tags, len(features))
         slope = np.bincount(features.ravel(), np.repeat(excess, features.shape[1]), count)
-        value = found.log_partition - scores[tags].sum() - coupling * marked_pairs + penalty / 2 * _dot(point, point)
-        return value, np.append(slope, [excess.sum(), found.pairs - marked_pairs]) + penalty * point
+        value = found.log_partition - scores[tags].sum() - coupling * marked_pairs + _dot(point, penalties * point) / 2
+        return value, np.append(slope, [excess.sum(), found.pairs - marked_pairs]) + penalties * point
 
     start = np.append(np.zeros(count), [math.log((tags.sum() + 1) / (len(tags) + 2)), 0])
     best = _minimise(loss, start, iterations)

@@ -90,15 +90,17 @@ def similar_pairs(
     """The links behind ``similarity_classes``. Of copies, the one with the smallest id stands for all."""
 
     def listed(tile: pa.Table, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray) -> pa.Table:
-        return pa.table({"one": tile["key"].take(left), "other": tile["key"].take(right), "jaccard": jaccard})
+        ids = tile.flatten()["key.id"]
+        return pa.table({"one": ids.take(left), "other": ids.take(right), "jaccard": jaccard})
 
     docs = _keyed(docs, id_column, text_column)
-    key_type = docs.schema["key"].dataType.simpleString()
+    id_type = docs.schema["key"].dataType["id"].dataType.simpleString()
     with scratch_tables(docs.sparkSession) as store:
         rows, texts = _distinct_texts(docs, similarity, store)
-        links = _verify(docs, texts, similarity, store, listed, f"one {key_type}, other {key_type}, jaccard double")
-        pairs = links.selectExpr("least(one, other).id AS left_id", "greatest(one, other).id AS right_id", "jaccard")
-        members = join_groups(rows, texts.select("digest", "first", "size"), ["digest"], "inner", spread_by=F.col("row"))
+        links = _verify(docs, texts, similarity, store, listed, f"one {id_type}, other {id_type}, jaccard double")
+        ends = F.array_sort(F.array("one", "other"))
+        pairs = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard")
+        members = join_groups(rows, texts, ["digest"], "inner", spread_by=F.col("row"))
         names = F.col("key.id").alias(id_column), F.col("first.key.id").alias("representative_id")
         return SimilarPairs(materialize(pairs), materialize(members.select(*names)))
 

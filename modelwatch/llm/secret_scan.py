@@ -19,7 +19,7 @@ import sys
 import unicodedata
 import zlib
 from bisect import bisect_right
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -122,10 +122,13 @@ class _Layer(NamedTuple):
 def scan(text: str, rules: Sequence[Rule] = RULES, inflated_bytes: int = INFLATED_BYTES) -> list[Finding]:
     """The secrets of one text. Each is reported once, for the outermost layer that shows it."""
     found: dict[tuple[int, int, int], Finding] = {}
+    covered: dict[str, bytearray] = defaultdict(lambda: bytearray(len(text)))
 
     def report(order: int, kind: str, layer: _Layer, start: int, end: int) -> None:
-        finding = Finding(kind, *layer.trace(start, end))
-        found.setdefault((finding.start, order, finding.end), finding)
+        start, end, encodings = layer.trace(start, end)
+        if covered[kind].find(0, start, end) >= 0:
+            covered[kind][start:end] = b"\1" * (end - start)
+            found[start, order, end] = Finding(kind, start, end, encodings)
 
     worklist, seen = deque([_Layer(text)]), set()
     while worklist:
