@@ -30,12 +30,18 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str, *, spread_by: Column) -> DataFrame:
     """Join (``inner`` or ``left``) a stored table with one row per key, whose ``size`` counts the key's rows.
 
-    It is broadcast only if its measured size allows it. Otherwise the rows of the largest groups are dealt
-    over many tasks by ``spread_by``. These groups are as many as the tasks, so no other exceeds a task's share.
+    It is broadcast only if its measured size allows it, and otherwise salted.
     """
     if is_small(groups):
         return rows.join(F.broadcast(groups), list(keys), how)
+    return join_salted(rows, groups, keys, how, spread_by=spread_by)
 
+
+def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str, *, spread_by: Column) -> DataFrame:
+    """``join_groups`` with the rows of the largest groups dealt over many tasks by ``spread_by``.
+
+    These groups are as many as the tasks, so no other exceeds a task's share.
+    """
     tasks, steer = shuffle_partitions(rows), F.xxhash64(*keys)
     large = groups.where(F.col("size") > _ROWS_PER_SALT).select(steer.alias("_steer"), "size")
     largest = large.orderBy(F.desc("size"), "_steer").limit(tasks).groupBy("_steer")

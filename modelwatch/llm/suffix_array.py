@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelwatch.llm.groups import join_groups, stacked
+from modelwatch.llm.groups import join_salted, stacked
 from modelwatch.operators.ordering import accumulate
 from modelwatch.runtime import Store
 
@@ -58,7 +58,7 @@ def _double_prefixes(items: DataFrame, store: Store) -> dict[int, DataFrame]:
     buckets = store(accumulate(store(repeated), [], ["symbol"], sum_before={"rank": "size"}))
     place = F.row_number().over(Window.partitionBy("sequence").orderBy("position"))
     rows = (
-        join_groups(items, buckets, ["symbol"], "inner", spread_by=F.col("position"))
+        join_salted(items, buckets, ["symbol"], "inner", spread_by=F.col("position"))
         .withColumn("stretch", F.col("position") - place)
         .withColumn("end", F.max("position").over(Window.partitionBy("sequence", "stretch")) + 1)
         .selectExpr("sequence", "position", "end", "rank", "0L AS agreed", "true AS open")
@@ -79,7 +79,7 @@ def _refine(suffixes: DataFrame, width: int, store: Store) -> DataFrame:
     unread = F.max(F.col("end") - F.col("position")) > 2 * width
     buckets = suffixes.groupBy("rank", "next").agg(F.count("*").alias("size"), unread.alias("unread"))
     buckets = store(accumulate(buckets, ["rank"], ["next"], sum_before={"before": "size"}))
-    refined = join_groups(suffixes, buckets, ["rank", "next"], "inner", spread_by=F.col("position")).withColumns(
+    refined = join_salted(suffixes, buckets, ["rank", "next"], "inner", spread_by=F.col("position")).withColumns(
         {
             "rank": F.col("rank") + F.col("before"),
             "agreed": F.when(F.col("before") > 0, width).otherwise(F.col("agreed")),
