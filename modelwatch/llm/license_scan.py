@@ -99,22 +99,27 @@ def _best_matches(files: DataFrame, templates: Sequence[Template], min_cosine: f
     listing = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]
     listing = F.inline(constant(listing, "array<struct<template int, license string, text string>>"))
     postings = store(
-        _term_frequencies(files.sparkSession.range(1).select(listing), ["template", "license"])
+        _term_frequencies(files.sparkSession.range(1, numPartitions=1).select(listing), ["template", "license"])
         .withColumn("idf", rarity(F.count("*").over(Window.partitionBy("term"))))
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .withColumn("length", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template"))))
-        .drop("tf")
+        .groupBy("term", "idf")
+        .agg(F.collect_list(F.struct("template", "license", "length", "weight")).alias("postings"))
     )
 
+    # The notices are shuffled once, as texts. Every later grouping is within a notice, so its terms stay put.
     notices = files.select("file", F.explode("notices").alias("text")).withColumn("notice", F.md5("text"))
-    terms = store(_term_frequencies(notices.select("notice", "text").distinct(), ["notice"]))
-    weight = F.col("tf") * F.coalesce("idf", rarity(F.lit(0)))
-    weighed = terms.join(F.broadcast(postings.select("term", "idf").distinct()), "term", "left")
-    norms = weighed.groupBy("notice").agg(F.sqrt(F.sum(weight**2)).alias("norm"))
-    products = terms.join(F.broadcast(postings), "term").groupBy("notice", "template", "license", "length")
+    matching = F.expr("collect_list(struct(own_weight, postings)) FILTER (WHERE postings IS NOT NULL) AS matching")
     closest = (
-        products.agg(F.sum(weight * F.col("weight")).alias("product"))
-        .join(norms, "notice")
+        _term_frequencies(notices.dropDuplicates(["notice"]), ["notice"])
+        .join(F.broadcast(postings), "term", "left")
+        .withColumn("own_weight", F.col("tf") * F.coalesce("idf", rarity(F.lit(0))))
+        .groupBy("notice")
+        .agg(F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("norm"), matching)
+        .select("notice", "norm", F.inline("matching"))
+        .select("notice", "norm", "own_weight", F.inline("postings"))
+        .groupBy("notice", "norm", "template", "license", "length")
+        .agg(F.expr("sum(own_weight * weight) AS product"))
         .selectExpr("notice", "round(product / norm / length, 9) AS cosine", "round(product, 6) AS evidence", "license")
         .where(F.col("cosine") >= min_cosine)
         .groupBy("notice")
