@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from modelwatch.catalog import jobs
@@ -14,9 +14,9 @@ from modelwatch.runtime import build_session
 from modelwatch.storage.tables import FILE_FORMATS
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job and return the exit status: 1 if a result row meets ``--fail-if``, else 0."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
+    """Run one of the ``offered`` jobs and return the exit status: 1 if a result row meets ``--fail-if``, else 0."""
+    parser = _parser(offered or jobs())
     options = parser.parse_args(arguments)
     document = read_document(options.config) if options.config else {}
     try:
@@ -34,10 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(bool(options.fail_if) and not result.where(options.fail_if).isEmpty())
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="modelwatch", description="Run one modelwatch job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
