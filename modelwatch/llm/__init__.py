@@ -8,5 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from modelwatch import functions
+
 # The functions that run inside tasks travel with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(functions)

@@ -128,10 +128,10 @@ def score_toxicity(spark: SparkSession, data_dir: str, *, training: Training = T
     return tagged.select("doc_id", _held_out().alias("held_out"), "found.score", predicted, "found.spans")
 
 
-def train_tagger(session: SparkSession, data_dir: str, training: Training = Training()) -> ToxicityTagger:
+def train_tagger(spark: SparkSession, data_dir: str, training: Training = Training()) -> ToxicityTagger:
     """A tagger fitted on the folder's labelled documents that are not held out."""
-    labels = read_input(session, data_dir, "labels").where(~_held_out())
-    return fit_on_labels(read_input(session, data_dir), labels, training=training)
+    labels = read_input(spark, data_dir, "labels").where(~_held_out())
+    return fit_on_labels(read_input(spark, data_dir), labels, training=training)
 
 
 def _held_out() -> Column:

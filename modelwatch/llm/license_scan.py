@@ -131,8 +131,8 @@ def _best_matches(files: DataFrame, templates: Sequence[Template], min_cosine: f
 
 def _inheritance(files: DataFrame, store: Store) -> DataFrame:
     """Each ``directory`` with its ``size`` in files and the licence file ``nearest`` at or above it."""
-    directories = files.where("directory IS NOT NULL").groupBy("directory")
-    directories = store(directories.agg(F.count("*").alias("size"), F.expr("max(own) FILTER (WHERE is_license) AS own")))
+    facts = F.count("*").alias("size"), F.expr("max(own) FILTER (WHERE is_license) AS own")
+    directories = store(files.where("directory IS NOT NULL").groupBy("directory").agg(*facts))
     ancestors = (
         directories.withColumn("steps", F.array_remove(F.split("directory", "/"), ""))
         .withColumn("depth", F.expr("explode(sequence(0, size(steps)))"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelwatch.functions.columns import record
@@ -110,5 +110,5 @@ class Forest:
         return join_groups(leaves, tries, ["label"], "inner", spread_by=F.col("member")).drop("size")
 
 
-def _prefix(levels_up: int):
+def _prefix(levels_up: int) -> Column:
     return F.shiftright("label", _DIGIT_BITS * levels_up)

@@ -60,10 +60,11 @@ def cut_pieces(
     A document is its whole text's ids and then ``end_id``, so a null or empty text is one token. Every row is
     a document, also if it is repeated or has no id. Other columns are ignored.
     """
+    ending = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            ids = pc.binary_join_element_wise(codec.encode_batch(rows["text"]), end_id.to_bytes(ID_BYTES, "little"), b"")
+            ids = pc.binary_join_element_wise(codec.encode_batch(rows["text"]), ending, b"")
             data, bounds = flat_bytes(ids)
             tokens = np.diff(bounds) // ID_BYTES
             pieces = bounds_of(-(-tokens // sequence_length))
@@ -93,7 +94,8 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
     """
     spark = pieces.sparkSession
     with scratch_tables(spark) as store:
-        rows = store(pieces.select("length", F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")))
+        rows = pieces.select("length", F.struct("*").alias("piece"))
+        rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
         fitting = F.when(F.col("length").between(1, sequence_length), F.col("length"))
         histogram = dict(rows.groupBy(fitting).count().collect())
         if None in histogram:

@@ -18,9 +18,11 @@ import re
 import sys
 import unicodedata
 import zlib
-from bisect import bisect_right
+from array import array
+from bisect import bisect_left, bisect_right
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -155,10 +157,10 @@ def scan(text: str, rules: Sequence[Rule] = RULES, inflated_bytes: int = INFLATE
 # Percent escapes; \u, \U and \x escapes; numeric character references; escaped quotes and slashes; full-width and
 # invisible characters, as such and as bytes of UTF-8; and the zero bytes of UTF-16.
 _ESCAPE = re.compile(
-    r"%(?P<url>[0-9A-Fa-f]{2})"
+    r"%(?:25)*(?P<url>[0-9A-Fa-f]{2})"
     r"|\\(?P<hex>u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,6}\}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2})"
     r"|&#(?:(?P<decimal>[0-9]{1,7})|(?P<reference>[xX][0-9A-Fa-f]{1,6}));"
-    r"""|\\(?P<quoted>["'/])"""
+    r"""|(?<!\\)\\+(?P<quoted>["'/])"""
     r"|(?P<disguised>[\uff01-\uff5e\u200b-\u200d\u2060\ufeff\x00]\x00*)"
     r"|(?P<bytes>\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d])"
 )
@@ -169,31 +171,30 @@ def _unescaped(layer: _Layer) -> Iterator[_Layer]:
     """The whole layer with one level of escapes undone, so that a partly escaped secret is seen in its context."""
     if not _MAY_ESCAPE.search(layer.text):
         return
-    parts, starts, sources, length, done = [], [], [], 0, 0
-    for match in _ESCAPE.finditer(layer.text):
-        name = "url" if match.lastgroup == "url" else "unicode"
-        for part, source in (layer.text[done : match.start()], (done, 0, "")), (_meaning(match), (*match.span(), name)):
-            parts.append(part)
-            starts.append(length)
-            sources.append(source)
-            length += len(part)
-        done = match.end()
-    if not parts:
-        return
-    starts.append(length)
-    sources.append((done, 0, ""))
-
-    def character(offset: int) -> tuple[int, int, int]:
-        part = bisect_right(starts, offset) - 1
-        start, end, escaped = sources[part]
-        plain = start + offset - starts[part]
-        return (part, start, end) if escaped else (part, plain, plain + 1)
+    # Per escape, after an empty one at the very start: its span here, its encoding, and where it ends in the child.
+    starts, ends, is_url, decoded_ends = (array("q", [0]) for _ in range(4))
+
+    def undo(escape: re.Match) -> str:
+        meaning = _meaning(escape)
+        decoded_ends.append(decoded_ends[-1] + escape.start() - ends[-1] + len(meaning))
+        starts.append(escape.start())
+        ends.append(escape.end())
+        is_url.append(escape.lastgroup == "url")
+        return meaning
+
+    def source_of(offset: int) -> tuple[int, int]:
+        upcoming = bisect_right(decoded_ends, offset)
+        start = ends[upcoming - 1] + offset - decoded_ends[upcoming - 1]
+        return start, ends[upcoming] if start in starts[upcoming : upcoming + 1] else start + 1
 
     def in_parent(start: int, end: int) -> tuple[int, int, list[str]]:
-        (first, start, _), (last, _, end) = character(start), character(end - 1)
-        return start, end, sorted({name for _, _, name in sources[first : last + 1] if name})
+        start, end = source_of(start)[0], source_of(end - 1)[1]
+        within = is_url[bisect_left(starts, start, 1) : bisect_left(starts, end, 1)]
+        return start, end, sorted({"url" if url else "unicode" for url in within})
 
-    yield layer.child("".join([*parts, layer.text[done:]]), in_parent)
+    decoded = _ESCAPE.sub(undo, layer.text)
+    if len(starts) > 1:
+        yield layer.child(decoded, in_parent)
 
 
 def _meaning(escape: re.Match) -> str:
@@ -216,11 +217,10 @@ def _from_base64(layer: _Layer) -> Iterator[_Layer]:
     """Each run of base64, read from each of its first four characters since a prefix may be glued to it."""
     for run in _BASE64.finditer(layer.text):
         lines = list(_BASE64_LINE.finditer(layer.text, *run.span()))
-        digits, before = "".join(line[0] for line in lines), [0]
-        for line in lines[:-1]:
-            before.append(before[-1] + len(line[0]))
+        digits, starts = "".join(line[0] for line in lines), [line.start() for line in lines]
+        before = list(accumulate((len(line[0]) for line in lines[:-1]), initial=0))
         for skipped in range(4):
-            yield _base64_layer(layer, digits, skipped, before, [line.start() for line in lines], run.end())
+            yield _base64_layer(layer, digits, skipped, before, starts, run.end())
 
 
 def _base64_layer(layer: _Layer, digits: str, skipped: int, before: list[int], starts: list[int], stop: int) -> _Layer:

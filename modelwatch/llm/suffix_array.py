@@ -67,7 +67,8 @@ def _double_prefixes(items: DataFrame, store: Store) -> dict[int, DataFrame]:
     stretch, rounds, width = Window.partitionBy("sequence", "end").orderBy("position"), {}, 1
     needed = F.max("open").over(stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     while True:
-        rows = rounds[width] = store(rows.withColumns({"next": F.lead("rank", width, -1).over(stretch), "needed": needed}))
+        following = F.lead("rank", width, -1).over(stretch)
+        rows = rounds[width] = store(rows.withColumns({"next": following, "needed": needed}))
         if rows.where("open").isEmpty():
             return rounds
         rows = _refine(rows.where("open"), width, store).unionByName(rows.where("needed AND NOT open"))

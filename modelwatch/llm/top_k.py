@@ -5,7 +5,7 @@ has length l can only serve it with a cosine of at least score / (|q| l): the lo
 bucket is skipped. Otherwise the query takes the cheaper of two sieves, the vectors that are long enough or
 those whose direction is feasible in the query's largest coordinates, and what passes is multiplied out.
 
-The longest few thousand vectors give each query its first threshold, and it travels only to the classes of
+The longest few thousand vectors give each query its first threshold, and it travels only to the grades of
 length that can still serve it. There a block of queries meets a block of vectors in one task. Blocks are of
 bounded size however lengths are distributed, and neither side is ever collected or broadcast.
 """
@@ -13,7 +13,7 @@ bounded size however lengths are distributed, and neither side is ever collected
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ from modelwatch.functions.columns import constant, quoted
 from modelwatch.operators.ordering import top_rows
 from modelwatch.runtime import literal_table, materialize, records_of, scratch_tables
 
-_CLASSES_PER_DOUBLING = 4
+_GRADES_PER_DOUBLING = 4
 _FOCUS_COORDINATES = 4
 # A pair that is picked out costs about as much as this many cells of a matrix product.
 _PICKED_PAIR_COST = 8
@@ -75,8 +75,9 @@ def top_inner_products(
         return pa.table({**asker, "id": best.id, "score": best.score})
 
     with scratch_tables(vectors.sparkSession) as store:
-        vectors = store(_usable(vectors, id_column, vector_column, number))
-        queries = store(_with_floors(_usable(queries, id_column, vector_column, number), vectors, k, sizes, skip_same_id))
+        queries, vectors = (_usable(side, id_column, vector_column, number) for side in (queries, vectors))
+        vectors = store(vectors)
+        queries = store(_with_floors(queries, vectors, k, sizes, skip_same_id))
         asking, offered = (side.groupBy("grade", "part", "block") for side in _blocks(queries, vectors, sizes))
         found = asking.cogroup(offered).applyInArrow(search, f"row long, query_id long, id long, score {number}")
         best = top_rows(found, ["row"], [F.desc("score"), "id"], k, place="rank")
@@ -106,7 +107,7 @@ def _with_floors(queries: DataFrame, vectors: DataFrame, k: int, sizes: BlockSiz
 
 def _blocks(queries: DataFrame, vectors: DataFrame, sizes: BlockSizes) -> tuple[DataFrame, DataFrame]:
     """Both sides, repeated for the tasks that they take part in. Doubles allow a few thousand grades of length."""
-    grade = F.coalesce(F.floor(F.log2("norm") * _CLASSES_PER_DOUBLING), F.lit(-(2**31)))
+    grade = F.coalesce(F.floor(F.log2("norm") * _GRADES_PER_DOUBLING), F.lit(-(2**31)))
     vectors = vectors.withColumn("grade", grade)
     summary = F.max("norm").alias("longest"), F.ceil(F.count("*") / sizes.vectors).alias("parts")
     grades, layout = records_of(vectors.groupBy("grade").agg(*summary)), "grade long, longest double, parts long"
@@ -119,15 +120,18 @@ def _blocks(queries: DataFrame, vectors: DataFrame, sizes: BlockSizes) -> tuple[
         return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
     useful = F.filter(constant(grades, f"array<struct<{layout}>>"), lambda each: each.longest >= shortest_useful)
-    asking = queries.select("*", F.inline(useful)).withColumn("part", each_of(F.col("parts")))
+    asking = (
+        queries.select("*", F.inline(useful))
+        .withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
+        .withColumn("part", each_of(F.col("parts")))
+    )
     offered = (
         vectors.where(F.col("norm") >= F.lit(shortest_for_any))
         .join(F.broadcast(literal_table(vectors.sparkSession, grades, layout)), "grade")
         .withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+        .withColumn("block", each_of(F.lit(blocks)))
     )
-    return asking.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))), offered.withColumn(
-        "block", each_of(F.lit(blocks))
-    )
+    return asking, offered
 
 
 class _Vectors(NamedTuple):
@@ -229,7 +233,7 @@ def _feasible_pairs(
     return chosen, query[feasible], item[feasible]
 
 
-def _products(left: _Vectors, right: _Vectors, multiply) -> np.ndarray:
+def _products(left: _Vectors, right: _Vectors, multiply: Callable) -> np.ndarray:
     """Integers are multiplied as doubles wherever that is exact."""
     if left.values.dtype.kind == "f" or left.norms.max(initial=0) * right.norms.max(initial=0) < 2**52:
         return multiply(left.values.astype(float), right.values.astype(float)).astype(left.values.dtype)

@@ -13,7 +13,8 @@ LONG = "word " * 30_000
 ODD_ROWS = [
     *[(1, None), (2, ""), (3, " "), (4, "\t\n\x0b\x0c\r "), (5, "a b"), (6, "a\n\tb"), (7, "a\xa0b"), (8, "A b")],
     *[(9, "a b "), (None, "a b"), (None, "alone"), (None, "alone"), (10, "twice"), (10, "twice"), (10, "other")],
-    *[(11, LONG), (12, LONG + "x"), (13, LONG + "y"), (14, LONG), (15, "é" * 128), (16, "é" * 128 + "\0"), (-1, "é" * 128)],
+    *[(11, LONG), (12, LONG + "x"), (13, LONG + "y"), (14, LONG)],
+    *[(15, "é" * 128), (16, "é" * 128 + "\0"), (-1, "é" * 128)],
 ]
 
 

@@ -53,7 +53,8 @@ def expected_classes(rows):
             classes[number] = merged
     degrees = Counter(number for link in links for number in link)
     firsts = [min(members, key=lambda number: (nulls_last(rows[number][0]), number)) for members in classes]
-    return Counter((rows[n][0], rows[first][0], degrees[n], len(classes[n]), n == first) for n, first in enumerate(firsts))
+    ids = [doc_id for doc_id, _ in rows]
+    return Counter((ids[n], ids[first], degrees[n], len(classes[n]), n == first) for n, first in enumerate(firsts))
 
 
 def family(count, first_id, seed):

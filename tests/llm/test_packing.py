@@ -83,7 +83,8 @@ def test_sequences_hold_their_pieces_and_padding(spark):
     codec, encode = BytePairCodec.from_tokenizer_json(jobs.vocabulary_file("byte_bpe_50k.json")), json_encoder()
     pieces = cut_pieces(table(spark, [(1, "one two three"), (2, "four")]), codec, sequence_length=8)
     (sequence,) = assemble_sequences(pack_pieces(pieces, 8), 8, padding_id=50256).collect()
-    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*encode("one two three"), 0, *encode("four"), 0, 50256, 50256]
+    ids = np.frombuffer(sequence.ids, "<u4").tolist()
+    assert ids == [*encode("one two three"), 0, *encode("four"), 0, 50256, 50256]
     assert sequence.lengths == [4, 2]
 
 

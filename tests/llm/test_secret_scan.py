@@ -70,6 +70,8 @@ def test_nesting_has_no_depth_limit():
     nested = "password%" + "25" * 2000 + "3Dmade-up-1"
     # The escapes are themselves a long run of hexadecimal digits.
     assert [finding[:3] for finding in scan(nested)] == [("assign", 0, len(nested)), ("hex", 9, 4010)]
+    nested = "password&" + "#38;" * 2000 + "#61;made-up-1"
+    assert scan(nested) == [("assign", 0, len(nested), ["unicode"] * 2001)]
 
 
 def test_base64_is_read_wrapped_with_a_prefix_and_as_utf16():

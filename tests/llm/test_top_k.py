@@ -80,7 +80,8 @@ def test_an_empty_side_gives_nothing(spark):
 
 
 def test_the_job_leaves_out_vectors_that_are_not_finite(spark, data):
-    rows = [(0, [1.0, -0.001]), (1, [0.5, 1.0]), (2, [math.nan, 1.0]), (50, [-math.inf, 1.0]), (3, [None, 1.0]), (4, None)]
+    rows = [(0, [1.0, -0.001]), (1, [0.5, 1.0])]
+    rows += [(2, [math.nan, 1.0]), (50, [-math.inf, 1.0]), (3, [None, 1.0]), (4, None)]
     table(spark, rows, "vec_id long, embedding array<float>").write.parquet(f"{data}/embeddings.parquet")
     assert bag(jobs.search_embeddings(spark, data)) == {(0, 1, 1, 256 * 128 - 256): 1}
 

@@ -90,10 +90,12 @@ def test_without_both_labels_nothing_is_rejected(spark, labels):
 def test_the_job_is_accurate_on_held_out_rows_and_ignores_their_labels(spark, medium_data, data):
     labels, scored = jobs.read_input(spark, medium_data, "labels"), jobs.score_toxicity(spark, medium_data)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored.collect())
-    toxic, scores, predicted = zip(*scored.where("held_out").join(labels, "doc_id")["toxic", "score", "predicted"].collect())
+    held_out = scored.where("held_out").join(labels, "doc_id")
+    toxic, scores, predicted = zip(*held_out.select("toxic", "score", "predicted").collect())
     assert pairwise_auc(toxic, scores) > 0.85 and np.mean(np.equal(toxic, predicted)) > 0.93
 
     flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)"))
     flipped.write.parquet(f"{data}/labels.parquet")
-    jobs.read_input(spark, medium_data).select("doc_id", "text").repartition(3).write.parquet(f"{data}/documents.parquet")
+    texts = jobs.read_input(spark, medium_data).select("doc_id", "text")
+    texts.repartition(3).write.parquet(f"{data}/documents.parquet")
     assert bag(jobs.score_toxicity(spark, data), "doc_id", "score") == bag(scored, "doc_id", "score")
