@@ -18,12 +18,15 @@ from modelwatch.llm.line_dedup import MIN_CHARS, drop_repeated_lines
 from modelwatch.llm.packing import SEQUENCE_LENGTH, cut_pieces, pack_pieces
 from modelwatch.llm.secret_scan import RULES, find_secrets
 from modelwatch.llm.sharding import write_shards
+from modelwatch.llm.texts import use_small_batches
 from modelwatch.llm.top_k import top_inner_products
 from modelwatch.llm.toxicity import REJECT_FROM, ToxicityTagger, Training, fit_on_labels
 from modelwatch.runtime import new_folder
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """One of the folder's tables. This also readies the session for passing long texts to Python."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.functions.columns import as_column
@@ -19,6 +19,7 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 
 _CHARACTER_KINDS = regex.compile(r"(\p{L})|(\p{N})|(\S)|(\s)")
 _SLICE_BYTES = 2 * 1024**2
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(text: Column | str) -> Column:
@@ -26,6 +27,15 @@ def text_of(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python about a slice at a time, unless the session has chosen a size itself.
+
+    By default both sides hold up to 64 MB per batch, several times over, and keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SLICE_BYTES)
+
+
 def by_slices(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
     """A column computed by ``function`` from about 2 MB of texts or bytes at a time.
 
