@@ -22,7 +22,7 @@ from modelwatch.llm.groups import join_salted, stacked
 from modelwatch.operators.ordering import accumulate
 from modelwatch.runtime import Store
 
-SCAN_ENTRIES = 2**16
+SCAN_ENTRIES = 2**12
 
 
 def longest_earlier_matches(items: DataFrame, store: Store, scan_entries: int = SCAN_ENTRIES) -> DataFrame:
