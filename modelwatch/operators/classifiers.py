@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +13,7 @@ from pyspark.ml import classification as mllib
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelwatch.config import SEED, FeatureSettings, require_one_of
 from modelwatch.operators import evaluation
@@ -25,8 +26,8 @@ from modelwatch.storage.tables import OutputFolder
 Params = Mapping[str, Any]
 
 # Training passes over the data hundreds of times, so a task should be neither tiny nor too big to cache.
-_MIN_ROWS_PER_TASK = 2_000
-_MIN_ROWS_PER_LINEAR_TASK = 50_000
+_MIN_ROWS_PER_TASK = 1_500
+_MIN_ROWS_PER_LINEAR_TASK = 25_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -43,12 +44,6 @@ def _boosted_trees(params: Params, row_count: int) -> Estimator:
     )
 
 
-def _leaf_limited_trees(params: Params, row_count: int) -> Estimator:
-    """MLlib grows trees level by level, so the limit on leaves becomes one on depth."""
-    depth = min(params["max_depth"], math.ceil(math.log2(params["num_leaves"])))
-    return _boosted_trees({**params, "max_depth": depth}, row_count)
-
-
 def _random_forest(params: Params, row_count: int) -> Estimator:
     return mllib.RandomForestClassifier(
         numTrees=params["n_estimators"],
@@ -92,9 +87,9 @@ MODEL_KINDS = {
         _boosted_trees, mllib.GBTClassificationModel, {**_BOOSTING, "min_samples_leaf": 1, "seed": SEED}
     ),
     "leafwise_boosting": ModelKind(
-        _leaf_limited_trees,
+        _boosted_trees,
         mllib.GBTClassificationModel,
-        {**_BOOSTING, "num_leaves": 31, "min_samples_leaf": 20, "seed": SEED},
+        {**_BOOSTING, "num_leaves": 32, "min_samples_leaf": 20, "seed": SEED},
     ),
     "random_forest": ModelKind(
         _random_forest,
@@ -182,11 +177,7 @@ class TrainingSet:
         features, row_count = concurrently(rows.sparkSession, lambda: FeatureChain.fit(rows, settings), rows.count)
         if not row_count:
             raise ValueError("there are no labelled rows to train on")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK)), math.ceil(row_count / _MAX_ROWS_PER_TASK))
-        columns = [LABEL, *features.feature_names]
-        # Row sampling is seeded per task, so a fixed arrangement makes fits and their retries repeatable.
-        arranged = features.transform(rows).select(columns).repartition(tasks).sortWithinPartitions(columns)
+        arranged = _arranged(features.transform(rows).select(LABEL, *features.feature_names), row_count)
         return cls(features, checkpoint(_with_vector(arranged, features).select("features", LABEL)), row_count)
 
     def vectors_of(self, held_out: DataFrame) -> DataFrame:
@@ -206,13 +197,45 @@ class TrainingSet:
         return ChurnModel(model_type, params, self.features, estimator.fit(vectors))
 
 
+def _arranged(rows: DataFrame, row_count: int) -> DataFrame:
+    """The rows in tasks and an order that follow from their values alone.
+
+    MLlib samples rows per task, so this gives the same model on any cluster, from any files and on any retry.
+    Tasks grow in number and in size alike. Many equal rows are dealt out in lots.
+    """
+    tasks = math.ceil(max(math.sqrt(row_count / _MIN_ROWS_PER_TASK), row_count / _MAX_ROWS_PER_TASK))
+    return (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_dealt", F.expr(f"explode(sequence(0L, _copies - 1, {_MIN_ROWS_PER_TASK}L))"))
+        .repartition(tasks, *rows.columns, "_dealt")
+        .sortWithinPartitions(rows.columns)
+        .withColumn("_copy", F.expr(f"explode(sequence(1L, least(_copies - _dealt, {_MIN_ROWS_PER_TASK})))"))
+        .select(rows.columns)
+    )
+
+
 def hyperparameters(model_type: str, overrides: Params | None = None) -> dict[str, Any]:
-    """The kind's defaults with the overrides applied. Unknown kinds and names are refused."""
+    """The values that a fit will really use: the kind's defaults with the overrides applied.
+
+    Unknown kinds and names are refused. MLlib grows trees level by level, so ``num_leaves`` sets ``max_depth``
+    to the deepest tree that cannot exceed it, and asking for a deeper one is refused.
+    """
+    overrides = overrides or {}
+    require_parameters(model_type, overrides)
+    params = {**MODEL_KINDS[model_type].defaults, **overrides}
+    if "num_leaves" in params:
+        deepest = int(params["num_leaves"]).bit_length() - 1
+        params["max_depth"] = overrides.get("max_depth", deepest)
+        if not 1 <= params["max_depth"] <= deepest:
+            raise ValueError(f"trees of depth {params['max_depth']} cannot be kept to {params['num_leaves']} leaves")
+    return params
+
+
+def require_parameters(model_type: str, names: Iterable[str]) -> None:
     require_one_of("model type", model_type, MODEL_KINDS)
-    defaults = MODEL_KINDS[model_type].defaults
-    for name in overrides or {}:
-        require_one_of(f"{model_type} parameter", name, defaults)
-    return {**defaults, **(overrides or {})}
+    for name in names:
+        require_one_of(f"{model_type} parameter", name, MODEL_KINDS[model_type].defaults)
 
 
 def measure(scored: DataFrame) -> dict[str, Any]:

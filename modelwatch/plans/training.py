@@ -48,6 +48,11 @@ def _store_scores(model: ChurnModel, rows: DataFrame, columns: Sequence[str], ou
     return out.table("training_scores").replace(scored)
 
 
+def _no_scores(examples: DataFrame, fields: str) -> DataFrame:
+    """What a job that returns its examples with more fields gives when there are none."""
+    return literal_table(examples.sparkSession, [], f"{examples.select(ID, LABEL).schema.toDDL()}, {fields}")
+
+
 def _log_and_stage(store: ModelStore, run: Mapping[str, Any], floors: MetricFloors, model_name: str) -> str | None:
     """Log the run, and register its model in staging if it reaches the floors. Returns the model's id then."""
     store.log_runs(run)
@@ -74,6 +79,8 @@ def train_evaluate_register(
     params = hyperparameters(model_type, params)
     out, started_at = OutputFolder(spark, output), now()
     splits = store_splits(data_dir, {"test": test_share}, seed, out)
+    if not splits.partitions():
+        return _no_scores(splits.read(), "split string, probability double, prediction int, passed boolean")
     model = TrainingSet.prepare(splits.read(["train"])).fit(model_type, params)
     scores = _store_scores(model, splits.read(), ["split"], out)
     metrics = measure(scores.where("split = 'test'"))
@@ -153,8 +160,12 @@ def train_from_complete_rows(
     """
     out, started_at = OutputFolder(spark, output), now()
     complete = labelled(read_numbers(blank_to_null(read_customers(spark, data_dir))).dropna())
+    names = ("tenure", "contract", "total_charges")
+    if complete.isEmpty():
+        standardised = ", ".join(f"z_{name} double" for name in names)
+        return _no_scores(complete, f"{standardised}, probability double, prediction int")
     model = TrainingSet.prepare(complete, STANDARDIZED).fit(model_type, params)
-    shown = [f"{name} as z_{name}" for name in ("tenure", "contract", "total_charges")]
+    shown = [f"{name} as z_{name}" for name in names]
     scores, _ = concurrently(
         spark,
         lambda: _store_scores(model, complete, shown, out),
@@ -179,32 +190,58 @@ def train_and_select_best(
 
     ``params`` holds changed hyperparameters per kind. A kind that fails is reported; the others go on.
     """
-    out, started_at = OutputFolder(spark, output), now()
+    runs = train_side_by_side(data_dir, OutputFolder(spark, output), "train_and_select_best", model_types, params, seed)
+    return literal_table(spark, runs, _COMPARISON_SCHEMA)
+
+
+def train_side_by_side(
+    data_dir: str,
+    out: OutputFolder,
+    experiment: str,
+    model_types: Sequence[str],
+    params: Mapping[str, Mapping[str, Any]] | None,
+    seed: int,
+) -> list[dict[str, Any]]:
+    """Fit, measure, log and stage one model of each kind. Returns their runs with the figures of the comparison."""
     store = ModelStore(out)
     splits = store_splits(data_dir, {"test": 0.2}, seed, out)
     training, test = TrainingSet.prepare(splits.read(["train"])), splits.read(["test"])
+    runs = fit_and_log(store, experiment, training, model_types, params, test)
+    finished = [run for run in runs if "failure" not in run]
+    for run in finished:
+        store.register(run, MODEL_NAME)
+    best = max(finished, key=lambda run: run["f1_score"], default=None)
+    if best:
+        _confirm_saved_model(store, best, test)
+    sizes = {"train_rows": training.row_count, "test_rows": test.count()}
+    return [run | sizes | {"is_best": run is best} for run in runs]
+
+
+def fit_and_log(
+    store: ModelStore,
+    experiment: str,
+    training: TrainingSet,
+    model_types: Sequence[str],
+    params: Mapping[str, Mapping[str, Any]] | None,
+    test: DataFrame | None = None,
+) -> list[dict[str, Any]]:
+    """Fit and save the kinds side by side, measured on ``test`` if given. A run that fails holds its ``failure``."""
+    started_at = now()
 
     def attempt(model_type: str) -> dict[str, Any]:
         overrides = (params or {}).get(model_type, {})
         try:
             model = training.fit(model_type, overrides)
-            metrics = measure(model.score(test))
-            return store.save_run("train_and_select_best", started_at, model, metrics) | metrics
+            metrics = {} if test is None else measure(model.score(test))
+            return store.save_run(experiment, started_at, model, metrics) | metrics
         except Exception as error:
             _log.exception("training %s failed", model_type)
-            run = store.failed_run("train_and_select_best", started_at, model_type, overrides)
+            run = store.failed_run(experiment, started_at, model_type, overrides)
             return run | {"failure": f"{type(error).__name__}: {error}"}
 
-    runs = concurrently(spark, *(partial(attempt, model_type) for model_type in model_types))
+    runs = concurrently(training.vectors.sparkSession, *(partial(attempt, model_type) for model_type in model_types))
     store.log_runs(*runs)
-    finished = [run for run in runs if "failure" not in run]
-    for run in finished:
-        store.register(run, MODEL_NAME)
-    best = max(finished, key=lambda run: run["f1_score"], default=None)
-    if best:
-        _confirm_saved_model(store, best, test)
-    sizes = {"train_rows": training.row_count, "test_rows": test.count()}
-    return literal_table(spark, (run | sizes | {"is_best": run is best} for run in runs), _COMPARISON_SCHEMA)
+    return runs
 
 
 def _confirm_saved_model(store: ModelStore, run: Mapping[str, Any], test: DataFrame) -> None:
@@ -218,6 +255,9 @@ def train_svm_classifier(
 ) -> DataFrame:
     """Train a linear support-vector classifier; its hard labels stand in for the probabilities it lacks."""
     splits = store_splits(data_dir, {"test": 0.2}, seed, OutputFolder(spark, output))
+    if not splits.partitions():
+        classes = "probability_class_0 double, probability_class_1 double"
+        return _no_scores(splits.read(), f"split string, margin double, prediction int, {classes}")
     model = TrainingSet.prepare(splits.read(["train"])).fit("svm", {"C": cost})
     return model.score(splits.read()).select(
         ID, LABEL, "split", F.col("score").alias("margin"), "prediction", *class_probabilities(F.col("probability"))
@@ -227,9 +267,10 @@ def train_svm_classifier(
 def fit_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights and odds ratios of the L2-regularised logistic model on standardised features."""
     examples = materialize(read_numbers(read_examples(spark, data_dir)))
-    filled = fill_missing(examples, medians(examples, NUMBERS), default=0.0)
+    fill, labels = concurrently(spark, lambda: medians(examples, NUMBERS), examples.select(LABEL).distinct().count)
     weights = {}
-    if examples.select(LABEL).distinct().count() == 2:
+    if labels == 2:
+        filled = fill_missing(examples, fill, default=0.0)
         training = TrainingSet.prepare(filled, replace(STANDARDIZED, fill_missing=False))
         weights = training.fit("logistic_regression", {"standardize": False, "tolerance": 1e-12}).weights()
     terms = ({"term": term, "weight": weight, "odds_ratio": math.exp(weight)} for term, weight in weights.items())

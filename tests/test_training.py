@@ -8,11 +8,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
-from modelwatch.config import MetricFloors
-from modelwatch.operators.classifiers import MODEL_KINDS, hyperparameters
-from modelwatch.operators.search import SEARCH_SPACES, Dimension, draw_settings
-from modelwatch.plans import training, tuning
+from modelwatch.config import FeatureSettings, MetricFloors
+from modelwatch.operators.classifiers import MODEL_KINDS, TrainingSet, hyperparameters
+from modelwatch.operators.search import FOREST_SIZES, SEARCH_SPACES, Dimension, draw_settings
+from modelwatch.plans import experiments, training, tuning
 from modelwatch.plans.inference import batch_inference
 from modelwatch.plans.rebuild import Build, rebuild_changed_stages
 from modelwatch.schemas import CATEGORIES, FEATURES, NUMBERS
@@ -27,6 +28,7 @@ from tests.support import (
     frame_of,
     mapping,
     pairwise_auc,
+    session_settings,
     stored_records,
 )
 
@@ -47,6 +49,43 @@ def test_default_ensembles_have_their_full_size(spark):
     assert (boosted.getSubsamplingRate(), forest.getNumTrees(), forest.getMaxDepth()) == (0.8, 100, 10)
 
 
+def test_trees_do_not_depend_on_cores_or_file_layout(spark, medium_data, monkeypatch):
+    examples, scores = read_examples(spark, medium_data), []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            prepared = TrainingSet.prepare(examples.repartition(cores))
+            models = [prepared.fit(kind, {"n_estimators": 3}) for kind in ("random_forest", "boosted_trees")]
+        scored = (model.score(examples).select("customer_id", "probability") for model in models)
+        scores.append([row for rows in scored for row in rows.collect()])
+    assert_same_rows(*scores)
+
+
+def test_many_equal_rows_are_all_kept_and_spread(spark):
+    rows = spark.range(30_000).selectExpr("int(id < 10) as label", "if(id < 10, id, -1) as tenure")
+    vectors = TrainingSet.prepare(rows, FeatureSettings(inputs=["tenure"], numbers=["tenure"])).vectors
+    sizes = column(vectors.selectExpr("spark_partition_id() as task").groupBy("task").count(), "count")
+    assert sum(sizes) == 30_000 and max(sizes) < 15_000
+
+
+def test_no_tree_exceeds_its_leaves_and_the_depth_used_is_recorded(spark, small_data):
+    params = {"n_estimators": 2, "num_leaves": 20, "min_samples_leaf": 1}
+    model = TrainingSet.prepare(read_examples(spark, small_data)).fit("leafwise_boosting", params)
+    assert model.params["max_depth"] == 4 and all((tree.numNodes + 1) / 2 <= 20 for tree in model.classifier.trees)
+    assert hyperparameters("leafwise_boosting")["max_depth"] == 5
+    with pytest.raises(ValueError, match="20 leaves"):
+        hyperparameters("leafwise_boosting", {"num_leaves": 20, "max_depth": 10})
+
+
+@pytest.mark.parametrize("name", ["train_svm_classifier", "train_evaluate_register", "train_from_complete_rows"])
+def test_without_usable_labels_the_result_is_empty_and_typed(spark, data, name):
+    job, settings = getattr(training, name), {} if "svm" in name else {"model_type": "logistic_regression"}
+    deliver(data, "subscribers", [customer(churn="maybe")])
+    empty = job(spark, data, **settings)
+    deliver(data, "subscribers", [customer(tenure=number) for number in range(6)])
+    assert empty.isEmpty() and empty.dtypes == job(spark, data, **settings).dtypes
+
+
 def test_a_passing_model_is_deployed_and_scores_alike_after_reloading(spark, medium_data, out):
     scores = training.train_evaluate_register(spark, medium_data, out.path, params=FEW_TREES, deploy=True)
     test = assert_sound_holdout(scores.toPandas(), "probability")
@@ -189,10 +228,17 @@ def test_a_study_continues_without_changing_its_trials(spark, small_data, out):
         tuning.continue_study(spark, small_data, out.path, model_type="svm")
 
 
-def test_kinds_of_model_are_ranked_by_their_best_trial(spark, small_data):
-    ranking = tuning.tune_model_types(spark, small_data, model_types=["logistic_regression", "svm"], trials=1)
-    first, second = ranking.orderBy("study_rank").collect()
-    assert first.best_score >= second.best_score >= 0.75
+def test_forest_sizes_are_drawn_evenly():
+    drawn = pd.DataFrame(draw_settings(FOREST_SIZES, 400)).mean()
+    assert (drawn.n_estimators, drawn.max_depth) == pytest.approx((275, 11.5), rel=0.08)
+
+
+def test_kinds_of_model_are_ranked_by_their_best_trial_and_a_failing_one_last(spark, small_data, data, out):
+    kinds = ["unknown", "logistic_regression", "svm"]
+    ranking = tuning.tune_model_types(spark, small_data, out.path, model_types=kinds, trials=1)
+    first, second, failed = ranking.orderBy("study_rank").collect()
+    assert first.best_score >= second.best_score >= 0.75 and (failed.complete_count, failed.best_score) == (0, None)
+    assert len(set(column(experiments.trial_running_best(spark, data, out.path), "trial_id"))) == 2
 
 
 def test_stages_are_redone_only_when_out_of_date(spark, small_data, data, out, monkeypatch):
