@@ -1,126 +1,126 @@
 """How much each hyperparameter drives the score, by one regression forest per study.
 
-MLlib would fit the studies one after the other, and a task per study would choke on a large one. So each
-study is dealt into random shards of bounded size, every shard grows its own trees, and Spark adds up the
-variance that their splits explain. All complete trials take part.
+MLlib would fit the studies one after the other. Here all trees of all studies grow together, a level at a time:
+the trials are summed into a histogram per study, node, parameter and bin, and each node's best split is read
+off it. Every tree draws from its whole study, however large that is.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import accumulate as running_sums
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelwatch.config import SEED
+from modelwatch.functions.columns import total
+from modelwatch.functions.numbers import parse_number
 from modelwatch.operators.experiments import is_complete, trial_settings
 from modelwatch.operators.joins import attach
-from modelwatch.runtime import shuffle_partitions
+from modelwatch.operators.ordering import accumulate, top_rows
+from modelwatch.runtime import Store, materialize, scratch_tables
 
 _TREES = 16
 _DEPTH = 5
 _BINS = 32
+_SMALLEST_GAIN = 1e-12
+_POISSON_STEPS = list(running_sums(math.exp(-1) / math.factorial(count) for count in range(8)))
 
 
-def parameter_importances(trials: DataFrame, trials_per_shard: int = 5000, seed: int = SEED) -> DataFrame:
+def parameter_importances(trials: DataFrame, seed: int = SEED) -> DataFrame:
     """``importance`` and ``param_rank`` of the parameters that all complete trials of a study name.
 
     Studies whose scores are all equal are left out. If no split explains anything, shares are equal.
     """
-    complete = trials.where(is_complete()).select("study_name", "trial_id", "score", trial_settings().alias("settings"))
-    shards = attach(complete, _studies(complete), "study_name", "inner").select(
-        "study_name",
-        F.pmod(F.xxhash64("trial_id"), F.ceil(F.col("trials") / trials_per_shard)).alias("shard"),
-        "trial_id",
-        "score",
-        "names",
-        F.expr("transform(names, name -> settings[name]) as settings"),
+    with scratch_tables(trials.sparkSession) as store:
+        rows = store(_binned(trials, store).withColumn("nodes", _roots(seed)))
+        gains = [rows.selectExpr("study_name", "explode(map_keys(bins)) as param", "0D as gain")]
+        for level in range(1, _DEPTH + 1):
+            splits = store(_best_splits(rows, seed))
+            gains.append(splits.select("study_name", "param", "gain"))
+            if level < _DEPTH:
+                rows = store(_descend(rows, splits))
+
+        explained = reduce(DataFrame.union, gains).groupBy("study_name", "param").agg(F.sum("gain").alias("gain"))
+        study = Window.partitionBy("study_name")
+        share = F.coalesce(F.try_divide("gain", F.sum("gain").over(study)), 1 / F.count("*").over(study))
+        rank = F.row_number().over(study.orderBy(F.desc("importance"), "param"))
+        shares = explained.select("study_name", "param", share.alias("importance"))
+        return materialize(shares.withColumn("param_rank", rank))
+
+
+def _binned(trials: DataFrame, store: Store) -> DataFrame:
+    """Per trial its ``score``, scaled so that a study's squared errors sum to 1, and its ``bins`` by parameter.
+
+    Settings are ordered as numbers, then other text, then null. Each has its own bin if there are few, and
+    otherwise the bins are about equally filled.
+    """
+    complete = trials.where(is_complete())
+    figures = ("count(*) as trials", "avg(score) as mean", "sqrt(var_pop(score) * count(*)) as scale")
+    studies = complete.groupBy("study_name").agg(*map(F.expr, figures), F.expr("min(score) < max(score) as varies"))
+    cell = F.struct("study_name", "param", "setting").alias("cell")
+    cells = complete.select("study_name", "trial_id", "score", F.explode(trial_settings()).alias("param", "setting"))
+    cells = store(cells)
+    settings = accumulate(
+        cells.groupBy("study_name", "param", "setting").count(),
+        ["study_name", "param"],
+        [parse_number("setting").asc_nulls_last(), F.asc_nulls_last("setting")],
+        sum_before={"below": "count", "place": F.lit(1)},
+        totals={"named": "count", "kinds": F.lit(1)},
     )
-    explained = (
-        shards.repartition(shuffle_partitions(trials), "study_name", "shard")
-        .groupBy("study_name", "shard")
-        .applyInArrow(lambda shard: _explain_shard(shard, seed), "study_name string, param string, explained double")
-        .groupBy("study_name", "param")
-        .agg(F.sum("explained").alias("explained"))
+    number = F.expr(f"if(kinds <= {_BINS}, place, floor((below + count / 2) * {_BINS} / named)) as bin")
+    bins = attach(settings, studies.where("varies"), "study_name", "inner").where("named = trials")
+    return (
+        attach(cells.select("*", cell), bins.select(cell, number, "mean", "scale"), "cell", "inner")
+        .groupBy("study_name", "trial_id", F.expr("try_divide(score - mean, scale)").alias("score"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("param", "bin"))).alias("bins"))
     )
-    study = Window.partitionBy("study_name")
-    share = F.coalesce(F.try_divide("explained", F.sum("explained").over(study)), 1 / F.count("*").over(study))
-    rank = F.row_number().over(study.orderBy(F.desc("importance"), "param"))
-    return explained.select("study_name", "param", share.alias("importance")).withColumn("param_rank", rank)
-
-
-def _studies(complete: DataFrame) -> DataFrame:
-    """Per study with differing scores, its number of ``trials`` and the ``names`` that every one of them has."""
-    sizes = (
-        complete.groupBy("study_name")
-        .agg(F.count("*").alias("trials"), F.expr("min(score) < max(score) as varies"))
-        .where("varies")
+
+
+def _chance(seed: int, *columns: Column | str) -> Column:
+    """A number from 0 to 1 that depends on nothing but the columns."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2**53
+
+
+def _roots(seed: int) -> Column:
+    """Every tree's root ``node`` with the trial's bootstrap ``weight`` there. Node n has children 2n and 2n + 1."""
+
+    def entry(root: Column) -> Column:
+        drawn = total((_chance(seed, "trial_id", root) > step).cast("int") for step in _POISSON_STEPS)
+        # One tree sees every trial, so that even a study of two cannot be missed by all of them.
+        return F.struct(root.alias("node"), F.when(root == _TREES, 1).otherwise(drawn).alias("weight"))
+
+    return F.filter(F.transform(F.sequence(F.lit(_TREES), F.lit(2 * _TREES - 1)), entry), lambda each: each.weight > 0)
+
+
+def _best_splits(rows: DataFrame, seed: int) -> DataFrame:
+    """Per study and ``node``, the ``param`` and last left ``bin`` that lower the squared error most, by ``gain``."""
+    histogram = (
+        rows.select("study_name", "score", "bins", F.inline("nodes"))
+        .select("*", F.explode("bins").alias("param", "bin"))
+        .groupBy("study_name", "node", "param", "bin")
+        .agg(F.sum("weight").alias("size"), F.expr("sum(weight * score) as total"))
+        .repartition("study_name", "node")
     )
-    mentions = (
-        complete.select("study_name", F.explode(F.map_keys("settings")).alias("param"))
-        .groupBy("study_name", "param")
-        .agg(F.count("*").alias("trials"))
+    left = Window.partitionBy("study_name", "node", "param").orderBy("bin")
+    whole = left.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size, node_size = (F.sum("size").over(part).cast("double") for part in (left, whole))
+    summed, node_sum = (F.sum("total").over(part) for part in (left, whole))
+    gain = F.try_divide((summed * node_size - node_sum * size) ** 2, size * (node_size - size) * node_size)
+    # A trace of noise decides between splits that are equally good, rather than their order.
+    merit = F.col("gain") * (1 + 1e-9 * _chance(seed, "node", "param", "bin"))
+    useful = histogram.withColumn("gain", gain).where(F.col("gain") > _SMALLEST_GAIN)
+    return top_rows(useful, ["study_name", "node"], [merit.desc()], 1).drop("size", "total")
+
+
+def _descend(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Move every trial one level down in each tree. It leaves the trees in which its node was not split."""
+    per_study = splits.groupBy("study_name").agg(
+        F.expr("map_from_entries(collect_list(struct(node, struct(param, bin)))) as splits")
     )
-    everywhere = mentions.join(sizes, ["study_name", "trials"]).groupBy("study_name", "trials")
-    return everywhere.agg(F.sort_array(F.collect_list("param")).alias("names"))
-
-
-def _explain_shard(shard: pa.Table, seed: int) -> pa.Table:
-    shard = shard.sort_by("trial_id")
-    names = shard["names"][0].as_py()
-    bins = np.column_stack([_bins(pc.list_element(shard["settings"], index)) for index in range(len(names))])
-    explained = _explained_variance(bins, shard["score"].to_numpy(), np.random.default_rng(seed))
-    study = pa.repeat(shard["study_name"][0], len(names))
-    return pa.table({"study_name": study, "param": names, "explained": explained})
-
-
-def _natural_order(setting: str | None) -> tuple:
-    """Numbers by value, then other text, then null."""
-    try:
-        number = float(setting)
-    except (TypeError, ValueError):
-        number = math.inf
-    return (number if math.isfinite(number) else math.inf, setting is None, setting)
-
-
-def _bins(settings: pa.ChunkedArray) -> np.ndarray:
-    """Ordered bin numbers: one per setting if there are few, else about equally filled."""
-    distinct = sorted(settings.unique().to_pylist(), key=_natural_order)
-    ranks = pc.index_in(settings, pa.array(distinct, settings.type)).to_numpy()
-    if len(distinct) <= _BINS:
-        return ranks
-    counts = np.bincount(ranks)
-    return ((counts.cumsum() - counts / 2) * _BINS // len(ranks)).astype(int)[ranks]
-
-
-def _explained_variance(bins: np.ndarray, scores: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Grow bootstrapped trees level by level, all at once, and sum each parameter's drop in squared error."""
-    trial_count, param_count = bins.shape
-    weights = random.poisson(1.0, (_TREES, trial_count)).astype(float)
-    # One tree sees every trial, so that even a study of two cannot be missed by all of them.
-    weights[0] = 1
-    centred = scores - scores.mean()
-    noise_floor = 1e-12 * (centred @ centred)
-    node = np.repeat(np.arange(_TREES), trial_count).reshape(weights.shape)
-    explained = np.zeros(param_count)
-    for _ in range(_DEPTH):
-        shape = (node.max() + 1, param_count, _BINS)
-        cells = ((node[:, :, None] * param_count + np.arange(param_count)) * _BINS + bins).ravel()
-        size, total = (
-            np.bincount(cells, values.repeat(param_count), math.prod(shape)).reshape(shape).cumsum(axis=2)
-            for values in (weights, weights * centred)
-        )
-        node_size, node_total = size[:, :, -1:], total[:, :, -1:]
-        balance = size * (node_size - size) * node_size
-        gains = np.divide((total * node_size - node_total * size) ** 2, balance, np.zeros(shape), where=balance > 0)
-        # A trace of noise decides between parameters that split equally well, rather than their order.
-        jittered = gains * (1 + 1e-9 * random.random((*shape[:2], 1)))
-        param, cut = np.divmod(jittered.reshape(len(gains), -1).argmax(axis=1), _BINS)
-        gain = gains[np.arange(len(gains)), param, cut]
-        explained += np.bincount(param, np.where(gain > noise_floor, gain, 0.0), param_count)
-        goes_right = bins[np.arange(trial_count), param[node]] > cut[node]
-        node = np.unique(2 * node + goes_right, return_inverse=True)[1].reshape(weights.shape)
-    return explained
+    child = "2 * each.node + int(bins[splits[each.node].param] > splits[each.node].bin)"
+    moved = F.expr(f"transform(nodes, each -> struct({child} as node, each.weight as weight))")
+    nodes = F.filter(moved, lambda each: each.node.isNotNull())
+    return attach(rows, per_study, "study_name", "inner").withColumn("nodes", nodes).drop("splits")

@@ -10,7 +10,16 @@ from modelwatch.plans import experiments
 from modelwatch.runtime import literal_table
 from modelwatch.schemas import TABLES
 from modelwatch.sources.model_store import param_entries
-from tests.support import assert_as_stated, at, deliver, mapping, run_sql
+from tests.support import (
+    DISTRIBUTED,
+    assert_as_stated,
+    assert_same_rows,
+    at,
+    deliver,
+    mapping,
+    run_sql,
+    session_settings,
+)
 
 
 def run(run_id, experiment="e", **changes):
@@ -45,8 +54,7 @@ def test_importances_with_repeats_gaps_and_constants(spark, data):
     assert_as_stated(result, "importance_stability", data)
 
 
-@pytest.mark.parametrize("trials_per_shard", [60, 5000])
-def test_the_parameter_that_drives_the_score_ranks_first(spark, either_path, trials_per_shard):
+def test_the_parameter_that_drives_the_score_ranks_first_however_the_trials_are_spread(spark):
     chance, trials = random.Random(4), []
 
     def add(study, score, **params):
@@ -62,7 +70,10 @@ def test_the_parameter_that_drives_the_score_ranks_first(spark, either_path, tri
         add("unexplained", score, b=1, a=1)
         add("level", 0.5, a=score)
 
-    found = parameter_importances(literal_table(spark, trials, TABLES["tuning_trials"]), trials_per_shard).collect()
+    table = literal_table(spark, trials, TABLES["tuning_trials"])
+    found = parameter_importances(table).collect()
+    with session_settings(spark, DISTRIBUTED):
+        assert_same_rows(parameter_importances(table.repartition(5)).collect(), found)
     leaders = {row.study_name: row.param for row in found if row.param_rank == 1}
     shares = {(row.study_name, row.param): row.importance for row in found}
     assert leaders == {"by_number": "rate", "by_text": "kernel", "unexplained": "a"}

@@ -2,13 +2,15 @@
 
 import subprocess
 import sys
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import cloudpickle
 
 from modelwatch import runtime
-from modelwatch.operators import parameter_importance, rate_limit, state_changes
+from modelwatch.operators import rate_limit, state_changes
 from tests.support import session_settings
 
 
@@ -24,6 +26,14 @@ def test_a_cluster_must_name_its_shared_folder():
             runtime.new_folder(session_on(master, {}))
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with runtime.scratch_tables(spark) as store:
+        step = store(spark.range(3))
+        result, path = runtime.materialize(step), Path(urlparse(step.inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.parent.exists() and result.count() == 3
+
+
 def test_only_inputs_of_a_known_small_size_are_small(spark):
     thousand = spark.range(1000)
     assert runtime.is_small(thousand.join(thousand, "id"))
@@ -36,6 +46,6 @@ def test_only_inputs_of_a_known_small_size_are_small(spark):
 
 
 def test_task_functions_load_without_the_package(tmp_path):
-    shipped = (rate_limit._decide, state_changes._replay, parameter_importance._explain_shard)
+    shipped = (rate_limit._decide, state_changes._replay)
     load = "import pickle, sys; sys.modules['modelwatch'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)
