@@ -171,11 +171,15 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a stream is paced. Without ``interval`` it works off what has arrived and then stops."""
+    """How a stream is paced. Without ``interval`` it works off what has arrived and then stops.
+
+    With ``purge`` it deletes after each micro-batch the files that it has written and replaced itself.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
     bytes_per_batch: int = 256 * 1024**3
+    purge: bool = False
 
 
 def require_one_of(what: str, value: Any, allowed: Sequence[Any] | Mapping[Any, Any]) -> None:

@@ -69,7 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession)
     file_system, location = locate(rows.sparkSession, folder)
-    stored = _write_and_reopen(rows, folder)
+    stored = _write_and_reopen(rows.sparkSession, rows, folder)
     file_system.deleteOnExit(location)
     return stored
 
@@ -80,14 +80,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     folder = new_folder(spark)
     file_system, location = locate(spark, folder)
     try:
-        yield lambda rows: _write_and_reopen(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _write_and_reopen(spark, rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         file_system.delete(location, True)
 
 
-def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -126,6 +126,50 @@ monthly_samples AS (
     FROM customer_cells
 ),
 
+-- The features that differ from the customers in each hour's and each batch's requests.
+grouped_requests AS NOT MATERIALIZED (
+    SELECT *, sum(c) OVER (PARTITION BY hour, batch_id, feature ORDER BY number) AS c_upto,
+           sum(c) OVER (PARTITION BY hour, batch_id, feature) AS m
+    FROM (
+        SELECT date_trunc('hour', requested_at) AS hour, batch_id, feature, is_continuous, text, number, count(*) AS c
+        FROM request_cells WHERE text IS NOT NULL
+        GROUP BY GROUPING SETS (hour, batch_id), feature, is_continuous, text, number
+    )
+),
+customer_values AS (
+    SELECT feature, text, number, count(*) AS r, sum(count(*)) OVER (PARTITION BY feature ORDER BY number) AS r_upto
+    FROM customer_cells WHERE text IS NOT NULL GROUP BY feature, text, number
+),
+customer_totals AS (SELECT feature, sum(r) AS n, count(*) AS kinds FROM customer_values GROUP BY feature),
+drifted_in_group AS (
+    SELECT hour, batch_id, feature FROM (
+        SELECT hour, batch_id, c.feature, sqrt(n * m / (n + m)) * max(greatest(
+                   abs(coalesce(upto.r_upto, 0) / n - c_upto / m), abs(coalesce(below.r_upto, 0) / n - (c_upto - c.c) / m)
+               )) AS x
+        FROM grouped_requests c JOIN customer_totals USING (feature)
+        ASOF LEFT JOIN customer_values upto ON upto.feature = c.feature AND upto.number <= c.number
+        ASOF LEFT JOIN customer_values below ON below.feature = c.feature AND below.number < c.number
+        WHERE is_continuous GROUP BY hour, batch_id, c.feature, n, m
+    )
+    WHERE x > 1 AND 2 * list_sum([(-1) ** (k - 1) * exp(-2 * k * k * x * x) FOR k IN range(1, 20)]) < 0.05
+    UNION ALL
+    SELECT hour, batch_id, feature FROM (
+        SELECT hour, batch_id, feature, (kinds + count(*) - count(r) - 1) / 2 AS a,
+               (n + m) ** 2 / (n * m) * (sum(c * c / (coalesce(r, 0) + c)) - m * m / (n + m)) / 2 AS x
+        FROM grouped_requests JOIN customer_totals USING (feature) LEFT JOIN customer_values USING (feature, text)
+        WHERE NOT is_continuous GROUP BY hour, batch_id, feature, n, m, kinds
+    )
+    WHERE CASE WHEN a = 0 OR x <= a THEN false WHEN x > 2 * a + 50 THEN true
+               ELSE list_sum([exp((a + k) * ln(x) - x - lgamma(a + k + 1)) FOR k IN range((2 * x)::INT + 50)]) > 0.95 END
+),
+batch_drift AS (
+    SELECT batch_id, checked_at, coalesce(list(feature ORDER BY feature) FILTER (feature IS NOT NULL), []) AS drifted_features,
+           count(feature) / 19 AS drift_share,
+           CASE WHEN drift_share > 0.25 THEN 'HIGH' WHEN drift_share > 0.15 THEN 'MEDIUM' ELSE 'NONE' END AS severity
+    FROM (SELECT batch_id, max(requested_at) AS checked_at FROM requests GROUP BY ALL)
+    LEFT JOIN drifted_in_group USING (batch_id) GROUP BY batch_id, checked_at
+),
+
 -- Both two-sample tests for three comparisons: requests with customers, the test split with the other
 -- customers, and each model's later outcomes with its earlier ones.
 samples(comparison, subject, feature, is_reference, text, number) AS NOT MATERIALIZED (

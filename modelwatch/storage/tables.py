@@ -2,7 +2,10 @@
 
 Spark's overwrite mode deletes first and writes second, so a job that stops in between loses the table,
 and a table cannot be rewritten from itself. Here every write goes to a new folder, and a short manifest
-then names the folders that make up the table. Nothing is ever deleted. A table has one writer at a time.
+then names the folders that make up the table. A table has one writer at a time.
+
+For a table that grows with time, the manifest also notes each folder's first and last time. A change then
+reads and rewrites only the folders that its own rows reach, however full their period is.
 """
 
 from __future__ import annotations
@@ -17,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelwatch.config import require_one_of
-from modelwatch.functions.columns import holds, quoted
-from modelwatch.functions.times import ISO_FORMAT
+from modelwatch.functions.columns import holds, look_up, quoted
+from modelwatch.functions.times import ISO_FORMAT, epoch_micros, from_epoch_micros
 from modelwatch.runtime import checkpoint, literal_table, new_folder
-from modelwatch.storage.files import Document, list_names
+from modelwatch.storage.files import Document, list_names, locate
 
 PARTITION_PERIOD = "spark.modelwatch.partitionPeriod"
 
@@ -42,6 +45,10 @@ FILE_FORMATS = tuple(sorted(_WRITE_OPTIONS))
 _PART = "table_part"
 _WHOLE = "all"
 _TOLERATED_FOLDERS = 16
+_ANY_TIME = (-(2**62), 2**62)
+
+# For each partition concerned, the first and last time in microseconds.
+Reach = Mapping[str, Sequence[int]]
 
 
 def by_period(spark: SparkSession, time_column: str) -> str:
@@ -56,21 +63,28 @@ class Table:
     """A stored table whose changes are all-or-nothing and touch only the partitions concerned.
 
     ``partition_by`` is a column with few values, or a SQL expression such as ``by_period`` gives. Keyed
-    changes rely on a key never moving to another partition.
+    changes rely on a key never moving to another partition, or to another value of ``time_column``.
 
     An existing table can be opened by its path alone, and changes its layout only when replaced as a whole.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, partition_by: str | None = None, file_format: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        partition_by: str | None = None,
+        time_column: str | None = None,
+        file_format: str | None = None,
     ):
         if file_format is not None:
             require_one_of("file format", file_format, FILE_FORMATS)
         self.spark = spark
         self.path = path
-        layout = {"file_format": file_format, "partition_by": partition_by}
+        layout = {"file_format": file_format, "partition_by": partition_by, "time_column": time_column}
         self._layout = {name: choice for name, choice in layout.items() if choice}
         self._manifests = Document(spark, f"{path}/_manifest")
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -79,10 +93,6 @@ class Table:
         """How many changes the table has seen."""
         return self._manifests.edition()
 
-    def is_untouched(self) -> bool:
-        """Whether the table has at most been declared. One that was emptied later is not untouched."""
-        return self.version() <= 1 and not self.partitions()
-
     def note(self) -> dict[str, Any]:
         """What writers recorded together with their changes; of each key the latest value."""
         return self._manifest()["note"]
@@ -94,15 +104,20 @@ class Table:
         """The partition that a row belongs to."""
         return _partition_name(self._manifest()["partition_by"] or f"'{_WHOLE}'")
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to, in order."""
-        if self._manifest()["partition_by"] is None:
-            return [_WHOLE]
-        return sorted(row[0] for row in rows.select(self.partition_name()).distinct().collect())
+    def reach_of(self, rows: DataFrame) -> Reach:
+        """The partitions that ``rows`` belong to, and their times there."""
+        manifest = self._manifest()
+        if manifest["partition_by"] is None:
+            return {_WHOLE: _ANY_TIME}
+        return {name: span for name, (*span, _) in _extents(rows, self.partition_name(), manifest).items()}
+
+    def reach_from(self, first: int) -> Reach:
+        """Everything from that time on."""
+        return dict.fromkeys(self.partitions(), (first, _ANY_TIME[1]))
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The plain Parquet, CSV or JSON folders that hold the current rows, for any tool to read."""
-        return self._folders(self._manifest(), partitions)
+        return [f"{self.path}/{folder}" for folder in self._folders(self._manifest(), partitions)]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, deleted or unfinished writes, which the table's owner may purge."""
@@ -116,11 +131,12 @@ class Table:
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
         manifest = self._manifest()
-        schema, file_format = schema or manifest["schema"], manifest["file_format"]
-        folders = self._folders(manifest, partitions)
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.load(folders, file_format, schema, **_READ_OPTIONS[file_format])
+        return self._load(manifest, self._folders(manifest, partitions), schema)
+
+    def read_around(self, reach: Reach) -> DataFrame:
+        """All rows within the reach, and whatever shares a folder with them."""
+        manifest = self._manifest()
+        return self._load(manifest, _reached(manifest, reach))
 
     def create(self, schema: str) -> Table:
         """Declare the table, without rows, unless it exists."""
@@ -132,23 +148,19 @@ class Table:
         self, rows: DataFrame, partitions: Collection[str] | None = None, note: Mapping[str, Any] | None = None
     ) -> DataFrame:
         """Let ``rows`` take the place of the given partitions, or of everything. Returns the new table."""
-        self._commit(rows, partitions, note)
+        self._commit([rows], None if partitions is None else self._folders(self._manifest(), partitions), note)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        self._commit(rows, replaced=())
+        self._commit([rows], replaced=())
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that is not stored yet.
-
-        A stream calls this all day, so partitions that it has scattered and moved on from are compacted.
-        """
-        if not self.partitions():
-            self.append(rows.dropDuplicates(list(keys)))
-            return
-        touched = self.partitions_of(rows)
-        self.append(rows.dropDuplicates(list(keys)).join(self.read(touched).select(*keys), list(keys), "left_anti"))
-        self.compact(_TOLERATED_FOLDERS, spared=touched)
+        """Add one row for each key that is not stored yet."""
+        fresh = rows.dropDuplicates(list(keys))
+        if self.partitions():
+            fresh = fresh.join(self.read_around(self.reach_of(rows)).select(*keys), list(keys), "left_anti")
+        self.append(fresh)
+        self._merge_small_folders()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows``, one per key, in place of any stored row with the same key."""
@@ -156,71 +168,144 @@ class Table:
             self.append(rows)
             return
         rows = checkpoint(rows)
-        touched = self.partitions_of(rows)
-        others = self.read(touched).join(rows.select(*keys), list(keys), "left_anti")
-        self._commit(others.unionByName(rows), touched)
+        reach = self.reach_of(rows)
+        self._rewrite(reach, self.read_around(reach).join(rows.select(*keys), list(keys), "left_anti"), rows)
 
-    def delete(self, condition: Column) -> None:
-        """Take the rows that meet the condition out of the table."""
-        touched = self.partitions_of(self.read().where(condition))
-        self._commit(self.read(touched).where(~holds(condition)), touched)
+    def replace_from(self, first: int, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of all rows from that time on."""
+        reach, time = self.reach_from(first), F.col(self._manifest()["time_column"])
+        self._rewrite(reach, self.read_around(reach).where(time < from_epoch_micros(F.lit(first))), rows)
 
-    def compact(self, max_folders: int = 1, spared: Collection[str] = ()) -> None:
-        """Rewrite each partition that appends have scattered over more than ``max_folders`` folders."""
-        folders = self._manifest()["folders"]
-        if scattered := [name for name in folders if len(folders[name]) > max_folders and name not in spared]:
-            self._commit(self.read(scattered), scattered)
+    def delete(self, condition: Column, note: Mapping[str, Any] | None = None) -> None:
+        """Take the rows that meet the condition out of the table."""
+        reach = self.reach_of(self.read().where(condition))
+        self._commit([self.read_around(reach).where(~holds(condition))], _reached(self._manifest(), reach), note)
+
+    def compact(self) -> None:
+        """Rewrite each partition that appends have scattered over several folders."""
+        if scattered := [name for name, found in self._manifest()["folders"].items() if len(found) > 1]:
+            self.replace(self.read(scattered), scattered)
+
+    def purge(self) -> None:
+        """Delete the folders that this object wrote and has since replaced. Earlier reads of them will fail."""
+        for folder in self._written.difference(self._folders(self._manifest(), None)):
+            file_system, location = locate(self.spark, f"{self.path}/{folder}")
+            file_system.delete(location, True)
+            self._written.remove(folder)
+
+    def _rewrite(self, reach: Reach, staying: DataFrame, rows: DataFrame) -> None:
+        """Replace the folders within reach. What stays from before it is set apart, out of the next change's way."""
+        manifest, parts = self._manifest(), []
+        if manifest["time_column"]:
+            firsts = {name: first for name, (first, _) in reach.items()}
+            earlier = holds(epoch_micros(manifest["time_column"]) < look_up(firsts, self.partition_name(), "bigint"))
+            parts, staying = [staying.where(earlier)], staying.where(~earlier)
+        replaced, rows = _reached(manifest, reach), rows.selectExpr(*map(quoted, staying.columns))
+        self._commit([*parts, staying.unionByName(rows)] if replaced else [rows], replaced)
+        self._merge_small_folders()
+
+    def _merge_small_folders(self) -> None:
+        """Keep a stream's many writes in few folders. One that outweighs all smaller ones together is left alone."""
+        manifest, merged = self._manifest(), []
+        sizes = {folder: rows for folder, (_, _, rows) in manifest["extents"].items()}
+        for found in manifest["folders"].values():
+            if len(found) > _TOLERATED_FOLDERS:
+                small = sorted((sizes.get(folder, 1), folder) for folder in found)
+                while len(small) > 2 and small[-1][0] > sum(size for size, _ in small[:-1]):
+                    small.pop()
+                merged += [folder for _, folder in small]
+        if merged:
+            self._commit([self._load(manifest, merged)], merged)
 
     def _commit(
-        self, rows: DataFrame, replaced: Collection[str] | None, note: Mapping[str, Any] | None = None
+        self, parts: Sequence[DataFrame], replaced: Collection[str] | None, note: Mapping[str, Any] | None = None
     ) -> None:
+        """Write each part to folders of its own, and publish them in place of the ``replaced`` folders, or of all."""
         version, manifest = self.version(), self._manifest()
         if replaced is None or manifest["schema"] is None:
-            manifest.update(self._layout, schema=rows.schema.toNullable().toDDL(), folders={})
+            manifest.update(self._layout, schema=parts[0].schema.toNullable().toDDL(), folders={}, extents={})
         elif self._layout.get("file_format", manifest["file_format"]) != manifest["file_format"]:
             raise ValueError(f"{self.path} is already stored as {manifest['file_format']}")
         else:
-            schema = StructType.fromDDL(manifest["schema"])
-            rows = rows.selectExpr(*map(quoted, schema.names)).to(schema)
-            manifest["folders"] = {k: v for k, v in manifest["folders"].items() if k not in replaced}
-        for partition, folder in self._write(rows, manifest["file_format"], manifest["partition_by"]).items():
-            manifest["folders"].setdefault(partition, []).append(folder)
+            schema, replaced = StructType.fromDDL(manifest["schema"]), set(replaced)
+            parts = [rows.selectExpr(*map(quoted, schema.names)).to(schema) for rows in parts]
+            staying = {name: [f for f in found if f not in replaced] for name, found in manifest["folders"].items()}
+            manifest["folders"] = {name: found for name, found in staying.items() if found}
+            manifest["extents"] = {f: extent for f, extent in manifest["extents"].items() if f not in replaced}
+        for rows in parts:
+            self._write(rows, manifest)
         if self.version() != version:
             raise RuntimeError(f"another job changed {self.path} during this write")
         self._manifests.write({**manifest, "note": {**manifest["note"], **(note or {})}})
 
-    def _write(self, rows: DataFrame, file_format: str, partition_by: str | None) -> dict[str, str]:
-        """Write to a new folder and say where each partition went, relative to the table."""
-        folder = f"data/{uuid.uuid4().hex}"
-        target, options = f"{self.path}/{folder}", _WRITE_OPTIONS[file_format]
+    def _write(self, rows: DataFrame, manifest: dict[str, Any]) -> None:
+        """Write to a new folder and enter into the manifest where each partition went."""
+        write, file_format, partition_by = f"data/{uuid.uuid4().hex}", manifest["file_format"], manifest["partition_by"]
+        target, options = f"{self.path}/{write}", _WRITE_OPTIONS[file_format]
         if partition_by is None:
             rows.write.save(target, file_format, **options)
-            return {_WHOLE: folder}
-        placed = rows.withColumn(_PART, _partition_name(partition_by))
-        if partition_by not in rows.columns:
-            # Periods are many: gather each small one into one file, and split a large one over many tasks.
-            placed = placed.hint("rebalance", _PART)
-        placed.write.save(target, file_format, partitionBy=_PART, **options)
-        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self._partition_folders(target)}
+            folders = {_WHOLE: write}
+        else:
+            self._placed(rows, manifest).write.save(target, file_format, partitionBy=_PART, **options)
+            folders = {unquote(name.partition("=")[2]): f"{write}/{name}" for name in self._partition_folders(target)}
+        for partition, folder in folders.items():
+            manifest["folders"].setdefault(partition, []).append(folder)
+        if manifest["time_column"] and folders:
+            extents = _extents(self._load(manifest, folders.values()), _partition_name(partition_by), manifest)
+            manifest["extents"] |= {folders[partition]: extent for partition, extent in extents.items()}
+        self._written.update(folders.values())
+
+    def _placed(self, rows: DataFrame, manifest: Mapping[str, Any]) -> DataFrame:
+        """Periods are many: gather each small one into one file, and split a large one over many tasks."""
+        placed = rows.withColumn(_PART, _partition_name(manifest["partition_by"]))
+        if manifest["partition_by"] in rows.columns:
+            return placed
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return placed.hint("rebalance", _PART)
+        return placed.repartitionByRange(manifest["time_column"] or _PART, rows.columns[0])
+
+    def _load(self, manifest: Mapping[str, Any], folders: Collection[str], schema: str | None = None) -> DataFrame:
+        schema, file_format = schema or manifest["schema"], manifest["file_format"]
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, file_format, schema, **_READ_OPTIONS[file_format])
 
     def _partition_folders(self, write: str) -> list[str]:
         return [name for name in list_names(self.spark, write) if name.startswith(f"{_PART}=")]
 
-    def _folders(self, manifest: Mapping[str, Any], partitions: Collection[str] | None) -> list[str]:
+    @staticmethod
+    def _folders(manifest: Mapping[str, Any], partitions: Collection[str] | None) -> list[str]:
         chosen = (found for name, found in manifest["folders"].items() if partitions is None or name in partitions)
-        return [f"{self.path}/{folder}" for found in chosen for folder in found]
+        return [folder for found in chosen for folder in found]
 
     def _manifest(self) -> dict[str, Any]:
-        if self.exists():
-            return self._manifests.read()
-        layout = {"file_format": "parquet", "partition_by": None} | self._layout
-        return {**layout, "schema": None, "folders": {}, "note": {}}
+        blank = {"file_format": "parquet", "partition_by": None, "time_column": None, "schema": None}
+        blank |= {"folders": {}, "extents": {}, "note": {}}
+        return blank | (self._manifests.read() if self.exists() else self._layout)
 
 
 def _partition_name(partition_by: str) -> Column:
     return F.expr(f"coalesce(nullif(cast({partition_by} as string), ''), 'none')")
 
 
+def _extents(rows: DataFrame, partition: Column, manifest: Mapping[str, Any]) -> dict[str, list[int]]:
+    """Per partition the first and last time of the rows, and their number. Without a time both are 0."""
+    time = F.coalesce(epoch_micros(manifest["time_column"]), F.lit(0)) if manifest["time_column"] else F.lit(0)
+    found = rows.groupBy(partition).agg(F.min(time), F.max(time), F.count("*"))
+    return {name: extent for name, *extent in found.collect()}
+
+
+def _reached(manifest: Mapping[str, Any], reach: Reach) -> list[str]:
+    """The folders that may hold rows within the reach."""
+    return [
+        folder
+        for name, (first, last) in reach.items()
+        for folder in manifest["folders"].get(name, ())
+        if (extent := manifest["extents"].get(folder, _ANY_TIME))[0] <= last and first <= extent[1]
+    ]
+
+
 class OutputFolder:
     """The tables and reports of one job. Without a path it is a new folder under the shared one."""
 
@@ -236,7 +321,8 @@ class OutputFolder:
 
     def timed_table(self, name: str, time_column: str, *, file_format: str | None = None) -> Table:
         """A table that grows with time, partitioned so that recent changes leave the past alone."""
-        return self.table(name, partition_by=by_period(self.spark, time_column), file_format=file_format)
+        layout = {"partition_by": by_period(self.spark, time_column), "time_column": time_column}
+        return Table(self.spark, f"{self.path}/{name}", **layout, file_format=file_format)
 
     def document(self, name: str, extension: str = "json") -> Document:
         return Document(self.spark, f"{self.path}/{name}", extension)

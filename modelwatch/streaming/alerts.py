@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.config import AlertRules, StreamSettings
+from modelwatch.functions.times import from_epoch_micros
 from modelwatch.operators.alerts import ROUTING_COLUMNS, rate_limited, rule_outcome
 from modelwatch.operators.ordering import top_rows
 from modelwatch.sources.inputs import stream_table
 from modelwatch.storage.tables import OutputFolder
-from modelwatch.streaming.runner import run_stream, settled_and_open
+from modelwatch.streaming.runner import earliest, run_stream
 
 
 def stream_alert_dedup(
@@ -22,7 +23,7 @@ def stream_alert_dedup(
     out = OutputFolder(spark, output)
     arrivals = stream_table(spark, data_dir, "alert_log", pace)
     landed = out.timed_table("landed_alerts", "raised_at").create(arrivals.schema.toDDL())
-    run_stream(arrivals, lambda batch: landed.insert_new(batch, ["alert_id"]), out / "landing_progress", pace)
+    run_stream(arrivals, lambda batch: landed.insert_new(batch, ["alert_id"]), [landed], out / "landing_progress", pace)
     return landed.read()
 
 
@@ -43,17 +44,18 @@ def stream_alert_throttle(
     arrivals = log.where(rule_outcome(rules) == "passed").select("alert_id", *ROUTING_COLUMNS)
     candidates = out.timed_table("candidate_alerts", "raised_at").create(arrivals.schema.toDDL())
     sent = out.timed_table("sent_alerts", "raised_at").create(arrivals.schema.toDDL())
-    # A period lasts at least a day, so no wait reaches back further than this many.
-    reach = math.ceil(max([rules.default_limit_minutes, *rules.limit_minutes.values()]) / (24 * 60))
+    longest_wait = math.ceil(max([rules.default_limit_minutes, *rules.limit_minutes.values()]) * 60_000_000)
 
     def revise(batch: DataFrame) -> None:
+        if (since := earliest(batch, "raised_at")) is None:
+            return
         candidates.insert_new(batch, ["alert_id"])
-        settled, open_periods = settled_and_open(candidates, batch)
-        # Each group's last settled alert goes first, so that its wait carries over into the open periods.
-        waits = top_rows(sent.read(settled[-reach:]), ["alert_type", "alert_source"], [F.desc("raised_at")], 1)
-        timeline = candidates.read(open_periods).withColumn("is_open", F.lit(True))
-        judged = rate_limited(timeline.unionByName(waits, allowMissingColumns=True), rules)
-        sent.replace(judged.where("is_open and blocked_by is null"), open_periods)
-
-    run_stream(arrivals, revise, out / "throttle_progress", pace)
+        is_open = F.col("raised_at") >= from_epoch_micros(F.lit(since))
+        # Each group's last settled alert goes first, so that its wait carries over to the open ones.
+        settled = sent.read_around(sent.reach_from(since - longest_wait)).where(~is_open)
+        waits = top_rows(settled, ["alert_type", "alert_source"], [F.desc("raised_at")], 1)
+        timeline = candidates.read_around(candidates.reach_from(since)).where(is_open).unionByName(waits)
+        sent.replace_from(since, rate_limited(timeline, rules).where(is_open & F.isnull("blocked_by")))
+
+    run_stream(arrivals, revise, [candidates, sent], out / "throttle_progress", pace)
     return sent.read()

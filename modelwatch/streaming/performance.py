@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from modelwatch.config import PerformanceRules, PredictionRules, StreamSettings
 from modelwatch.functions.times import epoch_micros, from_epoch_micros, window_start
 from modelwatch.operators import performance
-from modelwatch.runtime import concurrently
+from modelwatch.runtime import concurrently, literal_table
 from modelwatch.sources.inputs import stream_table
 from modelwatch.storage.tables import OutputFolder
-from modelwatch.streaming.runner import run_stream, settled_and_open, touched_windows
+from modelwatch.streaming.runner import earliest, run_stream, touched_windows
 
 _WINDOW_KEY = ("model_id", "window_start")
 _WINDOW_SCHEMA = (
     "model_id string, window_start timestamp_ntz, predictions bigint, churn_rate double, accuracy double, "
     "slow_answers bigint, rate_anomaly boolean, accuracy_drop boolean"
 )
+_LOSS_SCHEMA = "batch_id bigint, input_rows bigint, dropped_rows bigint"
 _READING_SCHEMA = "snapshot_id bigint, model_id string, logged_at timestamp_ntz, metric string, reading double"
 _ALERT_SCHEMA = (
     "snapshot_id bigint, metric string, alert_type string, model_id string, severity string, reading double, "
@@ -49,7 +51,7 @@ def stream_prediction_windows(
         seen.insert_new(batch, ["prediction_id"])
         windows.upsert(performance.summarize_service(touched_windows(seen, batch), _WINDOW_KEY, rules), _WINDOW_KEY)
 
-    run_stream(arrivals, revise, out / "window_progress", pace)
+    run_stream(arrivals, revise, [seen, windows], out / "window_progress", pace)
     return windows.read()
 
 
@@ -66,7 +68,8 @@ def stream_timely_prediction_windows(
     """The same windows, in ``timely_windows``, for a log whose rows are never more than ``max_lateness`` late.
 
     With that bound Spark's state store can hold the ids and the open windows, and a micro-batch costs only
-    its own rows, which suits short intervals. A row that breaks the bound is not counted.
+    its own rows, which suits short intervals. A row that breaks the bound is left out of the windows, and
+    ``late_predictions`` says how many each micro-batch lost that way.
     """
     out = OutputFolder(spark, output)
     predictions = (
@@ -84,7 +87,17 @@ def stream_timely_prediction_windows(
         .drop("window")
     )
     windows = out.timed_table("timely_windows", "window_start").create(_WINDOW_SCHEMA)
-    run_stream(changes, lambda batch: windows.upsert(batch, _WINDOW_KEY), out / "timely_progress", pace)
+    losses = out.table("late_predictions").create(_LOSS_SCHEMA)
+
+    def revise(batch: DataFrame) -> None:
+        windows.upsert(batch, _WINDOW_KEY)
+
+    def record_loss(report: StreamingQueryProgress) -> None:
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
+        loss = {"batch_id": report.batchId, "input_rows": report.numInputRows, "dropped_rows": dropped}
+        losses.insert_new(literal_table(spark, [loss], _LOSS_SCHEMA), ["batch_id"])
+
+    run_stream(changes, revise, [windows], out / "timely_progress", pace, record_loss)
     return windows.read()
 
 
@@ -99,7 +112,7 @@ def stream_metric_alerts(
     """Keep in ``metric_alerts`` the readings that breach their floor or fall against the ones before them.
 
     A late snapshot changes the baseline of those after it, so alerts are revised from its time on. The
-    last readings of every period are kept apart, so that older periods need not be read again.
+    last readings of every period are kept apart, so that only a late snapshot has its own period read again.
     """
     out = OutputFolder(spark, output)
     arrivals = stream_table(spark, data_dir, "metric_snapshots", pace).drop("data_size")
@@ -109,19 +122,26 @@ def stream_metric_alerts(
     depth = rules.baseline_readings
 
     def revise(batch: DataFrame) -> None:
+        if (since := earliest(batch, "logged_at")) is None:
+            return
         history.insert_new(batch, ["snapshot_id"])
-        settled, open_periods = settled_and_open(history, batch)
-        series = performance.readings(history.read(open_periods)).withColumn("period", history.partition_name())
-        context = performance.latest_readings(closing.read(settled), depth)
+        is_open, periods = F.col("logged_at") >= from_epoch_micros(F.lit(since)), sorted(history.reach_of(batch))
+        before = closing.read().where(~is_open)
+        if not closing.read(periods[:1]).where(is_open).isEmpty():
+            before = before.unionByName(performance.readings(history.read(periods[:1]).where(~is_open))).distinct()
+        series = performance.readings(history.read_around(history.reach_from(since)).where(is_open))
         judged = performance.judge_readings(
-            series.unionByName(context, allowMissingColumns=True), performance.SNAPSHOT_ORDER, rules
+            series.unionByName(performance.latest_readings(before, depth)), performance.SNAPSHOT_ORDER, rules
+        )
+        known = closing.read(periods).unionByName(performance.readings(batch)).distinct()
+        last_of_period = performance.latest_readings(
+            known.withColumn("period", closing.partition_name()), depth, [*performance.SERIES, "period"]
         )
-        last_of_period = performance.latest_readings(series, depth, [*performance.SERIES, "period"])
         concurrently(
             spark,
-            lambda: alerts.replace(performance.reading_alerts(judged.where("period is not null")), open_periods),
-            lambda: closing.replace(last_of_period, open_periods),
+            lambda: alerts.replace_from(since, performance.reading_alerts(judged.where(is_open))),
+            lambda: closing.replace(last_of_period, periods),
         )
 
-    run_stream(arrivals, revise, out / "metric_progress", pace)
+    run_stream(arrivals, revise, [history, closing, alerts], out / "metric_progress", pace)
     return alerts.read().drop("logged_at")

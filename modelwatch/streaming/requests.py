@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.config import DriftRules, StreamSettings
-from modelwatch.functions.times import now, window_start
+from modelwatch.functions.times import epoch_micros, now, window_start
 from modelwatch.operators import drift
 from modelwatch.operators.classifiers import ChurnModel, TrainingSet
 from modelwatch.operators.cleaning import read_numbers
@@ -23,6 +23,7 @@ _REPORT_SCHEMA = (
     "window_start timestamp_ntz, request_count bigint, drifted_features array<string>, drift_share double, "
     "severity string"
 )
+_OWN_EXPERIMENT = "stream_realtime_scoring"
 
 
 def stream_realtime_scoring(
@@ -35,7 +36,8 @@ def stream_realtime_scoring(
 ) -> DataFrame:
     """Score each arriving request once into ``request_scores``, with the store's saved production model.
 
-    If the store has none under that name, a logistic model is first trained on the customers and deployed.
+    If the store has none under that name, the stream trains a logistic model on the customers and keeps it for
+    its restarts. That model is logged as a run but never registered, so nothing else serves it.
     """
     out = OutputFolder(spark, output)
     model = _production_model(data_dir, model_name, out)
@@ -48,7 +50,7 @@ def stream_realtime_scoring(
     def answer(batch: DataFrame) -> None:
         scores.insert_new(model.score(batch).select("request_id", "requested_at", *risk_answer()), ["request_id"])
 
-    run_stream(requests, answer, out / "scoring_progress", pace)
+    run_stream(requests, answer, [scores], out / "scoring_progress", pace)
     return scores.read().drop("requested_at")
 
 
@@ -56,11 +58,12 @@ def _production_model(data_dir: str, model_name: str, out: OutputFolder) -> Chur
     store = ModelStore(out)
     if deployed := store.find(model_name):
         return deployed
-    started_at = now()
-    model = TrainingSet.prepare(materialize(read_examples(out.spark, data_dir))).fit("logistic_regression")
-    run = store.save_run("stream_realtime_scoring", started_at, model, {})
-    store.log_runs(run)
-    store.register(run, model_name, "production")
+    run = store.runs.read().where(F.col("experiment_name") == _OWN_EXPERIMENT).first()
+    if run is None:
+        started_at = now()
+        model = TrainingSet.prepare(materialize(read_examples(out.spark, data_dir))).fit("logistic_regression")
+        run = store.save_run(_OWN_EXPERIMENT, started_at, model, {})
+        store.log_runs(run)
     return store.load(run["artifact_uri"])
 
 
@@ -85,7 +88,7 @@ def stream_drift_history(
         "request_id", window_start("requested_at", minutes).alias("window_start"), *FEATURES
     )
     seen = out.timed_table("seen_requests", "window_start").create(arrivals.schema.toDDL())
-    reports = out.table("window_reports").create(_REPORT_SCHEMA)
+    reports = out.timed_table("window_reports", "window_start").create(_REPORT_SCHEMA)
     history = out.table("drift_history").create(_REPORT_SCHEMA)
     key = ["window_start"]
 
@@ -97,8 +100,10 @@ def stream_drift_history(
         both = tests.select(*key, "feature", "drifted").unionByName(sizes, allowMissingColumns=True)
         size = F.max("request_count").alias("request_count")
         reports.upsert(drift.dataset_verdicts(both, key, len(FEATURES), rules, size), key)
-        history.replace(reports.read().orderBy(F.desc("window_start")).limit(rules.history_length))
+        kept, oldest = history.read().agg(F.count("*"), F.min(epoch_micros("window_start"))).first()
+        recent = reports.read_around(reports.reach_from(oldest)) if kept >= rules.history_length else reports.read()
+        history.replace(recent.orderBy(F.desc("window_start")).limit(rules.history_length))
 
-    run_stream(arrivals, revise, out / "drift_progress", pace)
+    run_stream(arrivals, revise, [seen, reports, history], out / "drift_progress", pace)
     oldest_kept = history.read().agg(F.min("window_start")).scalar()
     return reports.read().withColumn("in_history", F.col("window_start") >= oldest_kept)

@@ -2,48 +2,73 @@
 
 Rows may arrive days late and more than once, and must still count exactly once. A watermark would drop
 them, and state without one grows for ever. So the jobs keep their memory in time-partitioned tables: a
-micro-batch adds its new keys, and the results of the periods it touches are worked out afresh. Both steps
-can be repeated without harm, which is all that Spark needs to resume after a stop.
+micro-batch adds its new keys, and the results for the stretch of time that it reaches are worked out afresh.
+Both steps can be repeated without harm, which is all that Spark needs to resume after a stop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from modelwatch.config import StreamSettings
+from modelwatch.functions.times import epoch_micros
 from modelwatch.operators.joins import attach
+from modelwatch.runtime import scratch_tables
 from modelwatch.storage.tables import OutputFolder, Table
 
+_PROGRESS_SECONDS = 5
+
 
 def run_stream(
-    arrivals: DataFrame, handle: Callable[[DataFrame], None], progress: OutputFolder, pace: StreamSettings
+    arrivals: DataFrame,
+    handle: Callable[[DataFrame], None],
+    tables: Sequence[Table],
+    progress: OutputFolder,
+    pace: StreamSettings,
+    on_progress: Callable[[StreamingQueryProgress], None] | None = None,
 ) -> None:
-    """Hand every micro-batch to ``handle`` until the stream ends. Offsets are kept in ``progress``."""
+    """Hand every micro-batch to ``handle``, which changes ``tables``, until the stream ends.
+
+    A micro-batch is computed once, however often it is read. Offsets are kept in ``progress``, and
+    ``on_progress`` gets Spark's report on each finished micro-batch.
+    """
+
+    def handle_stored(batch: DataFrame, _: int) -> None:
+        with scratch_tables(arrivals.sparkSession) as store:
+            handle(store(batch))
+        for table in tables if pace.purge else ():
+            table.purge()
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        arrivals.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        arrivals.writeStream.foreachBatch(handle_stored)
         .outputMode("update")
         .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .start()
     )
     try:
-        query.awaitTermination()
+        ended, reported = False, -1
+        while not ended:
+            ended = query.awaitTermination(_PROGRESS_SECONDS)
+            for report in query.recentProgress if on_progress else ():
+                if report.batchId > reported and report.numInputRows:
+                    on_progress(report)
+                    reported = report.batchId
     finally:
         query.stop()
 
 
-def settled_and_open(history: Table, batch: DataFrame) -> tuple[list[str], list[str]]:
-    """The history's partitions before the batch's earliest row, and those from there on, which it can affect."""
-    touched = history.partitions_of(batch)
-    partitions = history.partitions()
-    settled = [name for name in partitions if not touched or name < touched[0]]
-    return settled, partitions[len(settled) :]
+def earliest(batch: DataFrame, time_column: str) -> int | None:
+    """The time, in microseconds, from which the batch can change results; ``None`` if it is empty."""
+    return batch.agg(F.min(epoch_micros(time_column))).first()[0]
 
 
 def touched_windows(history: Table, batch: DataFrame) -> DataFrame:
     """All stored rows of the time windows, in column ``window_start``, that the batch has a row in."""
     windows = batch.select("window_start").distinct()
-    return attach(history.read(history.partitions_of(windows)), windows, "window_start", "left_semi")
+    return attach(history.read_around(history.reach_of(batch)), windows, "window_start", "left_semi")

@@ -1,40 +1,4 @@
-WITH hourly AS (
-    SELECT date_trunc('hour', requested_at) AS window_start, feature, is_continuous, text, number, count(*) AS c
-    FROM request_cells WHERE text IS NOT NULL GROUP BY ALL
-),
-current AS (
-    SELECT *, sum(c) OVER (PARTITION BY window_start, feature ORDER BY number) AS c_upto,
-           sum(c) OVER (PARTITION BY window_start, feature) AS m
-    FROM hourly
-),
-reference AS (
-    SELECT feature, text, number, count(*) AS r, sum(count(*)) OVER (PARTITION BY feature ORDER BY number) AS r_upto
-    FROM customer_cells WHERE text IS NOT NULL GROUP BY feature, text, number
-),
-sizes AS (SELECT feature, sum(r) AS n, count(*) AS kinds FROM reference GROUP BY feature),
-gaps AS (
-    SELECT window_start, c.feature, sqrt(n * m / (n + m)) * max(greatest(
-               abs(coalesce(upto.r_upto, 0) / n - c_upto / m), abs(coalesce(below.r_upto, 0) / n - (c_upto - c.c) / m)
-           )) AS x
-    FROM current c JOIN sizes USING (feature)
-    ASOF LEFT JOIN reference upto ON upto.feature = c.feature AND upto.number <= c.number
-    ASOF LEFT JOIN reference below ON below.feature = c.feature AND below.number < c.number
-    WHERE is_continuous GROUP BY window_start, c.feature, n, m
-),
-halved_chi_squares AS (
-    SELECT window_start, feature, (n + m) ** 2 / (n * m) * (sum(c * c / (coalesce(r, 0) + c)) - m * m / (n + m)) / 2 AS x,
-           (kinds + count(*) - count(r) - 1) / 2 AS a
-    FROM current JOIN sizes USING (feature) LEFT JOIN reference USING (feature, text)
-    WHERE NOT is_continuous GROUP BY window_start, feature, n, m, kinds
-),
-drifted AS (
-    SELECT window_start, feature FROM gaps
-    WHERE x > 1 AND 2 * list_sum([(-1) ** (k - 1) * exp(-2 * k * k * x * x) FOR k IN range(1, 20)]) < 0.05
-    UNION ALL
-    SELECT window_start, feature FROM halved_chi_squares
-    WHERE CASE WHEN a = 0 OR x <= a THEN false WHEN x > 2 * a + 50 THEN true
-               ELSE list_sum([exp((a + k) * ln(x) - x - lgamma(a + k + 1)) FOR k IN range((2 * x)::INT + 50)]) > 0.95 END
-),
+WITH drifted AS (SELECT hour AS window_start, feature FROM drifted_in_group),
 hours AS (SELECT date_trunc('hour', requested_at) AS window_start, count(*) AS request_count FROM requests GROUP BY ALL)
 SELECT window_start, request_count,
        coalesce(list(feature ORDER BY feature) FILTER (feature IS NOT NULL), []) AS drifted_features,

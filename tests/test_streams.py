@@ -1,7 +1,11 @@
 """Streams give the same result however their rows are ordered, cut, repeated or interrupted."""
 
+import os
 import random
+from pathlib import Path
+from statistics import median
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,10 +14,14 @@ from modelwatch.config import StreamSettings
 from modelwatch.operators.classifiers import measure
 from modelwatch.sources.examples import read_examples
 from modelwatch.sources.inputs import read_table
-from modelwatch.sources.model_store import MODEL_NAME, ModelStore
+from modelwatch.sources.model_store import ModelStore
 from modelwatch.storage.tables import Table
 from modelwatch.streaming.alerts import stream_alert_throttle
-from modelwatch.streaming.performance import stream_timely_prediction_windows
+from modelwatch.streaming.performance import (
+    stream_metric_alerts,
+    stream_prediction_windows,
+    stream_timely_prediction_windows,
+)
 from modelwatch.streaming.requests import stream_realtime_scoring
 from tests.support import alert, assert_as_stated, assert_same_rows, at, column, deliver, mapping, stored_records
 
@@ -73,6 +81,44 @@ def test_timely_windows_count_rows_within_the_lateness_bound_once(spark, data, o
         deliver(data, "prediction_log", records)
         windows = stream_timely_prediction_windows(spark, data, out.path)
     assert mapping(windows, "window_start", "predictions") == {at(): 2, at(days=3): 1, at(days=20): 1}
+    assert sum(column(out.table("late_predictions").read(), "dropped_rows")) == 1
+
+
+def test_the_cost_of_a_micro_batch_stays_level_all_week(spark, data, out, monkeypatch):
+    def counting_load(table, manifest, folders, schema=None):
+        files = (file for folder in folders for file in Path(table.path, folder).glob("*.parquet"))
+        rows_handled[-1] += sum(pq.read_metadata(file).num_rows for file in files)
+        return load(table, manifest, folders, schema)
+
+    def next_batch(*arguments):
+        rows_handled.append(0)
+        insert_new(*arguments)
+
+    for batch in range(50):
+        times = {20 * batch + n: at(minutes=100 * batch + 5 * n) for n in range(20)}
+        usual = {"model_id": "m", "batch_id": batch, "predicted": 1}
+        deliver(data, "prediction_log", ({"prediction_id": n, "scored_at": time, **usual} for n, time in times.items()))
+        newest = max(Path(data, "prediction_log.parquet").iterdir(), key=os.path.getmtime)
+        os.utime(newest, (batch, batch))
+    # Whatever is written is also read back for its times, so this counts both.
+    rows_handled, load, insert_new = [], Table._load, Table.insert_new
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_load", counting_load)
+        patch.setattr(Table, "insert_new", next_batch)
+        windows = stream_prediction_windows(spark, data, out.path, pace=StreamSettings(files_per_batch=1, purge=True))
+
+    assert_as_stated(windows, "stream_prediction_windows", data)
+    assert len(rows_handled) == 50 and median(rows_handled[-12:]) <= 1.25 * median(rows_handled[1:13])
+    on_disk = sum(pq.read_metadata(file).num_rows for file in Path(out.path).glob("*/data/**/*.parquet"))
+    assert on_disk == 1000 + windows.count()
+    assert all(len(out.table(name).folders()) <= 16 for name in ("seen_predictions", "prediction_windows"))
+
+
+def test_metric_baselines_carry_over_punctual_and_late_snapshots(spark, data, out):
+    for hours in ([0, 1, 2, 3, 4, 5], [8], [9, 10, 11, 12], [7], [200], [6]):
+        readings = ({"snapshot_id": n, "logged_at": at(hours=n), "accuracy": 0.99 - n % 4 / 10} for n in hours)
+        deliver(data, "metric_snapshots", (reading | {"model_id": "m"} for reading in readings))
+        assert_as_stated(stream_metric_alerts(spark, data, out.path), "stream_metric_alerts", data)
 
 
 def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark, medium_data, data, out):
@@ -82,7 +128,7 @@ def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark, medium_dat
         answers = stream_realtime_scoring(spark, data, out.path)
 
     store = ModelStore(out)
-    model = store.find(MODEL_NAME)
+    model = store.load(store.runs.read().first().artifact_uri)
     in_batch = model.score(read_table(spark, medium_data, "scoring_requests").distinct()).selectExpr(
         "request_id",
         "nvl(string(customer_id), 'unknown')",
@@ -92,5 +138,5 @@ def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark, medium_dat
         "0.5 + abs(probability - 0.5)",
     )
     assert_same_rows(answers.collect(), in_batch.collect())
-    assert store.runs.read().count() == 1
+    assert store.runs.read().count() == 1 and store.registry.read().isEmpty()
     assert measure(model.score(read_examples(spark, data)))["roc_auc"] >= 0.8

@@ -82,13 +82,32 @@ def test_compacting_keeps_the_rows(spark, out):
     assert sorted(column(table.read(), "id")) == [1, 2, 3]
 
 
-def test_a_period_is_compacted_once_inserts_have_moved_on(spark, out, monkeypatch):
-    monkeypatch.setattr("modelwatch.storage.tables._TOLERATED_FOLDERS", 1)
-    table, folders = out.timed_table("t", "time"), []
-    for day in (0, 1, 8):
+def test_small_writes_are_merged_while_a_large_one_is_left_alone(spark, out, monkeypatch):
+    monkeypatch.setattr("modelwatch.storage.tables._TOLERATED_FOLDERS", 3)
+    table, counts = out.timed_table("t", "time"), []
+    table.append(rows(spark, *((number, 0, "a") for number in range(10, 30))))
+    (large,) = table.folders()
+    for day in (1, 2, 3):
         table.insert_new(rows(spark, (day, day, "a")), ["id"])
-        folders.append(len(table.folders(["2025-03-03"])))
-    assert folders == [1, 2, 1] and sorted(column(table.read(), "id")) == [0, 1, 8]
+        counts.append(len(table.folders()))
+    assert counts == [2, 3, 2] and large in table.folders()
+    assert sorted(column(table.read(), "id")) == [1, 2, 3, *range(10, 30)]
+
+
+def test_purging_deletes_only_what_the_same_object_wrote_and_replaced(spark, out):
+    out.table("t").replace(rows(spark, (1, 0, "a")))
+    table = out.table("t")
+    foreign = table.folders()
+    for number in (2, 3):
+        table.replace(rows(spark, (number, 0, "a")))
+    table.purge()
+    assert table.unused_folders() == foreign and column(table.read(), "id") == [3]
+
+
+def test_a_period_is_written_by_many_tasks_without_adaptive_execution(spark, out):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        written = out.timed_table("t", "time").replace(rows(spark, *((number, 0, "a") for number in range(200))))
+    assert len(written.inputFiles()) == 8
 
 
 def test_the_latest_edition_of_a_document_counts(out):
