@@ -22,6 +22,7 @@ from modelwatch.operators.cleaning import columns_of_type, common_columns
 from modelwatch.operators.joins import attach
 from modelwatch.operators.ordering import accumulate
 from modelwatch.operators.statistics import VALUE, Summary, is_present, sketch_two_samples, value_counts
+from modelwatch.runtime import materialize
 from modelwatch.schemas import ID, LABEL, TARGET
 
 SMALLEST_P_VALUE = 1e-6
@@ -70,7 +71,8 @@ def pair_within(rows: DataFrame, is_reference: Column, features: Sequence[str],
 def pair_per_period(reference_counts: DataFrame, current_counts: DataFrame, periods: DataFrame) -> DataFrame:
     """Pair one reference with each calendar period, given as the single column of ``periods``.
 
-    The reference counts are repeated per period, which suits months. See ``check_groups`` for many groups.
+    The reference counts are repeated per period, which suits bins and months. For many values
+    or groups see ``check_groups`` and ``wasserstein_per_group``.
     """
     (period,) = periods.columns
     repeated = reference_counts.withColumn("_periods", periods.agg(F.collect_set(period)).scalar())
@@ -229,6 +231,75 @@ def _chi2_per_group(reference: DataFrame, current: DataFrame, by: Sequence[str])
     )
 
 
+def wasserstein_per_group(reference_counts: DataFrame, current_counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and feature the ``current_count`` and the exact area, ``distance``, between the distributions.
+
+    The area under the reference's distribution function is summed up once. A group's own function is level
+    between two of its values, and the reference's crosses that level at most once, so each such step needs
+    the area at three points only. The work grows with the two tables rather than with their product.
+    """
+    keys, knots = [*by, "feature"], _knots(reference_counts.where("number is not null"))
+    area_at = "coalesce(knot.area + knot.level * (number - knot.number), 0)"
+    points = _with_last_knot(current_counts.where("number is not null"), knots, by, "number", "number").selectExpr(
+        *keys,
+        "row_count",
+        f"struct(number, coalesce(knot.level, 0) as level, {area_at} as area) as here",
+        "coalesce(if(knot.number = number, knot.level_below, knot.level), 0) as level_below",
+    )
+    steps = materialize(
+        accumulate(
+            points,
+            keys,
+            ["here"],
+            sum_before={"below": "row_count"},
+            max_before={"start": "here"},
+            totals={"current_count": "row_count"},
+        ).withColumn("level", F.expr("below / current_count"))
+    )
+
+    def between(start: str, end: str, level: str = "level") -> str:
+        return f"abs({end}.area - {start}.area - {level} * ({end}.number - {start}.number))"
+
+    crossed = holds(F.expr("start.level < level and level < level_below"))
+    highest = F.broadcast(knots.groupBy("feature").agg(F.max("knot").alias("top")))
+    step = f"""case when start is null then here.area
+                    when knot is not null then {between("start", "knot")} + {between("knot", "here")}
+                    when start.level = level and level = level_below then 0
+                    else {between("start", "here")} end"""
+    tail = f"if(below + row_count = current_count and here.number < top.number, {between('here', 'top', '1')}, 0)"
+    return (
+        _with_last_knot(steps.where(crossed), knots, by, "level", "level_below")
+        .unionByName(steps.where(~crossed), allowMissingColumns=True)
+        .join(highest, "feature", "left")
+        .groupBy(*keys, "current_count")
+        .agg(F.expr(f"sum({step} + {tail}) filter (where top is not null) as distance"))
+    )
+
+
+def _knots(counts: DataFrame) -> DataFrame:
+    """Per feature and value a ``knot``: the distribution function at and below it, and the area under it so far."""
+    ranked = accumulate(
+        counts,
+        ["feature"],
+        ["number"],
+        sum_before={"below": "row_count"},
+        max_before={"previous": "number"},
+        totals={"size": "row_count"},
+    ).withColumn("slab", F.expr("below / size * coalesce(number - previous, 0)"))
+    knot = "struct(number, (below + row_count) / size as level, slabs + slab as area, below / size as level_below)"
+    summed = accumulate(ranked, ["feature"], ["number"], sum_before={"slabs": "slab"})
+    return materialize(summed.selectExpr("feature", f"{knot} as knot"))
+
+
+def _with_last_knot(rows: DataFrame, knots: DataFrame, by: Sequence[str], column: str, field: str) -> DataFrame:
+    """Add the feature's last ``knot`` whose ``field`` is no more than the row's ``column``."""
+    both = rows.selectExpr("*", f"{column} as _at").unionByName(
+        knots.selectExpr("feature", f"knot.{field} as _at", "knot as _own"), allowMissingColumns=True
+    )
+    located = accumulate(both, ["feature"], ["_at", F.isnull("_own"), *by], max_before={"knot": "_own"})
+    return located.where("_own is null").drop("_at", "_own")
+
+
 def approximate_ks(rows: DataFrame, by: Sequence[str], value: str, is_reference: Column, max_error: float) -> DataFrame:
     """The Kolmogorov-Smirnov ``statistic`` within ``max_error`` for groups with both sides, from sketches."""
     sketches = sketch_two_samples(rows, by, value, is_reference, max_error)

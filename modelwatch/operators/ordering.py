@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelwatch.runtime import checkpoint, is_small, shuffle_partitions, tasks_for
+from modelwatch.runtime import checkpoint, is_small, materialize, shuffle_partitions, tasks_for
 
 Order = Sequence[Column | str]
 Measures = Mapping[str, Column | str]
@@ -35,6 +35,14 @@ def cut_into_ranges(rows: DataFrame, order: Order, *, held_in_memory: bool = Fal
     return checkpoint(rows.repartitionByRange(*count, *order).withColumn(RANGE, F.spark_partition_id()))
 
 
+def with_range_facts(ranges: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join a table with at most one row per range to the rows of ``cut_into_ranges``. Each range stays one task."""
+    facts = materialize(facts)
+    if is_small(facts):
+        return ranges.join(F.broadcast(facts), RANGE, "left")
+    return ranges.join(facts, RANGE, "left").repartitionById(max(ranges.rdd.getNumPartitions(), 1), RANGE)
+
+
 def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Inside ``mapInArrow``: the task's range as one table, or nothing if it is empty."""
     if received := list(batches):

@@ -21,12 +21,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.operators.joins import attach
-from modelwatch.operators.ordering import RANGE, accumulate, cut_into_ranges, whole_partition
-from modelwatch.runtime import is_small, materialize
+from modelwatch.operators.ordering import RANGE, Order, accumulate, cut_into_ranges, whole_partition, with_range_facts
+from modelwatch.runtime import Store, is_small, scratch_tables
 
 _EXIT_SCHEMA = (
     "exit_number bigint, entry_group string, latest_entry bigint, "
@@ -34,21 +34,25 @@ _EXIT_SCHEMA = (
 )
 
 
-def hold_back(events: DataFrame, *, group: Column, time: Column, wait: Column, event_id: str) -> DataFrame:
+def hold_back(
+    events: DataFrame, *, group: Column, time: Column, wait: Column, event_id: str, ties: Order = ()
+) -> DataFrame:
     """Add ``blocked_by``: null if the event passes, else the id of the passed event it has to wait for.
 
-    ``group`` is non-null text, ``time`` and the group's positive ``wait`` are whole numbers of one unit,
-    and ``event_id`` is a unique 64-bit id that orders simultaneous events.
+    ``group`` is non-null text, and ``time`` and the group's positive ``wait`` are whole numbers of one unit.
+    Simultaneous events are ordered by ``ties`` and then by ``event_id``, a unique 64-bit id.
     """
-    order = ["_group", "_time", event_id]
+    order = ["_group", "_time", *ties, event_id]
     keyed = events.withColumns({"_group": group, "_time": time, "_wait": wait})
     if is_small(events):
-        ranges, exits = keyed.repartition("_group").withColumn(RANGE, F.lit(0)).sortWithinPartitions(order), []
+        ranges = keyed.repartition("_group").withColumn("_before", F.lit(None).cast("int"))
     else:
-        ranges = cut_into_ranges(keyed, order, held_in_memory=True).sortWithinPartitions(order)
-        exits = _exits_on_chain(ranges.mapInArrow(partial(_possible_exits, event_id), _EXIT_SCHEMA))
+        ranges = cut_into_ranges(keyed, order, held_in_memory=True)
+        exits = ranges.sortWithinPartitions(order).mapInArrow(partial(_possible_exits, event_id), _EXIT_SCHEMA)
+        with scratch_tables(events.sparkSession) as store:
+            ranges = with_range_facts(ranges, _last_exits(store(exits), store))
     schema = f"{events.schema.toDDL()}, blocked_by bigint"
-    return ranges.mapInArrow(partial(_decide, event_id, events.columns, exits), schema)
+    return ranges.sortWithinPartitions(order).mapInArrow(partial(_decide, event_id, events.columns), schema)
 
 
 def _successors(events: pa.Table) -> tuple[np.ndarray, int]:
@@ -85,16 +89,18 @@ def _possible_exits(event_id: str, batches: Iterator[pa.RecordBatch]) -> Iterato
         ).to_batches()
 
 
-def _exits_on_chain(possible_exits: DataFrame) -> list[Row]:
-    """The exits that the chain really takes, in order; at most one per range."""
-    exits = materialize(possible_exits)
-    jumps = materialize(_links(exits))
-    taken = {exits.agg(F.min("exit_number")).first()[0]}
-    while found := {row.target for row in jumps.where(F.col("source").isin(taken)).collect()} - taken:
-        taken |= found
+def _last_exits(exits: DataFrame, store: Store) -> DataFrame:
+    """For each range, the last exit that the chain really takes ``_before`` it."""
+    jumps = store(_links(exits))
+    taken = exits.agg(F.min("exit_number").alias("source"))
+    while not (found := store(jumps.join(taken, "source", "left_semi").selectExpr("target as source"))).isEmpty():
+        taken = taken.union(found)
         onward = jumps.selectExpr("source as target", "target as beyond")
-        jumps = materialize(attach(jumps, onward, "target", "inner").selectExpr("source", "beyond as target"))
-    return sorted(exits.where(F.col("exit_number").isin(taken)).collect())
+        jumps = store(attach(jumps, onward, "target", "inner").selectExpr("source", "beyond as target"))
+    own = F.expr("max(struct(exit_number, group, free_from, event_id)) filter (where source is not null) as own")
+    per_range = exits.join(taken, F.expr("exit_number = source"), "left").groupBy("in_range").agg(own)
+    chained = accumulate(per_range, [], ["in_range"], max_before={"_before": "own"})
+    return chained.select(F.col("in_range").alias(RANGE), "_before")
 
 
 def _links(exits: DataFrame) -> DataFrame:
@@ -107,18 +113,15 @@ def _links(exits: DataFrame) -> DataFrame:
     return linked.selectExpr("source", "-nearest as target").dropna()
 
 
-def _decide(
-    event_id: str, columns: Sequence[str], exits: Sequence[Row], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _decide(event_id: str, columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for events in whole_partition(batches):
         successors, first_group_size = _successors(events)
-        ids, this_range = events[event_id].to_numpy(), events[RANGE][0].as_py()
+        ids, before = events[event_id].to_numpy(), events["_before"][0].as_py()
         blockers, passed = np.empty(len(events), np.int64), np.zeros(len(events), bool)
         position = 0
-        before = next((taken for taken in reversed(exits) if taken.in_range < this_range), None)
-        if before and before.group == events["_group"][0].as_py():
-            position = np.searchsorted(events["_time"].to_numpy()[:first_group_size], before.free_from)
-            blockers[:position] = before.event_id
+        if before and before["group"] == events["_group"][0].as_py():
+            position = np.searchsorted(events["_time"].to_numpy()[:first_group_size], before["free_from"])
+            blockers[:position] = before["event_id"]
         while position < len(events):
             passed[position] = True
             blockers[position : successors[position]] = ids[position]

@@ -6,7 +6,7 @@ into one table without knowing the state it starts in. Chaining those gives ever
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.operators.ordering import RANGE, Order, cut_into_ranges, whole_partition
+from modelwatch.operators.ordering import RANGE, Order, cut_into_ranges, whole_partition, with_range_facts
 from modelwatch.runtime import is_small
 
 
@@ -25,15 +25,18 @@ def with_state_before(rows: DataFrame, by: Sequence[str], order: Order, change:
     A group's first row must set the state outright; what that row finds has no meaning.
     """
     changes = rows.withColumn("_change", change)
-    starts = {}
     if is_small(rows):
-        ranges = changes.repartition(*by).withColumn(RANGE, F.lit(0)).sortWithinPartitions(*by, *order)
+        ranges = changes.repartition(*by).withColumn("_start", F.lit(0))
     else:
-        ranges = cut_into_ranges(changes, [*by, *order], held_in_memory=True).sortWithinPartitions(*by, *order)
-        state = 0
-        for number, folded in sorted(ranges.mapInArrow(_fold_range, "number int, change array<int>").collect()):
-            starts[number], state = state, folded[state]
-    return ranges.mapInArrow(partial(_replay, rows.columns, starts), f"{rows.schema.toDDL()}, state_before int")
+        ranges = cut_into_ranges(changes, [*by, *order], held_in_memory=True)
+        folded = ranges.sortWithinPartitions(*by, *order).mapInArrow(_fold_range, f"{RANGE} int, _change array<int>")
+        # The folded ranges are a history of their own, with one row per range.
+        chain = folded.withColumn("_start", F.lit(0)).repartition(1).sortWithinPartitions(RANGE)
+        ranges = with_range_facts(ranges, chain.mapInArrow(partial(_replay, [RANGE]), f"{RANGE} int, _start int"))
+    replayed = ranges.sortWithinPartitions(*by, *order).mapInArrow(
+        partial(_replay, rows.columns), f"{rows.schema.toDDL()}, _start int"
+    )
+    return replayed.withColumnRenamed("_start", "state_before")
 
 
 def _changes_so_far(history: pa.Table) -> np.ndarray:
@@ -49,13 +52,12 @@ def _changes_so_far(history: pa.Table) -> np.ndarray:
 
 def _fold_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for history in whole_partition(batches):
-        yield from pa.table({"number": history[RANGE][:1], "change": [_changes_so_far(history)[-1]]}).to_batches()
+        yield from pa.table({RANGE: history[RANGE][:1], "_change": [_changes_so_far(history)[-1]]}).to_batches()
 
 
-def _replay(
-    columns: Sequence[str], starts: Mapping[int, int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _replay(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ``_start`` from the state that the whole range finds into the one that each row finds."""
     for history in whole_partition(batches):
-        start = starts.get(history[RANGE][0].as_py(), 0)
+        start = history["_start"][0].as_py()
         found = np.insert(_changes_so_far(history)[:-1, start], 0, start)
-        yield from history.select(columns).append_column("state_before", pa.array(found)).to_batches()
+        yield from history.select(columns).append_column("_start", pa.array(found)).to_batches()

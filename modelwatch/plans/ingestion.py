@@ -10,7 +10,7 @@ from modelwatch.operators.cleaning import fill_unbilled_totals
 from modelwatch.runtime import cached, concurrently, records_of
 from modelwatch.schemas import CATEGORIES, CUSTOMER_COLUMNS, EXPORT_COLUMNS, NUMBERS, TARGET
 from modelwatch.sources import deliveries
-from modelwatch.sources.inputs import read_table, read_whole_files
+from modelwatch.sources.inputs import read_lines, read_table
 from modelwatch.storage.tables import OutputFolder
 
 
@@ -41,9 +41,8 @@ def ingest_export_files(
 def ingest_csv_folder(
     spark: SparkSession, data_dir: str, output: str | None = None, *, file_format: str = "parquet"
 ) -> DataFrame:
-    """Like ``ingest_export_files``, for ``.csv`` files that lie below ``data_dir`` itself."""
-    files = read_whole_files(spark, data_dir, "*.csv").withColumnRenamed("text", "csv_text")
-    return _ingest(files, OutputFolder(spark, output), file_format)
+    """Like ``ingest_export_files``, for ``.csv`` files of any size that lie below ``data_dir`` itself."""
+    return _ingest(read_lines(spark, data_dir, "*.csv"), OutputFolder(spark, output), file_format)
 
 
 def _ingest(files: DataFrame, out: OutputFolder, file_format: str) -> DataFrame:

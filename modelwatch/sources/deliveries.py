@@ -1,4 +1,8 @@
-"""Delivered customer CSV files, given as rows of ``file_path`` and ``csv_text``, each read by its own header."""
+"""Delivered customer CSV files, each read by its own header.
+
+They are given as rows of ``file_path`` and ``csv_text``. For parsing they may also come line by line, as rows
+of ``file_path``, ``index`` and ``line``.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,7 @@ from modelwatch.config import require_one_of
 from modelwatch.functions import csv_text
 from modelwatch.functions.columns import constant, record
 from modelwatch.functions.numbers import is_integer_text, parse_integer, parse_number
+from modelwatch.operators.joins import attach
 from modelwatch.runtime import use_all_cores
 from modelwatch.schemas import CUSTOMER_COLUMNS, EXPORT_COLUMNS
 
@@ -48,9 +53,11 @@ def declared_fields(document: Mapping[str, Any]) -> list[DeclaredField]:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    line = csv_text.header_line(F.col("csv_text"))
-    names = F.transform(csv_text.fields(line), lambda name: F.trim(name))
-    return files.withColumn("header", F.when(line != "", names).otherwise(F.array()))
+    return files.withColumn("header", _names_in(csv_text.header_line(F.col("csv_text"))))
+
+
+def _names_in(line: Column) -> Column:
+    return F.when(line != "", F.transform(csv_text.fields(line), lambda name: F.trim(name))).otherwise(F.array())
 
 
 def _positions(names: Sequence[str]) -> Column:
@@ -69,15 +76,16 @@ def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
     ``positions`` locates the named columns and ``cells`` holds their texts, null if empty. ``aligned`` says
     whether the line has as many fields as the header; it is null where the quoting is broken.
     """
-    text = F.col("csv_text")
-    per_file = _with_header(files).select(
-        "file_path",
-        "csv_text",
-        F.size("header").alias("width"),
-        _positions(names).alias("positions"),
-        csv_text.header_index(text).alias("header_index"),
-    )
-    lines = per_file.select("*", F.posexplode(csv_text.lines(text)).alias("index", "line")).drop("csv_text")
+    layout = F.size("header").alias("width"), _positions(names).alias("positions")
+    if "csv_text" in files.columns:
+        text = F.col("csv_text")
+        header_index = csv_text.header_index(text).alias("header_index")
+        per_file = _with_header(files).select("file_path", text, *layout, header_index)
+        lines = per_file.select("*", F.posexplode(csv_text.lines(text)).alias("index", "line")).drop("csv_text")
+    else:
+        firsts = files.groupBy("file_path").agg(F.expr("min(struct(line = '', index, line)) as first"))
+        per_file = firsts.withColumn("header", _names_in(F.col("first.line")))
+        lines = attach(files, per_file.select("file_path", *layout, F.expr("first.index as header_index")), "file_path")
     line = F.col("line")
     return (
         use_all_cores(lines.where("index = header_index or index > header_index and line != ''"))

@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelwatch.config import StreamSettings
 from modelwatch.operators.cleaning import require_columns, standard_names
+from modelwatch.operators.joins import attach
+from modelwatch.runtime import materialize
 from modelwatch.schemas import CUSTOMER_COLUMNS, TABLES
 from modelwatch.storage import files
 from modelwatch.storage.tables import Table
@@ -27,8 +30,11 @@ def _locate(spark: SparkSession, data_dir: str, name: str, suffixes: Sequence[st
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``NAME.parquet`` under its declared schema. A missing table is refused."""
-    return spark.read.schema(TABLES[name]).parquet(_locate(spark, data_dir, name))
+    """``NAME.parquet``, or else the stored table ``NAME``, under its declared schema. A missing table is refused."""
+    path = _locate(spark, data_dir, name, (".parquet", ""))
+    if path.endswith(".parquet"):
+        return spark.read.schema(TABLES[name]).parquet(path)
+    return Table(spark, path).read().to(StructType.fromDDL(TABLES[name]))
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +82,35 @@ def read_whole_files(spark: SparkSession, folder: str, name_pattern: str) -> Dat
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"input folder not found: {folder}")
     found = spark.read.load(folder, "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True)
-    parent = files.qualified(spark, folder).rpartition("/")[0]
     return found.select(
-        F.substr("path", F.lit(len(parent) + 2)).alias("file_path"),
+        _from_folder_on(spark, folder, F.col("path")),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").cast("string").alias("text"),
     )
+
+
+def read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """One row per ``line`` of the matching files below ``folder``, with its ``file_path`` and ``index`` from 0.
+
+    A large file is read in blocks by many tasks. Only the blocks' line counts are shuffled to number the lines.
+    """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"input folder not found: {folder}")
+    found = spark.read.text(folder, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    lines = materialize(
+        found.select(
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    blocks = lines.groupBy("block").agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("block.file_path").orderBy("block.file_block_start"))
+    path = _from_folder_on(spark, folder, F.expr("url_decode(replace(block.file_path, '+', '%2B'))"))
+    shifts = blocks.select("block", path, (lines_so_far - F.col("last_row") - 1).alias("shift"))
+    return attach(lines, shifts, "block").selectExpr("file_path", "row + shift as index", "line")
+
+
+def _from_folder_on(spark: SparkSession, folder: str, path: Column) -> Column:
+    parent = files.qualified(spark, folder).rpartition("/")[0]
+    return F.substr(path, F.lit(len(parent) + 2)).alias("file_path")

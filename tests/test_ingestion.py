@@ -11,8 +11,17 @@ from modelwatch.plans import ingestion
 from modelwatch.plans.profiles import describe_numeric
 from modelwatch.runtime import literal_table
 from modelwatch.schemas import EXPORT_COLUMNS
-from modelwatch.sources.inputs import read_csv, read_customers
-from tests.support import START, assert_as_stated, column, customer, deliver, mapping
+from modelwatch.sources.inputs import read_csv, read_customers, read_lines
+from tests.support import (
+    START,
+    assert_as_stated,
+    assert_same_rows,
+    column,
+    customer,
+    deliver,
+    mapping,
+    session_settings,
+)
 
 HEADER = ",".join(EXPORT_COLUMNS)
 
@@ -111,6 +120,20 @@ def test_files_on_disk_are_ingested_alike(spark, data, out):
     assert "data/repeated.csv" in column(out.table("quarantine").read(), "file_path")
 
 
+def test_a_large_file_is_read_by_many_tasks_with_the_same_quarantine(spark, data, out):
+    more = FILES["good"].removeprefix(HEADER).replace("\n", "\r\n")
+    texts = {name: text for name, text in FILES.items() if text} | {"large 50%+": "\r\n\n" + FILES["good"] + more * 60}
+    for name, text in texts.items():
+        Path(data, f"{name}.csv").write_bytes(text.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert len(read_lines(spark, data, "large*").inputFiles()) > 5
+        on_disk = ingestion.ingest_csv_folder(spark, data, (out / "disk").path)
+
+    deliver(data, "export_files", ({"file_path": f"data/{name}.csv", "csv_text": text} for name, text in texts.items()))
+    assert_same_rows(on_disk.collect(), ingestion.ingest_export_files(spark, data, out.path).collect())
+    assert_same_rows(*(folder.table("quarantine").read().collect() for folder in (out / "disk", out)))
+
+
 def test_missing_input_is_refused(spark, data):
     with pytest.raises(FileNotFoundError):
         ingestion.ingest_export_files(spark, data)
