@@ -19,6 +19,8 @@ from modelwatch.schemas import ALERT_TYPES, SEVERITIES
 
 ROUTING_COLUMNS = ("alert_type", "alert_source", "severity", "raised_at")
 RESOLUTION = ("resolved_at", "resolution_id", "resolved_by")
+BATCH_MONITOR = "batch_monitor"
+_BATCH_SUBJECT = "batch_id bigint, model_id string, metric string, severity string"
 _MEMBERSHIPS = "stack(3, 'all', 'all', 'severity', severity, 'type', alert_type) as (dimension, member)"
 
 
@@ -62,7 +64,7 @@ def rule_outcome(rules: AlertRules) -> Column:
     )
 
 
-def rate_limited(alerts: DataFrame, rules: AlertRules) -> DataFrame:
+def rate_limited(alerts: DataFrame, rules: AlertRules, ties: Sequence[str] = ()) -> DataFrame:
     """Add ``blocked_by`` to distinct alerts: the sent alert of their type and source that holds them back."""
     minutes = F.coalesce(look_up(rules.limit_minutes, "alert_type", "double"), F.lit(rules.default_limit_minutes))
     return hold_back(
@@ -71,14 +73,20 @@ def rate_limited(alerts: DataFrame, rules: AlertRules) -> DataFrame:
         time=epoch_micros("raised_at"),
         wait=F.ceil(minutes * 60_000_000),
         event_id="alert_id",
+        ties=ties,
     )
 
 
 def dispatch_decisions(alerts: DataFrame, rules: AlertRules) -> DataFrame:
-    """Per alert its readable ``alert_code`` and ``outcome``: ``filtered``, ``rate_limited`` or ``sent``."""
-    alerts = without_copies(alerts, "alert_id", *ROUTING_COLUMNS)
+    """Per alert its readable ``alert_code`` and ``outcome``: ``filtered``, ``rate_limited`` or ``sent``.
+
+    Simultaneous alerts go by their ids. The batch monitor's ids are hashes, so its alerts go by their subjects.
+    """
+    subject = F.when(F.col("alert_source") == BATCH_MONITOR, F.from_json("metadata_json", _BATCH_SUBJECT))
+    alerts = without_copies(alerts, "alert_id", *ROUTING_COLUMNS, subject.alias("subject"))
     passed = rule_outcome(rules) == "passed"
-    judged = rate_limited(alerts.where(passed), rules).unionByName(alerts.where(~passed), allowMissingColumns=True)
+    judged = rate_limited(alerts.where(passed), rules, ties=["subject"])
+    judged = judged.unionByName(alerts.where(~passed), allowMissingColumns=True)
     return judged.withColumns(
         {
             "alert_code": F.concat_ws("_", "alert_type", epoch_seconds("raised_at").cast("string")),

@@ -40,9 +40,13 @@ def newest_per_group(versions: DataFrame, by: Sequence[str], columns: Sequence[s
 
 
 def retention(versions: DataFrame, keep: int) -> DataFrame:
-    """Rank each name's versions outside production from the newest, and mark those beyond ``keep`` ``deleted``."""
+    """Rank each name's versions outside production from the newest, and mark those beyond ``keep`` ``deleted``.
+
+    Models without a name, which commands register, are no versions of each other and always stay.
+    """
+    protected = F.expr("stage = 'production' or model_name is null as protected")
     ranked = rank_rows(
-        versions.select("model_name", "stage", *AGE_ORDER, F.expr("stage = 'production' as protected")),
+        versions.select("model_name", "stage", *AGE_ORDER, protected),
         ["model_name", "protected"],
         list(map(F.desc, AGE_ORDER)),
         "age_rank",
@@ -152,3 +156,16 @@ def apply_commands(registry: DataFrame, judged: DataFrame) -> DataFrame:
         .withColumns(changes)
         .select(registry.columns)
     )
+
+
+def overtaken_models(logged: DataFrame, commands: DataFrame) -> DataFrame:
+    """The ``model_id`` of each model with a new command that was issued before one of its logged ones."""
+    firsts = commands.groupBy("model_id").agg(F.min(F.struct(*COMMAND_ORDER)).alias("first_new"))
+    lasts = logged.groupBy("model_id").agg(F.max(F.struct(*COMMAND_ORDER)).alias("last_logged"))
+    return firsts.join(lasts, "model_id").where("first_new < last_logged").select("model_id")
+
+
+def rewind(registry: DataFrame, openings: DataFrame, models: DataFrame) -> DataFrame:
+    """The registry with the given models put back to their ``openings``, in which a null stage means absent."""
+    restored = openings.where("stage is not null").join(models, "model_id", "left_semi")
+    return registry.join(models, "model_id", "left_anti").unionByName(restored)

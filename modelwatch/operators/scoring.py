@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelwatch.functions.columns import constant
+from modelwatch.functions.columns import constant, holds
 from modelwatch.functions.numbers import finite, logistic
 from modelwatch.operators.cleaning import read_numbers
 from modelwatch.operators.joins import attach
@@ -27,6 +27,11 @@ def stored_terms() -> Column:
     return F.map_from_entries(F.transform(F.array_distinct(F.array_compact("weights.term")), summed))
 
 
+def has_sound_weights() -> Column:
+    """Whether a version has ``weights``, all of them finite."""
+    return holds((F.size("weights") > 0) & F.forall("weights.weight", lambda weight: finite(weight).isNotNull()))
+
+
 def _score_by_terms(rows: DataFrame, cut_off: float) -> DataFrame:
     """Replace the map in column ``terms`` by the ``score`` (log-odds), ``probability`` and ``prediction``.
 
@@ -49,18 +54,21 @@ def score_with(rows: DataFrame, terms: Mapping[str, float] | None, cut_off: floa
     return _score_by_terms(rows.withColumn("terms", constant(terms or {}, "map<string, double>")), cut_off)
 
 
-def route_and_score(requests: DataFrame, versions: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
-    """Score each request with the model it names, or else the newest production model that has weights.
+def route(requests: DataFrame, versions: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Join each request to the version that it names, or else to the newest production one of ``defaults``.
 
-    ``outcome`` is ``scored``, ``not_found``, or ``no_artifact`` for a model without weights.
+    This adds ``model_type``, ``artifact_uri``, ``terms`` and ``registered``, all null for an unknown model.
     """
-    servable = versions.where("stage = 'production' and weights is not null")
-    default = servable.agg(F.max_by("model_id", F.struct(*AGE_ORDER))).first()[0]
-    models = versions.select(
-        "model_id", stored_terms().alias("terms"), F.expr("if(weights is null, 'no_artifact', 'scored') as outcome")
-    )
-    routed = read_numbers(requests).withColumn("model_id", F.coalesce("model_id", F.lit(default)))
-    return _score_by_terms(attach(routed, models, "model_id").fillna("not_found", "outcome"), cut_off)
+    newest = defaults.where("stage = 'production'").agg(F.max_by("model_id", F.struct(*AGE_ORDER))).first()[0]
+    facts = "model_type", "artifact_uri", stored_terms().alias("terms"), F.lit(True).alias("registered")
+    named = requests.withColumn("model_id", F.coalesce("model_id", F.lit(newest)))
+    return attach(named, versions.select("model_id", *facts), "model_id")
+
+
+def score_routed(routed: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
+    """Score routed requests by their ``terms``. The ``outcome`` is ``scored``, ``not_found`` or ``no_artifact``."""
+    outcome = F.expr("if(registered is null, 'not_found', if(terms is null, 'no_artifact', 'scored'))")
+    return _score_by_terms(read_numbers(routed).withColumn("outcome", outcome), cut_off)
 
 
 def predicted_class(probability: str, cut_off: float = CUT_OFF) -> Column:

@@ -1,34 +1,38 @@
 """The life of an alert: rules, dispatch, storage, resolution, reporting and expiry.
 
-Where a job needs the present and ``as_of`` is not given, it takes the time of the latest alert.
+Where a job needs the present and ``as_of`` is not given, it takes the time of the latest alert. Given an
+output folder, the jobs also see the alerts that monitors have raised and resolved there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.config import AlertRules
 from modelwatch.functions.columns import matching
-from modelwatch.functions.times import day_of, span
+from modelwatch.functions.times import day_of
 from modelwatch.operators import alerts
 from modelwatch.operators.cleaning import without_copies
 from modelwatch.operators.joins import attach
-from modelwatch.runtime import concurrently
+from modelwatch.runtime import concurrently, materialize
 from modelwatch.sources.inputs import read_table
 from modelwatch.sources.monitoring_store import MonitoringStore
+from modelwatch.sources.workspace import read_known
 from modelwatch.storage.tables import OutputFolder
 
 OFFICE_RULES = AlertRules(business_hours_only=True, disabled_types=("INFRASTRUCTURE",))
 
 
-def filter_alerts_by_rules(spark: SparkSession, data_dir: str, *, rules: AlertRules = OFFICE_RULES) -> DataFrame:
+def filter_alerts_by_rules(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, rules: AlertRules = OFFICE_RULES
+) -> DataFrame:
     """Say for each alert which of the severity, business-hours and type rules stops it, if any."""
-    log = read_table(spark, data_dir, "alert_log")
+    log = read_known(spark, data_dir, output, "alert_log")
     return without_copies(log, "alert_id", alerts.rule_outcome(rules).alias("outcome"))
 
 
@@ -40,15 +44,29 @@ def dispatch_alerts(
     Writes the ``dispatch_log`` and queues each sent alert once in the ``outbox`` of every enabled channel.
     Delivering them is left to whatever reads the outboxes.
     """
-    out = OutputFolder(spark, output)
-    log = read_table(spark, data_dir, "alert_log")
-    decisions = out.table("dispatch_log").replace(alerts.dispatch_decisions(log, rules))
-    sent = log.distinct().join(decisions.where("outcome = 'sent'").select("alert_id", "alert_code"), "alert_id")
-    outboxes = [(out / "outbox").timed_table(name, "raised_at") for name, enabled in rules.channels.items() if enabled]
-    concurrently(spark, *(partial(outbox.insert_new, sent, ["alert_id"]) for outbox in outboxes))
+    decisions = dispatch(read_known(spark, data_dir, output, "alert_log"), OutputFolder(spark, output), rules)
     return decisions.select("alert_id", "alert_code", "outcome", "blocked_by")
 
 
+def dispatch(log: DataFrame, out: OutputFolder, rules: AlertRules) -> DataFrame:
+    """Judge the alerts, queue those to be sent, and enter the decisions into the ``dispatch_log``.
+
+    A late alert can take the place of one that has gone out already. The log then shows that one as
+    rate-limited but ``queued``.
+    """
+    decisions = materialize(alerts.dispatch_decisions(log, rules))
+    codes = decisions.where("outcome = 'sent'").select("alert_id", "alert_code")
+    sent = attach(log, codes, "alert_id", "inner").select(*log.columns, "alert_code")
+    outboxes = [(out / "outbox").timed_table(name, "raised_at") for name, enabled in rules.channels.items() if enabled]
+    concurrently(out.spark, *(partial(outbox.insert_new, sent, ["alert_id"]) for outbox in outboxes))
+
+    nothing = codes.select("alert_id").limit(0)
+    queued = reduce(DataFrame.union, (outbox.read().select("alert_id") for outbox in outboxes), nothing)
+    logged = decisions.join(queued.distinct().withColumn("queued", F.lit(True)), "alert_id", "left")
+    out.table("dispatch_log").upsert(logged.fillna(False, "queued"), ["alert_id"])
+    return decisions
+
+
 def load_monitoring_store(
     spark: SparkSession, data_dir: str, output: str | None = None, *, loads: int = 2
 ) -> DataFrame:
@@ -94,25 +112,26 @@ def expire_old_alerts(
 ) -> DataFrame:
     """Take alerts older than ``days`` out of the monitoring store, and count per day what stayed and went.
 
-    A store that has never been loaded starts from the alert log.
+    The log's new alerts are stored first. No later load brings an expired alert back.
     """
     store = MonitoringStore(OutputFolder(spark, output))
     log = read_table(spark, data_dir, "alert_log")
-    if store.alerts.is_untouched():
-        store.add_alerts(log)
+    store.add_alerts(log)
     before = store.alerts.read()
-    store.alerts.delete(F.col("raised_at") < alerts.present_of(log, as_of) - span(days=days))
+    if present := as_of or log.agg(F.max("raised_at")).first()[0]:
+        store.expire_alerts(present - timedelta(days=days))
     return (
-        before.selectExpr("raised_at", "false as after")
-        .union(store.alerts.read().selectExpr("raised_at", "true"))
+        before.selectExpr("raised_at", "1 as before", "0 as after")
+        .union(store.alerts.read().selectExpr("raised_at", "0", "1"))
+        .union(log.selectExpr("raised_at", "0", "0"))
         .groupBy(day_of("raised_at").alias("raised_on"))
-        .agg(F.expr("count_if(after) as kept"), F.expr("count_if(not after) - count_if(after) as removed"))
+        .agg(F.expr("sum(after) as kept"), F.expr("sum(before - after) as removed"))
     )
 
 
 def export_alerts_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every alert with its resolution state to ``alerts_export`` as JSON, and return it as read back."""
-    log, resolutions = (read_table(spark, data_dir, name) for name in ("alert_log", "alert_resolutions"))
+    log, resolutions = (read_known(spark, data_dir, output, name) for name in ("alert_log", "alert_resolutions"))
     texts = ("alert_type", "severity", "alert_source", "title", "message", "metadata_json")
     export = OutputFolder(spark, output).table("alerts_export", file_format="json")
     export.replace(alerts.with_resolution_time(without_copies(log, "alert_id", *texts, "raised_at"), resolutions))
@@ -123,6 +142,7 @@ def export_alerts_json(spark: SparkSession, data_dir: str, output: str | None =
 def list_open_alerts(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     *,
     severities: Sequence[str] | None = ("HIGH", "CRITICAL"),
     types: Sequence[str] | None = None,
@@ -131,28 +151,36 @@ def list_open_alerts(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """The serious alerts of the last week that nobody has resolved. ``None`` lifts any of the conditions."""
-    log = read_table(spark, data_dir, "alert_log")
+    log = read_known(spark, data_dir, output, "alert_log")
     chosen = log.where(matching(severity=severities, alert_type=types))
     if hours is not None:
         chosen = chosen.where(alerts.raised_within(hours, alerts.present_of(log, as_of)))
     listed = without_copies(chosen, "alert_id", "alert_type", "severity", "alert_source", "raised_at", "title")
     if resolved is None:
         return listed
-    resolved_ids = read_table(spark, data_dir, "alert_resolutions").select("alert_id").distinct()
+    resolved_ids = read_known(spark, data_dir, output, "alert_resolutions").select("alert_id").distinct()
     return listed.join(resolved_ids, "alert_id", "left_semi" if resolved else "left_anti")
 
 
-def alert_statistics(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
+def alert_statistics(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, as_of: datetime | None = None
+) -> DataFrame:
     """Total, active, resolved and recent alerts overall, per severity and per type, zeros included."""
-    log, resolutions = (read_table(spark, data_dir, name) for name in ("alert_log", "alert_resolutions"))
+    log, resolutions = (read_known(spark, data_dir, output, name) for name in ("alert_log", "alert_resolutions"))
     distinct = without_copies(log, "alert_id", "alert_type", "severity", "raised_at")
     return alerts.count_by_kind(alerts.with_resolution_time(distinct, resolutions), alerts.present_of(log, as_of))
 
 
 def recent_alert_summary(
-    spark: SparkSession, data_dir: str, *, hours: float = 24, latest: int = 10, as_of: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    hours: float = 24,
+    latest: int = 10,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The last day's alerts counted by severity and type, with the latest ids of each."""
-    log = read_table(spark, data_dir, "alert_log")
+    log = read_known(spark, data_dir, output, "alert_log")
     recent = log.where(alerts.raised_within(hours, alerts.present_of(log, as_of)))
     return alerts.latest_by_kind(without_copies(recent, "alert_id", "alert_type", "severity", "raised_at"), latest)

@@ -1,4 +1,7 @@
-"""Reports on tracked training runs and on tuning studies, and promotion of the best runs."""
+"""Reports on tracked training runs and on tuning studies, and promotion of the best runs.
+
+Given an output folder, the jobs also see the runs and trials that training and tuning have logged there.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +20,7 @@ from modelwatch.operators.parameter_importance import parameter_importances
 from modelwatch.operators.registry import metric_columns
 from modelwatch.runtime import checkpoint
 from modelwatch.schemas import METRICS
-from modelwatch.sources.inputs import read_table
+from modelwatch.sources.workspace import read_known
 from modelwatch.storage.tables import OutputFolder
 
 # The hyperparameters of the supported model types, in report order.
@@ -40,11 +43,11 @@ TUNED_PARAMETERS = (
 )
 
 
-def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_experiments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each experiment's number of runs and its best run by F1. A metric that is missing counts as 0."""
     f1, accuracy = (F.coalesce(finite(f"metrics.{name}"), F.lit(0.0)) for name in ("f1_score", "accuracy"))
     shown = [F.col("run_id").alias("best_run_id"), f1.alias("best_f1_score"), accuracy.alias("best_accuracy")]
-    best = experiments.best_runs(read_table(spark, data_dir, "tracking_runs"), f1, shown)
+    best = experiments.best_runs(read_known(spark, data_dir, output, "tracking_runs"), f1, shown)
     return best.withColumnRenamed("run_count", "total_runs")
 
 
@@ -63,7 +66,8 @@ def promote_best_run(
     """
     require_one_of("metric", metric, METRICS)
     score = finite(f"metrics.{metric}")
-    eligible = read_table(spark, data_dir, "tracking_runs").where(score.isNotNull() & F.isnotnull("artifact_uri"))
+    runs = read_known(spark, data_dir, output, "tracking_runs")
+    eligible = runs.where(score.isNotNull() & F.isnotnull("artifact_uri"))
     shown = ["run_id", "model_type", "artifact_uri", "started_at", *metric_columns()]
     best = experiments.best_runs(eligible.fillna("unknown", "model_type"), -score if lower_is_better else score, shown)
     chosen = checkpoint(best.withColumnRenamed("run_count", "eligible_runs"))
@@ -72,31 +76,35 @@ def promote_best_run(
     return chosen
 
 
-def importance_stability(spark: SparkSession, data_dir: str, *, min_correlation: float = 0.8) -> DataFrame:
+def importance_stability(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, min_correlation: float = 0.8
+) -> DataFrame:
     """Whether feature importances stay alike from one run of an experiment to the next."""
-    compared = experiments.compare_importances(read_table(spark, data_dir, "tracking_runs"), min_correlation, top=10)
+    runs = read_known(spark, data_dir, output, "tracking_runs")
+    compared = experiments.compare_importances(runs, min_correlation, top=10)
     return compared.withColumnRenamed("top_overlap", "top_ten_overlap")
 
 
-def trial_running_best(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_running_best(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each study's complete trials with the best score reached so far."""
-    return experiments.running_best(read_table(spark, data_dir, "tuning_trials").drop("params")).drop("trial_state")
+    trials = read_known(spark, data_dir, output, "tuning_trials")
+    return experiments.running_best(trials.drop("params")).drop("trial_state")
 
 
 def compare_studies(
     spark: SparkSession, data_dir: str, output: str | None = None, *, prefix: str = "churn_"
 ) -> DataFrame:
     """Summarise and rank the studies named ``prefix...``; writes ``study_comparison`` with the best settings."""
-    trials = read_table(spark, data_dir, "tuning_trials").where(F.col("study_name").startswith(prefix))
+    trials = read_known(spark, data_dir, output, "tuning_trials").where(F.col("study_name").startswith(prefix))
     comparison = OutputFolder(spark, output).table("study_comparison", file_format="json")
     return comparison.replace(experiments.rank_studies(trials)).drop("best_params")
 
 
 def trial_parameter_table(
-    spark: SparkSession, data_dir: str, *, parameters: Sequence[str] = TUNED_PARAMETERS
+    spark: SparkSession, data_dir: str, output: str | None = None, *, parameters: Sequence[str] = TUNED_PARAMETERS
 ) -> DataFrame:
     """The complete trials with one column per hyperparameter, for studies that have trials to compare."""
-    trials = read_table(spark, data_dir, "tuning_trials")
+    trials = read_known(spark, data_dir, output, "tuning_trials")
     comparable = trials.groupBy("study_name").count().where("count > 1")
     columns = [experiments.setting_column(F.col("settings"), name) for name in parameters]
     return (
@@ -106,6 +114,6 @@ def trial_parameter_table(
     )
 
 
-def trial_parameter_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_parameter_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How much each hyperparameter drives the score, for every study."""
-    return parameter_importances(read_table(spark, data_dir, "tuning_trials"))
+    return parameter_importances(read_known(spark, data_dir, output, "tuning_trials"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,12 @@ from modelwatch.operators.drift import mean_shifts
 from modelwatch.operators.performance import IS_BINARY_PREDICTION, summarize_batches
 from modelwatch.operators.registry import newest_version
 from modelwatch.operators.statistics import summarize
-from modelwatch.runtime import checkpoint, concurrently, literal_table
+from modelwatch.runtime import checkpoint, concurrently, literal_table, materialize, records_of
 from modelwatch.schemas import ID, NUMBERS
 from modelwatch.sources.inputs import read_customers, read_table
-from modelwatch.sources.model_store import ModelStore
+from modelwatch.sources.model_store import ModelStore, load_artifacts
 from modelwatch.sources.monitoring_store import MonitoringStore
+from modelwatch.sources.workspace import read_registry
 from modelwatch.storage.tables import FILE_FORMATS, OutputFolder
 
 _PREDICTION_SCHEMA = (
@@ -39,6 +41,7 @@ def batch_inference(
     model_name: str = SERVED_MODEL,
     stage: str = "production",
     version: str | None = None,
+    gated: bool = False,
     file_format: str = "parquet",
     cut_off: float = scoring.CUT_OFF,
     drift_rules: DriftRules = DriftRules(),
@@ -47,12 +50,15 @@ def batch_inference(
     """Score all waiting requests with one registered model; without such a model nothing is scored.
 
     The registry is ``model_versions`` plus whatever other jobs changed or trained in the same output.
-    Adds to ``predictions``, each request once per model, writes ``batch_drift`` and ``batch_summaries``,
-    and raises alerts for batches with an unusual churn rate, drifted inputs or low confidence.
+    With ``gated``, only the requests that ``gate_request_batches`` let through there are scored.
+
+    Keeps the latest of ``predictions`` per request and model, and of ``batch_drift`` and ``batch_summaries``
+    per batch. Raises alerts for batches with an unusual churn rate, drifted inputs or low confidence.
     """
     out = OutputFolder(spark, output)
     stored = out.timed_table("predictions", "requested_at", file_format=file_format)
-    requests = read_numbers(read_table(spark, data_dir, "scoring_requests"))
+    waiting = out.table("requests_to_score").read() if gated else read_table(spark, data_dir, "scoring_requests")
+    requests = read_numbers(waiting)
     models = ModelStore(out)
     chosen = newest_version(models.versions(read_table(spark, data_dir, "model_versions")), model_name, stage, version)
     _, model, training = concurrently(
@@ -70,16 +76,19 @@ def batch_inference(
         "*", *scoring.class_probabilities(F.col("probability"))
     )
     inputs = without_copies(requests, "request_id", "batch_id", *NUMBERS)
-    _, shifts = concurrently(
+    predictions, shifts = concurrently(
         spark,
-        lambda: stored.insert_new(scored, ["request_id", "model_id"]),
-        lambda: out.table("batch_drift").replace(mean_shifts(training, inputs, ["batch_id"], drift_rules)),
+        lambda: materialize(scored.select(stored.read(partitions=()).columns).distinct()),
+        lambda: materialize(mean_shifts(training, inputs, ["batch_id"], drift_rules)),
     )
-    predictions = stored.read().where(F.col("model_id") == model.model_id)
-    summaries = out.table("batch_summaries", file_format="json").replace(
-        _batch_summaries(predictions, shifts, prediction_rules)
+    summaries = materialize(_batch_summaries(predictions, shifts, prediction_rules))
+    concurrently(
+        spark,
+        lambda: stored.upsert(predictions, ["request_id", "model_id"]),
+        lambda: out.table("batch_drift").upsert(shifts, ["batch_id", "feature"]),
+        lambda: out.table("batch_summaries", file_format="json").upsert(summaries, ["model_id", "batch_id"]),
+        lambda: MonitoringStore(out).add_alerts(_batch_alerts(summaries, drift_rules)),
     )
-    MonitoringStore(out).add_alerts(_batch_alerts(summaries, drift_rules))
     return predictions.drop("requested_at")
 
 
@@ -134,29 +143,54 @@ def smoke_test_staged_model(
 ) -> DataFrame:
     """Try the name's newest staged version on all waiting requests before a release; nothing is stored.
 
-    It ``passed`` if it has something to score with and gives every request a valid probability.
+    It ``passed`` if its saved model loads or all its weights are finite, and it gives a valid probability to
+    every request, of which there must be at least one.
     """
-    models = ModelStore(OutputFolder(spark, output))
-    versions = models.versions(read_table(spark, data_dir, "model_versions"))
-    model = models.open(newest_version(versions, model_name, "staging"))
-    results = []
-    if model:
-        scored = model.score(read_table(spark, data_dir, "scoring_requests"))
-        answers = without_copies(scored, "request_id", as_probability("probability").alias("valid"), "prediction")
-        requests, answered, rate = answers.agg(F.count("*"), F.count("valid"), F.avg("prediction")).first()
-        passed = bool(model.saved or model.terms) and answered == requests
-        counts = {"requests": requests, "answered": answered}
-        results.append({"model_id": model.model_id, **counts, "churn_rate": rate, "passed": passed})
+    staged = newest_version(read_registry(spark, data_dir, output), model_name, "staging")
+    results = records_of(staged.select("model_id"))
+    for result in results:
+        sound = staged.withColumn("weights", F.when(scoring.has_sound_weights(), F.col("weights")))
+        waiting = read_table(spark, data_dir, "scoring_requests").withColumn("model_id", F.lit(result["model_id"]))
+        figures = F.count("*"), F.count(as_probability("probability")), F.avg("prediction")
+        requests, answered, rate = answer_requests(waiting, sound, sound).agg(*figures).first()
+        result |= {"requests": requests, "answered": answered, "churn_rate": rate, "passed": 0 < answered == requests}
     return literal_table(
         spark, results, "model_id string, requests bigint, answered bigint, churn_rate double, passed boolean"
     )
 
 
-def score_routed_requests(spark: SparkSession, data_dir: str, *, cut_off: float = scoring.CUT_OFF) -> DataFrame:
-    """Answer each request with the model it names or the newest production one, or say why that fails."""
-    requests, versions = (read_table(spark, data_dir, name) for name in ("scoring_requests", "model_versions"))
-    answers = scoring.route_and_score(requests, versions, cut_off)
-    return without_copies(answers, "request_id", "model_id", "outcome", "probability", "prediction")
+def score_routed_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, cut_off: float = scoring.CUT_OFF
+) -> DataFrame:
+    """Answer each request with the model it names or the newest production one, or say why that fails.
+
+    A model answers by its stored weights or, if it was trained in the output folder, as it was saved there.
+    """
+    versions = read_registry(spark, data_dir, output)
+    servable = versions.where("weights is not null or artifact_uri is not null")
+    requests = read_table(spark, data_dir, "scoring_requests")
+    return answer_requests(requests, versions, servable, cut_off).drop("model_type")
+
+
+def answer_requests(
+    requests: DataFrame, versions: DataFrame, defaults: DataFrame, cut_off: float = scoring.CUT_OFF
+) -> DataFrame:
+    """One answer per request from the version that ``scoring.route`` finds. A broken artifact fails only its own."""
+    columns = "request_id", "model_id", "model_type", "outcome", "probability", "prediction"
+    routed = scoring.route(requests, versions, defaults)
+    if versions.where("artifact_uri is not null").isEmpty():
+        return without_copies(scoring.score_routed(routed, cut_off), *columns)
+
+    # The requests are written once, by artifact, so that each model reads only its own.
+    queues = OutputFolder(requests.sparkSession).table("queues", partition_by="queue")
+    queues.replace(routed.withColumn("queue", F.md5("artifact_uri")))
+    models = {md5(uri.encode()).hexdigest(): model for uri, model in load_artifacts(queues.read()).items() if model}
+    others = queues.read(set(queues.partitions()).difference(models))
+    answers = scoring.score_routed(others.withColumn("terms", F.expr("if(queue is null, terms, null)")), cut_off)
+    for queue, model in models.items():
+        scored = model.score(queues.read([queue]), cut_off).withColumn("outcome", F.lit("scored"))
+        answers = answers.select(*columns).union(scored.select(*columns))
+    return without_copies(answers, *columns)
 
 
 def export_predictions(

@@ -1,28 +1,32 @@
 """The indexed model registry: looking into it, changing it, and deploying from it.
 
 Jobs that change it work on the copy in the output folder's ``ModelStore``, which starts from
-``model_versions`` on first use.
+``model_versions`` on first use. The reports show that copy if they are given the folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.config import DEPLOYMENT_FLOORS, REGISTRATION_FLOORS, SERVED_MODEL, MetricFloors, require_one_of
-from modelwatch.functions.columns import constant, matching
+from modelwatch.functions.columns import matching
 from modelwatch.functions.times import now
 from modelwatch.operators import registry
 from modelwatch.operators.classifiers import measure
 from modelwatch.operators.evaluation import failing_metrics, reaches
+from modelwatch.operators.joins import attach
 from modelwatch.operators.ordering import rank_rows
-from modelwatch.runtime import literal_table
+from modelwatch.operators.scoring import has_sound_weights
+from modelwatch.runtime import literal_table, materialize
 from modelwatch.schemas import FEATURES
 from modelwatch.sources.examples import read_examples
 from modelwatch.sources.inputs import read_table
-from modelwatch.sources.model_store import ModelStore
+from modelwatch.sources.model_store import REGISTRY_SCHEMA, ModelStore, load_artifacts
+from modelwatch.sources.workspace import read_registry
 from modelwatch.storage.tables import OutputFolder, Table
 
 _DEPLOYMENT_SCHEMA = (
@@ -38,26 +42,32 @@ def _open_store(data_dir: str, out: OutputFolder) -> ModelStore:
 
 
 def list_models(
-    spark: SparkSession, data_dir: str, *, stage: str | None = None, model_type: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    stage: str | None = None,
+    model_type: str | None = None,
 ) -> DataFrame:
     """The registered versions, newest first, optionally only those of one stage or type."""
     return (
-        read_table(spark, data_dir, "model_versions")
+        read_registry(spark, data_dir, output)
         .where(matching(stage=stage, model_type=model_type))
         .select("model_id", "model_name", "model_type", "stage", "trained_at", "created_by", "description")
         .orderBy(*map(F.desc, registry.AGE_ORDER))
     )
 
 
-def latest_model_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_model_per_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The newest version of every model name in each stage."""
     details = ("model_id", "model_version", "model_type", "trained_at")
-    return registry.newest_per_group(read_table(spark, data_dir, "model_versions"), ["model_name", "stage"], details)
+    return registry.newest_per_group(read_registry(spark, data_dir, output), ["model_name", "stage"], details)
 
 
 def model_version_history(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     *,
     model_name: str | None = None,
     stage: str | None = None,
@@ -67,38 +77,54 @@ def model_version_history(
     """Each model name's versions in training order with their metrics, optionally only the matching ones."""
     wanted = matching(model_name=model_name, stage=stage, model_type=model_type, model_id=model_ids)
     details = ("model_version", "model_type", "stage", "trained_at")
-    versions = read_table(spark, data_dir, "model_versions").select("model_id", "model_name", *details, "metrics")
+    versions = read_registry(spark, data_dir, output).select("model_id", "model_name", *details, "metrics")
     return rank_rows(versions.where(wanted), ["model_name"], registry.AGE_ORDER, "history_position").select(
         "model_id", "model_name", "history_position", *details, *registry.metric_columns()
     )
 
 
-def registry_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The number of registered models in total and by stage, type and name."""
-    return registry.count_versions(read_table(spark, data_dir, "model_versions"), ["stage", "model_type", "model_name"])
+    return registry.count_versions(read_registry(spark, data_dir, output), ["stage", "model_type", "model_name"])
 
 
-def auto_promotion_candidates(spark: SparkSession, data_dir: str, *, min_gain: float = 0.02) -> DataFrame:
+def auto_promotion_candidates(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, min_gain: float = 0.02
+) -> DataFrame:
     """Whether each name's best staged version beats its production version by enough to replace it."""
-    return registry.challenge_production(read_table(spark, data_dir, "model_versions"), min_gain)
+    return registry.challenge_production(read_registry(spark, data_dir, output), min_gain)
 
 
 def check_production_models(
-    spark: SparkSession, data_dir: str, *, floors: MetricFloors = REGISTRATION_FLOORS
+    spark: SparkSession, data_dir: str, output: str | None = None, *, floors: MetricFloors = REGISTRATION_FLOORS
 ) -> DataFrame:
-    """Whether each production version is fit to serve: stored weights, known features and good enough metrics."""
-    serving = read_table(spark, data_dir, "model_versions").where(matching(stage="production"))
-    unknown = F.array_except(F.coalesce("feature_columns", F.array()), constant(FEATURES, "array<string>"))
+    """Whether each production version is fit to serve: a sound artifact, known features and good enough metrics.
+
+    The ``artifact`` is ``saved`` if its model loads, ``weights`` if it has some and all are finite, ``absent``
+    if it has neither, or else ``broken``. The ``verdict`` is ``unfit`` on any fault. Without one it is
+    ``healthy``, or ``unverified`` if there is no artifact to try.
+    """
+    serving = read_registry(spark, data_dir, output).where(matching(stage="production"))
+    loadable = [uri for uri, model in load_artifacts(serving).items() if model]
+    artifact = (
+        F.when(F.col("artifact_uri").isin(loadable), "saved")
+        .when(F.isnull("artifact_uri") & F.isnull("weights"), "absent")
+        .when(F.isnull("artifact_uri") & has_sound_weights(), "weights")
+        .otherwise("broken")
+    )
+    # A saved model derives its further features itself.
+    needed = F.coalesce(F.when(artifact != "saved", F.col("feature_columns")), F.array())
+    faulty = "artifact = 'broken' or size(unknown_features) + size(failing_metrics) > 0"
     return (
         serving.select("*", *registry.metric_columns())
         .select(
             "model_id",
             "model_name",
-            F.isnotnull("weights").alias("has_weights"),
-            F.sort_array(F.array_compact(unknown)).alias("unknown_features"),
+            artifact.alias("artifact"),
+            F.sort_array(F.array_compact(F.array_except(needed, F.lit(list(FEATURES))))).alias("unknown_features"),
             failing_metrics(floors).alias("failing_metrics"),
         )
-        .withColumn("healthy", F.expr("has_weights and size(unknown_features) + size(failing_metrics) = 0"))
+        .withColumn("verdict", F.expr(f"if({faulty}, 'unfit', if(artifact = 'absent', 'unverified', 'healthy'))"))
     )
 
 
@@ -121,17 +147,29 @@ def apply_registry_commands(spark: SparkSession, data_dir: str, output: str | No
     """Apply the register, promote, archive and delete commands in order, refusing the invalid ones.
 
     Every command is first entered into the ``command_log`` with its effect or the reason for refusing it;
-    the registry then catches up with the log. So a rerun or restart applies none twice. The result is
-    also written to ``registry_export`` as JSON.
+    the registry then catches up with the log. So a rerun or restart applies none twice. A model whose command
+    arrives late is replayed from the state before its first one. The result is also written to
+    ``registry_export`` as JSON.
     """
     out = OutputFolder(spark, output)
     stored, log = _open_store(data_dir, out).registry, out.table("command_log", partition_by="portion")
-    commands = read_table(spark, data_dir, "registry_commands").distinct()
-    if log.exists():
-        _catch_up(stored, log)
-        commands = commands.join(log.read(), "command_id", "left_anti")
-    log.append(registry.judge_commands(stored.read(), commands).withColumn("portion", F.lit(log.version() + 1)))
-    _catch_up(stored, log)
+    openings = out.table("command_openings").create(REGISTRY_SCHEMA)
+    commands, start = read_table(spark, data_dir, "registry_commands").distinct(), stored.read()
+    commands = commands.withColumn("replayed", F.lit(False))
+    revised, unchanged = [], []
+    if log.partitions():
+        _catch_up(stored, log, openings)
+        commands = materialize(commands.join(log.read(), "command_id", "left_anti"))
+        overtaken = materialize(registry.overtaken_models(log.read(), commands))
+        again = attach(log.read(), overtaken, "model_id", "left_semi")
+        revised = list(log.reach_of(again))
+        unchanged = [attach(log.read(revised), overtaken, "model_id", "left_anti")]
+        commands = commands.union(again.withColumn("replayed", F.lit(True)).select(commands.columns))
+        start = registry.rewind(stored.read(), openings.read(), overtaken)
+    openings.insert_new(commands.select("model_id").distinct().join(start, "model_id", "left"), ["model_id"])
+    judged = registry.judge_commands(start, commands).withColumn("portion", F.lit(log.version() + 1))
+    log.replace(reduce(DataFrame.unionByName, unchanged, judged), revised)
+    _catch_up(stored, log, openings)
     out.table("registry_export", file_format="json").replace(stored.read())
 
     counts = (F.count_if(F.isnull("refusal")).alias("applied"), F.count("refusal").alias("refused"))
@@ -143,12 +181,13 @@ def apply_registry_commands(spark: SparkSession, data_dir: str, output: str | No
     )
 
 
-def _catch_up(stored: Table, log: Table) -> None:
+def _catch_up(stored: Table, log: Table, openings: Table) -> None:
     """Apply the log's latest portion unless it is empty or the registry says that it has it already."""
     portion = log.version()
     if str(portion) in log.partitions() and stored.note().get("applied_portion") != portion:
-        changed = registry.apply_commands(stored.read(), log.read([str(portion)]))
-        stored.replace(changed, note={"applied_portion": portion})
+        judged = log.read([str(portion)])
+        start = registry.rewind(stored.read(), openings.read(), judged.where("replayed").select("model_id").distinct())
+        stored.replace(registry.apply_commands(start, judged), note={"applied_portion": portion})
 
 
 def deploy_with_validation(

@@ -8,8 +8,12 @@ WITH checked AS (
     ] AS gates
     FROM model_versions WHERE stage = 'production'
 )
-SELECT model_id, model_name, weights IS NOT NULL AS has_weights,
+SELECT model_id, model_name,
+       CASE WHEN weights IS NULL THEN 'absent'
+            WHEN len([w FOR w IN weights IF isfinite(w.weight)]) = greatest(len(weights), 1) THEN 'weights'
+            ELSE 'broken' END AS artifact,
        list_sort(list_distinct([f FOR f IN coalesce(feature_columns, []) IF f NOT IN known])) AS unknown_features,
        [g.name FOR g IN gates IF (isfinite(g.reading) AND g.reading >= g.floor) IS NOT TRUE] AS failing_metrics,
-       has_weights AND unknown_features = [] AND failing_metrics = [] AS healthy
+       CASE WHEN artifact = 'broken' OR unknown_features != [] OR failing_metrics != [] THEN 'unfit'
+            WHEN artifact = 'absent' THEN 'unverified' ELSE 'healthy' END AS verdict
 FROM checked

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from modelwatch.operators.cleaning import read_numbers
 from modelwatch.operators.registry import newest_version
 from modelwatch.operators.scaling import fill_missing
 from modelwatch.operators.scoring import CUT_OFF, score_with, stored_terms
-from modelwatch.runtime import literal_table
+from modelwatch.runtime import concurrently, literal_table
 from modelwatch.schemas import METRICS, STAGES, TABLES
 from modelwatch.storage.tables import OutputFolder
 
@@ -27,6 +29,8 @@ RUNS_SCHEMA = f"{TABLES['tracking_runs']}, origin string, run_name string, origi
 TRACKED = "tracked"
 MODEL_NAME = "churn"
 
+_log = logging.getLogger(__name__)
+
 
 def param_entries(params: Mapping[str, Any]) -> list[dict[str, str | None]]:
     """Hyperparameters in the layout of the run, registry and trial tables."""
@@ -155,6 +159,23 @@ class ModelStore:
         return entry.stage
 
 
+def load_artifacts(entries: DataFrame) -> dict[str, ChurnModel | None]:
+    """The model saved at each ``artifact_uri`` of the rows, or ``None`` where it is missing or unreadable.
+
+    Only models fitted by these jobs have one, so there are never more than were fitted.
+    """
+
+    def attempt(uri: str) -> ChurnModel | None:
+        try:
+            return ChurnModel.load(OutputFolder(entries.sparkSession, uri))
+        except Exception:
+            _log.exception("the model at %s cannot be loaded", uri)
+            return None
+
+    uris = [row.artifact_uri for row in entries.select("artifact_uri").dropna().distinct().collect()]
+    return dict(zip(uris, concurrently(entries.sparkSession, *(partial(attempt, uri) for uri in uris))))
+
+
 def _run(
     experiment: str, started_at: datetime, model_type: str, params: Mapping[str, Any], status: str
 ) -> dict[str, Any]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelwatch.functions.times import moment
 from modelwatch.operators.alerts import RESOLUTION, latest_resolutions
 from modelwatch.schemas import TABLES
 from modelwatch.storage.tables import OutputFolder
@@ -13,9 +16,10 @@ ALERTS_SCHEMA = (
     f"{TABLES['alert_log']}, resolved boolean, resolved_at timestamp_ntz, resolution_id bigint, resolved_by string"
 )
 DRIFT_REPORTS_SCHEMA = (
-    "checked_at timestamp_ntz, drifted_features array<string>, drift_share double, severity string, "
+    "checked_at timestamp_ntz, batch_id bigint, drifted_features array<string>, drift_share double, severity string, "
     "feature_count int, reference_rows bigint, current_rows bigint"
 )
+_REPORT_KEY = ("checked_at", "batch_id")
 
 
 class MonitoringStore:
@@ -28,7 +32,9 @@ class MonitoringStore:
         self.drift_reports = folder.table("drift_reports").create(DRIFT_REPORTS_SCHEMA)
 
     def add_alerts(self, alerts: DataFrame) -> None:
-        """Store, as unresolved, the alerts whose id is new."""
+        """Store, as unresolved, the alerts whose id is new. Those old enough to have expired stay out."""
+        if cutoff := self.alerts.note().get("expired_before"):
+            alerts = alerts.where(F.col("raised_at") >= moment(datetime.fromisoformat(cutoff)))
         unresolved = alerts.selectExpr(
             "*",
             "false as resolved",
@@ -38,6 +44,11 @@ class MonitoringStore:
         )
         self.alerts.insert_new(unresolved, ["alert_id"])
 
+    def expire_alerts(self, cutoff: datetime) -> None:
+        """Remove the alerts raised before the cutoff, for good."""
+        latest = max(cutoff.isoformat(), self.alerts.note().get("expired_before", ""))
+        self.alerts.delete(F.col("raised_at") < moment(cutoff), note={"expired_before": latest})
+
     def resolve_alerts(self, resolutions: DataFrame) -> None:
         """Record on each stored alert its latest resolution. Order and portions of merging do not matter."""
         requests = latest_resolutions(resolutions).select("alert_id", F.struct(*RESOLUTION).alias("request"))
@@ -49,13 +60,18 @@ class MonitoringStore:
         )
         self.alerts.upsert(changed.drop("request"), ["alert_id"])
 
-    def add_drift_report(self, summary: DataFrame, keep: int) -> None:
-        """Add a report, replacing one of the same time, and keep only the latest ``keep``."""
-        others = self.drift_reports.read().join(summary, "checked_at", "left_anti")
-        self.drift_reports.replace(others.unionByName(summary).orderBy(F.desc("checked_at")).limit(keep))
+    def add_drift_reports(self, summaries: DataFrame, keep: int) -> None:
+        """Add reports, replacing any of the same time and batch, and keep only the latest ``keep``."""
+        added, key = _latest(summaries, keep), F.struct(*_REPORT_KEY)
+        others = self.drift_reports.read().join(added.select(key.alias("added")), key == F.col("added"), "left_anti")
+        self.drift_reports.replace(_latest(others.unionByName(added), keep))
 
     def latest_drift_reports(self, count: int = 10) -> DataFrame:
-        return self.drift_reports.read().orderBy(F.desc("checked_at")).limit(count)
+        return _latest(self.drift_reports.read(), count)
 
     def clear_drift_reports(self) -> None:
         self.drift_reports.delete(F.lit(True))
+
+
+def _latest(reports: DataFrame, count: int) -> DataFrame:
+    return reports.orderBy(*map(F.desc, _REPORT_KEY)).limit(count)

@@ -67,6 +67,24 @@ def test_expiry_keeps_the_alert_at_the_cutoff_and_is_repeatable(spark, data, out
     assert sorted(column(MonitoringStore(out).alerts.read(), "alert_id")) == [2, 3]
 
 
+def test_expiry_takes_in_new_alerts_and_lasts(spark, data, out):
+    deliver(data, "alert_log", [alert(1)])
+    deliver(data, "alert_resolutions", [])
+    alerts.merge_alert_resolutions(spark, data, out.path)
+    deliver(data, "alert_log", [alert(2), alert(3, at(days=40))])
+    days = alerts.expire_old_alerts(spark, data, out.path)
+    assert sorted(days.select("kept", "removed").collect()) == [(0, 2), (1, 0)]
+    assert column(alerts.merge_alert_resolutions(spark, data, out.path), "alert_id") == [3]
+
+
+def test_the_log_shows_what_was_queued_before_a_late_alert_overtook_it(spark, data, out):
+    for arrivals in ([alert(2, at(minutes=2)), alert(3, at(minutes=3))], [alert(1)]):
+        deliver(data, "alert_log", arrivals)
+        alerts.dispatch_alerts(spark, data, out.path)
+    log = out.table("dispatch_log").read().select("alert_id", "outcome", "queued")
+    assert sorted(log.collect()) == [(1, "sent", True), (2, "rate_limited", True), (3, "rate_limited", False)]
+
+
 def test_the_export_is_plain_json_with_text_intact(spark, data, out):
     texts = {"title": "", "message": 'a "b"\\\n🙂', "metadata_json": '{"cut": ', "alert_source": None}
     deliver(data, "alert_log", [alert(1, datetime(2025, 3, 9, 2, 5), **texts)])

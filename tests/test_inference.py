@@ -7,7 +7,18 @@ import pytest
 from modelwatch.plans import inference
 from modelwatch.sources.monitoring_store import MonitoringStore
 from modelwatch.storage.tables import FILE_FORMATS
-from tests.support import assert_same_rows, at, column, customer, deliver, mapping, request, version, weights
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    customer,
+    deliver,
+    mapping,
+    request,
+    stored_records,
+    version,
+    weights,
+)
 
 
 @pytest.fixture
@@ -44,6 +55,29 @@ def test_a_rerun_stores_no_prediction_or_alert_twice(spark, waiting, out, file_f
     ]
 
 
+def test_a_rerun_answers_only_its_own_requests_by_its_own_cut_off(spark, waiting, out, tmp_path):
+    inference.batch_inference(spark, waiting, out.path)
+    for name in ("model_versions", "subscribers"):
+        deliver(tmp_path, name, stored_records(waiting, name))
+    deliver(tmp_path, "scoring_requests", [request(5, batch_id=3)])
+    assert column(inference.batch_inference(spark, str(tmp_path), out.path), "request_id") == [5]
+    assert set(column(inference.batch_inference(spark, waiting, out.path, cut_off=0.1), "prediction")) == {1}
+
+    stored = out.table("predictions").read().select("request_id", "prediction")
+    assert sorted(stored.collect()) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 0)]
+    assert mapping(out.table("batch_summaries").read(), "batch_id", "predicted_churners") == {1: 3, 2: 1, 3: 0}
+    assert set(column(out.table("batch_drift").read(), "batch_id")) == {1, 2, 3}
+
+
+def test_the_smoke_test_fails_without_requests_and_on_weights_that_are_not_numbers(spark, data):
+    deliver(data, "model_versions", [version("a", "staging", weights=weights(intercept=1.0))])
+    deliver(data, "scoring_requests", [])
+    assert inference.smoke_test_staged_model(spark, data).collect() == [("a", 0, 0, None, False)]
+    deliver(data, "model_versions", [version("b", "staging", weights=weights(intercept=math.nan))])
+    deliver(data, "scoring_requests", [request(1)])
+    assert inference.smoke_test_staged_model(spark, data).collect() == [("b", 1, 0, None, False)]
+
+
 def test_the_model_is_chosen_by_stage_or_version(spark, waiting):
     assert set(column(inference.batch_inference(spark, waiting, version="old"), "prediction")) == {1}
     assert inference.batch_inference(spark, waiting, stage="staging").isEmpty()

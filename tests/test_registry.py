@@ -1,13 +1,14 @@
 """Changing the indexed registry and reading the folder registry. The broken documents are made up."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
 
 from modelwatch.plans import registry, releases
 from modelwatch.sources.model_store import ModelStore
-from tests.support import at, column, customer, deliver, mapping, version, weights
+from tests.support import assert_as_stated, at, column, customer, deliver, mapping, stored_records, version, weights
 
 
 def issue(data, first_id, *commands):
@@ -57,6 +58,33 @@ def test_a_stop_between_log_and_registry_is_made_good(spark, data, out, monkeypa
     assert resumed.collect() == [("a", True, "archived", "staging", 1, 0)]
 
 
+def test_a_late_command_takes_its_place_in_the_order(spark, data, out):
+    deliver(data, "model_versions", [version("a", "staging", metrics={"accuracy": 0.9}), version("b", "staging")])
+    for hour, kinds in ((2, ("delete", "archive")), (1, ("promote", "promote"))):
+        usual = {"issued_at": at(hours=hour), "target_stage": "production"}
+        fields, commands = ("command_id", "model_id", "command"), zip((hour, 10 + hour), "ab", kinds)
+        deliver(data, "registry_commands", [dict(zip(fields, command)) | usual for command in commands])
+        result = registry.apply_registry_commands(spark, data, out.path)
+    assert sorted(result.collect()) == [
+        ("a", True, "production", "staging", 1, 1),
+        ("b", True, "archived", "production", 2, 0),
+    ]
+    assert mapping(ModelStore(out).registry.read(), "model_id", "metrics.accuracy") == {"a": 0.9, "b": None}
+
+
+def test_shuffled_portions_give_the_same_registry_and_cleanup_spares_nameless_models(spark, medium_data, data, out):
+    commands = stored_records(medium_data, "registry_commands")
+    random.Random(0).shuffle(commands)
+    deliver(data, "model_versions", stored_records(medium_data, "model_versions"))
+    for portion in range(3):
+        deliver(data, "registry_commands", commands[portion::3])
+        result = registry.apply_registry_commands(spark, data, out.path)
+    assert_as_stated(result, "apply_registry_commands", medium_data)
+
+    nameless = registry.cleanup_old_models(spark, data, out.path).where("model_name is null")
+    assert nameless.count() > 5 and not any(column(nameless, "deleted"))
+
+
 def test_versions_can_be_filtered(spark, data):
     versions = [version("a", "staging", trained_at=at(days=1)), version("b", "staging"), version("c", "archived")]
     deliver(data, "model_versions", versions)
