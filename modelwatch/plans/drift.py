@@ -15,7 +15,7 @@ from modelwatch.operators.alerts import raise_alerts
 from modelwatch.operators.cleaning import read_numbers, require_rows, without_copies
 from modelwatch.operators.scaling import quantile_bins
 from modelwatch.operators.statistics import quantiles, summarize
-from modelwatch.runtime import concurrently, literal_table, records_of
+from modelwatch.runtime import concurrently, literal_table, materialize, records_of
 from modelwatch.schemas import CONTINUOUS, CUSTOMER_COLUMNS, FEATURES, ID, NUMBERS
 from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.monitoring_store import DRIFT_REPORTS_SCHEMA, MonitoringStore
@@ -23,6 +23,10 @@ from modelwatch.storage.tables import OutputFolder
 
 CURRENT_FROM = datetime(2025, 3, 1)
 _TEST_RESULT = ("statistic", "p_value", "drifted")
+_HISTORY_SCHEMA = (
+    "history_position int, batch_id bigint, checked_at timestamp_ntz, drifted_features array<string>, "
+    "drift_share double, severity string"
+)
 _SPLIT_CHECK_SCHEMA = (
     "feature string, train_count bigint, test_count bigint, train_mean double, test_mean double, "
     "statistic double, p_value double, drifted boolean"
@@ -87,8 +91,77 @@ def _record_drift(verdict: dict, rules: DriftRules, out: OutputFolder) -> None:
         subject=["checked_at"],
     )
     concurrently(
-        out.spark, lambda: store.add_drift_report(summary, rules.history_length), lambda: store.add_alerts(alerts)
+        out.spark, lambda: store.add_drift_reports(summary, rules.history_length), lambda: store.add_alerts(alerts)
+    )
+
+
+def batch_drift_reports(customers: DataFrame, requests: DataFrame, rules: DriftRules) -> DataFrame:
+    """A report in the layout of the drift history for each batch of requests, dated by its latest request."""
+    distinct = without_copies(read_numbers(requests), "request_id", "batch_id", "requested_at", *FEATURES)
+    reference, requests, reference_rows = concurrently(
+        customers.sparkSession,
+        lambda: materialize(drift.feature_counts(read_numbers(customers), FEATURES)),
+        lambda: materialize(distinct),
+        customers.count,
     )
+    key, facts = ["batch_id"], {"checked_at": F.max("requested_at"), "current_rows": F.count("*")}
+    continuous = drift.continuous_features(reference, rules)
+    tests = drift.check_groups(reference, requests, key, FEATURES, continuous, rules.significance)
+    batches = requests.groupBy(key).agg(*(value.alias(name) for name, value in facts.items()))
+    both = tests.select(*key, "feature", "drifted").unionByName(batches, allowMissingColumns=True)
+    reports = drift.dataset_verdicts(both, key, len(FEATURES), rules, *(F.max(name).alias(name) for name in facts))
+    return reports.selectExpr("*", f"{len(FEATURES)} as feature_count", f"{reference_rows}L as reference_rows")
+
+
+def read_drift_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, last: int | None = None
+) -> DataFrame:
+    """The drift history kept in the output, or else in the data folder: whole or its ``last`` reports, oldest first."""
+    store = MonitoringStore(OutputFolder(spark, output or data_dir))
+    reports = store.drift_reports.read() if last is None else store.latest_drift_reports(last)
+    in_order = records_of(reports.orderBy("checked_at", "batch_id"))
+    numbered = (report | {"history_position": position} for position, report in enumerate(in_order, 1))
+    return literal_table(spark, numbered, _HISTORY_SCHEMA)
+
+
+def clear_drift_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Empty the drift history and return what it held. Written reports and raised alerts stay."""
+    held = read_drift_history(spark, data_dir, output)
+    MonitoringStore(OutputFolder(spark, output or data_dir)).clear_drift_reports()
+    return held
+
+
+def read_and_clear_drift_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    rules: DriftRules = DriftRules(continuous=CONTINUOUS),
+    recent: int = 10,
+) -> DataFrame:
+    """Rebuild the drift history from all request batches, read it, and start it anew from the last batch.
+
+    Writes the ``batch_drift_reports``. Returns three readings of the history: all that it ``kept``, the
+    ``recent`` reports, and what it holds ``after_clear``.
+    """
+    out = OutputFolder(spark, output)
+    store = MonitoringStore(out)
+    customers, requests = read_customers(spark, data_dir), read_table(spark, data_dir, "scoring_requests")
+
+    def start_history(batches: DataFrame) -> None:
+        reports = materialize(batch_drift_reports(customers, batches, rules))
+        out.table("batch_drift_reports").upsert(reports, ["batch_id"])
+        store.clear_drift_reports()
+        store.add_drift_reports(reports, rules.history_length)
+
+    def reading(name: str, last: int | None = None) -> DataFrame:
+        return read_drift_history(spark, data_dir, out.path, last=last).select(F.lit(name).alias("reading"), "*")
+
+    start_history(requests)
+    before = reading("kept").union(reading("recent", recent))
+    last_batch = [report.batch_id for report in store.latest_drift_reports(1).collect()]
+    start_history(requests.where(F.col("batch_id").isin(last_batch)))
+    return before.union(reading("after_clear"))
 
 
 def check_split_drift(
@@ -157,8 +230,22 @@ def drift_psi(spark: SparkSession, data_dir: str, *, rules: DriftRules = DriftRu
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature's distribution has moved month by month, in the feature's own units."""
-    compared = _compare_months(_customers(spark, data_dir), _requests(spark, data_dir), CONTINUOUS)
-    return compared.selectExpr("month_start", "feature", "reference_count", "current_count", "wasserstein as distance")
+    requests = without_copies(_requests(spark, data_dir), "request_id", "month_start", *CONTINUOUS)
+    reference, current = concurrently(
+        spark,
+        lambda: materialize(drift.feature_counts(_customers(spark, data_dir), CONTINUOUS)),
+        lambda: materialize(drift.feature_counts(requests, CONTINUOUS, ["month_start"])),
+    )
+    sizes = reference.where("number is not null").groupBy("feature").agg(F.sum("row_count").alias("reference_count"))
+    keys = ["month_start", "feature"]
+    return (
+        current.select(keys)
+        .distinct()
+        .join(F.broadcast(sizes), "feature", "left")
+        .join(drift.wasserstein_per_group(reference, current, ["month_start"]), keys, "left")
+        .fillna(0, ["reference_count", "current_count"])
+        .select(*keys, "reference_count", "current_count", "distance")
+    )
 
 
 def drift_target_and_prediction(

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import logging
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelwatch.config import DriftRules, PerformanceRules, PredictionRules
-from modelwatch.functions.times import day_of, now
-from modelwatch.operators import evaluation, performance
-from modelwatch.operators.alerts import raise_alerts, with_resolution_time
+from modelwatch.config import AlertRules, DriftRules, PerformanceRules, PredictionRules
+from modelwatch.functions.times import day_of, moment, now
+from modelwatch.operators import alerts, evaluation, performance
 from modelwatch.operators.cleaning import without_copies
-from modelwatch.plans.drift import monitor_data_drift
+from modelwatch.plans.alerts import dispatch
+from modelwatch.plans.drift import batch_drift_reports, monitor_data_drift
 from modelwatch.runtime import checkpoint, concurrently, literal_table, materialize
 from modelwatch.schemas import CONTINUOUS, METRICS
-from modelwatch.sources.inputs import read_table
+from modelwatch.sources.inputs import read_customers, read_table
 from modelwatch.sources.monitoring_store import MonitoringStore
+from modelwatch.sources.workspace import read_known
 from modelwatch.storage.tables import OutputFolder
 
+_DAILY_ID = "xxhash64(model_id, scored_on)"
 _STATUS_SCHEMA = (
     "drifted_features int, drift_detected boolean, total_alerts bigint, active_alerts bigint, "
     "models_increasing bigint, models_decreasing bigint"
@@ -29,17 +32,28 @@ _log = logging.getLogger(__name__)
 
 
 def monitor_model_performance(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, rules: PerformanceRules = PerformanceRules()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    rules: PerformanceRules = PerformanceRules(),
+    since: datetime | None = None,
 ) -> DataFrame:
     """Measure every model day by day, and flag readings below their floor or their recent level.
 
     Keeps one snapshot per model and day in the monitoring store, raises each alert there once, and writes
-    the readings as the JSON ``performance_report``.
+    the readings as the JSON ``performance_report``. With ``since``, the log is read from that day on only,
+    and the stored snapshots of earlier days give the recent levels.
     """
     out = OutputFolder(spark, output)
     store = MonitoringStore(out)
-    snapshots = materialize(_daily_snapshots(read_table(spark, data_dir, "prediction_log")))
-    judged = checkpoint(performance.judge_readings(performance.readings(snapshots), ["scored_on"], rules))
+    first_day = moment(datetime.combine(since or datetime.min, datetime.min.time()))
+    log = read_table(spark, data_dir, "prediction_log").where(F.col("scored_at") >= first_day)
+    snapshots = materialize(_daily_snapshots(log))
+    stored = store.metrics.read(None if since else ()).withColumn("scored_on", day_of("logged_at"))
+    earlier = stored.where(F.col("logged_at") < first_day).where(f"snapshot_id = {_DAILY_ID}")
+    judged = performance.judge_readings(performance.readings(snapshots.unionByName(earlier)), ["scored_on"], rules)
+    judged = checkpoint(judged.where(F.col("logged_at") >= first_day))
     report = judged.select(
         "model_id", "scored_on", "metric", "data_size", "reading", "breached", "baseline", "degraded"
     )
@@ -58,7 +72,7 @@ def _daily_snapshots(log: DataFrame) -> DataFrame:
     predictions = evaluation.with_known_outcome(log, day, evaluation.probability_score())
     outcomes = materialize(evaluation.count_outcomes(predictions, by, "predicted", "score"))
     return evaluation.evaluate(outcomes, by).selectExpr(
-        "xxhash64(model_id, scored_on) as snapshot_id",
+        f"{_DAILY_ID} as snapshot_id",
         *by,
         "cast(scored_on as timestamp_ntz) as logged_at",
         *METRICS,
@@ -67,7 +81,7 @@ def _daily_snapshots(log: DataFrame) -> DataFrame:
 
 
 def _degradation_alerts(judged: DataFrame) -> DataFrame:
-    return raise_alerts(
+    return alerts.raise_alerts(
         performance.reading_alerts(judged).withColumnRenamed("alert_type", "cause"),
         alert_type="MODEL_DEGRADATION",
         severity=F.col("severity"),
@@ -79,9 +93,94 @@ def _degradation_alerts(judged: DataFrame) -> DataFrame:
     )
 
 
-def metric_trends(spark: SparkSession, data_dir: str, *, readings: int = PerformanceRules.trend_readings) -> DataFrame:
-    """How each metric of each model has moved over its last snapshots."""
-    return performance.trends(performance.readings(read_table(spark, data_dir, "metric_snapshots")), readings)
+def monitor_and_dispatch_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    drift_rules: DriftRules = DriftRules(continuous=CONTINUOUS),
+    performance_rules: PerformanceRules = PerformanceRules(),
+    alert_rules: AlertRules = AlertRules(),
+) -> DataFrame:
+    """Check each request batch for drift and each scored batch for weak metrics, and send the alerts raised.
+
+    Keeps the ``batch_drift_reports`` and ``batch_snapshots``, stores each alert once and dispatches the store's
+    alerts to the outboxes. Also writes their ``alert_statistics`` and the ``batch_metric_trends``.
+    """
+    out = OutputFolder(spark, output)
+    store, reports, snapshots = MonitoringStore(out), out.table("batch_drift_reports"), out.table("batch_snapshots")
+    requests, log = (read_table(spark, data_dir, name) for name in ("scoring_requests", "prediction_log"))
+    customers = read_customers(spark, data_dir)
+    concurrently(
+        spark,
+        lambda: reports.upsert(batch_drift_reports(customers, requests, drift_rules), ["batch_id"]),
+        lambda: snapshots.upsert(_batch_snapshots(log), ["model_id", "snapshot_id"]),
+    )
+    series = performance.readings(snapshots.read())
+    judged = performance.judge_readings(series, performance.SNAPSHOT_ORDER, performance_rules)
+    raised = _batch_alerts(reports.read(), judged)
+    # A batch that has grown has a later time, so its earlier alerts are looked for in all periods.
+    store.add_alerts(materialize(raised.join(store.alerts.read(), "alert_id", "left_anti")))
+
+    stored = store.alerts.read()
+    decisions, *_ = concurrently(
+        spark,
+        lambda: dispatch(stored.select(raised.columns), out, alert_rules),
+        lambda: out.table("alert_statistics").replace(alerts.count_by_kind(stored, alerts.present_of(stored))),
+        lambda: out.table("batch_metric_trends").replace(performance.trends(series, performance_rules.trend_readings)),
+    )
+    return decisions.where("subject is not null").select("alert_type", "subject.*", "raised_at", "outcome")
+
+
+def _batch_snapshots(log: DataFrame) -> DataFrame:
+    """One snapshot per model and batch, numbered by the batch and dated by its latest prediction with an outcome."""
+    by = ["model_id", "batch_id"]
+    predictions = evaluation.with_known_outcome(log, "batch_id", "scored_at", evaluation.probability_score())
+    outcomes = predictions.groupBy(*by, "actual", "predicted", "score")
+    outcomes = materialize(outcomes.agg(F.count("*").alias("row_count"), F.max("scored_at").alias("scored_at")))
+    return (
+        evaluation.evaluate(outcomes, by)
+        .join(outcomes.groupBy(by).agg(F.max("scored_at").alias("logged_at")), by)
+        .selectExpr("batch_id as snapshot_id", "model_id", "logged_at", *METRICS, "row_count as data_size")
+    )
+
+
+def _batch_alerts(drift_reports: DataFrame, judged: DataFrame) -> DataFrame:
+    drifted = drift_reports.where("severity != 'NONE'").selectExpr(
+        "'DATA_DRIFT' as kind",
+        "batch_id",
+        "'*' as model_id",
+        "'*' as metric",
+        "'HIGH' as severity",
+        "checked_at as found_at",
+        "'Drifted features: ' || array_join(drifted_features, ', ') as finding",
+    )
+    weak = performance.reading_alerts(judged).selectExpr(
+        "'MODEL_DEGRADATION' as kind",
+        "snapshot_id as batch_id",
+        "model_id",
+        "metric",
+        "severity",
+        "logged_at as found_at",
+        "format_string('%s of %s is %.4f against %.4f', metric, model_id, reading, compared_with) as finding",
+    )
+    return alerts.raise_alerts(
+        drifted.unionByName(weak),
+        alert_type=F.col("kind"),
+        severity=F.col("severity"),
+        source=alerts.BATCH_MONITOR,
+        raised_at=F.col("found_at"),
+        title=F.format_string("%s in batch %d", "kind", "batch_id"),
+        message=F.col("finding"),
+        subject=["kind", "batch_id", "model_id", "metric", "severity"],
+    )
+
+
+def metric_trends(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, readings: int = PerformanceRules.trend_readings
+) -> DataFrame:
+    """How each metric of each model has moved over its last snapshots, those stored in the output included."""
+    return performance.trends(performance.readings(read_known(spark, data_dir, output, "metric_snapshots")), readings)
 
 
 def prediction_batch_alerts(
@@ -136,8 +235,8 @@ def _drift_status(data_dir: str, rules: DriftRules, out: OutputFolder) -> dict:
 def _alert_status(data_dir: str, out: OutputFolder) -> dict:
     logged, raised = read_table(out.spark, data_dir, "alert_log"), MonitoringStore(out).alerts.read()
     ids = logged.select("alert_id").union(raised.select("alert_id")).distinct()
-    alerts = with_resolution_time(ids, read_table(out.spark, data_dir, "alert_resolutions"))
-    return alerts.selectExpr("count(*) as total_alerts", "count_if(not resolved) as active_alerts").first().asDict()
+    known = alerts.with_resolution_time(ids, read_table(out.spark, data_dir, "alert_resolutions"))
+    return known.selectExpr("count(*) as total_alerts", "count_if(not resolved) as active_alerts").first().asDict()
 
 
 def _trend_status(snapshots: DataFrame, rules: PerformanceRules) -> dict:

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.config import ValidationRules
-from modelwatch.operators import validation
+from modelwatch.operators import integrity, validation
 from modelwatch.operators.joins import attach
 from modelwatch.runtime import concurrently, literal_table
-from modelwatch.schemas import FEATURES, NUMBERS
-from modelwatch.sources.inputs import read_extract, read_table
+from modelwatch.schemas import CATEGORIES, FEATURES, ID, NUMBERS, TARGET
+from modelwatch.sources.inputs import read_customers, read_extract, read_table
 from modelwatch.storage.tables import OutputFolder
 
+_INTEGRITY_SCHEMA = "check_name string, column_name string, affected_rows bigint, affected_share double, passed boolean"
+
 
 def validate_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, *, rules: ValidationRules = ValidationRules()
@@ -26,6 +28,39 @@ def validate_dataset(
     return literal_table(spark, map(asdict, findings), validation.FINDING_SCHEMA)
 
 
+def check_data_integrity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count the customer rows with disguised missing values, variant spellings, conflicting labels or shared ids.
+
+    Writes all checks and their findings as the ``integrity_report``.
+    """
+    customers, texts = read_customers(spark, data_dir), (*CATEGORIES, TARGET)
+    checked = {"disguised_missing": (*texts, "total_charges"), "spelling_variants": texts}
+    spellings = integrity.spelling_faults(customers, checked["disguised_missing"])
+    row_count, faults, conflicts, shared = concurrently(
+        spark,
+        customers.count,
+        lambda: {row.feature: row for row in spellings.collect()},
+        lambda: integrity.conflicting_labels(customers, FEATURES, TARGET),
+        lambda: integrity.shared_ids(customers, ID),
+    )
+    affected = {
+        (check, name): faults[name][check] if name in faults else 0 for check in checked for name in checked[check]
+    }
+    affected |= {("conflicting_labels", TARGET): conflicts, ("shared_ids", ID): shared}
+    findings = [
+        {
+            "check_name": check,
+            "column_name": name,
+            "affected_rows": rows,
+            "affected_share": rows / max(row_count, 1),
+            "passed": not rows,
+        }
+        for (check, name), rows in affected.items()
+    ]
+    OutputFolder(spark, output).document("integrity_report").write({"row_count": row_count, "checks": findings})
+    return literal_table(spark, findings, _INTEGRITY_SCHEMA)
+
+
 def quality_test_suite(
     spark: SparkSession, data_dir: str, output: str | None = None, *, tolerated: int = 0
 ) -> DataFrame:
@@ -46,7 +81,7 @@ def gate_request_batches(
     """Judge each request batch by the range and missing-value rules before it is scored.
 
     Writes ``batch_verdicts``; the rows of failing batches go to ``held_requests``, all others to
-    ``requests_to_score``.
+    ``requests_to_score``, which is what ``batch_inference`` scores when ``gated``.
     """
     out = OutputFolder(spark, output)
     requests = read_table(spark, data_dir, "scoring_requests")
