@@ -20,7 +20,7 @@ from modelwatch.functions.columns import as_column, quoted
 from modelwatch.llm.groups import join_groups, keep_winners, row_key, stacked
 from modelwatch.runtime import Store, materialize, scratch_tables
 
-DIGIT_BYTES = (256, 4096, 65536, 1048576)
+DIGIT_BYTES = (2**8, 2**12, 2**16, 2**20, 2**24)
 
 
 def collapse_spaces(text: Column | str) -> Column:
