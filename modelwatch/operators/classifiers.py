@@ -26,9 +26,10 @@ from modelwatch.storage.tables import OutputFolder
 Params = Mapping[str, Any]
 
 # Training passes over the data hundreds of times, so a task should be neither tiny nor too big to cache.
-_MIN_ROWS_PER_TASK = 1_500
+_MIN_ROWS_PER_TASK = 4_000
 _MIN_ROWS_PER_LINEAR_TASK = 25_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_COPIES_PER_LOT = 256
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -207,10 +208,10 @@ def _arranged(rows: DataFrame, row_count: int) -> DataFrame:
     return (
         rows.groupBy(rows.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_dealt", F.expr(f"explode(sequence(0L, _copies - 1, {_MIN_ROWS_PER_TASK}L))"))
+        .withColumn("_dealt", F.expr(f"explode(sequence(0L, _copies - 1, {_COPIES_PER_LOT}L))"))
         .repartition(tasks, *rows.columns, "_dealt")
         .sortWithinPartitions(rows.columns)
-        .withColumn("_copy", F.expr(f"explode(sequence(1L, least(_copies - _dealt, {_MIN_ROWS_PER_TASK})))"))
+        .withColumn("_copy", F.expr(f"explode(sequence(1L, least(_copies - _dealt, {_COPIES_PER_LOT})))"))
         .select(rows.columns)
     )
 
