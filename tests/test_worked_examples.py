@@ -2,13 +2,14 @@
 
 import json
 import math
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
+from modelwatch.config import DriftRules
 from modelwatch.plans import alerts, drift, evaluation, experiments, monitoring, quality, registry, releases
-from modelwatch.schemas import METRICS
+from modelwatch.schemas import CATEGORIES, METRICS
 from tests.support import alert, assert_same_rows, at, customer, deliver, mapping, request, version, weights
 
 
@@ -93,6 +94,8 @@ def test_rollback_goes_to_the_newest_other_model_of_the_stage(spark, data):
         ("staging", "b", "a"),
         ("staging", "c", "a"),
     ]
+    status = {row.model_id: row[1:] for row in releases.model_deployment_status(spark, data).collect()}
+    assert [status[name] for name in "adx"] == [(True, True, None), (False, False, None), (False, False, "staging")]
 
 
 def test_wasserstein_equals_the_mean_gap_between_sorted_samples(spark, data, either_path):
@@ -122,6 +125,57 @@ def test_psi_of_a_shifted_and_of_a_new_category(spark, data):
     assert found["contract"][2:] == found["tenure"][2:] == (0, "stable")
 
 
+def test_outcomes_from_the_first_of_march_are_tested_against_those_before(spark, data):
+    march = datetime(2025, 3, 1)
+    times = [march - timedelta(microseconds=1)] * 2 + [march] * 2
+    deliver(data, "prediction_log", [prediction(n, n // 2, 0, None, scored_at=time) for n, time in enumerate(times)])
+    assert_same_rows(
+        drift.drift_target_and_prediction(spark, data).collect(),
+        [("m", "actual", 2, 2, 4.0, math.erfc(math.sqrt(2)), True), ("m", "predicted", 2, 2, 0.0, 1.0, False)],
+    )
+
+
+def test_the_drift_history_keeps_the_latest_batches_and_restarts_from_the_last(spark, data, out):
+    deliver(data, "subscribers", [customer()] * 30)
+    batches = {9: {"requested_at": at(days=-1)}, 1: {}, 2: {"gender": "x"}, 3: dict.fromkeys(CATEGORIES[:3], "x")}
+    deliver(data, "scoring_requests", [request(batch, batch_id=batch, **more) for batch, more in batches.items()])
+    found = drift.read_and_clear_drift_history(spark, data, out.path, rules=DriftRules(history_length=3), recent=1)
+    last = (3, ["dependents", "gender", "partner"], "MEDIUM")
+    assert sorted(found.drop("checked_at", "drift_share").collect()) == [
+        ("after_clear", 1, *last),
+        ("kept", 1, 1, [], "NONE"),
+        ("kept", 2, 2, ["gender"], "NONE"),
+        ("kept", 3, *last),
+        ("recent", 1, *last),
+    ]
+    assert out.table("batch_drift_reports").read().count() == 4
+
+
+def test_loading_the_store_counts_each_key_once_on_its_own_day(spark, data):
+    deliver(data, "alert_log", [alert(5), alert(5), alert(7), alert(9, at(microseconds=-1))])
+    deliver(data, "metric_snapshots", [{"snapshot_id": 1, "model_id": "m", "logged_at": at()}])
+    assert sorted(alerts.load_monitoring_store(spark, data).collect()) == [
+        ("alerts", date(2025, 3, 2), 1, 9, 9),
+        ("alerts", date(2025, 3, 3), 2, 5, 7),
+        ("performance_metrics", date(2025, 3, 3), 1, 1, 1),
+    ]
+
+
+def test_of_equally_good_runs_the_latest_wins_and_of_repeated_settings_the_last(spark, data):
+    runs = {"a": (0, 0.8, 0.9), "b": (1, 0.8, math.nan), "c": (1, 0.8, 0.7), "d": (2, math.inf, 1.0)}
+    for name, (day, f1, accuracy) in runs.items():
+        run = {"run_id": name, "experiment_name": "e", "started_at": at(days=day)}
+        deliver(data, "tracking_runs", [run | {"metrics": {"f1_score": f1, "accuracy": accuracy}}])
+    assert experiments.compare_experiments(spark, data).collect() == [("e", 4, "b", 0.8, 0.0)]
+
+    params = [{"param": "C", "setting": "1"}, {"param": "C", "setting": "None"}, {"param": "Gamma", "setting": "2"}]
+    trials = enumerate([("pair", "COMPLETE"), ("pair", "FAIL"), ("single", "COMPLETE")])
+    fields = ("trial_id", "study_name", "trial_state", "score", "params")
+    deliver(data, "tuning_trials", [dict(zip(fields, (n, *trial, 0.5, params))) for n, trial in trials])
+    settings = experiments.trial_parameter_table(spark, data).select("trial_id", "inverse_strength", "gamma")
+    assert settings.collect() == [(0, "None", None)]
+
+
 def test_trends_take_the_last_ten_finite_readings(spark, data):
     series = {"long": [0.9, 0.5, *[0.6] * 9, math.nan], "level": [0.7, 0.7], "single": [0.7]}
     rows = [{"model_id": name, "logged_at": at(), "accuracy": value} for name in series for value in series[name]]
