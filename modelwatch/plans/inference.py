@@ -149,7 +149,7 @@ def smoke_test_staged_model(
     staged = newest_version(read_registry(spark, data_dir, output), model_name, "staging")
     results = records_of(staged.select("model_id"))
     for result in results:
-        sound = staged.withColumn("weights", F.when(scoring.has_sound_weights(), F.col("weights")))
+        sound = staged.where(F.isnull("weights") | scoring.has_sound_weights())
         waiting = read_table(spark, data_dir, "scoring_requests").withColumn("model_id", F.lit(result["model_id"]))
         figures = F.count("*"), F.count(as_probability("probability")), F.avg("prediction")
         requests, answered, rate = answer_requests(waiting, sound, sound).agg(*figures).first()
@@ -177,6 +177,7 @@ def answer_requests(
 ) -> DataFrame:
     """One answer per request from the version that ``scoring.route`` finds. A broken artifact fails only its own."""
     columns = "request_id", "model_id", "model_type", "outcome", "probability", "prediction"
+    versions = versions.withColumn("artifact_uri", F.when(F.isnull("weights"), F.col("artifact_uri")))
     routed = scoring.route(requests, versions, defaults)
     if versions.where("artifact_uri is not null").isEmpty():
         return without_copies(scoring.score_routed(routed, cut_off), *columns)
@@ -185,8 +186,7 @@ def answer_requests(
     queues = OutputFolder(requests.sparkSession).table("queues", partition_by="queue")
     queues.replace(routed.withColumn("queue", F.md5("artifact_uri")))
     models = {md5(uri.encode()).hexdigest(): model for uri, model in load_artifacts(queues.read()).items() if model}
-    others = queues.read(set(queues.partitions()).difference(models))
-    answers = scoring.score_routed(others.withColumn("terms", F.expr("if(queue is null, terms, null)")), cut_off)
+    answers = scoring.score_routed(queues.read(set(queues.partitions()).difference(models)), cut_off)
     for queue, model in models.items():
         scored = model.score(queues.read([queue]), cut_off).withColumn("outcome", F.lit("scored"))
         answers = answers.select(*columns).union(scored.select(*columns))

@@ -93,5 +93,7 @@ def serve_saved_models(
         runs = fit_and_log(store, "serve_saved_models", TrainingSet.prepare(examples), lacking, params)
         stand_in = look_up({run["model_type"]: run.get("artifact_uri") for run in runs}, "model_type", "string")
         store.registry.replace(store.registry.read().withColumn("artifact_uri", F.coalesce("artifact_uri", stand_in)))
-    versions = store.registry.read().withColumn("weights", F.expr("if(false, weights, null)"))
+    # Only saved models answer here, so stored weights are hidden from the routing.
+    versions = store.registry.read()
+    versions = versions.withColumn("weights", F.lit(None).cast(versions.schema["weights"].dataType))
     return answer_requests(read_table(spark, data_dir, "scoring_requests"), versions, versions)

@@ -100,16 +100,16 @@ def check_production_models(
 ) -> DataFrame:
     """Whether each production version is fit to serve: a sound artifact, known features and good enough metrics.
 
-    The ``artifact`` is ``saved`` if its model loads, ``weights`` if it has some and all are finite, ``absent``
+    The ``artifact`` is ``weights`` if it has some and all are finite, ``saved`` if its model loads, ``absent``
     if it has neither, or else ``broken``. The ``verdict`` is ``unfit`` on any fault. Without one it is
     ``healthy``, or ``unverified`` if there is no artifact to try.
     """
     serving = read_registry(spark, data_dir, output).where(matching(stage="production"))
     loadable = [uri for uri, model in load_artifacts(serving).items() if model]
     artifact = (
-        F.when(F.col("artifact_uri").isin(loadable), "saved")
-        .when(F.isnull("artifact_uri") & F.isnull("weights"), "absent")
-        .when(F.isnull("artifact_uri") & has_sound_weights(), "weights")
+        F.when(has_sound_weights(), "weights")
+        .when(F.isnull("weights") & F.col("artifact_uri").isin(loadable), "saved")
+        .when(F.isnull("weights") & F.isnull("artifact_uri"), "absent")
         .otherwise("broken")
     )
     # A saved model derives its further features itself.

@@ -39,7 +39,7 @@ def param_entries(params: Mapping[str, Any]) -> list[dict[str, str | None]]:
 
 @dataclass(frozen=True)
 class RegisteredModel:
-    """A registry entry that can score: by its saved model if it has one, else by its stored weights."""
+    """A registry entry that can score: by its stored weights if it has any, else by its saved model."""
 
     model_id: str
     stage: str
@@ -143,7 +143,7 @@ class ModelStore:
         entry = entries.select("model_id", "stage", "artifact_uri", stored_terms().alias("terms")).first()
         if entry is None:
             return None
-        saved = self.load(entry.artifact_uri) if entry.artifact_uri else None
+        saved = self.load(entry.artifact_uri) if entry.artifact_uri and entry.terms is None else None
         return RegisteredModel(entry.model_id, entry.stage, saved, entry.terms)
 
     def load(self, artifact_uri: str) -> ChurnModel:

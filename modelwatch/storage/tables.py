@@ -280,8 +280,8 @@ class Table:
         return [folder for found in chosen for folder in found]
 
     def _manifest(self) -> dict[str, Any]:
-        blank = {"file_format": "parquet", "partition_by": None, "time_column": None, "schema": None}
-        blank |= {"folders": {}, "extents": {}, "note": {}}
+        blank = {"file_format": "parquet", "partition_by": None, "time_column": self._layout.get("time_column")}
+        blank |= {"schema": None, "folders": {}, "extents": {}, "note": {}}
         return blank | (self._manifests.read() if self.exists() else self._layout)
 
 
