@@ -9,8 +9,8 @@ Training uses bounded samples. Scoring reads every token of every text where it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,8 @@ _NOISE = 0.1
 _NEGLIGIBLE_WEIGHT = 0.01
 _WINDOW_TOKENS = 16
 _EASY_WINDOW_WEIGHT = 0.01
+_STRENGTHS = [step / 20 for step in range(1, 21)]
+_WRONG_LABELS = 0.01
 
 
 @dataclass(frozen=True)
@@ -68,18 +70,22 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """Weights by sorted feature hash. Without any, it finds nothing toxic."""
+    """Weights by sorted feature hash. Without any, it finds nothing toxic.
+
+    ``strength`` is the chance that one toxic token makes its whole text toxic.
+    """
 
     keys: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     weights: np.ndarray = field(default_factory=lambda: np.empty(0))
     bias: float = -30.0
     coupling: float = 0.0
+    strength: float = 1.0
 
     def tag(self, text: Column | str) -> Column:
         """A struct of the text's ``score`` from 0 to 1 and its offending ``spans``.
 
         A span (``start``, ``end``, in code points, the end exclusive) is a run of tokens that are each more
-        likely toxic than not. The score is the chance that any suspect token is toxic. Tokens below one in ten
+        likely toxic than not. The score is the chance that any token makes the text toxic. Tokens below one in ten
         count only through the highest of them, so that a long clean text does not add up to a toxic one.
 
         A text that is null, empty or without words scores 0. Each text is scored alone and whole, so repeated
@@ -99,16 +105,12 @@ class ToxicityTagger:
     @classmethod
     def load(cls, document: Document) -> ToxicityTagger:
         saved = document.read()
-        return cls(np.array(saved["keys"], np.int64), np.array(saved["weights"]), saved["bias"], saved["coupling"])
+        return cls(**saved | {"keys": np.array(saved["keys"], np.int64), "weights": np.array(saved["weights"])})
 
     def _tag_batch(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, with_punctuation=False)
-        chances, owner = self.marginals(words), owners(words.bounds)
-        highest, all_clean, suspect = np.zeros(len(texts)), np.ones(len(texts)), chances >= _NOISE
-        np.maximum.at(highest, owner, chances)
-        np.multiply.at(all_clean, owner[suspect], 1 - chances[suspect])
-        # The last digits depend on a text's place in its batch.
-        scores = np.maximum(highest, 1 - all_clean).round(9)
+        chances = self.marginals(words)
+        scores = _text_scores(chances, words.bounds, [self.strength]).ravel()
         return pa.StructArray.from_arrays([scores, _spans(texts, words, chances > 0.5)], ["score", "spans"])
 
 
@@ -132,7 +134,7 @@ def fit_on_labels(
     texts = docs.select(F.col(quoted(id_column)).alias("id"), text_of(quoted(text_column)).alias("text"))
     with scratch_tables(docs.sparkSession) as store:
         sample = store(texts.join(F.broadcast(chosen), "id").selectExpr("text", "toxic = 1 AS toxic").distinct())
-        return fit_on_spans(label_spans(sample, store, training), training)
+        return _calibrated(fit_on_spans(label_spans(sample, store, training), training), sample)
 
 
 def fit_on_spans(examples: DataFrame, training: Training = Training()) -> ToxicityTagger:
@@ -212,6 +214,35 @@ def _find_cues(docs: DataFrame, store: Store, training: Training) -> pa.Array:
     return cues.toArrow()["key"].combine_chunks()
 
 
+def _calibrated(tagger: ToxicityTagger, docs: DataFrame) -> ToxicityTagger:
+    """The tagger with the ``strength`` under which the labels are most likely.
+
+    The more often clean texts have a suspect word, the lower it is, and the less a single one counts.
+    """
+
+    def under_each_strength(texts: pa.Array) -> pa.Array:
+        words = split_words(texts, with_punctuation=False)
+        chances = tagger.marginals(words)
+        scores = _text_scores(chances * (chances >= _NOISE), words.bounds, _STRENGTHS)
+        return lists_of(scores.ravel(), np.arange(len(texts) + 1) * len(_STRENGTHS))
+
+    scores = by_slices(under_each_strength, F.col("text"), "array<double>")
+    trials = docs.select("toxic", F.posexplode(scores).alias("choice", "score")).groupBy("choice")
+    likelihood = F.round(F.sum(F.log(F.expr("if(toxic, score, 1 - score)") + _WRONG_LABELS)), 3)
+    best = trials.agg(likelihood.alias("likelihood")).orderBy(F.desc("likelihood"), F.desc("choice")).first()
+    return replace(tagger, strength=_STRENGTHS[best.choice]) if best else tagger
+
+
+def _text_scores(chances: np.ndarray, bounds: np.ndarray, strengths: Sequence[float]) -> np.ndarray:
+    """From the tokens' marginals, a row per text with its score under each strength."""
+    owner, suspect = owners(bounds), chances >= _NOISE
+    highest, unharmed = np.zeros(len(bounds) - 1), np.ones((len(bounds) - 1, len(strengths)))
+    np.maximum.at(highest, owner, chances)
+    np.multiply.at(unharmed, owner[suspect], 1 - np.outer(chances[suspect], strengths))
+    # The last digits depend on a text's place in its batch.
+    return np.maximum(np.outer(highest, strengths), 1 - unharmed).round(9)
+
+
 def _sample_windows(examples: DataFrame, tagger: ToxicityTagger, count: int, seed: int) -> pa.Table:
     """Windows of ``words`` and ``tags``, drawn without replacement by how wrong the tagger is about them."""
 

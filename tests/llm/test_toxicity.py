@@ -74,6 +74,17 @@ def test_odd_texts(spark, tagger):
     assert table(spark, []).select(tagger.tag("text")).collect() == []
 
 
+def test_a_word_that_clean_texts_use_too_counts_for_less(spark):
+    texts = [(n, text_for(n) + f" {INSULTS[n % 4]}" * (n % 45 == 1)) for n in range(600)]
+    tagger = fit_on_labels(table(spark, texts), table(spark, [(n, int(n % 5 == 0)) for n in range(600)], LABELS))
+    docs = table(spark, [(1, "a mudpuck on toast"), (2, "a mudpuck or a fuzzgulp")])
+    once, twice = column(docs.withColumn("found", tagger.tag("text")), "found")
+    # 14 clean texts have one insult and 120 toxic ones have two. This value maximises x**14 * (1 - x**2)**120.
+    harmless = math.sqrt(14 / 254)
+    assert (once.score, twice.score) == pytest.approx((1 - harmless, 1 - harmless**2), abs=0.03)
+    assert once.spans == [(2, 9)]
+
+
 def test_a_saved_tagger_scores_alike(spark, tagger, out):
     tagger.save(out.document("tagger"))
     again = ToxicityTagger.load(out.document("tagger"))
