@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelwatch.config import read_document
 from modelwatch.operators import profiling
 from modelwatch.operators.cleaning import fill_unbilled_totals
-from modelwatch.runtime import cached, concurrently, records_of
+from modelwatch.runtime import concurrently, records_of, scratch_tables
 from modelwatch.schemas import CATEGORIES, CUSTOMER_COLUMNS, EXPORT_COLUMNS, NUMBERS, TARGET
 from modelwatch.sources import deliveries
 from modelwatch.sources.inputs import read_lines, read_table
@@ -47,12 +47,13 @@ def ingest_csv_folder(
 
 def _ingest(files: DataFrame, out: OutputFolder, file_format: str) -> DataFrame:
     cleaned = out.table("subscribers", file_format=file_format)
-    with cached(deliveries.parse_customers(files)) as lines:
-        lines_by_reason = dict(lines.groupBy("reason").count().collect())
+    with scratch_tables(out.spark) as store:
+        lines = store(deliveries.parse_customers(files))
         accepted = lines.where("reason is null").select(*CUSTOMER_COLUMNS)
         rejected = lines.where("reason is not null").drop(*CUSTOMER_COLUMNS)
-        customers, _ = concurrently(
+        lines_by_reason, customers, _ = concurrently(
             out.spark,
+            lambda: dict(lines.groupBy("reason").count().collect()),
             lambda: cleaned.replace(fill_unbilled_totals(accepted.distinct())),
             lambda: out.table("quarantine").replace(rejected),
         )

@@ -47,11 +47,8 @@ def prepare_training_data(
     }
     cleaned = labelled(customers).fillna(0.0, "total_charges")
     held_out = {"test": test_share, "validation": validation_share}
-    codes, split = concurrently(
-        spark,
-        lambda: CategoryCodes.fit(cleaned, CATEGORIES, null_as_category=CATEGORIES),
-        lambda: split_rows(cleaned, held_out, LABEL, seed=seed, drop_copies=True),
-    )
+    split = split_rows(cleaned, held_out, LABEL, seed=seed, drop_copies=True)
+    codes = CategoryCodes.fit(split, CATEGORIES, null_as_category=CATEGORIES)
     enriched = codes.encode(split).withColumns(enrichment).fillna(UNKNOWN_CODE, ["tenure_group", "charge_group"])
     prepared = splits.replace(enriched.select(ID, *FEATURES, *enrichment, LABEL, "split"))
     manifest, report, _ = concurrently(

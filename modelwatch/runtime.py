@@ -1,4 +1,4 @@
-"""What jobs need from the session: shared scratch space, size checks, caching and concurrent actions."""
+"""What jobs need from the session: shared scratch space, size checks and concurrent actions."""
 
 from __future__ import annotations
 
@@ -90,15 +90,6 @@ def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> Data
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions inside the block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def input_bytes(rows: DataFrame) -> int:
     """Size of everything that ``rows`` is computed from. Sources of unknown size count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
