@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from modelwatch.functions.columns import quoted
 from modelwatch.llm.components import connected_components
 from modelwatch.llm.groups import join_groups, keep_winners, row_key, sieve
-from modelwatch.llm.lsh_forest import Forest
+from modelwatch.llm.lsh_forest import Forest, meeting_nodes
 from modelwatch.llm.texts import (
     bounds_of,
     by_slices,
@@ -178,7 +178,7 @@ def _verify(
 
 def _routes(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """For each candidate text its neighbourhood's ``root``, its own ``part`` of that, and all parts ``visited``."""
-    meetings = store(similarity.forest.meeting_nodes(texts, store))
+    meetings = store(meeting_nodes(similarity.forest, texts, store))
     hubs = store(meetings.groupBy("node").agg(F.min("member").alias("hub"), F.count("*").alias("size")))
     spokes = join_groups(meetings, hubs, ["node"], "inner", spread_by=F.col("member")).select("member", "hub")
     rooted = connected_components(spokes, store)

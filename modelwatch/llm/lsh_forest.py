@@ -78,36 +78,38 @@ class Forest:
             labels = mix(labels ^ step) if depth <= shortest else labels << _DIGIT_BITS | mix(step) >> 64 - _DIGIT_BITS
         return labels.T.astype(np.int64)
 
-    def meeting_nodes(self, sets: DataFrame, store: Store) -> DataFrame:
-        """``node`` and ``member``: the sets to compare, from a stored table of ``member`` and ``labels``."""
-        leaves = self._leaves_with_sizes(sets, store)
-        levels = range(len(self.depths))
-        crowded = [F.count_if(F.col("sizes")[up] > self.crowd).over(Window.partitionBy("member")) for up in levels]
-        enough = [F.when(crowded[up] <= self.spare_trees(depth), up) for up, depth in enumerate(self.depths)]
-        climbed = store(leaves.withColumn("stops_at", F.coalesce(*enough)))
-
-        path = (record(level=up, node=F.xxhash64(F.lit(up), _prefix(up)), size=F.col("sizes")[up]) for up in levels)
-        visits = climbed.select("member", "stops_at", F.inline(F.array(*path))).where("size > 1")
-        roomy = F.col("size") <= self.crowd
-        deepest = visits.where((F.col("level") == 0) & (roomy | F.isnull("stops_at")))
-        # A set that climbed must meet everything below its nodes, wherever those sets stopped themselves.
-        higher = visits.where((F.col("level") > 0) & roomy)
-        opened = store(higher.where("level = stops_at").select("node"))
-        return deepest.unionByName(higher.join(opened, "node", "left_semi")).select("node", "member")
-
-    def _leaves_with_sizes(self, sets: DataFrame, store: Store) -> DataFrame:
-        """Each label that shares its shortest prefix, with the ``sizes`` of the nodes from its leaf up to there."""
-        levels = range(len(self.depths))
-        leaves = sets.select("member", F.explode("labels").alias("label")).withColumn("branch", _prefix(levels[-1]))
-        branches = store(leaves.groupBy("branch").count().where("count > 1").select("branch"))
-        leaves = store(sieve(leaves, branches, "branch").drop("branch"))
-
-        # Equal labels are counted first, so that a branch has at most 64**2 rows however many sets it holds.
-        branch = Window.partitionBy("branch")
-        sizes = F.array(*(F.sum("size").over(branch.orderBy(_prefix(up)).rangeBetween(0, 0)) for up in levels))
-        tries = leaves.groupBy("label").agg(F.count("*").alias("size")).withColumn("branch", _prefix(levels[-1]))
-        tries = store(tries.select("label", "size", sizes.alias("sizes")).where(F.element_at("sizes", -1) > 1))
-        return join_groups(leaves, tries, ["label"], "inner", spread_by=F.col("member")).drop("size")
+
+def meeting_nodes(forest: Forest, sets: DataFrame, store: Store) -> DataFrame:
+    """``node`` and ``member``: the sets to compare, from a stored table of ``member`` and ``labels``."""
+    leaves = _leaves_with_sizes(forest, sets, store)
+    levels = range(len(forest.depths))
+    crowded = [F.count_if(F.col("sizes")[up] > forest.crowd).over(Window.partitionBy("member")) for up in levels]
+    enough = [F.when(crowded[up] <= forest.spare_trees(depth), up) for up, depth in enumerate(forest.depths)]
+    climbed = store(leaves.withColumn("stops_at", F.coalesce(*enough)))
+
+    path = (record(level=up, node=F.xxhash64(F.lit(up), _prefix(up)), size=F.col("sizes")[up]) for up in levels)
+    visits = climbed.select("member", "stops_at", F.inline(F.array(*path))).where("size > 1")
+    roomy = F.col("size") <= forest.crowd
+    deepest = visits.where((F.col("level") == 0) & (roomy | F.isnull("stops_at")))
+    # A set that climbed must meet everything below its nodes, wherever those sets stopped themselves.
+    higher = visits.where((F.col("level") > 0) & roomy)
+    opened = store(higher.where("level = stops_at").select("node"))
+    return deepest.unionByName(higher.join(opened, "node", "left_semi")).select("node", "member")
+
+
+def _leaves_with_sizes(forest: Forest, sets: DataFrame, store: Store) -> DataFrame:
+    """Each label that shares its shortest prefix, with the ``sizes`` of the nodes from its leaf up to there."""
+    levels = range(len(forest.depths))
+    leaves = sets.select("member", F.explode("labels").alias("label")).withColumn("branch", _prefix(levels[-1]))
+    branches = store(leaves.groupBy("branch").count().where("count > 1").select("branch"))
+    leaves = store(sieve(leaves, branches, "branch").drop("branch"))
+
+    # Equal labels are counted first, so that a branch has at most 64**2 rows however many sets it holds.
+    branch = Window.partitionBy("branch")
+    sizes = F.array(*(F.sum("size").over(branch.orderBy(_prefix(up)).rangeBetween(0, 0)) for up in levels))
+    tries = leaves.groupBy("label").agg(F.count("*").alias("size")).withColumn("branch", _prefix(levels[-1]))
+    tries = store(tries.select("label", "size", sizes.alias("sizes")).where(F.element_at("sizes", -1) > 1))
+    return join_groups(leaves, tries, ["label"], "inner", spread_by=F.col("member")).drop("size")
 
 
 def _prefix(levels_up: int) -> Column:

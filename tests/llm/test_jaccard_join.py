@@ -9,7 +9,7 @@ import pytest
 
 from modelwatch.llm import jobs
 from modelwatch.llm.jaccard_join import Similarity, drop_near_copies, similar_pairs, similarity_classes
-from modelwatch.llm.lsh_forest import Forest
+from modelwatch.llm.lsh_forest import Forest, meeting_nodes
 from modelwatch.llm.texts import bounds_of, mix
 from modelwatch.runtime import materialize
 from tests.llm.corpus import (
@@ -66,7 +66,7 @@ def family(count, first_id, seed):
 def meeting_pairs(spark, forest, sets):
     labels = forest.labels(mix(np.concatenate(sets)), bounds_of(list(map(len, sets))))
     stored = materialize(table(spark, list(enumerate(labels.tolist())), "member long, labels array<long>"))
-    nodes = forest.meeting_nodes(stored, materialize).groupBy("node").agg({"member": "collect_set"})
+    nodes = meeting_nodes(forest, stored, materialize).groupBy("node").agg({"member": "collect_set"})
     return {pair for _, members in nodes.collect() for pair in combinations(sorted(members), 2)}
 
 

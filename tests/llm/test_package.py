@@ -11,6 +11,7 @@ from modelwatch.cli import main
 from modelwatch.llm import jobs
 from modelwatch.llm.__main__ import OFFERED
 from modelwatch.llm.bpe import BytePairCodec
+from modelwatch.llm.jaccard_join import Similarity
 from modelwatch.llm.license_scan import scan_licenses
 from modelwatch.llm.toxicity import ToxicityTagger
 from tests.llm.corpus import table
@@ -25,9 +26,9 @@ def test_the_command_line_can_fail_on_a_finding(spark, medium_data):
 
 def test_task_functions_run_without_the_package(tmp_path):
     codec = BytePairCodec.from_ranks(jobs.vocabulary_file("byte_bpe_50k.tiktoken"))
-    shipped = cloudpickle.dumps([codec.encode_batch, ToxicityTagger()._tag_batch])
+    shipped = cloudpickle.dumps([Similarity(), codec.encode_batch, ToxicityTagger()._tag_batch])
     run = "import pickle, sys, pyarrow; sys.modules['modelwatch'] = None\n"
-    run += "for function in pickle.load(sys.stdin.buffer): function(pyarrow.array(['naïve text']))"
+    run += "for function in pickle.load(sys.stdin.buffer)[1:]: function(pyarrow.array(['naïve text']))"
     subprocess.run([sys.executable, "-c", run], input=shipped, cwd=tmp_path, check=True)
 
 
