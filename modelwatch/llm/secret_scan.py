@@ -10,14 +10,10 @@ Texts are scanned where they are read: nothing is shuffled.
 from __future__ import annotations
 
 import base64
-import bz2
 import hashlib
-import io
-import lzma
 import re
 import sys
 import unicodedata
-import zlib
 from array import array
 from bisect import bisect_left, bisect_right
 from collections import defaultdict, deque
@@ -26,11 +22,11 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from modelwatch.functions.columns import as_column
+from modelwatch.llm.compressed import MAGIC, unpack
 from modelwatch.llm.texts import by_slices, text_of
 
 
@@ -74,8 +70,9 @@ def find_secrets(text: Column | str, rules: Sequence[Rule] = RULES, inflated_byt
     encodings. One inside compressed data spans all of that data. A null or empty text has no secrets, and as
     each text is scanned alone, repeated rows get the same answer and no other column matters.
 
-    Nesting may be of any depth. If a text's compressed data unpacks to more than ``inflated_bytes``, what
-    could not be read is reported as kind ``oversized``, so a decompression bomb never passes as clean.
+    Nesting may be of any depth, and damaged compressed data is read up to the damage. If a text's compressed
+    data unpacks to more than ``inflated_bytes``, what could not be read is reported as kind ``oversized``, so
+    a decompression bomb never passes as clean.
     """
 
     def scan_all(texts: pa.Array) -> pa.Array:
@@ -142,8 +139,8 @@ def scan(text: str, rules: Sequence[Rule] = RULES, inflated_bytes: int = INFLATE
         worklist.extend(_unescaped(layer))
         worklist.extend(_from_base64(layer))
         # The decoders above shorten what they read, so only decompression can close a cycle.
-        for magic in _MAGIC.finditer(layer.text.encode("latin-1", "replace") if layer.parent else b""):
-            start, (content, end) = magic.start(), _unpack(magic, inflated_bytes + 1)
+        for magic in MAGIC.finditer(layer.text.encode("latin-1", "replace") if layer.parent else b""):
+            start, (content, end) = magic.start(), unpack(magic, inflated_bytes + 1)
             if not content or (visit := (hashlib.sha256(content).digest(), layer.trace(start, end)[:2])) in seen:
                 continue
             seen.add(visit)
@@ -154,10 +151,12 @@ def scan(text: str, rules: Sequence[Rule] = RULES, inflated_bytes: int = INFLATE
     return [found[place] for place in sorted(found)]
 
 
-# Percent escapes; \u, \U and \x escapes; numeric character references; escaped quotes and slashes; full-width and
-# invisible characters, as such and as bytes of UTF-8; and the zero bytes of UTF-16.
+# Percent escapes; the plus signs that web forms write for spaces, before an escaped colon, equals sign or quote;
+# \u, \U and \x escapes; numeric character references; escaped quotes and slashes; full-width and invisible
+# characters, as such and as bytes of UTF-8; and the zero bytes of UTF-16.
 _ESCAPE = re.compile(
     r"%(?:25)*(?P<url>[0-9A-Fa-f]{2})"
+    r"|(?<!\+)(?P<spaces>\++)(?=%(?:3[ADad]|2[27]))"
     r"|\\(?P<hex>u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,6}\}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2})"
     r"|&#(?:(?P<decimal>[0-9]{1,7})|(?P<reference>[xX][0-9A-Fa-f]{1,6}));"
     r"""|(?<!\\)\\+(?P<quoted>["'/])"""
@@ -179,7 +178,7 @@ def _unescaped(layer: _Layer) -> Iterator[_Layer]:
         decoded_ends.append(decoded_ends[-1] + escape.start() - ends[-1] + len(meaning))
         starts.append(escape.start())
         ends.append(escape.end())
-        is_url.append(escape.lastgroup == "url")
+        is_url.append(escape.lastgroup in ("url", "spaces"))
         return meaning
 
     def source_of(offset: int) -> tuple[int, int]:
@@ -201,6 +200,8 @@ def _meaning(escape: re.Match) -> str:
     form, value = escape.lastgroup, escape[escape.lastgroup]
     if form == "quoted":
         return value
+    if form == "spaces":
+        return " "
     if form == "bytes":
         return value.encode("latin-1").decode()
     if form == "disguised":
@@ -238,23 +239,5 @@ def _base64_layer(layer: _Layer, digits: str, skipped: int, before: list[int], s
     return layer.child(content.decode("latin-1"), in_parent)
 
 
-# The first bytes of gzip and zlib, bzip2, xz and Zstandard data.
-_MAGIC = re.compile(rb"(\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda])|(BZh[1-9])|(\xfd7zXZ\x00)|(\x28\xb5\x2f\xfd)")
-_DECOMPRESSORS = (lambda: zlib.decompressobj(32 + zlib.MAX_WBITS), bz2.BZ2Decompressor, lzma.LZMADecompressor)
-
-
 def _unpacked_layer(layer: _Layer, content: bytes, start: int, end: int) -> _Layer:
     return layer.child(content.decode("latin-1"), lambda *_: (start, end, ["compressed"]))
-
-
-def _unpack(magic: re.Match, limit: int) -> tuple[bytes, int]:
-    """Up to ``limit`` bytes of content, none if the data is not what it seemed, and where the data ends."""
-    data = magic.string
-    packed = memoryview(data)[magic.start() :]
-    try:
-        if magic.lastindex > len(_DECOMPRESSORS):
-            return zstandard.ZstdDecompressor().stream_reader(io.BytesIO(packed)).read(limit), len(data)
-        decompressor = _DECOMPRESSORS[magic.lastindex - 1]()
-        return decompressor.decompress(packed, limit), len(data) - len(decompressor.unused_data)
-    except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        return b"", len(data)

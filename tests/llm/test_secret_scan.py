@@ -4,18 +4,21 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
 import lzma
+import random
 import re
+import zipfile
 import zlib
 from itertools import product
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
 
 from modelwatch.llm import jobs, secret_scan
 from modelwatch.llm.secret_scan import find_secrets, mask_secrets, scan
-from tests.llm.corpus import bag, stored_texts, table, with_clashing_columns
+from tests.llm.corpus import bag, prose, stored_texts, table, with_clashing_columns
 
 SECRET = "password=made-up-1"
 ACCESS_KEY = "AKIA" + "MADEUP23" * 2
@@ -89,6 +92,37 @@ def test_a_plain_secret_is_reported_once_and_harmless_encodings_not_at_all():
     assert scan(f"{ENCODERS['base64']('nothing to see here')} 100% \\U99999999 {broken} internationalisations") == []
 
 
+def test_form_encoding_writes_spaces_as_plus_signs():
+    posted = quote_plus('password = "made-up-1')
+    assert scan(posted) == [("assign", 0, len(posted), ["url"])]
+    assert scan("100%20 token+=counter") == []
+
+
+def test_zip_members_and_headerless_deflate_are_unpacked():
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as members:
+        members.writestr("readme", "nothing to see here")
+        members.writestr("conf/app.env", SECRET)
+    ((kind, start, end, encodings),) = scan(text := base64.b64encode(archive.getvalue()).decode())
+    assert (kind, encodings) == ("assign", ["base64", "compressed"]) and 0 < start < end < len(text)
+    bare = base64.b64encode(zlib.compress(SECRET.encode(), wbits=-15)).decode()
+    assert scan(bare) == [("assign", 0, len(bare), ["base64", "compressed"])]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress])
+@pytest.mark.parametrize("words", [0, 5000])
+def test_a_damaged_ending_does_not_hide_a_secret(compress, words):
+    # The damage is made up for the test.
+    damaged = bytearray(compress(" ".join([*prose(words, 1), SECRET, "and so on " * 30]).encode()))
+    damaged[-3] ^= 0xFF
+    assert [found[::3] for found in scan(base64.b64encode(damaged).decode())] == [("assign", ["base64", "compressed"])]
+
+
+def test_random_bytes_hold_no_secrets():
+    source = random.Random(0)
+    assert scan(" ".join(base64.b64encode(source.randbytes(12 + n % 90)).decode() for n in range(10_000))) == []
+
+
 def test_a_bomb_is_reported_instead_of_unpacked():
     bomb = base64.b64encode(gzip.compress(b" " * 10**6)).decode()
     assert [finding[:3] for finding in scan(bomb, inflated_bytes=10**4)] == [("oversized", 0, len(bomb))]
@@ -96,7 +130,7 @@ def test_a_bomb_is_reported_instead_of_unpacked():
 
 
 def test_data_that_unpacks_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(secret_scan, "_unpack", lambda magic, limit: (magic.string, len(magic.string)))
+    monkeypatch.setattr(secret_scan, "unpack", lambda magic, limit: (magic.string, len(magic.string)))
     assert scan(base64.b64encode(gzip.compress(b"stands in for a quine", mtime=0)).decode()) == []
 
 
