@@ -7,6 +7,11 @@ Copies (equal sequences of words) are reduced to one text first. Texts that the
 neighbourhood, which is cut into blocks of bounded size. A task compares one block with itself, or those texts
 of two blocks that meet in a node, by a matrix product over their shingles. So a text is usually shipped once,
 no pair is compared twice, and a large family of near copies is spread over many tasks.
+
+The texts of a node that exceeds a block are first compared with one central text, their pivot. Those close to
+it form a core whose pairs need no comparison: Jaccard distance obeys the triangle inequality, so two texts
+within half the allowed distance of the pivot are linked. Where only classes are wanted, a link to the pivot
+is enough. A page repeated with small changes thus costs as much as its texts, not as much as their pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from modelwatch.functions.columns import quoted
 from modelwatch.llm.components import connected_components
 from modelwatch.llm.groups import join_groups, keep_winners, row_key, sieve
 from modelwatch.llm.lsh_forest import Forest, meeting_nodes
+from modelwatch.llm.routes import BlockLimit, routes_to_partners, routes_to_pivots
 from modelwatch.llm.texts import (
     bounds_of,
     by_slices,
@@ -43,6 +49,7 @@ from modelwatch.llm.texts import (
 from modelwatch.runtime import Store, materialize, scratch_tables
 
 _COLUMNS_AT_ONCE = 4096
+_LINK_SUMMARY = "member long, root long, partners long"
 
 
 @dataclass(frozen=True)
@@ -54,6 +61,10 @@ class Similarity:
     block_texts: int = 512
     block_bytes: int = 2 * 1024**2
 
+    @property
+    def block_limit(self) -> BlockLimit:
+        return BlockLimit(self.block_texts, self.block_bytes)
+
 
 class SimilarPairs(NamedTuple):
     """``pairs`` (left_id, right_id, jaccard) of representatives, and each document's representative_id."""
@@ -71,7 +82,7 @@ def similarity_classes(
     class is everything connected by links. Its id is its smallest document id, a null counting as largest,
     and exactly one row with that id is kept. Other columns are ignored; an empty table gives an empty result.
     """
-    decisions = _decide(_keyed(docs, id_column, text_column), similarity)
+    decisions = _decide(_keyed(docs, id_column, text_column), similarity, count_links=True)
     names = F.col("key.id").alias(id_column), F.col("winner.id").alias("class_id")
     return decisions.select(*names, "n_links", "class_size", "kept")
 
@@ -80,7 +91,7 @@ def drop_near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, similarity: Similarity = Similarity()
 ) -> DataFrame:
     """The rows that ``similarity_classes`` keeps, with all their columns unchanged."""
-    decisions = _decide(_keyed(docs, id_column, text_column), similarity)
+    decisions = _decide(_keyed(docs, id_column, text_column), similarity, count_links=False)
     return keep_winners(docs, row_key(id_column, text_column), decisions)
 
 
@@ -97,7 +108,8 @@ def similar_pairs(
     id_type = docs.schema["key"].dataType["id"].dataType.simpleString()
     with scratch_tables(docs.sparkSession) as store:
         rows, texts = _distinct_texts(docs, similarity, store)
-        links = _verify(docs, texts, similarity, store, listed, f"one {id_type}, other {id_type}, jaccard double")
+        routes = routes_to_partners(_facts(texts), _meetings(texts, similarity, store), similarity.block_limit, store)
+        links = _verify(docs, store(routes), similarity, listed, f"one {id_type}, other {id_type}, jaccard double")
         ends = F.array_sort(F.array("one", "other"))
         pairs = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard")
         members = join_groups(rows, texts, ["digest"], "inner", spread_by=F.col("row"))
@@ -109,10 +121,11 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(row_key(id_column, text_column).alias("key"), text_of(quoted(text_column)).alias("text"))
 
 
-def _decide(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _decide(docs: DataFrame, similarity: Similarity, *, count_links: bool) -> DataFrame:
+    threshold = similarity.forest.threshold
     with scratch_tables(docs.sparkSession) as store:
         rows, texts = _distinct_texts(docs, similarity, store)
-        found = store(_verify(docs, texts, similarity, store, _summarised, "member long, root long, partners long"))
+        found = _find_links(docs, texts, similarity, (1 + threshold) / 2 if count_links else threshold, store)
         partners = found.groupBy("member").agg(F.sum("partners").alias("partners"))
         texts = store(
             texts.select("member", "digest", "first", F.col("size").alias("copies"))
@@ -125,9 +138,8 @@ def _decide(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "digest", "winner", "size AS class_size", "copies - 1 + coalesce(partners, 0) AS n_links", "copies AS size"
         )
         decisions = join_groups(rows, store(classed), ["digest"], "inner", spread_by=F.col("row"))
-        return materialize(
-            decisions.selectExpr("key", "winner.key AS winner", "n_links", "class_size", "winner.row = row AS kept")
-        )
+        counts = ["n_links", "class_size"] if count_links else []
+        return materialize(decisions.selectExpr("key", "winner.key AS winner", *counts, "winner.row = row AS kept"))
 
 
 def _distinct_texts(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -155,10 +167,45 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity, store: Store) -> tu
     return rows.select("key", "row", "digest"), store(texts.withColumn("member", F.monotonically_increasing_id()))
 
 
-def _verify(
-    docs: DataFrame, texts: DataFrame, similarity: Similarity, store: Store, report: Callable, schema: str
-) -> DataFrame:
-    """Compare the candidates, and ``report`` each tile's links given as row numbers and similarities."""
+def _facts(texts: DataFrame) -> DataFrame:
+    return texts.select("first.key", "member", "digest", "bytes", F.col("size").alias("copies"))
+
+
+def _meetings(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Each ``node`` with each ``member``, the smallest of them as ``hub``, and their number as ``size``."""
+    meetings = store(meeting_nodes(similarity.forest, texts, store))
+    nodes = store(meetings.groupBy("node").agg(F.min("member").alias("hub"), F.count("*").alias("size")))
+    return store(join_groups(meetings, nodes, ["node"], "inner", spread_by=F.col("member")))
+
+
+def _find_links(docs: DataFrame, texts: DataFrame, similarity: Similarity, core_from: float, store: Store) -> DataFrame:
+    """Rows of a ``member``, a ``root`` in its class and some of its ``partners``.
+
+    Texts at least ``core_from`` similar to one pivot count as each other's partners without being compared.
+    """
+
+    def close_to_pivot(tile: pa.Table, _: np.ndarray, right: np.ndarray, jaccard: np.ndarray) -> pa.Table:
+        return tile.select(["member", "root", "copies"]).take(right[jaccard >= core_from])
+
+    def links_outside(cores: DataFrame | None) -> DataFrame:
+        routes = store(routes_to_partners(facts, meetings, similarity.block_limit, store, cores))
+        return store(_verify(docs, routes, similarity, _summarised, _LINK_SUMMARY))
+
+    facts, meetings = _facts(texts), _meetings(texts, similarity, store)
+    crowds = meetings.where(F.col("size") > similarity.block_texts)
+    if crowds.isEmpty():
+        return links_outside(None)
+
+    routes = store(routes_to_pivots(facts, crowds, similarity.block_limit, store))
+    close = store(_verify(docs, routes, similarity, close_to_pivot, "member long, root long, copies long"))
+    sizes = store(close.groupBy("root").agg(F.sum("copies").alias("size")))
+    within = join_groups(close, sizes, ["root"], "inner", spread_by=F.col("member"))
+    outside = links_outside(close.selectExpr("member", "root AS core"))
+    return outside.unionByName(within.selectExpr("member", "root", "size - copies AS partners"))
+
+
+def _verify(docs: DataFrame, routes: DataFrame, similarity: Similarity, report: Callable, schema: str) -> DataFrame:
+    """Compare the texts along stored routes, and ``report`` each tile's links as row numbers and similarities."""
 
     def compare(tile: pa.Table) -> pa.Table:
         lower = tile["part"].to_numpy() == tile["lower"].to_numpy()
@@ -168,7 +215,6 @@ def _verify(
         left, right = np.nonzero(np.triu(linked, 1) if (lower == upper).all() else linked)
         return report(tile, np.flatnonzero(lower)[left], np.flatnonzero(upper)[right], jaccard[left, right])
 
-    routes = store(_routes(texts, similarity, store))
     fetched = sieve(docs, routes, "key").dropDuplicates(["key"]).join(routes, "key")
     tiles = fetched.withColumn("visited", F.explode("visited")).withColumns(
         {"lower": F.least("part", "visited"), "upper": F.greatest("part", "visited")}
@@ -176,28 +222,6 @@ def _verify(
     return tiles.groupBy("root", "lower", "upper").applyInArrow(compare, schema)
 
 
-def _routes(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """For each candidate text its neighbourhood's ``root``, its own ``part`` of that, and all parts ``visited``."""
-    meetings = store(meeting_nodes(similarity.forest, texts, store))
-    hubs = store(meetings.groupBy("node").agg(F.min("member").alias("hub"), F.count("*").alias("size")))
-    spokes = join_groups(meetings, hubs, ["node"], "inner", spread_by=F.col("member")).select("member", "hub")
-    rooted = connected_components(spokes, store)
-    rooted = rooted.unionByName(rooted.select(F.col("root").alias("member"), "root").distinct())
-    facts = texts.select("member", "digest", "bytes", "first.key", F.col("size").alias("copies"))
-    candidates = store(facts.join(rooted, "member"))
-
-    parts = F.greatest(F.count("*") / similarity.block_texts, F.sum("bytes") / similarity.block_bytes)
-    sizes = store(candidates.groupBy("root").agg(F.count("*").alias("size"), F.ceil(parts).alias("parts")))
-    blocks = join_groups(candidates, sizes, ["root"], "inner", spread_by=F.col("member"))
-    blocks = store(blocks.withColumn("part", F.pmod(F.xxhash64("digest"), "parts")))
-
-    scattered = meetings.join(blocks.where("parts > 1").select("member", "part"), "member")
-    encounters = scattered.drop("part").join(scattered.select("node", "part").distinct(), "node")
-    visits = encounters.groupBy("member").agg(F.collect_set("part").alias("visited"))
-    visited = F.coalesce("visited", F.array("part")).alias("visited")
-    return blocks.join(visits, "member", "left").select("key", "member", "copies", "root", "part", visited)
-
-
 def _shingles(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The vocabulary, all word codes with -1 filling up short texts, the shingles' starts, and their bounds."""
     words = split_words(texts, with_punctuation=True)

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from modelwatch.llm import jobs
+from modelwatch.llm import jaccard_join, jobs
 from modelwatch.llm.jaccard_join import Similarity, drop_near_copies, similar_pairs, similarity_classes
 from modelwatch.llm.lsh_forest import Forest, meeting_nodes
 from modelwatch.llm.texts import bounds_of, mix
@@ -63,6 +63,24 @@ def family(count, first_id, seed):
     return [(first_id + number, " ".join(words)) for number, words in enumerate(variants)]
 
 
+def stamped(count, first_id, seed, stamp_words):
+    page = prose(104, seed)
+    return [(first_id + n, " ".join(page + prose(stamp_words, f"{seed} {n}"))) for n in range(count)]
+
+
+@pytest.fixture
+def shipped(monkeypatch):
+    """For each verification, how many texts were sent to its tiles."""
+    counts, verify = [], jaccard_join._verify
+
+    def counting(docs, routes, *rest):
+        counts.append(routes.selectExpr("explode(visited)").count())
+        return verify(docs, routes, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
 def meeting_pairs(spark, forest, sets):
     labels = forest.labels(mix(np.concatenate(sets)), bounds_of(list(map(len, sets))))
     stored = materialize(table(spark, list(enumerate(labels.tolist())), "member long, labels array<long>"))
@@ -82,6 +100,22 @@ def test_crowds_chains_and_copies_spread_over_small_blocks(spark, distributed):
     assert bag(similarity_classes(table(spark, rows), similarity=similarity)) == expected_classes(rows)
 
 
+def test_tight_families_are_counted_without_comparing_their_pairs(spark, shipped):
+    rows = stamped(150, 0, "one", 2) + stamped(100, 1000, "other", 3)
+    found = similarity_classes(table(spark, rows + rows[:9]), similarity=Similarity(block_texts=10))
+    assert bag(found) == expected_classes(rows + rows[:9])
+    assert sum(shipped) < 1.2 * len(rows)
+
+
+def test_texts_linked_only_through_their_pivot_form_one_class_without_links_among_them(spark, shipped):
+    # Each has 100 of its 115 shingles from the bare page, and shares 100 of 130 with any other.
+    rows = stamped(120, 0, "page", 15) + stamped(1, 500, "page", 0)
+    similarity = Similarity(block_texts=10)
+    assert bag(drop_near_copies(table(spark, rows), similarity=similarity)) == Counter(rows[:1])
+    assert sum(shipped) < 1.2 * len(rows)
+    assert bag(similarity_classes(table(spark, rows), similarity=similarity)) == expected_classes(rows)
+
+
 def test_pairs_join_representatives_with_their_exact_similarity(spark):
     rows = family(25, 0, 6)
     first = {text: doc_id for doc_id, text in reversed(rows)}
