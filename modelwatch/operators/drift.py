@@ -22,13 +22,15 @@ from modelwatch.operators.cleaning import columns_of_type, common_columns
 from modelwatch.operators.joins import attach
 from modelwatch.operators.ordering import accumulate
 from modelwatch.operators.statistics import VALUE, Summary, is_present, sketch_two_samples, value_counts
-from modelwatch.runtime import materialize
+from modelwatch.runtime import is_small, materialize
 from modelwatch.schemas import ID, LABEL, TARGET
 
 SMALLEST_P_VALUE = 1e-6
 SMALLEST_PSI_SHARE = 1e-4
 NO_FEATURES = (ID, TARGET, LABEL, "prediction")
 
+_PAGE_VALUES = 256
+
 # Pearson's statistic for two sides. Values that only the reference has add up to the last term, so the
 # cells may leave them out.
 _CHI_SQUARE = """
@@ -164,53 +166,82 @@ def check_groups(
     features: Sequence[str],
     continuous: Sequence[str],
     significance: float,
+    pages: DataFrame | None = None,
 ) -> DataFrame:
     """Test every group of the current rows against one reference, without repeating it per group.
 
     Both statistics can be read off the values that a group has itself, so the work grows with the two
-    tables rather than with their product. A feature without values in a group gets no row.
+    tables rather than with their product. A feature without values in a group gets no row. Whoever tests
+    against the same reference again and again passes its ``sorted_pages``, so that it is sorted only once.
     """
-    discrete = [name for name in features if name not in continuous]
-    statistics = (
-        measure(
-            reference_counts.where(is_present() & F.col("feature").isin(*names)),
-            feature_counts(current, names, by).where(is_present()),
-            by,
-        )
-        for measure, names in ((_ks_per_group, continuous), (_chi2_per_group, discrete))
-        if names
-    )
+    discrete, statistics = [name for name in features if name not in continuous], []
+    if continuous:
+        pages = sorted_pages(reference_counts, continuous) if pages is None else pages
+        statistics.append(_ks_per_group(pages, feature_counts(current, continuous, by).where(is_present()), by))
+    if discrete:
+        reference = reference_counts.where(is_present() & F.col("feature").isin(*discrete))
+        statistics.append(_chi2_per_group(reference, feature_counts(current, discrete, by).where(is_present()), by))
     return with_verdict(reduce(DataFrame.unionByName, statistics), F.col("feature").isin(*continuous), significance)
 
 
-def _ks_per_group(reference: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The largest gap lies at one of the group's own values or just below it."""
-    both = reference.selectExpr("feature", "number", "row_count as reference").unionByName(
-        current.selectExpr(*by, "feature", "number", "row_count as current"), allowMissingColumns=True
-    )
-    # Among equal values the reference's row comes first, so each current row sees it as the last one before.
-    located = accumulate(
-        both,
+def sorted_pages(counts: DataFrame, features: Sequence[str], page_values: int = _PAGE_VALUES) -> DataFrame:
+    """The features' numbers in order, stored ``page_values`` to a row.
+
+    A ``page`` is named by its feature and first number. It has its ``cells`` (number, row_count), the rows
+    ``below`` it and the feature's ``reference_count``.
+    """
+    ranked = accumulate(
+        counts.where(F.isnotnull("number") & F.col("feature").isin(*features)),
         ["feature"],
-        ["number", F.asc_nulls_last("reference"), *by],
-        sum_before={"reference_through": "reference"},
-        max_before={"nearest": F.expr("if(reference is null, null, struct(number, reference))")},
-        totals={"reference_count": "reference"},
-    ).where("current is not null")
+        ["number"],
+        sum_before={"place": F.lit(1), "below": "row_count"},
+        totals={"reference_count": "row_count"},
+    )
+    pages = ranked.groupBy("feature", "reference_count", F.expr(f"place div {page_values}")).agg(
+        F.struct("feature", F.min("number").alias("number")).alias("page"),
+        F.min("below").alias("below"),
+        F.collect_list(F.struct("number", "row_count")).alias("cells"),
+    )
+    return materialize(pages.select("page", "cells", "below", "reference_count"))
+
+
+def _ks_per_group(pages: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The largest gap lies at one of the group's own values or just below it."""
     keys = [*by, "feature"]
     ranked = accumulate(
-        located, keys, ["number"], sum_before={"current_below": "current"}, totals={"current_count": "current"}
+        _with_reference_ranks(current.selectExpr(*keys, "number", "row_count as current"), pages, by),
+        keys,
+        ["number"],
+        sum_before={"current_below": "current"},
+        totals={"current_count": "current"},
     )
-    gap = "abs(({}) / reference_count - ({}) / current_count)".format
-    at_value = gap("reference_through", "current_below + current")
-    just_below = gap("reference_through - if(nearest.number = number, nearest.reference, 0)", "current_below")
+    one_per_feature = pages.select("page.feature", "reference_count").distinct()
+    gap = "abs({} / reference_count - ({}) / current_count)".format
+    at_value, just_below = gap("reference_through", "current_below + current"), gap("reference_below", "current_below")
     return (
-        ranked.groupBy(*keys, "reference_count", "current_count")
+        ranked.join(F.broadcast(one_per_feature), "feature", "left")
+        .groupBy(*keys, "reference_count", "current_count")
         .agg(F.expr(f"max(greatest({at_value}, {just_below})) as ks"))
         .selectExpr("*", "double(null) as chi2", "bigint(null) as degrees")
     )
 
 
+def _with_reference_ranks(values: DataFrame, pages: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add how many reference rows lie below each number, and up to it.
+
+    Only the pages' first numbers are sorted among the values, and only the pages that these fall into are joined.
+    """
+    both = values.unionByName(pages.selectExpr("page.*", "page as opens"), allowMissingColumns=True)
+    located = accumulate(both, ["feature"], ["number", F.isnull("opens"), *by], max_before={"page": "opens"})
+    located = located.where("opens is null")
+    if not is_small(pages):
+        located = materialize(located)
+        pages = attach(pages, located.select("page").distinct(), "page", "left_semi")
+    rows = "coalesce(aggregate(cells, below, (total, cell) -> total + if(cell.number {} number, cell.row_count, 0)), 0)"
+    ranks = f"{rows.format('<')} as reference_below", f"{rows.format('<=')} as reference_through"
+    return attach(located, pages, "page").selectExpr(*values.columns, *ranks)
+
+
 def _chi2_per_group(reference: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
     cell = F.struct("feature", *VALUE).alias("cell")
     keys = [*by, "feature"]

@@ -1,6 +1,7 @@
 """Drift and performance monitoring, and what they keep in the monitoring store."""
 
 import numpy as np
+import pytest
 
 from modelwatch.config import DriftRules, PerformanceRules
 from modelwatch.operators import drift, performance
@@ -57,6 +58,18 @@ def test_many_groups_against_one_reference_equal_one_test_each(spark, either_pat
     assert_same_rows(together.select("group", "feature", "statistic", "p_value").collect(), apart)
 
 
+def test_a_reference_sorted_once_serves_values_below_within_and_beyond_its_pages(spark, either_path):
+    known = np.array([2, 2, 4, 6, 8, 8, 8, 10, 12, 14])
+    counts = drift.feature_counts(sample(spark, x=known, unknown=[None] * 10), ["x", "unknown"])
+    pages = drift.sorted_pages(counts, ["x", "unknown"], page_values=3)
+    assert sorted(column(pages.select("page.number"), "number")) == [2, 8, 14]
+
+    current = sample(spark, group=range(16), x=range(16), unknown=range(16))
+    tests = drift.check_groups(counts.limit(0), current, ["group"], ["x", "unknown"], ["x", "unknown"], 0.05, pages)
+    expected = {value: max(np.mean(known < value), np.mean(known > value)) for value in range(16)}
+    assert mapping(tests.where("statistic is not null"), "group", "statistic") == pytest.approx(expected)
+
+
 def test_mean_shift_limits(spark):
     reference = {"x": Summary(2, 0, 0.0, 0.5**0.5, -1, 1), "flat": Summary(2, 0, 0.0, 0.0, 0, 0)}
     current = sample(spark, batch=[1, 2, 3], x=[2.0, 2.5, -3.0], flat=[9] * 3)
