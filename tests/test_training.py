@@ -241,6 +241,15 @@ def test_kinds_of_model_are_ranked_by_their_best_trial_and_a_failing_one_last(sp
     assert len(set(column(experiments.trial_running_best(spark, data, out.path), "trial_id"))) == 2
 
 
+def test_kinds_of_model_can_be_ranked_by_cross_validation(spark, small_data, out):
+    kinds = ["unknown", "logistic_regression"]
+    ranking = tuning.tune_model_types(spark, small_data, out.path, model_types=kinds, trials=1, folds=2)
+    best, failed = ranking.orderBy("study_rank").collect()
+    (scores,) = column((out / "cross_validated/logistic_regression").table("trials").read(), "fold_scores")
+    assert len(scores) == 2 and best.best_score == pytest.approx(np.mean(scores))
+    assert (failed.study_name, failed.best_score) == ("churn_unknown_cross_validated", None)
+
+
 def test_stages_are_redone_only_when_out_of_date(spark, small_data, data, out, monkeypatch):
     deliver(data, "subscribers", stored_records(small_data, "subscribers"))
     trees, logistic = Build(params={"n_estimators": 2}), Build(model_type="logistic_regression")
