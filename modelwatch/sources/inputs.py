@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from modelwatch.config import StreamSettings
 from modelwatch.operators.cleaning import require_columns, standard_names
 from modelwatch.operators.joins import attach
-from modelwatch.runtime import materialize
+from modelwatch.runtime import literal_table, materialize
 from modelwatch.schemas import CUSTOMER_COLUMNS, TABLES
 from modelwatch.storage import files
 from modelwatch.storage.tables import Table
@@ -93,6 +93,7 @@ def read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame
     """One row per ``line`` of the matching files below ``folder``, with its ``file_path`` and ``index`` from 0.
 
     A large file is read in blocks by many tasks. Only the blocks' line counts are shuffled to number the lines.
+    A file without bytes has one empty line.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"input folder not found: {folder}")
@@ -106,9 +107,18 @@ def read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame
     )
     blocks = lines.groupBy("block").agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("block.file_path").orderBy("block.file_block_start"))
-    path = _from_folder_on(spark, folder, F.expr("url_decode(replace(block.file_path, '+', '%2B'))"))
+    path = _from_folder_on(spark, folder, _path_of("block.file_path"))
     shifts = blocks.select("block", path, (lines_so_far - F.col("last_row") - 1).alias("shift"))
-    return attach(lines, shifts, "block").selectExpr("file_path", "row + shift as index", "line")
+    numbered = attach(lines, shifts, "block").selectExpr("file_path", "row + shift as index", "line")
+
+    # Spark's readers pass over empty files; only its listing has them.
+    listed = literal_table(spark, ({"uri": uri} for uri in found.inputFiles()), "uri string")
+    unread = listed.select(_from_folder_on(spark, folder, _path_of("uri"))).join(shifts, "file_path", "left_anti")
+    return numbered.unionByName(unread.selectExpr("file_path", "0L as index", "'' as line"))
+
+
+def _path_of(uri: str) -> Column:
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
 def _from_folder_on(spark: SparkSession, folder: str, path: Column) -> Column:

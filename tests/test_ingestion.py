@@ -122,7 +122,7 @@ def test_files_on_disk_are_ingested_alike(spark, data, out):
 
 def test_a_large_file_is_read_by_many_tasks_with_the_same_quarantine(spark, data, out):
     more = FILES["good"].removeprefix(HEADER).replace("\n", "\r\n")
-    texts = {name: text for name, text in FILES.items() if text} | {"large 50%+": "\r\n\n" + FILES["good"] + more * 60}
+    texts = FILES | {"void 0%+": "", "large 50%+": "\r\n\n" + FILES["good"] + more * 60}
     for name, text in texts.items():
         Path(data, f"{name}.csv").write_bytes(text.encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
