@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from modelwatch.llm.bpe import ID_BYTES, BytePairCodec
 from modelwatch.llm.exact_dedup import collapse_spaces, mark_copies
 from modelwatch.llm.jaccard_join import Similarity, similarity_classes
-from modelwatch.llm.line_dedup import MIN_CHARS, drop_repeated_lines
+from modelwatch.llm.line_dedup import drop_repeated_lines
 from modelwatch.llm.packing import SEQUENCE_LENGTH, cut_pieces, pack_pieces
 from modelwatch.llm.secret_scan import RULES, find_secrets
 from modelwatch.llm.sharding import write_shards
@@ -106,10 +106,8 @@ def find_near_copies(spark: SparkSession, data_dir: str, *, similarity: Similari
     return similarity_classes(read_input(spark, data_dir), similarity=similarity)
 
 
-def remove_repeated_lines(
-    spark: SparkSession, data_dir: str, *, min_chars: int = MIN_CHARS, min_lines: int = 1
-) -> DataFrame:
-    """Return every document's text without the runs of lines that occur earlier in the corpus."""
+def remove_repeated_lines(spark: SparkSession, data_dir: str, *, min_chars: int = 0, min_lines: int = 1) -> DataFrame:
+    """Return every document's text without the runs of lines that hold a word and occur earlier in the corpus."""
     docs = read_input(spark, data_dir).select("doc_id", "text")
     return drop_repeated_lines(docs, min_chars=min_chars, min_lines=min_lines)
 

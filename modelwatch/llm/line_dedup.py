@@ -19,7 +19,7 @@ from modelwatch.operators.joins import attach
 from modelwatch.operators.ordering import accumulate
 from modelwatch.runtime import materialize, scratch_tables
 
-MIN_CHARS = 50
+_WORD_CHARACTER = r"[\p{L}\p{N}]"
 
 
 def drop_repeated_lines(
@@ -27,16 +27,17 @@ def drop_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     *,
-    min_chars: int = MIN_CHARS,
+    min_chars: int = 0,
     min_lines: int = 1,
     scan_entries: int = SCAN_ENTRIES,
 ) -> DataFrame:
     """Every row with its text cleaned, the number of ``removed_lines`` and the ``repeated_runs`` behind them.
 
-    Lines end at a line feed and compare exactly. A run of at least ``min_lines`` lines and ``min_chars``
-    characters (the line feeds between them included) is deleted if it also starts earlier: in the same
-    document or in one with a smaller id, a null counting as largest. Different texts under one id are ordered
-    by their hashes. Rows with the same id and text are one document, and all get its result.
+    Lines end at a line feed and compare exactly. A run that holds a letter or digit, however short, is deleted
+    if it also starts earlier: in the same document or in one with a smaller id, a null counting as largest.
+    Different texts under one id are ordered by their hashes. Rows with the same id and text are one document,
+    and all get its result. To spare short runs, ask for ``min_lines`` lines or ``min_chars`` characters (the
+    line feeds between them included).
 
     The runs are maximal, may overlap, and are given as (``start``, ``end``) line numbers from 0, the end
     exclusive. Runs and texts may be of any length. A null text stays null, and a text that loses all its lines
@@ -76,9 +77,10 @@ def _maximal_runs(docs: DataFrame, scan_entries: int) -> DataFrame:
 
 
 def _counts(run: Column, min_chars: int, min_lines: int) -> Column:
+    has_word = F.exists(F.slice("lines", run.start + 1, run.end - run.start), lambda line: line.rlike(_WORD_CHARACTER))
     # Every line after the first adds a line feed, so that many lines decide the matter.
     deciding = F.slice("lines", run.start + 1, F.least(run.end - run.start, F.lit(min_chars + 1)))
-    return (run.end - run.start >= min_lines) & (F.length(F.array_join(deciding, "\n")) >= min_chars)
+    return (run.end - run.start >= min_lines) & (F.length(F.array_join(deciding, "\n")) >= min_chars) & has_word
 
 
 def _lines_between_runs() -> Column:

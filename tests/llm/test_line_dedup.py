@@ -23,11 +23,12 @@ def earlier_matches(sequences):
     return lengths
 
 
-def cleaned(rows, min_chars, min_lines=1):
+def cleaned(rows, min_chars=0, min_lines=1):
     rows = sorted(rows)
     docs, gone = [text.split("\n") for _, text in rows], set()
     for (number, start), length in earlier_matches(docs).items():
-        if length >= min_lines and len("\n".join(docs[number][start : start + length])) >= min_chars:
+        run = "\n".join(docs[number][start : start + length])
+        if length >= min_lines and len(run) >= min_chars and any(map(str.isalnum, run)):
             gone.update((number, line) for line in range(start, start + length))
     kept = [[line for place, line in enumerate(doc) if (number, place) not in gone] for number, doc in enumerate(docs)]
     return Counter((row[0], "\n".join(lines), len(doc) - len(lines)) for row, doc, lines in zip(rows, docs, kept))
@@ -78,6 +79,14 @@ def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(table(spark, [])).collect() == []
 
 
+def test_the_job_deletes_short_footers_and_spares_runs_without_a_word(spark, data):
+    footers, rule = ["Thanks for reading.", "完", "7"], "-" * 60
+    rows = [(n, f"top {n}\n{footers[n % 3]}\nmiddle {n}\n\n{rule}\n}}\nend {n}") for n in range(30)]
+    table(spark, rows).write.parquet(f"{data}/documents.parquet")
+    later = {n: f"top {n}\nmiddle {n}\n\n{rule}\n}}\nend {n}" for n in range(3, 30)}
+    assert mapping(jobs.remove_repeated_lines(spark, data), "doc_id", "text") == dict(rows[:3]) | later
+
+
 def test_the_job_matches_brute_force(spark, small_data):
     result = jobs.remove_repeated_lines(spark, small_data)
-    assert bag(result, "doc_id", "text", "removed_lines") == cleaned(stored_texts(small_data), 50)
+    assert bag(result, "doc_id", "text", "removed_lines") == cleaned(stored_texts(small_data))
