@@ -7,13 +7,16 @@ directory's ancestors to those directories.
 
 A term's rarity is taken among the templates, which are what is searched. A file's result therefore does not
 depend on the rest of the corpus, and a licence does not fade by being popular.
+
+A prefix filter on the templates' weights passes over the passages that cannot reach the cosine asked for. The
+result is the same as if every passage were scored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelwatch.functions.columns import constant, quoted
@@ -26,9 +29,11 @@ MIN_COSINE = 0.6
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[sc]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
-_LEGAL_WORDS = "(?i)licen[sc]|copyright|rights reserved|public domain"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?)++"
 _WORD = r"\p{N}++(?:\.\p{N}++)?|[\p{L}\p{N}]++"
+_WORDS = f"regexp_extract_all(lower(text), r'{_WORD}', 0)"
+_TERMS = "words || array_compact(transform(words, (word, at) -> word || ' ' || get(words, at + 1)))"
+_FUNCTION_WORDS = "a an and are as at be by for from if in is it not of on or than that the this to was with".split()
 
 
 def scan_licenses(
@@ -42,7 +47,7 @@ def scan_licenses(
     """Every row without its text, and with ``license``, ``cosine``, ``origin`` and ``license_path``.
 
     Paths are divided by slashes; begin them with the repository's name to keep trees apart. A notice is a line,
-    paragraph or comment block with a legal word, anywhere in a text of any length. Of the notices that reach
+    paragraph or comment block anywhere in a text of any length, or a whole licence file. Of the notices that reach
     ``min_cosine``, the one that matches the most wording decides, and on a tie the identifier that sorts last.
 
     ``origin`` is ``license_file``, ``header`` or ``inherited``; all four columns are null if nothing applies.
@@ -54,17 +59,18 @@ def scan_licenses(
     is_license = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
     kept = files.drop(text_column, "license", "cosine", "origin", "license_path").columns
     with scratch_tables(files.sparkSession) as store:
+        weights = store(_template_weights(files.sparkSession, templates))
         listed = files.select(
             F.monotonically_increasing_id().alias("file"),
             F.struct(*map(quoted, kept)).alias("row"),
             F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/").alias("directory"),
             is_license.alias("is_license"),
-            _notices(F.col(quoted(text_column)), is_license).alias("notices"),
+            F.col(quoted(text_column)).alias("text"),
         )
-        listed = store(listed)
+        listed = store(_with_notices(listed, _key_terms(weights, min_cosine)))
         unmatched = F.expr(f"struct(0D AS evidence, '{UNRECOGNISED}' AS license, double(null) AS cosine)")
         own = F.coalesce("own", F.when(F.col("is_license"), unmatched)).withField("path", F.col("row")[path_column])
-        judged = listed.drop("notices").join(_best_matches(listed, templates, min_cosine, store), "file", "left")
+        judged = listed.drop("notices").join(_best_matches(listed, weights, len(templates), min_cosine), "file", "left")
         judged = store(judged.withColumn("own", own))
 
         resolved = join_groups(judged, _inheritance(judged, store), ["directory"], "inner", spread_by=F.col("file"))
@@ -76,35 +82,63 @@ def scan_licenses(
         return materialize(resolved.select("row.*", *columns, found.path.alias("license_path")))
 
 
-def _notices(text: Column, is_license: Column) -> Column:
-    """The passages to compare: the whole of a licence file, and any line, paragraph or comment with a legal word."""
-    comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
-    passages = F.concat(F.split(text, r"\R"), F.split(text, r"\n\s*\n"), comments, F.array(F.when(is_license, text)))
-    return F.when(text.rlike(_LEGAL_WORDS), F.array_distinct(F.filter(passages, lambda each: each.rlike(_LEGAL_WORDS))))
-
-
 def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per key and term of its ``text``, with the damped frequency ``tf``."""
-    words = texts.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
-    terms = F.expr("explode(words || array_compact(transform(words, (word, at) -> word || ' ' || get(words, at + 1))))")
-    return words.select(*keys, terms.alias("term")).groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms = texts.selectExpr(*keys, f"{_WORDS} AS words").selectExpr(*keys, f"explode({_TERMS}) AS term")
+    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_matches(files: DataFrame, templates: Sequence[Template], min_cosine: float, store: Store) -> DataFrame:
-    """``file`` and its ``own`` licence. A notice is scored once, however many files carry it."""
+def _rarity(templates_with_term: Column, template_count: int) -> Column:
+    return 1 + F.log((1 + template_count) / (1 + templates_with_term))
 
-    def rarity(templates_with_term: Column) -> Column:
-        return 1 + F.log((1 + len(templates)) / (1 + templates_with_term))
 
+def _template_weights(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """A row per ``template`` and ``term``, with its ``idf``, its ``weight`` and the ``length`` of the vector."""
     listing = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]
     listing = F.inline(constant(listing, "array<struct<template int, license string, text string>>"))
-    postings = store(
-        _term_frequencies(files.sparkSession.range(1, numPartitions=1).select(listing), ["template", "license"])
-        .withColumn("idf", rarity(F.count("*").over(Window.partitionBy("term"))))
+    return (
+        _term_frequencies(spark.range(1, numPartitions=1).select(listing), ["template", "license"])
+        .withColumn("idf", _rarity(F.count("*").over(Window.partitionBy("term")), len(templates)))
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .withColumn("length", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template"))))
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "length", "weight")).alias("postings"))
+    )
+
+
+def _key_terms(weights: DataFrame, min_cosine: float) -> list[str]:
+    """Terms of which a passage must hold at least one to reach ``min_cosine`` with any template.
+
+    A cosine is at most the share of the template's length that lies in the common terms. Each template can thus
+    spare terms while their share stays below the limit. Any order gives the same results; sparing function words
+    and then short ones leaves the fewest passages to score.
+    """
+    words = F.split("term", " ")
+    longest = F.array_max(F.transform(words, lambda word: F.when(~word.isin(_FUNCTION_WORDS), F.length(word))))
+    so_far = Window.partitionBy("template").orderBy(longest.asc_nulls_first(), F.length("term"), "term")
+    share = F.sqrt(F.sum(F.col("weight") ** 2).over(so_far)) / F.col("length")
+    # Cosines are rounded to nine places before they meet the limit.
+    needed = weights.withColumn("share", share).where(F.col("share") >= min_cosine - 1e-9)
+    return sorted({row.term for row in needed.select("term").collect()})
+
+
+def _with_notices(files: DataFrame, key_terms: Sequence[str]) -> DataFrame:
+    """Replace ``text`` by the ``notices`` that hold a key term. A text without one has no such passage either."""
+    # Terms hold no quotes and are never empty.
+    listed = "', '".join(key_terms)
+    has_key_term = f"exists(array({_WORDS}), words -> exists({_TERMS}, term -> term IN ('{listed}')))"
+    comments = F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0)
+    whole = F.array(F.when(F.col("is_license"), F.col("text")))
+    passages = F.concat(F.split("text", r"\R"), F.split("text", r"\n\s*\n"), comments, whole)
+    return (
+        files.withColumn("notices", F.when(F.expr(has_key_term), passages))
+        .drop("text")
+        .withColumn("notices", F.expr(f"array_distinct(filter(notices, text -> {has_key_term}))"))
+    )
+
+
+def _best_matches(files: DataFrame, weights: DataFrame, template_count: int, min_cosine: float) -> DataFrame:
+    """``file`` and its ``own`` licence. A notice is scored once, however many files carry it."""
+    postings = weights.groupBy("term", "idf").agg(
+        F.collect_list(F.struct("template", "license", "length", "weight")).alias("postings")
     )
 
     # The notices are shuffled once, as texts. Every later grouping is within a notice, so its terms stay put.
@@ -113,7 +147,7 @@ def _best_matches(files: DataFrame, templates: Sequence[Template], min_cosine: f
     closest = (
         _term_frequencies(notices.dropDuplicates(["notice"]), ["notice"])
         .join(F.broadcast(postings), "term", "left")
-        .withColumn("own_weight", F.col("tf") * F.coalesce("idf", rarity(F.lit(0))))
+        .withColumn("own_weight", F.col("tf") * F.coalesce("idf", _rarity(F.lit(0), template_count)))
         .groupBy("notice")
         .agg(F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("norm"), matching)
         .select("notice", "norm", F.inline("matching"))

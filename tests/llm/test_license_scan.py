@@ -1,15 +1,17 @@
 """The licence scan on a made-up tree of files, and its cosines against plain Python."""
 
 import math
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from modelwatch.llm import license_templates as wording
 from modelwatch.llm.license_scan import scan_licenses
 from modelwatch.llm.license_templates import TEMPLATES, Template
-from tests.llm.corpus import assert_clashing_columns_kept, bag, table, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_kept, bag, prose, table, with_clashing_columns
 from tests.support import mapping
 
 FILES = "path string, text string"
@@ -68,5 +70,31 @@ def test_cosines_and_ties(spark):
     assert found["near"].cosine == pytest.approx(sum(vector(free)[t] * weight for t, weight in vector(notice).items()))
 
 
+def test_notices_need_no_legal_word(spark):
+    spelled_out = "Creative Commons Attribution-NonCommercial 4.0 International"
+    cases = {
+        ("LICENSE", wording.MIT_TEXT): ("MIT", "license_file"),
+        ("short.md", "CC BY-SA 4.0"): ("CC-BY-SA-4.0", "header"),
+        ("footer.md", "A poem\nabout rain\nReleased under CC BY-NC 4.0."): ("CC-BY-NC-4.0", "header"),
+        ("header.py", f"# {spelled_out}\npass"): ("CC-BY-NC-4.0", "header"),
+        ("art/LICENSE", "CC BY-NC 4.0"): ("CC-BY-NC-4.0", "license_file"),
+        ("art/poem.md", "A poem"): ("CC-BY-NC-4.0", "inherited"),
+    }
+    found = scan_licenses(table(spark, cases, FILES))
+    assert bag(found, "path", "license", "origin") == Counter((row[0], *cases[row]) for row in cases)
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.6, 1.0])
+def test_no_passage_that_reaches_the_cosine_is_passed_over(spark, min_cosine):
+    source, words = random.Random(0), prose(25, "terms")
+    templates = [Template(f"T{n}", " ".join(source.choices(words, k=1 + n))) for n in range(12)]
+    texts = [" ".join(text.split()[a:b]) for _, text in templates for a, b in combinations(range(13), 2)]
+    files = table(spark, [(f"{n}.txt", text) for n, text in enumerate(texts)], FILES)
+    every = mapping(scan_licenses(files, templates=templates, min_cosine=0), "path", "cosine")
+    expected = {path: cosine for path, cosine in every.items() if cosine and cosine >= min_cosine}
+    found = scan_licenses(files, templates=templates, min_cosine=min_cosine).where("license IS NOT NULL")
+    assert len(expected) >= len(templates) and mapping(found, "path", "cosine") == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(table(spark, [], FILES)).count() == 0
