@@ -14,7 +14,7 @@ result is the same as if every passage were scored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ _WORD = r"\p{N}++(?:\.\p{N}++)?|[\p{L}\p{N}]++"
 _WORDS = f"regexp_extract_all(lower(text), r'{_WORD}', 0)"
 _TERMS = "words || array_compact(transform(words, (word, at) -> word || ' ' || get(words, at + 1)))"
 _FUNCTION_WORDS = "a an and are as at be by for from if in is it not of on or than that the this to was with".split()
+# These two set how much the prefix filter lets through, and do not affect the result.
+_SPARED, _MANY_TERMS = 0.8, 16
 
 
 def scan_licenses(
@@ -47,7 +49,7 @@ def scan_licenses(
     """Every row without its text, and with ``license``, ``cosine``, ``origin`` and ``license_path``.
 
     Paths are divided by slashes; begin them with the repository's name to keep trees apart. A notice is a line,
-    paragraph or comment block anywhere in a text of any length, or a whole licence file. Of the notices that reach
+    paragraph or comment block anywhere in a text of any length, or the whole text. Of the notices that reach
     ``min_cosine``, the one that matches the most wording decides, and on a tie the identifier that sorts last.
 
     ``origin`` is ``license_file``, ``header`` or ``inherited``; all four columns are null if nothing applies.
@@ -67,7 +69,7 @@ def scan_licenses(
             is_license.alias("is_license"),
             F.col(quoted(text_column)).alias("text"),
         )
-        listed = store(_with_notices(listed, _key_terms(weights, min_cosine)))
+        listed = store(_with_notices(listed, _prefix_filter(weights, min_cosine)))
         unmatched = F.expr(f"struct(0D AS evidence, '{UNRECOGNISED}' AS license, double(null) AS cosine)")
         own = F.coalesce("own", F.when(F.col("is_license"), unmatched)).withField("path", F.col("row")[path_column])
         judged = listed.drop("notices").join(_best_matches(listed, weights, len(templates), min_cosine), "file", "left")
@@ -104,34 +106,47 @@ def _template_weights(spark: SparkSession, templates: Sequence[Template]) -> Dat
     )
 
 
-def _key_terms(weights: DataFrame, min_cosine: float) -> list[str]:
-    """Terms of which a passage must hold at least one to reach ``min_cosine`` with any template.
+def _prefix_filter(weights: DataFrame, min_cosine: float) -> str:
+    """A SQL condition that every ``text`` meets if it, or a passage of it, reaches ``min_cosine`` with a template.
 
-    A cosine is at most the share of the template's length that lies in the common terms. Each template can thus
-    spare terms while their share stays below the limit. Any order gives the same results; sparing function words
-    and then short ones leaves the fewest passages to score.
+    A squared cosine is at most the share of the template's squared length that lies in the common terms. Each
+    template spares terms worth most of the share needed. The rest must come from its other, key terms: either from
+    many, or from fewer of which one is heavy. Any order of sparing gives the same results; function words and then
+    short ones leave the fewest passages to score.
     """
+
+    def among(terms: Iterable[str]) -> str:
+        # Terms hold no quotes and are never empty.
+        return "term -> term IN ('" + "', '".join(sorted(terms)) + "')"
+
+    # Cosines are rounded to nine places before they meet the limit.
+    needed = max(min_cosine - 1e-9, 0) ** 2
     words = F.split("term", " ")
     longest = F.array_max(F.transform(words, lambda word: F.when(~word.isin(_FUNCTION_WORDS), F.length(word))))
     so_far = Window.partitionBy("template").orderBy(longest.asc_nulls_first(), F.length("term"), "term")
-    share = F.sqrt(F.sum(F.col("weight") ** 2).over(so_far)) / F.col("length")
-    # Cosines are rounded to nine places before they meet the limit.
-    needed = weights.withColumn("share", share).where(F.col("share") >= min_cosine - 1e-9)
-    return sorted({row.term for row in needed.select("term").collect()})
+    shares = dict(
+        weights.withColumn("share", (F.col("weight") / F.col("length")) ** 2)
+        .withColumn("spared", F.sum("share").over(so_far) < _SPARED * needed)
+        .where("NOT spared")
+        .groupBy("term")
+        .agg(F.max("share"))
+        .collect()
+    )
+    heavy = (term for term, share in shares.items() if share * _MANY_TERMS >= (1 - _SPARED) * needed)
+    keys = f"transform(array({_WORDS}), words -> array_distinct(filter({_TERMS}, {among(shares)})))"
+    return f"exists({keys}, keys -> size(keys) >= {_MANY_TERMS} OR exists(keys, {among(heavy)}))"
 
 
-def _with_notices(files: DataFrame, key_terms: Sequence[str]) -> DataFrame:
-    """Replace ``text`` by the ``notices`` that hold a key term. A text without one has no such passage either."""
-    # Terms hold no quotes and are never empty.
-    listed = "', '".join(key_terms)
-    has_key_term = f"exists(array({_WORDS}), words -> exists({_TERMS}, term -> term IN ('{listed}')))"
+def _with_notices(files: DataFrame, may_match: str) -> DataFrame:
+    """Replace ``text`` by its ``notices``: the passages, itself among them, that meet the condition."""
     comments = F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0)
-    whole = F.array(F.when(F.col("is_license"), F.col("text")))
-    passages = F.concat(F.split("text", r"\R"), F.split("text", r"\n\s*\n"), comments, whole)
+    passages = F.concat(F.split("text", r"\R"), F.split("text", r"\n\s*\n"), comments, F.array("text"))
+    # Without the explode, Spark filters in-memory rows while planning, before it has made sets of the lists of terms.
     return (
-        files.withColumn("notices", F.when(F.expr(has_key_term), passages))
+        files.withColumn("text", F.explode(F.array("text")))
+        .withColumn("notices", F.when(F.expr(may_match), F.array_distinct(passages)))
         .drop("text")
-        .withColumn("notices", F.expr(f"array_distinct(filter(notices, text -> {has_key_term}))"))
+        .withColumn("notices", F.expr(f"filter(notices, text -> {may_match})"))
     )
 
 

@@ -1,11 +1,14 @@
 """The wording by which common licences are recognised, under their SPDX identifiers.
 
-These are the licences' own public texts or standard headers, and their usual one-line notices. Long licences
-are known by their title and header. For more, pass templates of your own to the scan.
+These are the licences' own public texts, their titles and standard headers, and their usual one-line notices. The
+long texts lie in ``license_texts``. The Creative Commons 4.0 licences are known by title and notice only; their
+texts are so alike that one of them alone would attract the others. For more, pass templates of your own to the scan.
 """
 
 from __future__ import annotations
 
+import re
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -114,7 +117,21 @@ _WORDINGS = {
     },
 }
 
+_FULL_TEXTS = {
+    identifier: (resources.files(__package__) / "license_texts" / f"{identifier}.txt").read_text(encoding="utf-8")
+    for identifier in ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense")
+}
+
+
+def _as_affero(gpl: str) -> str:
+    """The GPL's text under the AGPL's name and date. They share most wording, so an AGPL file would pass for GPL."""
+    renamed = re.sub(r"(?i)GNU\s+(Affero\s+)?(?=General)", lambda name: "GNU " if name[1] else "GNU Affero ", gpl)
+    return renamed.replace(_GNU_LICENSES["GPL-3.0"][2], _GNU_LICENSES["AGPL-3.0"][2])
+
+
 TEMPLATES = (
+    *(Template(identifier, text) for identifier, text in _FULL_TEXTS.items()),
+    Template("AGPL-3.0", _as_affero(_FULL_TEXTS["GPL-3.0"])),
     *(Template(identifier, text) for identifier, texts in _WORDINGS.items() for text in texts),
     *(Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _WORDINGS),
     Template("LicenseRef-Proprietary", "All rights reserved."),

@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
+import pyspark
 import pytest
 
 from modelwatch.llm import license_templates as wording
@@ -96,5 +98,33 @@ def test_no_passage_that_reaches_the_cosine_is_passed_over(spark, min_cosine):
     assert len(expected) >= len(templates) and mapping(found, "path", "cosine") == expected
 
 
+def test_many_light_terms_are_enough(spark):
+    words = [f"word{n}" for n in range(1000)]
+    files = table(spark, [("half", " ".join(words[:500])), ("quarter", " ".join(words[:250]))], FILES)
+    found = scan_licenses(files, templates=[Template("Long", " ".join(words))])
+    assert mapping(found, "path", "license") == {"half": "Long", "quarter": None}
+
+
+def test_long_licences_are_known_by_their_whole_wording(spark):
+    def longest(identifier):
+        return max((text for name, text in TEMPLATES if name == identifier), key=len)
+
+    shipped = (Path(pyspark.__file__).parent / "licenses" / "LICENSE-CC0.txt").read_text(encoding="utf-8")
+    # Made up for the test: the AGPL's title and name on the terms that it shares with the GPL.
+    affero = "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\n"
+    affero += longest("GPL-3.0").partition("TERMS AND CONDITIONS")[2].replace("GNU General", "GNU Affero General")
+    cases = {
+        ("a/LICENSE", shipped): "CC0-1.0",
+        ("a/x/y.c", "x"): "CC0-1.0",
+        ("b/terms.txt", shipped): "CC0-1.0",
+        ("c/COPYING", affero): "AGPL-3.0",
+    }
+    for identifier in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"):
+        text = longest(identifier)
+        cases[f"{identifier}/LICENSE", text[len(text) // 10 : len(text) * 8 // 10]] = identifier
+    found = scan_licenses(table(spark, cases, FILES))
+    assert mapping(found, "path", "license") == {path: identifier for (path, _), identifier in cases.items()}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(table(spark, [], FILES)).count() == 0
