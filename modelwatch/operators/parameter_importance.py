@@ -3,14 +3,21 @@
 MLlib would fit the studies one after the other. Here all trees of all studies grow together, a level at a time:
 the trials are summed into a histogram per study, node, parameter and bin, and each node's best split is read
 off it. Every tree draws from its whole study, however large that is.
+
+The histograms of a small study are far larger than its trials. So trials travel in blocks of bounded size, and
+only a study of several blocks has its histograms shuffled; the others hand on just their leading splits.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate as running_sums
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +27,18 @@ from modelwatch.functions.numbers import parse_number
 from modelwatch.operators.experiments import is_complete, trial_settings
 from modelwatch.operators.joins import attach
 from modelwatch.operators.ordering import accumulate, top_rows
-from modelwatch.runtime import Store, materialize, scratch_tables
+from modelwatch.runtime import Store, checkpoint, materialize, scratch_tables, shuffle_partitions
+
+Sums = Column | np.ndarray
 
 _TREES = 16
 _DEPTH = 5
 _BINS = 32
+_BLOCK_TRIALS = 8192
 _SMALLEST_GAIN = 1e-12
+_TIE_NOISE = 1e-9
+_CELL = "study_name string, node int, param string, bin bigint"
+_SUMS = ("size", "total")
 _POISSON_STEPS = list(running_sums(math.exp(-1) / math.factorial(count) for count in range(8)))
 
 
@@ -35,14 +48,13 @@ def parameter_importances(trials: DataFrame, seed: int = SEED) -> DataFrame:
     Studies whose scores are all equal are left out. If no split explains anything, shares are equal.
     """
     with scratch_tables(trials.sparkSession) as store:
-        rows = store(_binned(trials, store).withColumn("nodes", _roots(seed)))
-        gains = [rows.selectExpr("study_name", "explode(map_keys(bins)) as param", "0D as gain")]
-        for level in range(1, _DEPTH + 1):
-            splits = store(_best_splits(rows, seed))
-            gains.append(splits.select("study_name", "param", "gain"))
-            if level < _DEPTH:
-                rows = store(_descend(rows, splits))
+        blocks = checkpoint(_in_blocks(_binned(trials, store), seed))
+        splits: list[DataFrame] = []
+        for _ in range(_DEPTH):
+            splits.append(store(_best_splits(_with_splits(blocks, splits), seed)))
 
+        gains = [blocks.selectExpr("study_name", "explode(params) as param", "0D as gain")]
+        gains += [level.select("study_name", "param", "gain") for level in splits]
         explained = reduce(DataFrame.union, gains).groupBy("study_name", "param").agg(F.sum("gain").alias("gain"))
         study = Window.partitionBy("study_name")
         share = F.coalesce(F.try_divide("gain", F.sum("gain").over(study)), 1 / F.count("*").over(study))
@@ -55,7 +67,7 @@ def _binned(trials: DataFrame, store: Store) -> DataFrame:
     """Per trial its ``score``, scaled so that a study's squared errors sum to 1, and its ``bins`` by parameter.
 
     Settings are ordered as numbers, then other text, then null. Each has its own bin if there are few, and
-    otherwise the bins are about equally filled.
+    otherwise the bins are about equally filled. ``trials`` is the size of the trial's study.
     """
     complete = trials.where(is_complete())
     figures = ("count(*) as trials", "avg(score) as mean", "sqrt(var_pop(score) * count(*)) as scale")
@@ -73,9 +85,9 @@ def _binned(trials: DataFrame, store: Store) -> DataFrame:
     number = F.expr(f"if(kinds <= {_BINS}, place, floor((below + count / 2) * {_BINS} / named)) as bin")
     bins = attach(settings, studies.where("varies"), "study_name", "inner").where("named = trials")
     return (
-        attach(cells.select("*", cell), bins.select(cell, number, "mean", "scale"), "cell", "inner")
-        .groupBy("study_name", "trial_id", F.expr("try_divide(score - mean, scale)").alias("score"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("param", "bin"))).alias("bins"))
+        attach(cells.select("*", cell), bins.select(cell, number, "trials", "mean", "scale"), "cell", "inner")
+        .groupBy("study_name", "trials", "trial_id", F.expr("try_divide(score - mean, scale)").alias("score"))
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("param", "bin")))).alias("bins"))
     )
 
 
@@ -84,43 +96,128 @@ def _chance(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2**53
 
 
-def _roots(seed: int) -> Column:
-    """Every tree's root ``node`` with the trial's bootstrap ``weight`` there. Node n has children 2n and 2n + 1."""
+def _weights(seed: int) -> Column:
+    """The trial's bootstrap weight in every tree."""
+    chances = F.array(*(_chance(seed, "trial_id", F.lit(root)) for root in range(_TREES + 1, 2 * _TREES)))
+    drawn = F.transform(chances, lambda chance: total((chance > step).cast("int") for step in _POISSON_STEPS))
+    # One tree sees every trial, so that even a study of two cannot be missed by all of them.
+    return F.array_prepend(drawn, 1)
+
+
+def _in_blocks(binned: DataFrame, seed: int) -> DataFrame:
+    """One row per block of a study: its ``params``, and trial by trial the ``scores``, ``bins`` and ``weights``."""
+    block = F.pmod(F.xxhash64("trial_id"), F.ceil(F.col("trials") / _BLOCK_TRIALS)).alias("block")
+    whole, params = (F.col("trials") <= _BLOCK_TRIALS).alias("whole_study"), F.map_keys("bins").alias("params")
+    bins, weights = (values.cast("array<tinyint>") for values in (F.map_values("bins"), _weights(seed)))
+    trial = F.struct("score", bins.alias("bins"), weights.alias("weights")).alias("trial")
+    return (
+        binned.select("study_name", block, whole, params, trial)
+        .repartition(shuffle_partitions(binned), "study_name", "block")
+        .groupBy("study_name", "block", "whole_study")
+        .agg(F.first("params").alias("params"), F.collect_list("trial").alias("held"))
+        .selectExpr(
+            "study_name",
+            "whole_study",
+            "params",
+            "held.score as scores",
+            "flatten(held.bins) as bins",
+            "flatten(held.weights) as weights",
+        )
+    )
 
-    def entry(root: Column) -> Column:
-        drawn = total((_chance(seed, "trial_id", root) > step).cast("int") for step in _POISSON_STEPS)
-        # One tree sees every trial, so that even a study of two cannot be missed by all of them.
-        return F.struct(root.alias("node"), F.when(root == _TREES, 1).otherwise(drawn).alias("weight"))
 
-    return F.filter(F.transform(F.sequence(F.lit(_TREES), F.lit(2 * _TREES - 1)), entry), lambda each: each.weight > 0)
+def _with_splits(blocks: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Add the study's ``splits`` of the levels grown so far, and the ``depth`` that they reach."""
+    blocks = blocks.withColumn("depth", F.lit(len(levels)))
+    if not levels:
+        return blocks.withColumn("splits", F.array().cast("array<struct<node: int, param: string, bin: bigint>>"))
+    splits = F.collect_list(F.struct("node", "param", "bin")).alias("splits")
+    return attach(blocks, reduce(DataFrame.union, levels).groupBy("study_name").agg(splits), "study_name", "inner")
 
 
-def _best_splits(rows: DataFrame, seed: int) -> DataFrame:
+def _best_splits(blocks: DataFrame, seed: int) -> DataFrame:
     """Per study and ``node``, the ``param`` and last left ``bin`` that lower the squared error most, by ``gain``."""
     histogram = (
-        rows.select("study_name", "score", "bins", F.inline("nodes"))
-        .select("*", F.explode("bins").alias("param", "bin"))
+        blocks.where("not whole_study")
+        .mapInArrow(_filled_cells, f"{_CELL}, size double, total double")
         .groupBy("study_name", "node", "param", "bin")
-        .agg(F.sum("weight").alias("size"), F.expr("sum(weight * score) as total"))
-        .repartition("study_name", "node")
+        .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
     )
     left = Window.partitionBy("study_name", "node", "param").orderBy("bin")
     whole = left.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size, node_size = (F.sum("size").over(part).cast("double") for part in (left, whole))
-    summed, node_sum = (F.sum("total").over(part) for part in (left, whole))
-    gain = F.try_divide((summed * node_size - node_sum * size) ** 2, size * (node_size - size) * node_size)
+    gain = F.try_divide(*_gain_fraction(*(F.sum(name).over(part) for part in (left, whole) for name in _SUMS)))
+    candidates = (
+        blocks.where("whole_study")
+        .mapInArrow(_leading_splits, f"{_CELL}, gain double")
+        .unionByName(histogram.withColumn("gain", gain).where(F.col("gain") > _SMALLEST_GAIN).drop(*_SUMS))
+    )
     # A trace of noise decides between splits that are equally good, rather than their order.
-    merit = F.col("gain") * (1 + 1e-9 * _chance(seed, "node", "param", "bin"))
-    useful = histogram.withColumn("gain", gain).where(F.col("gain") > _SMALLEST_GAIN)
-    return top_rows(useful, ["study_name", "node"], [merit.desc()], 1).drop("size", "total")
+    merit = F.col("gain") * (1 + _TIE_NOISE * _chance(seed, "node", "param", "bin"))
+    return top_rows(candidates, ["study_name", "node"], [merit.desc()], 1)
 
 
-def _descend(rows: DataFrame, splits: DataFrame) -> DataFrame:
-    """Move every trial one level down in each tree. It leaves the trees in which its node was not split."""
-    per_study = splits.groupBy("study_name").agg(
-        F.expr("map_from_entries(collect_list(struct(node, struct(param, bin)))) as splits")
-    )
-    child = "2 * each.node + int(bins[splits[each.node].param] > splits[each.node].bin)"
-    moved = F.expr(f"transform(nodes, each -> struct({child} as node, each.weight as weight))")
-    nodes = F.filter(moved, lambda each: each.node.isNotNull())
-    return attach(rows, per_study, "study_name", "inner").withColumn("nodes", nodes).drop("splits")
+def _gain_fraction(size: Sums, summed: Sums, node_size: Sums, node_sum: Sums) -> tuple[Sums, Sums]:
+    """Numerator and denominator of a split's gain, from the weight and score to its left and in its whole node."""
+    return (summed * node_size - node_sum * size) ** 2, size * (node_size - size) * node_size
+
+
+def _leading_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of blocks that are whole studies, each node's best split and those that the noise could put before it."""
+    for batch in batches:
+        found = []
+        for block in batch.to_struct_array():
+            sizes, totals = _histograms(block)
+            size, summed = sizes.cumsum(axis=2), totals.cumsum(axis=2)
+            above, below = _gain_fraction(size, summed, size[..., -1:], summed[..., -1:])
+            gain = np.divide(above, below, out=np.zeros(above.shape), where=(sizes > 0) & (below > 0))
+            leading = gain * (1 + 2 * _TIE_NOISE) >= gain.max(axis=(0, 2), keepdims=True)
+            found.append(_cells(block, leading & (gain > _SMALLEST_GAIN), gain=gain))
+        yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+
+
+def _filled_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each block adds to the histograms of its study."""
+    for batch in batches:
+        for block in batch.to_struct_array():
+            sizes, totals = _histograms(block)
+            yield _cells(block, sizes > 0, size=sizes, total=totals)
+
+
+def _histograms(block: pa.StructScalar) -> list[np.ndarray]:
+    """The block's summed weights and weighted scores by parameter, node of the deepest level, and bin.
+
+    The roots are numbered from ``_TREES``, and node n has children 2n and 2n + 1. A trial leaves the trees in
+    which its node was not split.
+    """
+    scores, bins, weights = (block[name].values.to_numpy(False) for name in ("scores", "bins", "weights"))
+    bins, weights = bins.reshape(len(scores), -1), weights.reshape(len(scores), _TREES)
+    depth, splits = block["depth"].as_py(), block["splits"].values
+    width = _TREES << depth
+    split_param, last_left = np.full((2, width), -1)
+    split_nodes = splits.field("node").to_numpy()
+    split_param[split_nodes] = pc.index_in(splits.field("param"), block["params"].values).to_numpy()
+    last_left[split_nodes] = splits.field("bin").to_numpy()
+
+    trial, tree = weights.nonzero()
+    node, weight = tree + _TREES, weights[trial, tree].astype(float)
+    for _ in range(depth):
+        stays = split_param[node] >= 0
+        trial, node, weight = trial[stays], node[stays], weight[stays]
+        node = 2 * node + (bins[trial, split_param[node]] > last_left[node])
+    cells = (node - width) * _BINS + bins.T[:, trial]
+    return [
+        np.stack([np.bincount(own, amounts, width * _BINS) for own in cells]).reshape(-1, width, _BINS)
+        for amounts in (weight, weight * scores[trial])
+    ]
+
+
+def _cells(block: pa.StructScalar, chosen: np.ndarray, **figures: np.ndarray) -> pa.RecordBatch:
+    """The chosen cells of a block's histograms as rows."""
+    param, node, number = where = chosen.nonzero()
+    keys = {
+        "study_name": pa.repeat(block["study_name"], len(node)),
+        "node": (node + chosen.shape[1]).astype(np.int32),
+        "param": block["params"].values.take(param),
+        "bin": number,
+    }
+    return pa.RecordBatch.from_pydict(keys | {name: values[where].astype(float) for name, values in figures.items()})

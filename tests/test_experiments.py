@@ -5,6 +5,8 @@ from collections import defaultdict
 
 import pytest
 
+from modelwatch.operators import parameter_importance
+from modelwatch.operators.ordering import top_rows
 from modelwatch.operators.parameter_importance import parameter_importances
 from modelwatch.plans import experiments
 from modelwatch.runtime import literal_table
@@ -81,6 +83,29 @@ def test_the_parameter_that_drives_the_score_ranks_first_however_the_trials_are_
     assert ("by_number", "sometimes") not in shares
 
 
+def test_a_small_study_hands_on_only_leading_splits_and_fares_alike_in_several_blocks(spark, monkeypatch):
+    chance, compared = random.Random(5), []
+    settings = [{name: chance.random() for name in "abc"} for _ in range(400)]
+    trials = (
+        {"trial_id": number, "study_name": "s", "trial_state": "COMPLETE"}
+        | {"score": setting["a"] * setting["b"] + chance.gauss(0, 0.1), "params": param_entries(setting)}
+        for number, setting in enumerate(settings)
+    )
+    table = literal_table(spark, trials, TABLES["tuning_trials"])
+
+    def counted(candidates, *arguments):
+        compared.append(candidates.count())
+        return top_rows(candidates, *arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(parameter_importance, "top_rows", counted)
+        whole = parameter_importances(table).collect()
+    trees, inner_nodes, params = 16, 31, 3
+    assert 0 < sum(compared) <= trees * inner_nodes * params
+    monkeypatch.setattr(parameter_importance, "_BLOCK_TRIALS", 50)
+    assert_same_rows(parameter_importances(table).collect(), whole)
+
+
 def test_importances_cover_every_study_whose_scores_differ(spark, small_data):
     totals = defaultdict(float)
     for row in experiments.trial_parameter_importance(spark, small_data).collect():
