@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,25 @@ _CHI_SQUARE = """
 """
 
 
+@dataclass(frozen=True)
+class Reference:
+    """Reference rows counted and sorted once, for any number of calls of ``check_groups``."""
+
+    counts: DataFrame
+    features: Sequence[str]
+    continuous: Sequence[str]
+    pages: DataFrame
+
+    @classmethod
+    def prepare(cls, rows: DataFrame, features: Sequence[str], rules: DriftRules) -> Reference:
+        counts = materialize(feature_counts(rows, features))
+        continuous = continuous_features(counts, rules)
+        return cls(counts, features, continuous, sorted_pages(counts, continuous))
+
+    def check_groups(self, current: DataFrame, by: Sequence[str], significance: float) -> DataFrame:
+        return check_groups(self.counts, current, by, self.features, self.continuous, significance, self.pages)
+
+
 def shared_features(reference: DataFrame, current: DataFrame, ignored: Sequence[str] = NO_FEATURES) -> list[str]:
     """The columns of both tables, without ids, outcomes and times."""
     times = columns_of_type(reference, (DateType, TimestampType, TimestampNTZType))
@@ -187,8 +207,8 @@ def check_groups(
 def sorted_pages(counts: DataFrame, features: Sequence[str], page_values: int = _PAGE_VALUES) -> DataFrame:
     """The features' numbers in order, stored ``page_values`` to a row.
 
-    A ``page`` is named by its feature and first number. It has its ``cells`` (number, row_count), the rows
-    ``below`` it and the feature's ``reference_count``.
+    A ``page`` is named by its feature and first number. It has its ascending ``numbers``, the feature's
+    ``reference_count``, and as ``ranks`` the rows below each number, followed by the rows up to the last one.
     """
     ranked = accumulate(
         counts.where(F.isnotnull("number") & F.col("feature").isin(*features)),
@@ -199,10 +219,10 @@ def sorted_pages(counts: DataFrame, features: Sequence[str], page_values: int =
     )
     pages = ranked.groupBy("feature", "reference_count", F.expr(f"place div {page_values}")).agg(
         F.struct("feature", F.min("number").alias("number")).alias("page"),
-        F.min("below").alias("below"),
-        F.collect_list(F.struct("number", "row_count")).alias("cells"),
+        F.sort_array(F.collect_list("number")).alias("numbers", metadata={"most_values": page_values}),
+        F.array_append(F.sort_array(F.collect_list("below")), F.expr("max(below + row_count)")).alias("ranks"),
     )
-    return materialize(pages.select("page", "cells", "below", "reference_count"))
+    return materialize(pages.select("page", "numbers", "ranks", "reference_count"))
 
 
 def _ks_per_group(pages: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -230,6 +250,7 @@ def _with_reference_ranks(values: DataFrame, pages: DataFrame, by: Sequence[str]
     """Add how many reference rows lie below each number, and up to it.
 
     Only the pages' first numbers are sorted among the values, and only the pages that these fall into are joined.
+    A value finds its place in its page by halving. Lambda functions would be interpreted, on a copy of the page.
     """
     both = values.unionByName(pages.selectExpr("page.*", "page as opens"), allowMissingColumns=True)
     located = accumulate(both, ["feature"], ["number", F.isnull("opens"), *by], max_before={"page": "opens"})
@@ -237,9 +258,15 @@ def _with_reference_ranks(values: DataFrame, pages: DataFrame, by: Sequence[str]
     if not is_small(pages):
         located = materialize(located)
         pages = attach(pages, located.select("page").distinct(), "page", "left_semi")
-    rows = "coalesce(aggregate(cells, below, (total, cell) -> total + if(cell.number {} number, cell.row_count, 0)), 0)"
-    ranks = f"{rows.format('<')} as reference_below", f"{rows.format('<=')} as reference_through"
-    return attach(located, pages, "page").selectExpr(*values.columns, *ranks)
+    placed = attach(located, pages, "page").withColumn("_lower", F.lit(0))
+    for power in reversed(range(pages.schema["numbers"].metadata["most_values"].bit_length())):
+        advance = f"if(get(numbers, _lower + {2**power - 1}) < number, {2**power}, 0)"
+        placed = placed.withColumn("_lower", F.expr(f"_lower + {advance}"))
+    return placed.selectExpr(
+        *values.columns,
+        "coalesce(ranks[_lower], 0) as reference_below",
+        "coalesce(ranks[_lower + int(get(numbers, _lower) <=> number)], 0) as reference_through",
+    )
 
 
 def _chi2_per_group(reference: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -95,18 +95,22 @@ def _record_drift(verdict: dict, rules: DriftRules, out: OutputFolder) -> None:
     )
 
 
-def batch_drift_reports(customers: DataFrame, requests: DataFrame, rules: DriftRules) -> DataFrame:
-    """A report in the layout of the drift history for each batch of requests, dated by its latest request."""
+def batch_drift_reports(
+    customers: DataFrame, requests: DataFrame, rules: DriftRules, prepared: drift.Reference | None = None
+) -> DataFrame:
+    """A report in the layout of the drift history for each batch of requests, dated by its latest request.
+
+    Whoever asks more than once passes the customers' ``prepared`` reference.
+    """
     distinct = without_copies(read_numbers(requests), "request_id", "batch_id", "requested_at", *FEATURES)
     reference, requests, reference_rows = concurrently(
         customers.sparkSession,
-        lambda: materialize(drift.feature_counts(read_numbers(customers), FEATURES)),
+        lambda: prepared or drift.Reference.prepare(read_numbers(customers), FEATURES, rules),
         lambda: materialize(distinct),
         customers.count,
     )
     key, facts = ["batch_id"], {"checked_at": F.max("requested_at"), "current_rows": F.count("*")}
-    continuous = drift.continuous_features(reference, rules)
-    tests = drift.check_groups(reference, requests, key, FEATURES, continuous, rules.significance)
+    tests = reference.check_groups(requests, key, rules.significance)
     batches = requests.groupBy(key).agg(*(value.alias(name) for name, value in facts.items()))
     both = tests.select(*key, "feature", "drifted").unionByName(batches, allowMissingColumns=True)
     reports = drift.dataset_verdicts(both, key, len(FEATURES), rules, *(F.max(name).alias(name) for name in facts))
@@ -147,9 +151,10 @@ def read_and_clear_drift_history(
     out = OutputFolder(spark, output)
     store = MonitoringStore(out)
     customers, requests = read_customers(spark, data_dir), read_table(spark, data_dir, "scoring_requests")
+    reference = drift.Reference.prepare(read_numbers(customers), FEATURES, rules)
 
     def start_history(batches: DataFrame) -> None:
-        reports = materialize(batch_drift_reports(customers, batches, rules))
+        reports = materialize(batch_drift_reports(customers, batches, rules, reference))
         out.table("batch_drift_reports").upsert(reports, ["batch_id"])
         store.clear_drift_reports()
         store.add_drift_reports(reports, rules.history_length)

@@ -1,12 +1,14 @@
 """Drift and performance monitoring, and what they keep in the monitoring store."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from modelwatch.config import DriftRules, PerformanceRules
 from modelwatch.operators import drift, performance
 from modelwatch.operators.statistics import Summary
-from modelwatch.plans.drift import check_split_drift, monitor_data_drift
+from modelwatch.plans.drift import check_split_drift, monitor_data_drift, read_and_clear_drift_history
 from modelwatch.plans.monitoring import monitor_model_performance, monitoring_cycle
 from modelwatch.runtime import literal_table
 from modelwatch.sources.monitoring_store import MonitoringStore
@@ -70,6 +72,22 @@ def test_a_reference_sorted_once_serves_values_below_within_and_beyond_its_pages
     assert mapping(tests.where("statistic is not null"), "group", "statistic") == pytest.approx(expected)
 
 
+def test_every_place_in_a_full_page_is_found(spark):
+    known = np.repeat(np.arange(1, 600, 2), np.arange(300) % 3 + 1)
+    counts, current = drift.feature_counts(sample(spark, x=known), ["x"]), sample(spark, group=range(601), x=range(601))
+    tests = drift.check_groups(counts, current, ["group"], ["x"], ["x"], 0.05)
+    expected = {value: max(np.mean(known < value), np.mean(known > value)) for value in range(601)}
+    assert mapping(tests, "group", "statistic") == pytest.approx(expected)
+
+
+def test_starting_the_history_anew_does_not_sort_the_reference_again(spark, data, monkeypatch):
+    deliver(data, "subscribers", [customer(tenure=number) for number in range(30)])
+    deliver(data, "scoring_requests", [request(number, tenure=90) for number in range(9)])
+    monkeypatch.setattr(drift, "sorted_pages", sorting := Mock(wraps=drift.sorted_pages))
+    found = mapping(read_and_clear_drift_history(spark, data), "reading", "drifted_features")
+    assert found == dict.fromkeys(["kept", "recent", "after_clear"], ["tenure"]) and sorting.call_count == 1
+
+
 def test_mean_shift_limits(spark):
     reference = {"x": Summary(2, 0, 0.0, 0.5**0.5, -1, 1), "flat": Summary(2, 0, 0.0, 0.0, 0, 0)}
     current = sample(spark, batch=[1, 2, 3], x=[2.0, 2.5, -3.0], flat=[9] * 3)
