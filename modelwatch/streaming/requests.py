@@ -82,9 +82,7 @@ def stream_drift_history(
     latest of them.
     """
     out = OutputFolder(spark, output)
-    reference = materialize(drift.feature_counts(read_numbers(read_customers(spark, data_dir)), FEATURES))
-    continuous = drift.continuous_features(reference, rules)
-    pages = drift.sorted_pages(reference, continuous)
+    reference = drift.Reference.prepare(read_numbers(read_customers(spark, data_dir)), FEATURES, rules)
     arrivals = read_numbers(stream_table(spark, data_dir, "scoring_requests", pace)).select(
         "request_id", window_start("requested_at", minutes).alias("window_start"), *FEATURES
     )
@@ -96,7 +94,7 @@ def stream_drift_history(
     def revise(batch: DataFrame) -> None:
         seen.insert_new(batch, ["request_id"])
         requests = touched_windows(seen, batch)
-        tests = drift.check_groups(reference, requests, key, FEATURES, continuous, rules.significance, pages)
+        tests = reference.check_groups(requests, key, rules.significance)
         sizes = requests.groupBy(key).agg(F.count("*").alias("request_count"))
         both = tests.select(*key, "feature", "drifted").unionByName(sizes, allowMissingColumns=True)
         size = F.max("request_count").alias("request_count")

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from modelwatch.catalog import jobs
 from modelwatch.config import StreamSettings
+from modelwatch.operators import drift
 from modelwatch.operators.classifiers import measure
 from modelwatch.sources.examples import read_examples
 from modelwatch.sources.inputs import read_table
@@ -22,8 +23,19 @@ from modelwatch.streaming.performance import (
     stream_prediction_windows,
     stream_timely_prediction_windows,
 )
-from modelwatch.streaming.requests import stream_realtime_scoring
-from tests.support import alert, assert_as_stated, assert_same_rows, at, column, deliver, mapping, stored_records
+from modelwatch.streaming.requests import stream_drift_history, stream_realtime_scoring
+from tests.support import (
+    alert,
+    assert_as_stated,
+    assert_same_rows,
+    at,
+    column,
+    customer,
+    deliver,
+    mapping,
+    request,
+    stored_records,
+)
 
 ONE_FILE = StreamSettings(files_per_batch=1)
 STREAMED_TABLES = {
@@ -140,3 +152,19 @@ def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark, medium_dat
     assert_same_rows(answers.collect(), in_batch.collect())
     assert store.runs.read().count() == 1 and store.registry.read().isEmpty()
     assert measure(model.score(read_examples(spark, data)))["roc_auc"] >= 0.8
+
+
+def test_arriving_values_are_ranked_without_walking_through_their_pages(spark, data, monkeypatch, capsys):
+    deliver(data, "subscribers", [customer(tenure=number) for number in range(30)])
+    deliver(data, "scoring_requests", [request(number, tenure=90) for number in range(9)])
+    rank = drift._with_reference_ranks
+
+    def explained(*arguments):
+        ranked = rank(*arguments)
+        ranked.explain()
+        return ranked
+
+    monkeypatch.setattr(drift, "_with_reference_ranks", explained)
+    assert column(stream_drift_history(spark, data), "drifted_features") == [["tenure"]]
+    plan = capsys.readouterr().out
+    assert "reference_below" in plan and "lambdafunction" not in plan
