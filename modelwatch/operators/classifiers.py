@@ -1,12 +1,13 @@
-"""The supported kinds of classifier, fitted by MLlib and kept together with their feature chain."""
+"""The supported kinds of classifier, as MLlib models that are kept together with their feature chain."""
 
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.config import SEED, FeatureSettings, require_one_of
-from modelwatch.operators import evaluation, logistic
+from modelwatch.operators import evaluation, forest, logistic
+from modelwatch.operators.binned_trees import MAX_DEPTH, BinnedRows
 from modelwatch.operators.encoding import CategoryCodes
 from modelwatch.operators.feature_chain import FeatureChain
 from modelwatch.operators.scoring import CUT_OFF, predicted_class
@@ -34,6 +36,9 @@ _MIN_ROWS_PER_LINEAR_TASK = 25_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _COPIES_PER_LOT = 256
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# A pass over binned rows costs far less per row than one of MLlib's, but more to start.
+_MIN_ROWS_TO_BIN = 500_000
+_BINNED_FITS = {mllib.RandomForestClassifier: forest.fit}
 
 
 def _boosted_trees(params: Params, row_count: int) -> Estimator:
@@ -173,6 +178,7 @@ class TrainingSet:
     features: FeatureChain
     vectors: DataFrame
     row_count: int
+    _binning: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def prepare(
@@ -190,6 +196,13 @@ class TrainingSet:
         """Fit one model with its kind's default hyperparameters and the given changes to them."""
         params = hyperparameters(model_type, overrides)
         estimator, vectors = MODEL_KINDS[model_type].build(params, self.row_count), self.vectors
+        fit_binned = _BINNED_FITS.get(type(estimator))
+        if fit_binned and self.row_count >= _MIN_ROWS_TO_BIN and 1 <= params["max_depth"] <= MAX_DEPTH:
+            # Copying makes MLlib check the hyperparameters.
+            estimator = estimator.copy()
+            with self._binning:
+                binned = self._binned
+            return ChurnModel(model_type, params, self.features, fit_binned(estimator, binned))
         # Declaring both classes lets rows without any churner be fitted. Logistic regression handles that
         # case itself and would take the declaration for proof of churners.
         if not isinstance(estimator, mllib.LogisticRegression):
@@ -198,6 +211,10 @@ class TrainingSet:
             vectors = vectors.coalesce(math.ceil(self.row_count / _MIN_ROWS_PER_LINEAR_TASK))
         return ChurnModel(model_type, params, self.features, estimator.fit(vectors))
 
+    @cached_property
+    def _binned(self) -> BinnedRows:
+        return BinnedRows.of(self.vectors, self.row_count)
+
 
 def held_out_f1_scores(
     rows: DataFrame,

@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from modelwatch.config import FeatureSettings
+from modelwatch.operators import binned_trees, classifiers
 from modelwatch.runtime import build_session
 from modelwatch.storage.tables import OutputFolder
 from tests.support import DISTRIBUTED, session_settings
@@ -48,3 +50,26 @@ def distributed(spark):
 def either_path(request, spark):
     with session_settings(spark, DISTRIBUTED if request.param == "distributed" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def graded_set(spark):
+    """Training rows with so few values per feature that every way of fitting trees has the same thresholds."""
+    values = {"a": 30, "b": 7, "c": 2, "d": 3, "e": 1}
+    features = (f"pmod(hash(id, '{name}'), {count}) as {name}" for name, count in values.items())
+    rows = spark.range(9000).selectExpr("id", *features)
+    rows = rows.selectExpr("*", "int(pmod(hash(id), 60) < a + 4 * b * c + d) as label")
+    return classifiers.TrainingSet.prepare(rows, FeatureSettings(inputs=list(values), numbers=list(values)))
+
+
+@pytest.fixture
+def as_large(monkeypatch):
+    """Call this to have every training set count as large, and to forbid the given estimators' row-by-row fits."""
+
+    def switch(*estimators):
+        monkeypatch.setattr(classifiers, "_MIN_ROWS_TO_BIN", 0)
+        monkeypatch.setattr(binned_trees, "_MAX_ROWS_PER_TASK", 5000)
+        for estimator in estimators:
+            monkeypatch.setattr(estimator, "fit", lambda *_: pytest.fail("a large set was fitted row by row"))
+
+    return switch
