@@ -22,6 +22,7 @@ def test_without_random_draws_the_boosted_trees_are_mllibs(graded_set, as_large,
 
 def test_boosted_trees_do_not_depend_on_cores(graded_set, as_large, monkeypatch):
     as_large(GBTClassifier)
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 1)
     params = {"n_estimators": 3, "max_depth": 2}
     first = probabilities(graded_set.fit("boosted_trees", params), graded_set)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
@@ -32,3 +33,16 @@ def test_trees_that_may_not_split_stay_single_leaves(graded_set, as_large):
     as_large(GBTClassifier)
     model = graded_set.fit("boosted_trees", {"n_estimators": 2, "max_depth": 2, "min_samples_leaf": 9000})
     assert model.classifier.totalNumNodes == 2
+
+
+def test_boosting_few_rows_leaves_cores_to_other_fits(graded_set, as_large, monkeypatch):
+    as_large(GBTClassifier)
+    next_tree, tasks = boosting._next_tree, []
+
+    def watched(estimator, blocks, *others):
+        tasks.append(blocks.getNumPartitions())
+        return next_tree(estimator, blocks, *others)
+
+    monkeypatch.setattr(boosting, "_next_tree", watched)
+    graded_set.fit("leafwise_boosting", {"n_estimators": 2, "num_leaves": 2})
+    assert tasks == [1, 1]
