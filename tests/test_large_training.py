@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from modelwatch.plans import training
+from modelwatch.plans import rebuild, training
 
 FEW_TREES = {"n_estimators": 3, "max_depth": 4}
 
@@ -12,3 +12,9 @@ def test_kinds_fitted_side_by_side_are_all_accurate(spark, medium_data, as_large
     params = {"boosted_trees": FEW_TREES, "random_forest": {"n_estimators": 10, "max_depth": 6}}
     results = training.train_and_select_best(spark, medium_data, model_types=list(params), params=params)
     assert results.where("accuracy >= 0.75 and roc_auc >= 0.8").count() == 2
+
+
+def test_the_evaluation_stage_reads_the_boosted_trees(spark, medium_data, as_large):
+    as_large(GBTClassifier)
+    progress = rebuild.rebuild_changed_stages(spark, medium_data, builds=[rebuild.Build(params=FEW_TREES)])
+    assert progress.where("stage = 'evaluation'").first().roc_auc >= 0.8
