@@ -18,3 +18,8 @@ def test_the_evaluation_stage_reads_the_boosted_trees(spark, medium_data, as_lar
     as_large(GBTClassifier)
     progress = rebuild.rebuild_changed_stages(spark, medium_data, builds=[rebuild.Build(params=FEW_TREES)])
     assert progress.where("stage = 'evaluation'").first().roc_auc >= 0.8
+
+
+def test_the_forest_on_core_features_is_approved(spark, medium_data, as_large):
+    as_large(RandomForestClassifier)
+    assert training.train_forest_and_approve(spark, medium_data, params={"n_estimators": 30}).first().approved
