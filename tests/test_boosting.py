@@ -46,3 +46,24 @@ def test_boosting_few_rows_leaves_cores_to_other_fits(graded_set, as_large, monk
     monkeypatch.setattr(boosting, "_next_tree", watched)
     graded_set.fit("leafwise_boosting", {"n_estimators": 2, "num_leaves": 2})
     assert tasks == [1, 1]
+
+
+def test_boosting_within_a_task_gives_the_trees_of_boosting_across_tasks(graded_set, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 1)
+    estimator = GBTClassifier(maxIter=4, maxDepth=7, subsamplingRate=0.7, featureSubsetStrategy="0.6", seed=1)
+    within, across = (fit(estimator, graded_set.binned()) for fit in (boosting.fit_among_many, boosting.fit))
+    assert within.toDebugString == across.toDebugString
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_counted(graded_set):
+    rows, counted = graded_set.binned(), []
+    rules = boosting._Rules.of(GBTClassifier(maxDepth=4, seed=1), rows)
+    blocks = [boosting._advanced(rules, None, block) for block in rows.blocks().collect()]
+
+    def histograms(tree, nodes):
+        cells = boosting._histograms(rules.sizes, blocks, tree, nodes)
+        counted.append(cells[:, 0].real.sum())
+        return cells
+
+    boosting._grown(rules, 0, histograms)
+    assert len(counted) == 4 and counted[0] == 9000 and max(counted[1:]) <= 4500

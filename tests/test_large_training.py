@@ -2,7 +2,8 @@
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from modelwatch.plans import rebuild, training
+from modelwatch.operators import boosting
+from modelwatch.plans import rebuild, training, tuning
 
 FEW_TREES = {"n_estimators": 3, "max_depth": 4}
 
@@ -23,3 +24,10 @@ def test_the_evaluation_stage_reads_the_boosted_trees(spark, medium_data, as_lar
 def test_the_forest_on_core_features_is_approved(spark, medium_data, as_large):
     as_large(RandomForestClassifier)
     assert training.train_forest_and_approve(spark, medium_data, params={"n_estimators": 30}).first().approved
+
+
+def test_boosted_trials_take_no_job_per_level(spark, small_data, monkeypatch):
+    for owner, name in ((GBTClassifier, "fit"), (boosting, "_next_tree")):
+        monkeypatch.setattr(owner, name, lambda *_: pytest.fail("a trial took a job per tree level"))
+    ranking = tuning.tune_model_types(spark, small_data, model_types=["boosted_trees", "leafwise_boosting"], trials=1)
+    assert ranking.where("complete_count = 1 and best_score >= 0.7").count() == 2
