@@ -40,7 +40,6 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MIN_ROWS_TO_BIN = 500_000
 # A forest that is only judged needs no pass per level, so it pays much sooner.
 _MIN_ROWS_TO_JUDGE_BINNED = 20_000
-_BINNED_FITS = {mllib.RandomForestClassifier: forest.fit, mllib.GBTClassifier: boosting.fit}
 
 
 def _boosted_trees(params: Params, row_count: int) -> Estimator:
@@ -129,6 +128,7 @@ class ChurnModel:
     params: Params
     features: FeatureChain
     classifier: Model
+    binned_forest: forest.Forest | None = field(default=None, repr=False, compare=False)
 
     def score(self, rows: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
         """Transform the rows and add ``score``, which ranks them, ``probability`` of churn and ``prediction``.
@@ -136,6 +136,9 @@ class ChurnModel:
         A model without probabilities predicts by the sign of its score, and its label stands in for them.
         """
         prepared = self.features.transform(rows)
+        if self.binned_forest:
+            scored = prepared.withColumn("score", self.binned_forest.probability(self.features.feature_names))
+            return scored.withColumns({"probability": F.col("score"), "prediction": predicted_class("score", cut_off)})
         raw = self.classifier.transform(_with_vector(prepared, self.features))
         if self.classifier.hasParam("probabilityCol"):
             score = probability = vector_to_array("probability")[1]
@@ -198,10 +201,12 @@ class TrainingSet:
         """Fit one model with its kind's default hyperparameters and the given changes to them."""
         params = hyperparameters(model_type, overrides)
         estimator, vectors = MODEL_KINDS[model_type].build(params, self.row_count), self.vectors
-        fit_binned = _BINNED_FITS.get(type(estimator))
-        if fit_binned and self.row_count >= _MIN_ROWS_TO_BIN and 1 <= params["max_depth"] <= MAX_DEPTH:
+        if self.row_count >= _MIN_ROWS_TO_BIN and 1 <= params.get("max_depth", 0) <= MAX_DEPTH:
             # Copying makes MLlib check the hyperparameters.
-            return ChurnModel(model_type, params, self.features, fit_binned(estimator.copy(), self.binned()))
+            estimator = estimator.copy()
+            if isinstance(estimator, mllib.RandomForestClassifier):
+                return ChurnModel(model_type, params, self.features, *forest.fit(estimator, self.binned()))
+            return ChurnModel(model_type, params, self.features, boosting.fit(estimator, self.binned()))
         # Declaring both classes lets rows without any churner be fitted. Logistic regression handles that
         # case itself and would take the declaration for proof of churners.
         if not isinstance(estimator, mllib.LogisticRegression):

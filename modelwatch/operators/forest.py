@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from modelwatch.functions.columns import quoted
 from modelwatch.operators.binned_trees import BINS, BinnedRows, Block, SavedForm, Tree, features_per_node
 
 _CELLS_PER_PASS = 2**23
+_BATCHES_SCORED_AT_ONCE = 5
 _ONE_ROW = np.int64(2**32)
 # How often a bootstrap takes a row, by 16 random bits: the quantiles of a Poisson distribution with mean 1.
 _TIMES_TAKEN = np.searchsorted(
@@ -48,7 +54,34 @@ class Rules:
         return max(1, _CELLS_PER_PASS // (2 ** (depth - 1) * self.count * BINS))
 
 
-def fit(estimator: RandomForestClassifier, rows: BinnedRows) -> RandomForestClassificationModel:
+@dataclass(frozen=True)
+class Forest:
+    """The trees of a fit, which score a block of rows at a time where MLlib walks them row by row."""
+
+    thresholds: Sequence[np.ndarray]
+    trees: Sequence[Tree]
+
+    def probability(self, features: Sequence[str]) -> Column:
+        """The probability of churn, with every digit as the MLlib model of the same trees gives it."""
+
+        @F.arrow_udf("double")
+        def in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            totals = [tree.nodes["total"] for tree in self.trees]
+            shares = [np.column_stack([t.real - t.imag, t.imag]) / np.maximum(t.real, 1)[:, None] for t in totals]
+            while some := list(islice(batches, _BATCHES_SCORED_AT_ONCE)):
+                values = pa.concat_arrays(some).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(features))
+                if np.isnan(values).any():
+                    raise ValueError("features must not be missing")
+                bins = np.array(list(map(np.searchsorted, self.thresholds, values.T)), np.uint8)
+                votes = np.zeros((len(values), 2))
+                for tree, own in zip(self.trees, shares):
+                    votes += own.take(tree.reached(bins), axis=0)
+                yield pa.array(votes[:, 1] / votes.sum(axis=1))
+
+        return in_task(F.array(*(F.col(quoted(name)).cast("double") for name in features)))
+
+
+def fit(estimator: RandomForestClassifier, rows: BinnedRows) -> tuple[RandomForestClassificationModel, Forest]:
     """Grow the estimator's forest, one level of as many trees per pass as their histograms allow."""
     rules, size = Rules.of(estimator, rows), estimator.getNumTrees()
     at_once = rules.trees_per_pass(rules.depth)
@@ -61,7 +94,7 @@ def fit(estimator: RandomForestClassifier, rows: BinnedRows) -> RandomForestClas
             forest += map(pruned, trees.values())
     finally:
         blocks.unpersist()
-    return _SAVED.model(estimator, rows, forest, [1.0] * size)
+    return _SAVED.model(estimator, rows, forest, [1.0] * size), Forest(rows.thresholds, forest)
 
 
 def next_level(trees: Mapping[int, Tree], rules: Rules, blocks: RDD[Block]) -> dict[int, Tree]:

@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from modelwatch.config import FeatureSettings
 from modelwatch.operators import forest
-from modelwatch.operators.classifiers import TrainingSet
+from modelwatch.operators.classifiers import ChurnModel, TrainingSet
 
 
 def probabilities(model, training):
@@ -41,3 +41,14 @@ def test_rows_of_one_class_give_trees_without_splits(spark, as_large):
     training = TrainingSet.prepare(rows, FeatureSettings(inputs=["tenure"], numbers=["tenure"]))
     model = training.fit("random_forest", {"n_estimators": 2, "max_depth": 2})
     assert model.importances() == {"tenure": 0} and not probabilities(model, training).any()
+
+
+def test_a_large_forest_scores_in_blocks_exactly_as_its_saved_model(spark, graded_set, as_large, monkeypatch, out):
+    as_large(RandomForestClassifier)
+    model = graded_set.fit("random_forest", {"n_estimators": 7, "max_depth": 8})
+    model.save(out)
+    values = (f"pmod(hash(id, '{name}'), {count}) / 2 - 1 as {name}" for name, count in zip("abcde", (70, 20, 7, 9, 4)))
+    rows = spark.range(0, 61_000, numPartitions=1).selectExpr("id", *values)
+    expected = ChurnModel.load(out).score(rows, 0.4).toArrow().to_pydict()
+    monkeypatch.setattr(model.classifier, "transform", lambda *_: pytest.fail("a large forest scored row by row"))
+    assert model.score(rows, 0.4).toArrow().to_pydict() == expected
