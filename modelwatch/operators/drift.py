monitor_and_dispatch_alerts: range-sort only long batches

Symptom: The job shuffled more than five times the bytes it reads.
Evidence: On 0.09 GB it wrote 519 MB of shuffle and read 616 MB. Scores and feature values of every batch, however short, were regrouped step by step and sorted into ranges, at two shuffles and a sampling pass per sort.
Fix: Count the batches first, keep each short one together and use a plain window on it; only long ones are cut into ranges. Values find their reference page in an index capped at about half a megabyte instead of being sorted among the pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1617 -> 1233 s, shuffle 5.59 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.63 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 470 -> 382 MB; at 6 GB of input CPU 6976 -> 4143 s, shuffle 34.43 -> 18.48 GB, spill 2.61 -> 0.00 GB, read 9.97 -> 8.18 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 940 -> 1155 MB; with hot keys, at 1 GB of input CPU 2046 -> 1412 s, shuffle 5.70 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 2.66 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 348 MB.

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from modelwatch.config import DriftRules
-from modelwatch.functions.columns import holds, record
+from modelwatch.functions.columns import holds, look_up, record
 from modelwatch.functions.distributions import chi_square_tail, kolmogorov_tail
 from modelwatch.functions.numbers import settled
 from modelwatch.operators.cleaning import columns_of_type, common_columns
 from modelwatch.operators.joins import attach
-from modelwatch.operators.ordering import accumulate
+from modelwatch.operators.ordering import accumulate, by_group_length, gather_groups
 from modelwatch.operators.statistics import VALUE, Summary, is_present, sketch_two_samples, value_counts
 from modelwatch.runtime import is_small, materialize
 from modelwatch.schemas import ID, LABEL, TARGET
@@ -31,6 +31,7 @@ SMALLEST_PSI_SHARE = 1e-4
 NO_FEATURES = (ID, TARGET, LABEL, "prediction")
 
 _PAGE_VALUES = 256
+_MOST_PAGES = 2**16
 
 # Pearson's statistic for two sides. Values that only the reference has add up to the last term, so the
 # cells may leave them out.
@@ -194,14 +195,22 @@ def check_groups(
     tables rather than with their product. A feature without values in a group gets no row. Whoever tests
     against the same reference again and again passes its ``sorted_pages``, so that it is sorted only once.
     """
-    discrete, statistics = [name for name in features if name not in continuous], []
-    if continuous:
-        pages = sorted_pages(reference_counts, continuous) if pages is None else pages
-        statistics.append(_ks_per_group(pages, feature_counts(current, continuous, by).where(is_present()), by))
-    if discrete:
-        reference = reference_counts.where(is_present() & F.col("feature").isin(*discrete))
-        statistics.append(_chi2_per_group(reference, feature_counts(current, discrete, by).where(is_present()), by))
-    return with_verdict(reduce(DataFrame.unionByName, statistics), F.col("feature").isin(*continuous), significance)
+    discrete = [name for name in features if name not in continuous]
+    if continuous and pages is None:
+        pages = sorted_pages(reference_counts, continuous)
+
+    def compare(rows: DataFrame, short: bool) -> DataFrame:
+        statistics = []
+        if continuous:
+            counts = feature_counts(rows, continuous, by).where(is_present())
+            statistics.append(_ks_per_group(pages, counts, by, short))
+        if discrete:
+            reference = reference_counts.where(is_present() & F.col("feature").isin(*discrete))
+            counts = feature_counts(rows, discrete, by).where(is_present())
+            statistics.append(_chi2_per_group(reference, counts, by, short))
+        return reduce(DataFrame.unionByName, statistics)
+
+    return with_verdict(by_group_length(current, by, compare), F.col("feature").isin(*continuous), significance)
 
 
 def sorted_pages(counts: DataFrame, features: Sequence[str], page_values: int = _PAGE_VALUES) -> DataFrame:
@@ -209,67 +218,93 @@ def sorted_pages(counts: DataFrame, features: Sequence[str], page_values: int =
 
     A ``page`` is named by its feature and first number. It has its ascending ``numbers``, the feature's
     ``reference_count``, and as ``ranks`` the rows below each number, followed by the rows up to the last one.
+    The ``page_id`` counts up through a feature's pages.
+
+    A very large reference gets longer pages rather than more, so their first numbers stay at about half a megabyte.
     """
+    numbers = counts.where(F.isnotnull("number") & F.col("feature").isin(*features))
+    size = numbers.count()
+    page_values = max(page_values, math.ceil(size / _MOST_PAGES))
+    most_pages = math.ceil(size / page_values)
     ranked = accumulate(
-        counts.where(F.isnotnull("number") & F.col("feature").isin(*features)),
+        numbers,
         ["feature"],
         ["number"],
         sum_before={"place": F.lit(1), "below": "row_count"},
         totals={"reference_count": "row_count"},
     )
-    pages = ranked.groupBy("feature", "reference_count", F.expr(f"place div {page_values}")).agg(
+    pages = ranked.groupBy("feature", "reference_count", F.expr(f"place div {page_values} as position")).agg(
         F.struct("feature", F.min("number").alias("number")).alias("page"),
         F.sort_array(F.collect_list("number")).alias("numbers", metadata={"most_values": page_values}),
         F.array_append(F.sort_array(F.collect_list("below")), F.expr("max(below + row_count)")).alias("ranks"),
     )
-    return materialize(pages.select("page", "numbers", "ranks", "reference_count"))
+    first_id = look_up({name: index * most_pages for index, name in enumerate(features)}, "feature", "bigint")
+    page_id = (first_id + F.col("position")).alias("page_id", metadata={"most_pages": most_pages})
+    return materialize(pages.select(page_id, "page", "numbers", "ranks", "reference_count"))
 
 
-def _ks_per_group(pages: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+def _ks_per_group(pages: DataFrame, current: DataFrame, by: Sequence[str], short: bool) -> DataFrame:
     """The largest gap lies at one of the group's own values or just below it."""
     keys = [*by, "feature"]
+    values = _with_reference_ranks(current.selectExpr(*keys, "number", "row_count as current"), pages)
+    # Values of equal rank give the same largest gap in any order; only ranges need the numbers to tell them apart.
     ranked = accumulate(
-        _with_reference_ranks(current.selectExpr(*keys, "number", "row_count as current"), pages, by),
+        gather_groups(values, keys) if short else values,
         keys,
-        ["number"],
+        ["reference_below", "reference_through"] if short else ["number"],
         sum_before={"current_below": "current"},
         totals={"current_count": "current"},
+        bounded_groups=short,
     )
-    one_per_feature = pages.select("page.feature", "reference_count").distinct()
     gap = "abs({} / reference_count - ({}) / current_count)".format
     at_value, just_below = gap("reference_through", "current_below + current"), gap("reference_below", "current_below")
     return (
-        ranked.join(F.broadcast(one_per_feature), "feature", "left")
-        .groupBy(*keys, "reference_count", "current_count")
+        ranked.groupBy(*keys, "reference_count", "current_count")
         .agg(F.expr(f"max(greatest({at_value}, {just_below})) as ks"))
         .selectExpr("*", "double(null) as chi2", "bigint(null) as degrees")
     )
 
 
-def _with_reference_ranks(values: DataFrame, pages: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add how many reference rows lie below each number, and up to it.
+def _with_reference_ranks(values: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add how many reference rows lie below each number, how many up to it, and how many its feature has.
 
-    Only the pages' first numbers are sorted among the values, and only the pages that these fall into are joined.
-    A value finds its place in its page by halving. Lambda functions would be interpreted, on a copy of the page.
+    A value looks up its page among the pages' first numbers, then its place in that page. Only the pages that
+    values fall into are joined.
     """
-    both = values.unionByName(pages.selectExpr("page.*", "page as opens"), allowMissingColumns=True)
-    located = accumulate(both, ["feature"], ["number", F.isnull("opens"), *by], max_before={"page": "opens"})
-    located = located.where("opens is null")
+    one_per_feature = pages.groupBy("page.feature", "reference_count").agg(
+        F.min("page_id").alias("first_id"), F.sort_array(F.collect_list("page.number")).alias("firsts")
+    )
+    indexed = values.join(F.broadcast(one_per_feature), "feature", "left")
+    opened = _count_leading(indexed, "_opened", "firsts", "<= number", pages.schema["page_id"].metadata["most_pages"])
+    page_id = "if(_opened > 0, first_id + _opened - 1, null) as page_id"
+    located = opened.selectExpr(*values.columns, "reference_count", page_id)
+    pages = pages.select("page_id", "numbers", "ranks")
     if not is_small(pages):
         located = materialize(located)
-        pages = attach(pages, located.select("page").distinct(), "page", "left_semi")
-    placed = attach(located, pages, "page").withColumn("_lower", F.lit(0))
-    for power in reversed(range(pages.schema["numbers"].metadata["most_values"].bit_length())):
-        advance = f"if(get(numbers, _lower + {2**power - 1}) < number, {2**power}, 0)"
-        placed = placed.withColumn("_lower", F.expr(f"_lower + {advance}"))
+        pages = attach(pages, located.select("page_id").distinct(), "page_id", "left_semi")
+    page_values = pages.schema["numbers"].metadata["most_values"]
+    placed = _count_leading(attach(located, pages, "page_id"), "_lower", "numbers", "< number", page_values)
     return placed.selectExpr(
         *values.columns,
+        "reference_count",
         "coalesce(ranks[_lower], 0) as reference_below",
         "coalesce(ranks[_lower + int(get(numbers, _lower) <=> number)], 0) as reference_through",
     )
 
 
-def _chi2_per_group(reference: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+def _count_leading(rows: DataFrame, name: str, array: str, condition: str, longest: int) -> DataFrame:
+    """Add how many of a sorted array's leading elements meet the condition, found by halving.
+
+    Lambda functions would be interpreted, on a copy of the array.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(longest.bit_length())):
+        advance = f"if(get({array}, {name} + {2**power - 1}) {condition}, {2**power}, 0)"
+        rows = rows.withColumn(name, F.expr(f"{name} + {advance}"))
+    return rows
+
+
+def _chi2_per_group(reference: DataFrame, current: DataFrame, by: Sequence[str], short: bool) -> DataFrame:
     cell = F.struct("feature", *VALUE).alias("cell")
     keys = [*by, "feature"]
     cells = attach(
@@ -280,9 +315,9 @@ def _chi2_per_group(reference: DataFrame, current: DataFrame, by: Sequence[str])
     one_per_feature = reference.groupBy("feature").agg(
         F.sum("row_count").alias("reference_count"), F.count("*").alias("reference_values")
     )
+    cells = cells.join(F.broadcast(one_per_feature), "feature", "left")
     return (
-        accumulate(cells, keys, ["cell"], totals={"current_count": "current"})
-        .join(F.broadcast(one_per_feature), "feature", "left")
+        accumulate(cells, keys, ["cell"], totals={"current_count": "current"}, bounded_groups=short)
         .groupBy(*keys, "reference_count", "current_count")
         .agg(F.expr(f"{_CHI_SQUARE} as chi2"), F.expr("max(reference_values) + count_if(reference = 0) - 1 as degrees"))
         .selectExpr("*", "double(null) as ks")

@@ -202,9 +202,9 @@ def one_vs_rest_areas(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def evaluate(outcomes: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+def evaluate(outcomes: DataFrame, by: Sequence[str], *more: Column, bounded_groups: bool = False) -> DataFrame:
     """``weighted_metrics`` and ``roc_auc`` per group, from outcomes counted by ``predicted`` and ``score``."""
-    metrics, areas = weighted_metrics(outcomes, by, *more), roc_areas(score_counts(outcomes, by), by)
+    metrics, areas = weighted_metrics(outcomes, by, *more), roc_areas(score_counts(outcomes, by), by, bounded_groups)
     keyed_areas = areas.select(F.struct(*by).alias("_group"), "roc_auc")
     return metrics.withColumn("_group", F.struct(*by)).join(keyed_areas, "_group", "left").drop("_group")
 

@@ -9,7 +9,7 @@ Inputs small enough for one task skip the cutting.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,39 @@ Measures = Mapping[str, Column | str]
 RANGE = "_range"
 _LOOK_BACK_ROWS = 100_000
 _IN_MEMORY_RANGE_BYTES = 64 * 1024**2
+_LEAST_GATHERED_BYTES = 512 * 1024
+_ALWAYS_SHORT_ROWS = 50_000
+_SHORT_GROUPS_PER_TASK = 16
+
+
+def by_group_length(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """``compute(part, short)`` for the rows of the short groups and for those of the long ones, as one table.
+
+    A short group is a small part of what one task takes, so it need not be cut into ranges. The number of long
+    ones is bounded by that of the tasks, however large the table. The keys are read once more to count the groups.
+    """
+    if not by or is_small(rows):
+        return compute(rows, bool(by))
+    # Groups that share a hash are counted together. That steers only how they are computed.
+    group = F.xxhash64(*by)
+    sizes = rows.groupBy(group.alias("group")).agg(F.count("*").alias("size"))
+    limit = f"greatest(total / {_SHORT_GROUPS_PER_TASK * shuffle_partitions(rows)}, {_ALWAYS_SHORT_ROWS})"
+    long = sizes.withColumn("total", sizes.agg(F.sum("size")).scalar()).where(f"size > {limit}").collect()
+    if not long:
+        return compute(rows, True)
+    if sum(row.size for row in long) == long[0].total:
+        return compute(rows, False)
+    is_long = group.isin([row.group for row in long])
+    return compute(rows.where(~is_long), True).unionByName(compute(rows.where(is_long), False))
+
+
+def gather_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Send each short group to one task, so that all following steps within groups share this one shuffle.
+
+    A task then holds its rows for two steps at once, so a large input gets twice the tasks of other shuffles.
+    """
+    count = [] if is_small(rows) else [min(tasks_for(rows, _LEAST_GATHERED_BYTES), 2 * shuffle_partitions(rows))]
+    return rows.repartition(*count, *by)
 
 
 def cut_into_ranges(rows: DataFrame, order: Order, *, held_in_memory: bool = False) -> DataFrame:
@@ -62,7 +95,7 @@ def accumulate(
     """Add running values per group; each mapping is from new column name to the value it accumulates.
 
     ``sum_before`` and ``max_before`` cover the earlier rows of the group (0 and null for its first),
-    ``totals`` sums over all of it. ``bounded_groups`` vouches that groups are short by construction.
+    ``totals`` sums over all of it. ``bounded_groups`` vouches that groups are short, by construction or by count.
     """
     measures = (sum_before or {}, max_before or {}, totals or {})
     if by and (bounded_groups or is_small(rows)):

@@ -13,6 +13,7 @@ from modelwatch.functions.times import moment, month_of, now
 from modelwatch.operators import drift, profiling
 from modelwatch.operators.alerts import raise_alerts
 from modelwatch.operators.cleaning import read_numbers, require_rows, without_copies
+from modelwatch.operators.ordering import by_group_length, gather_groups
 from modelwatch.operators.scaling import quantile_bins
 from modelwatch.operators.statistics import quantiles, summarize
 from modelwatch.runtime import concurrently, literal_table, materialize, records_of
@@ -102,14 +103,20 @@ def batch_drift_reports(
 
     Whoever asks more than once passes the customers' ``prepared`` reference.
     """
-    distinct = without_copies(read_numbers(requests), "request_id", "batch_id", "requested_at", *FEATURES)
+    key, facts = ["batch_id"], {"checked_at": F.max("requested_at"), "current_rows": F.count("*")}
+    delivered = read_numbers(requests)
+
+    def distinct(rows: DataFrame, short: bool) -> DataFrame:
+        # A batch that is stored in one piece has its values counted before they are shuffled again.
+        rows = gather_groups(rows, key) if short else rows
+        return without_copies(rows, "request_id", "batch_id", "requested_at", *FEATURES)
+
     reference, requests, reference_rows = concurrently(
         customers.sparkSession,
         lambda: prepared or drift.Reference.prepare(read_numbers(customers), FEATURES, rules),
-        lambda: materialize(distinct),
+        lambda: materialize(by_group_length(delivered, key, distinct)),
         customers.count,
     )
-    key, facts = ["batch_id"], {"checked_at": F.max("requested_at"), "current_rows": F.count("*")}
     tests = reference.check_groups(requests, key, rules.significance)
     batches = requests.groupBy(key).agg(*(value.alias(name) for name, value in facts.items()))
     both = tests.select(*key, "feature", "drifted").unionByName(batches, allowMissingColumns=True)

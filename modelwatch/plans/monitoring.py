@@ -13,6 +13,7 @@ from modelwatch.config import AlertRules, DriftRules, PerformanceRules, Predicti
 from modelwatch.functions.times import day_of, moment, now
 from modelwatch.operators import alerts, evaluation, performance
 from modelwatch.operators.cleaning import without_copies
+from modelwatch.operators.ordering import by_group_length, gather_groups
 from modelwatch.plans.alerts import dispatch
 from modelwatch.plans.drift import batch_drift_reports, monitor_data_drift
 from modelwatch.runtime import checkpoint, concurrently, literal_table, materialize
@@ -135,14 +136,19 @@ def monitor_and_dispatch_alerts(
 def _batch_snapshots(log: DataFrame) -> DataFrame:
     """One snapshot per model and batch, numbered by the batch and dated by its latest prediction with an outcome."""
     by = ["model_id", "batch_id"]
-    predictions = evaluation.with_known_outcome(log, "batch_id", "scored_at", evaluation.probability_score())
-    outcomes = predictions.groupBy(*by, "actual", "predicted", "score")
-    outcomes = materialize(outcomes.agg(F.count("*").alias("row_count"), F.max("scored_at").alias("scored_at")))
-    return (
-        evaluation.evaluate(outcomes, by)
-        .join(outcomes.groupBy(by).agg(F.max("scored_at").alias("logged_at")), by)
-        .selectExpr("batch_id as snapshot_id", "model_id", "logged_at", *METRICS, "row_count as data_size")
-    )
+
+    def snapshots(rows: DataFrame, short: bool) -> DataFrame:
+        rows = gather_groups(rows, by) if short else rows
+        predictions = evaluation.with_known_outcome(rows, "batch_id", "scored_at", evaluation.probability_score())
+        # Each metric sums these by keys of its own, so counting equal outcomes first would only add a shuffle.
+        outcomes = materialize(predictions.drop("prediction_id").selectExpr("*", "1L as row_count"))
+        return (
+            evaluation.evaluate(outcomes, by, bounded_groups=short)
+            .join(outcomes.groupBy(by).agg(F.max("scored_at").alias("logged_at")), by)
+            .selectExpr("batch_id as snapshot_id", "model_id", "logged_at", *METRICS, "row_count as data_size")
+        )
+
+    return by_group_length(log, by, snapshots)
 
 
 def _batch_alerts(drift_reports: DataFrame, judged: DataFrame) -> DataFrame:

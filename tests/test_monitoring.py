@@ -80,6 +80,18 @@ def test_every_place_in_a_full_page_is_found(spark):
     assert mapping(tests, "group", "statistic") == pytest.approx(expected)
 
 
+def test_a_growing_reference_gets_longer_pages_rather_than_more(spark, monkeypatch):
+    monkeypatch.setattr(drift, "_MOST_PAGES", 8)
+    known = np.arange(1, 200, 2)
+    counts, current = drift.feature_counts(sample(spark, x=known), ["x"]), sample(spark, group=range(201), x=range(201))
+    pages = drift.sorted_pages(counts, ["x"], page_values=2)
+    assert pages.count() == 8
+
+    tests = drift.check_groups(counts, current, ["group"], ["x"], ["x"], 0.05, pages)
+    expected = {value: max(np.mean(known < value), np.mean(known > value)) for value in range(201)}
+    assert mapping(tests, "group", "statistic") == pytest.approx(expected)
+
+
 def test_starting_the_history_anew_does_not_sort_the_reference_again(spark, data, monkeypatch):
     deliver(data, "subscribers", [customer(tenure=number) for number in range(30)])
     deliver(data, "scoring_requests", [request(number, tenure=90) for number in range(9)])
