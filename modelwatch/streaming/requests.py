stream_drift_history: store arriving requests with one shuffle

Symptom: The stream shuffled more than nine times the bytes it reads.
Evidence: On 0.04 GB it wrote 361 MB of shuffle and read 410 MB. Whole requests were shuffled twice before being stored, by id to drop copies (95 MB) and by week to write them (91 MB).
Fix: Deal each week's ids over a number of tasks that follows its size, and drop copies, skip stored ids and write there. A pass over the ids alone keeps the two shuffles for batches where an id occurs in two weeks or its copies would fill a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1042 -> 724 s, shuffle 3.05 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.70 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 348 MB; at 6 GB of input CPU 4000 -> 2760 s, shuffle 16.67 -> 8.45 GB, spill 4.30 -> 5.28 GB, read 3.49 -> 3.69 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 973 -> 1007 MB; with hot keys, at 1 GB of input CPU 962 -> 732 s, shuffle 3.05 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.70 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 348 MB.

@@ -86,7 +86,7 @@ def stream_drift_history(
     arrivals = read_numbers(stream_table(spark, data_dir, "scoring_requests", pace)).select(
         "request_id", window_start("requested_at", minutes).alias("window_start"), *FEATURES
     )
-    seen = out.timed_table("seen_requests", "window_start").create(arrivals.schema.toDDL())
+    seen = out.timed_table("seen_requests", "window_start", wide_rows=True).create(arrivals.schema.toDDL())
     reports = out.timed_table("window_reports", "window_start").create(_REPORT_SCHEMA)
     history = out.table("drift_history").create(_REPORT_SCHEMA)
     key = ["window_start"]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from pathlib import Path
 from statistics import median
 
@@ -13,6 +14,7 @@ from modelwatch.catalog import jobs
 from modelwatch.config import StreamSettings
 from modelwatch.operators import drift
 from modelwatch.operators.classifiers import measure
+from modelwatch.schemas import FEATURES
 from modelwatch.sources.examples import read_examples
 from modelwatch.sources.inputs import read_table
 from modelwatch.sources.model_store import ModelStore
@@ -168,3 +170,20 @@ def test_arriving_values_are_ranked_without_walking_through_their_pages(spark, d
     assert column(stream_drift_history(spark, data), "drifted_features") == [["tenure"]]
     plan = capsys.readouterr().out
     assert "reference_below" in plan and "lambdafunction" not in plan
+
+
+def test_arriving_requests_are_shuffled_once_on_their_way_to_the_store(spark, data, distributed, monkeypatch, capsys):
+    deliver(data, "subscribers", [customer(tenure=number) for number in range(30)])
+    for numbers in (range(20), range(10, 30)):
+        deliver(data, "scoring_requests", [request(n, requested_at=at(days=n % 2 * 8), tenure=90) for n in numbers] * 2)
+    place = Table._placed
+
+    def explained(*arguments):
+        placed = place(*arguments)
+        placed.explain("formatted")
+        return placed
+
+    monkeypatch.setattr(Table, "_placed", explained)
+    assert_as_stated(stream_drift_history(spark, data, pace=ONE_FILE), "stream_drift_history", data)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum(columns.count("#") > len(FEATURES) for columns in shuffled) == 2

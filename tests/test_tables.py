@@ -1,12 +1,13 @@
 """Stored tables and documents."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from modelwatch.runtime import literal_table
+from modelwatch.runtime import literal_table, materialize
 from modelwatch.storage.tables import FILE_FORMATS, PARTITION_PERIOD, Table
 from tests.support import at, column, mapping, session_settings
 
@@ -55,6 +56,33 @@ def test_keyed_changes_touch_only_their_partitions(spark, out):
     assert table.folders(["2025-03-03"]) == first_week
 
 
+def test_wide_rows_are_inserted_once_per_key_like_any_others(spark, out, distributed):
+    deliveries = [
+        [(1, 0, "a"), (1, 0, "a"), (2, 8, None), (3, 0, "b"), (3, 1, "other"), (None, 0, "c"), (None, 0, "d")],
+        [(4, 0, "this week"), (4, 8, "and the next")],
+        [(1, 8, "stored a week earlier"), (5, 0, "e")],
+        [(2, 8, "ignored"), (6, 8, "f"), (None, 0, "g")],
+        [],
+    ]
+    for wide_rows in (False, True):
+        table = out.timed_table(f"wide_{wide_rows}", "time", wide_rows=wide_rows)
+        for entries in deliveries:
+            table.insert_new(materialize(rows(spark, *entries)), ["id"])
+        assert table.read().columns == ["id", "time", "text"]
+        assert Counter(column(table.read(), "id")) == Counter([None, None, *range(1, 7)])
+        assert mapping(table.read(), "id", "text")[2] is None
+
+
+@pytest.mark.parametrize(("copies", "files"), [(0, 8), (400, 1)])
+def test_a_busy_period_of_wide_rows_is_spread_but_not_for_copies(spark, out, distributed, monkeypatch, copies, files):
+    monkeypatch.setattr("modelwatch.storage.tables._LEAST_FILE_ROWS", 10)
+    table = out.timed_table("t", "time", wide_rows=True)
+    entries = [(number, 0 if number < 390 else 8, "a") for number in [*range(400), *[0] * copies]]
+    table.insert_new(rows(spark, *entries), ["id"])
+    assert sorted(column(table.read(), "id")) == list(range(400))
+    assert [len(table.read([week]).inputFiles()) for week in table.partitions()] == [files, 1]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
     table = out.table("t")
     table.replace(rows(spark, (1, 0, "a")))
